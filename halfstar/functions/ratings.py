@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # The ratings a user can give.
 SCALE = (0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)
+MIDDLE_OF_SCALE = sum(SCALE) / len(SCALE)
 
 
 def on_scale() -> Column:

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halfstar.sources.files import file_name
+
 # Executors run this module's helpers without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -55,17 +57,16 @@ _DAMAGE = (
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name` and `content` of each `*.zip` file in `folder`."""
     scan = _scan(spark, folder)
-    read = scan.select("_metadata.file_name", "content")
+    read = scan.select(file_name(), "content")
     # Spark lists empty files but doesn't scan them, and an empty download must be reported.
-    names = pa.array([path.rsplit("/", 1)[-1] for path in scan.inputFiles()], pa.string())
-    listed = spark.createDataFrame(pa.table({"file_name": names}))
-    empty = listed.join(read.select("file_name"), "file_name", "left_anti")
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    empty = listed.select(file_name("uri")).join(read.select("file_name"), "file_name", "left_anti")
     return read.unionByName(empty, allowMissingColumns=True)
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Name, length and time of change of the non-empty zip files in `folder`, without reading."""
-    return _scan(spark, folder).select("_metadata.file_name", "length", "modificationTime")
+    return _scan(spark, folder).select(file_name(), "length", "modificationTime")
 
 
 def fingerprint(archives: DataFrame) -> str:

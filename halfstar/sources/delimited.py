@@ -6,6 +6,8 @@ Neither has a header or quoting, and a bad line never stops a job.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.sources.files import file_name
+
 SEPARATOR = "::"
 
 # What a field must look like, with the spaces that may pad it.
@@ -18,7 +20,7 @@ _RATING_LINE = SEPARATOR.join([_WHOLE_NUMBER, _WHOLE_NUMBER, _HALF_STARS, _LAST_
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name` and `line` of every line of the text files in `folder`."""
-    return _with_file_name(spark.read.schema("line string").text(folder))
+    return spark.read.schema("line string").text(folder).select(file_name(), "line")
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -26,7 +28,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     reader = spark.readStream.schema("line string")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_file_name(reader.text(folder))
+    return reader.text(folder).select(file_name(), "line")
 
 
 def accepted_ratings(lines: DataFrame) -> DataFrame:
@@ -77,10 +79,6 @@ def rejected_movies(lines: DataFrame) -> DataFrame:
     return without_id.select(*lines.columns, F.lit("item_id").alias("reason"))
 
 
-def _with_file_name(lines: DataFrame) -> DataFrame:
-    return lines.select("_metadata.file_name", "line")
-
-
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"(?s)\A{pattern}\z")
 

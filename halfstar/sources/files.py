@@ -1,6 +1,7 @@
-"""Folder listings on whatever file system the session is configured for."""
+"""Paths and folder listings on whatever file system the session is configured for."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def join(folder: str, *names: str) -> str:
@@ -8,6 +9,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def file_name(uri: str = "_metadata.file_path") -> Column:
+    """The name of the file in a column of URIs, by default of the file that a row was read from."""
+    escaped = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
+    return F.url_decode(escaped).alias("file_name")
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))

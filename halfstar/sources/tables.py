@@ -19,17 +19,12 @@ from halfstar.sources import files
 from halfstar.sources.scratch import new_scratch_path
 
 _VERSION_NAME = re.compile(r"v(\d+)-(full|append)(?:-(\w+))?")
-_FORMAT_OPTIONS = {
-    "parquet": {},
-    "text": {},
-    "csv": {
-        "header": True,
-        "escape": '"',
-        "multiLine": True,
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    },
+_CSV = {"header": True, "escape": '"'}
+_WRITE_OPTIONS = {
+    "csv": {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
+# An empty CSV field is null in any case; naming another null value keeps quoted "" apart from it.
+_READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\0"}}
 
 
 class Version(NamedTuple):
@@ -108,7 +103,7 @@ class Table:
         path = files.join(self.path, name)
         (
             frame.write.format(self.format)
-            .options(**_FORMAT_OPTIONS[self.format])
+            .options(**_WRITE_OPTIONS.get(self.format, {}))
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
             .partitionBy(*partition_by)
             .save(path)
@@ -116,7 +111,8 @@ class Table:
         return path
 
     def _load(self, paths: list[str], schema: StructType | str | None) -> DataFrame:
-        return self.spark.read.load(paths, self.format, schema, **_FORMAT_OPTIONS[self.format])
+        reader = self.spark.read.options(**_READ_OPTIONS.get(self.format, {}))
+        return reader.load(paths, self.format, schema)
 
 
 class Outputs:

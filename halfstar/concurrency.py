@@ -21,6 +21,11 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         return [future.result() for future in futures]
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a file scan out to all cores if it has too few splits; large scans are left alone.
 

@@ -7,7 +7,7 @@ SECONDS_PER_DAY = 86_400
 
 
 def floor_divide(value: Column, divisor: int) -> Column:
-    """Integer division that rounds down, exact over the whole 64-bit range."""
+    """Integer division towards minus infinity, exact over the whole 64-bit range."""
     return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
 
 

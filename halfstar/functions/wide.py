@@ -17,6 +17,11 @@ def array(terms: Iterable[str]) -> str:
     return f"array({', '.join(terms)})"
 
 
+def doubles(values: Iterable[float]) -> str:
+    """An array literal of doubles."""
+    return array(map(double, values))
+
+
 def sums(terms: Iterable[str], where: str | None = None) -> str:
     """An aggregate: the array of each term's sum, over all rows or those that meet `where`."""
     condition = f" FILTER (WHERE {where})" if where else ""

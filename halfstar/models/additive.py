@@ -63,7 +63,8 @@ class AdditiveModel:
         settings = F.expr(f"map({', '.join(entries)})").cast(_SHRINKAGE_TYPE)
         saved = self._mean_row().withColumn("shrinkage", settings)
         for effect in self.tables:
-            saved = saved.unionByName(self._effect_rows(effect, effect.key), allowMissingColumns=True)
+            rows = self._effect_rows(effect, effect.key)
+            saved = saved.unionByName(rows, allowMissingColumns=True)
         table.replace(saved, tag, partition_by=["effect"])
 
     @classmethod
@@ -91,5 +92,8 @@ class AdditiveModel:
 
     def _effect_rows(self, effect: Effect, key: str) -> DataFrame:
         return self.tables[effect].frame.selectExpr(
-            f"'{effect.name}' AS effect", key, f"{effect.support} AS n", f"{effect.column} AS estimate"
+            f"'{effect.name}' AS effect",
+            key,
+            f"{effect.support} AS n",
+            f"{effect.column} AS estimate",
         )

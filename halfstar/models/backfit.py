@@ -19,6 +19,10 @@ from halfstar.operators.lookup import KeyedTable, attach, keyed
 from halfstar.sources.scratch import freeze, store
 
 _MOVIE_SIDE = (ITEM, GENRE, YEAR)
+_CELL_KEYS = [effect.key for effect in _MOVIE_SIDE]
+
+_SWEEPS_PER_LEAP = 4
+_SLOWEST_RATE = 0.98
 
 Tables = Mapping[Effect, KeyedTable]
 
@@ -27,7 +31,7 @@ def refit_scores(
     train: DataFrame, validation: DataFrame, sweeps: int = 10, lam: float = DEFAULT_LAMBDA
 ) -> DataFrame:
     """Errors and loss after each of `sweeps` refits of every effect against the other three."""
-    mu = _mean(train)
+    mu = train.agg(F.avg("rating")).first()[0]
     tables: dict[Effect, KeyedTable] = {}
     cells = _cells(train, mu, tables)
     scorers = []
@@ -55,22 +59,23 @@ def fit_jointly(
     mu, n = train.agg(F.avg("rating"), F.count("rating")).first()
     tables: dict[Effect, KeyedTable] = {}
     cells = _cells(train, mu, tables)
-    for _ in range(max_sweeps):
+    steps = []
+    for sweep_no in range(1, max_sweeps + 1):
         tables[GENRE] = _move_with_movies(GENRE, cells, tables, lam)
         tables[YEAR] = _move_with_movies(YEAR, cells, tables, lam)
         tables[ITEM] = _refit(ITEM, cells, tables, lam)
         tables[USER] = _refit(USER, _single_rows(train, mu), tables, lam)
-        cells = _cells(train, mu, tables)
-        if _largest_step(cells, tables, lam) <= tolerance:
+        earlier_cells, cells = cells, _cells(train, mu, tables)
+
+        steps.append(_largest_step(cells, tables, lam))
+        if steps[-1] <= tolerance:
             ordered = {effect: tables[effect] for effect in EFFECTS}
             return AdditiveModel(train.sparkSession, ModelSpec.ridge(lam), mu, n, ordered)
+        if sweep_no % _SWEEPS_PER_LEAP == 0 and steps[-2] / 2 < steps[-1] < min(steps[:-1]):
+            cells = _leap(earlier_cells, cells, rate=min(steps[-1] / steps[-2], _SLOWEST_RATE))
     raise RuntimeError(f"The effects have not settled after {max_sweeps} sweeps")
 
 
-def _mean(rows: DataFrame) -> float | None:
-    return rows.agg(F.avg("rating")).first()[0]
-
-
 def _single_rows(rows: DataFrame, mu: float | None) -> DataFrame:
     """Rows in the form of cells: `n` of one, and the rating less the mean as `total`."""
     return rows.withColumns({"n": F.lit(1), "total": F.col("rating") - F.lit(mu)})
@@ -91,7 +96,7 @@ def _cells(rows: DataFrame, mu: float | None, tables: Tables) -> DataFrame:
     """Totals per movie, genre and year of what the mean and the user effects leave."""
     return freeze(
         _subtract(_single_rows(rows, mu), tables, USER)
-        .groupBy(*(effect.key for effect in _MOVIE_SIDE))
+        .groupBy(*_CELL_KEYS)
         .agg(
             F.expr("count(1) AS n"),
             F.expr("sum(residual) AS total"),
@@ -109,8 +114,8 @@ def _table(effect: Effect, residuals: DataFrame, estimate: Column) -> KeyedTable
 
 def _refit(effect: Effect, totals: DataFrame, tables: Tables, lam: float) -> KeyedTable:
     """The best values of one effect while the others stand still."""
-    others = [other for other in _MOVIE_SIDE if other != effect]
-    return _table(effect, _subtract(totals, tables, *others), F.sum("residual") / (F.sum("n") + lam))
+    residuals = _subtract(totals, tables, *(other for other in _MOVIE_SIDE if other != effect))
+    return _table(effect, residuals, F.sum("residual") / (F.sum("n") + lam))
 
 
 def _move_with_movies(effect: Effect, cells: DataFrame, tables: Tables, lam: float) -> KeyedTable:
@@ -135,11 +140,22 @@ def _move_with_movies(effect: Effect, cells: DataFrame, tables: Tables, lam: flo
     return _table(effect, residuals, value + slope / curvature)
 
 
+def _leap(earlier_cells: DataFrame, cells: DataFrame, rate: float) -> DataFrame:
+    """Where the totals are heading if each change is `rate` times the last (Aitken's method).
+
+    A user and a movie that share most of their rows trade places only slowly, sweep by sweep.
+    """
+    weighted = cells.withColumn("weight", F.lit(1 / (1 - rate))).unionByName(
+        earlier_cells.withColumn("weight", F.lit(-rate / (1 - rate)))
+    )
+    return freeze(weighted.groupBy(*_CELL_KEYS, "n").agg(F.expr("sum(weight * total) AS total")))
+
+
 def _largest_step(cells: DataFrame, tables: Tables, lam: float) -> float:
     """How far refitting would move a movie, genre or year; users have just been refitted."""
     slopes = (
         _subtract(cells, tables, *_MOVIE_SIDE)
-        .groupingSets([[e.key] for e in _MOVIE_SIDE], *(e.key for e in _MOVIE_SIDE))
+        .groupingSets([[key] for key in _CELL_KEYS], *_CELL_KEYS)
         .agg(
             F.sum("n").alias("n"),
             F.sum("residual").alias("residual"),

@@ -6,6 +6,7 @@ all values of lambda are fitted and scored in two passes over the ratings.
 
 import operator
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from halfstar.functions.epoch import utc_date
 from halfstar.functions.metrics import root_mean
 from halfstar.functions.ratings import merged_totals, rating_totals, squared_deviations
 from halfstar.models.spec import DEFAULT_LAMBDA, LAMBDAS, Shrinkage
-from halfstar.operators.lookup import attach, keyed
+from halfstar.operators.lookup import KeyedTable, attach_for_sums, keyed
 from halfstar.operators.ranking import mark_best
 from halfstar.sources.scratch import freeze
 
@@ -23,6 +24,14 @@ from halfstar.sources.scratch import freeze
 _END_OF_PLAUSIBLE_TIMES = 4_102_444_800
 
 
+class _Trial(NamedTuple):
+    """The prediction of one part from `n_train` rows of mean `mu`."""
+
+    test_part: int
+    n_train: int
+    mu: float
+
+
 def cross_validate(
     ratings: DataFrame, folds: int = 5, seed: int = 1, lambdas: Sequence[float] = LAMBDAS
 ) -> DataFrame:
@@ -39,9 +48,7 @@ def cross_validate(
         F.min(fold_rmse).alias("min_fold_rmse"),
         F.max(fold_rmse).alias("max_fold_rmse"),
     )
-    grid = ratings.sparkSession.range(1, numPartitions=1).selectExpr(
-        f"explode({wide.array(map(wide.double, lambdas))}) AS lam"
-    )
+    grid = ratings.sparkSession.tvf.explode(F.expr(wide.doubles(lambdas))).toDF("lam")
     return mark_best(grid.join(scores, "lam", "left"), "lam")
 
 
@@ -67,55 +74,92 @@ def _errors_by_part(ratings: DataFrame, trains: Callable, lambdas: Sequence[floa
     `sum(a * a) - sum(2 * b_u * a - b_u * b_u)`. The first sum needs only totals per movie, and
     the second only totals per user, so user effects are never joined back to the ratings.
     """
+    totals = freeze(ratings.groupBy("item_id", "part").agg(*rating_totals()))
+    trials = _trials(totals, trains)
+    movies = _movies_by_trial(totals, trials, trains)
+
     shrinkages = [Shrinkage(lam) for lam in lambdas]
-    is_train = trains(F.col("part"), F.col("test_part")).alias("is_train")
-    is_test = F.expr("part = test_part AS is_test")
+    n_rows = sum(trial.n_train for trial in trials)
+    effects = movies.select("test_part", "mu", "n_item", "item_sum")
+    rows = _with_roles(attach_for_sums(ratings, n_rows, "user_id", effects), trains)
+    return (
+        _errors_after_movies(movies.frame, shrinkages)
+        .join(_gains_from_users(rows, shrinkages), "test_part")
+        .selectExpr("*", f"posexplode({wide.doubles(lambdas)}) AS (i, lam)")
+        .withColumn("squared_error", F.expr("after_movies[i] - coalesce(gains[i], 0)"))
+    )
 
-    totals = freeze(ratings.groupBy("item_id", "part").agg(*rating_totals()))
-    trials = _trials_sql(totals, trains)
-    movies = keyed(
-        totals.selectExpr("*", f"inline({trials})")
-        .select("*", is_train, is_test, squared_deviations().alias("deviations"))
-        .where("is_train OR is_test")
-        .groupBy("item_id", "test_part", "n_train", "mu")
+
+def _trials(totals: DataFrame, trains: Callable) -> list[_Trial]:
+    """A trial for each part that has training rows. Parts are folds or years, so they are few."""
+    parts = totals.groupBy("part").agg(*merged_totals()).collect()
+    trials = []
+    for test in parts:
+        training = [row for row in parts if trains(row.part, test.part)]
+        if training:
+            n = sum(row.n for row in training)
+            trials.append(_Trial(test.part, n, sum(row.total for row in training) / n))
+    return trials
+
+
+def _with_roles(rows: DataFrame, trains: Callable) -> DataFrame:
+    """The rows that take part in the trial of their `test_part`, marked `is_train` or `is_test`."""
+    is_train = trains(F.col("part"), F.col("test_part"))
+    roles = rows.withColumns({"is_train": is_train, "is_test": F.expr("part <=> test_part")})
+    return roles.where("is_train OR is_test")
+
+
+def _movies_by_trial(totals: DataFrame, trials: Sequence[_Trial], trains: Callable) -> KeyedTable:
+    """Per movie and trial: its training rows and their residual sum, and its test rows' totals."""
+    listed = wide.array(f"({t.test_part}, {t.n_train}L, {wide.double(t.mu)})" for t in trials)
+    each_trial = F.expr(listed).cast("array<struct<test_part: int, n_train: bigint, mu: double>>")
+    rows = totals.select("*", squared_deviations().alias("deviations"), F.inline(each_trial))
+    movies = (
+        _with_roles(rows, trains)
+        .groupBy("item_id", *_Trial._fields)
         .agg(
             F.expr("sum(n) FILTER (WHERE is_train) AS n_item"),
             F.expr("sum(total - n * mu) FILTER (WHERE is_train) AS item_sum"),
             F.expr("sum(n) FILTER (WHERE is_test) AS n_test"),
             F.expr("sum(total / n - mu) FILTER (WHERE is_test) AS test_offset"),
             F.expr("sum(deviations) FILTER (WHERE is_test) AS deviations"),
-        ),
-        "item_id",
+        )
     )
-    b_i = [f"coalesce({s.estimate_sql('item_sum', 'n_item')}, 0)" for s in shrinkages]
-    after_movies = wide.sums(f"deviations + n_test * pow(test_offset - {b}, 2)" for b in b_i)
-    movie_side = (
-        movies.frame.where("n_test > 0")
+    return keyed(movies, "item_id")
+
+
+def _item_effects_sql(shrinkages: Sequence[Shrinkage]) -> list[str]:
+    return [f"coalesce({s.estimate_sql('item_sum', 'n_item')}, 0)" for s in shrinkages]
+
+
+def _errors_after_movies(movies: DataFrame, shrinkages: Sequence[Shrinkage]) -> DataFrame:
+    """Per trial: the squared error of the mean, and for each shrinkage that with movie effects."""
+    item_effects = _item_effects_sql(shrinkages)
+    squares = [f"deviations + n_test * pow(test_offset - {b_i}, 2)" for b_i in item_effects]
+    return (
+        movies.where("n_test > 0")
         .groupBy("test_part", "n_train")
         .agg(
             F.expr("sum(n_test) AS n_test"),
             F.expr("sum(deviations + n_test * pow(test_offset, 2)) AS squared_error_of_mean"),
-            F.expr(f"{after_movies} AS after_movies"),
+            F.expr(f"{wide.sums(squares)} AS after_movies"),
         )
     )
 
-    left = [f"rating - mu - {b}" for b in b_i]
-    users = (
-        attach(ratings, movies.select("test_part", "mu", "n_item", "item_sum"))
-        .select("*", is_train, is_test)
-        .where("is_train OR is_test")
-        .groupBy("user_id", "test_part")
-        .agg(
-            F.expr("nullif(count_if(is_train), 0) AS n_user"),
-            F.expr("count_if(is_test) AS n_test"),
-            F.expr("count_if(is_test AND n_item IS NULL) AS n_cold_item"),
-            F.expr(f"{wide.sums(left, where='is_train')} AS train_sums"),
-            F.expr(f"{wide.sums(left, where='is_test')} AS test_sums"),
-        )
+
+def _gains_from_users(rows: DataFrame, shrinkages: Sequence[Shrinkage]) -> DataFrame:
+    """Per trial: its cold rows, and for each shrinkage what user effects take off the error."""
+    left = [f"rating - mu - {b_i}" for b_i in _item_effects_sql(shrinkages)]
+    users = rows.groupBy("user_id", "test_part").agg(
+        F.expr("nullif(count_if(is_train), 0) AS n_user"),
+        F.expr("count_if(is_test) AS n_test"),
+        F.expr("count_if(is_test AND n_item IS NULL) AS n_cold_item"),
+        F.expr(f"{wide.sums(left, where='is_train')} AS train_sums"),
+        F.expr(f"{wide.sums(left, where='is_test')} AS test_sums"),
     )
     b_u = [s.estimate_sql(f"train_sums[{i}]", "n_user") for i, s in enumerate(shrinkages)]
     gains = wide.sums(f"{b} * (2 * test_sums[{i}] - n_test * {b})" for i, b in enumerate(b_u))
-    user_side = (
+    return (
         users.where("n_test > 0")
         .groupBy("test_part")
         .agg(
@@ -123,21 +167,3 @@ def _errors_by_part(ratings: DataFrame, trains: Callable, lambdas: Sequence[floa
             F.expr(f"{gains} AS gains"),
         )
     )
-    return (
-        movie_side.join(user_side, "test_part")
-        .selectExpr("*", f"posexplode({wide.array(map(wide.double, lambdas))}) AS (i, lam)")
-        .withColumn("squared_error", F.expr("after_movies[i] - coalesce(gains[i], 0)"))
-    )
-
-
-def _trials_sql(totals: DataFrame, trains: Callable) -> str:
-    """An array of each part that has training rows, with their number and mean."""
-    parts = totals.groupBy("part").agg(*merged_totals()).collect()
-    trials = []
-    for test in parts:
-        training = [row for row in parts if trains(row.part, test.part)]
-        if training:
-            n = sum(row.n for row in training)
-            mu = sum(row.total for row in training) / n
-            trials.append(f"struct({test.part}, {n}L, {wide.double(mu)})")
-    return f"CAST({wide.array(trials)} AS array<struct<test_part: int, n_train: bigint, mu: double>>)"

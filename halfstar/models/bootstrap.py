@@ -11,6 +11,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.concurrency import shuffle_partitions
 from halfstar.functions import wide
 from halfstar.models.comparison import score_nested
 from halfstar.models.fitting import ModelFamily
@@ -37,10 +38,9 @@ def rmse_intervals(
         .groupBy(F.xxhash64(F.lit(seed), *validation.columns).alias("row_hash"))
         .agg(F.expr("count(1) AS copies"), F.expr(f"{wide.sums(squares)} AS squares"))
     )
-    partitions = int(nested.spark.conf.get("spark.sql.shuffle.partitions"))
     weighted = (
         # Few bytes become much work here, so the rows must not be packed into few tasks.
-        distinct_rows.repartition(partitions, "row_hash", "copies")
+        distinct_rows.repartition(shuffle_partitions(nested.spark), "row_hash", "copies")
         .selectExpr("*", f"least(copies, {_DRAWS_PER_ROW}) AS draws")
         .selectExpr("*", "copies / draws AS share", "explode(sequence(1, draws)) AS draw")
         .selectExpr("*", f"explode(sequence(1, {resamples})) AS resample")

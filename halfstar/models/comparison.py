@@ -13,7 +13,7 @@ from halfstar.functions import wide
 from halfstar.functions.metrics import rmse, root_mean
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.fitting import ModelFamily, fit, fit_family
-from halfstar.models.spec import EFFECTS, LAMBDAS, USER, ModelSpec
+from halfstar.models.spec import EFFECTS, ITEM, LAMBDAS, USER, ModelSpec, shrunk_sql
 from halfstar.operators.ranking import TIE_DECIMALS, mark_best
 from halfstar.operators.split import split_rows
 from halfstar.sources.scratch import freeze
@@ -185,18 +185,21 @@ def sweep_item_and_user_lambda(
     unseen user or movie.
     """
     family = fit_family(train, map(ModelSpec.item_user, lambdas))
-    grid = wide.array(map(wide.double, lambdas))
-    per_lambda = wide.array(
-        f"struct({wide.double(lam)} AS lam_item,"
-        f" rating - {family.prediction_sql(spec.before(USER))} AS a,"
-        f" {family.residual_sum_sql(spec, USER)} AS s)"
-        for lam, spec in zip(lambdas, family.specs)
-    )
+    grid = wide.doubles(spec.user.lam for spec in family.variants(USER))
+    b_i = shrunk_sql("item_sum", ITEM.support, "lam_item", damped="false")
     by_support = (
         family.look_up(validation)
-        .selectExpr(USER.support, f"inline({per_lambda})")
+        .selectExpr("*", "posexplode(all_b_u) AS (i, b_u)")
+        .withColumn("lam_item", F.expr(f"{grid}[i]"))
+        .withColumn("a", F.expr(f"rating - {wide.double(family.mu)} - {b_i}"))
+        .withColumn("s", F.expr(f"b_u * ({USER.support} + lam_item)"))
         .groupBy("lam_item", USER.support)
-        .agg(*map(F.expr, ["count(1) n", "sum(a * a) a_a", "sum(a * s) a_s", "sum(s * s) s_s"]))
+        .agg(
+            F.expr("count(1) AS n"),
+            F.expr("sum(a * a) AS a_a"),
+            F.expr("sum(a * s) AS a_s"),
+            F.expr("sum(s * s) AS s_s"),
+        )
     )
     shrink = 1 / (F.col(USER.support) + F.col("lam_user"))
     squared_error = F.col("a_a") - 2 * shrink * F.col("a_s") + shrink * shrink * F.col("s_s")
@@ -205,13 +208,9 @@ def sweep_item_and_user_lambda(
         .groupBy("lam_item", "lam_user")
         .agg(root_mean(F.sum(squared_error), F.sum("n")).alias("rmse"))
     )
-    all_settings = (
-        train.sparkSession.range(1, numPartitions=1)
-        .selectExpr(f"explode({grid}) AS lam_item")
-        .selectExpr("lam_item", f"explode({grid}) AS lam_user")
-    )
-    settings = ["lam_item", "lam_user"]
-    return mark_best(all_settings.join(scores, settings, "left"), *settings)
+    lam_items = family.spark.tvf.explode(F.expr(grid)).toDF("lam_item")
+    settings = lam_items.withColumn("lam_user", F.explode(F.expr(grid)))
+    return mark_best(settings.join(scores, settings.columns, "left"), *settings.columns)
 
 
 def _at_best_lambda(scores: DataFrame, *model: str) -> DataFrame:

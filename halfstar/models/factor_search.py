@@ -28,6 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The movies that are broadcast at a time. Users who need more go on to the next block.
 BLOCK_MOVIES = 250_000
 
+_LISTS_SCHEMA = (
+    "user_id bigint, user_vector array<double>, best_items array<bigint>, scores array<double>"
+)
 _MOVIES_PER_STEP = 128
 # Users whose factor lengths round up to the same multiple of this visit movies in the same order.
 _LENGTH_BAND = 0.125
@@ -55,7 +58,9 @@ def recommend_by_factors(
         block = block.where(F.col("slot").between(0, block_movies - 1))
         searched = freeze(_search_block(searching, block, ratings, model.rank, k))
 
-        reach_left = queue.where(F.col("turn") > start + block_movies).agg(F.max("reach")).first()[0]
+        # No later movie scores above its reach times the length of the user's vector.
+        later = queue.where(F.col("turn") > start + block_movies)
+        reach_left = later.agg(F.max("reach")).first()[0]
         ceiling = _length("1D", "user_vector", model.rank) * F.lit(reach_left)
         may_improve = F.coalesce(F.col("scores")[k - 1] < ceiling, F.lit(False))
         finished.append(searched.where(~may_improve))
@@ -95,9 +100,7 @@ def _search_block(
         .agg(F.collect_set("slot").alias("rated"))
     )
     improve = partial(_improve_lists, block=shared, k=k)
-    return users.join(rated, "user_id", "left").mapInArrow(
-        improve, "user_id bigint, user_vector array<double>, best_items array<bigint>, scores array<double>"
-    )
+    return users.join(rated, "user_id", "left").mapInArrow(improve, _LISTS_SCHEMA)
 
 
 def _improve_lists(

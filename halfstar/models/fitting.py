@@ -1,9 +1,8 @@
 """Fitting any number of additive models in the same three passes over the training rows.
 
-An effect is a shrunk sum of what the earlier effects leave. So for each key it is enough to keep
-a count and an array of residual sums, one for each distinct smaller model that precedes the
-effect; every model's effect is then an expression over that row. A sweep over 41 values of
-lambda reads and shuffles the rows no more often than a single fit.
+An effect is a shrunk sum of what the earlier effects leave. The sums of all models are taken side
+by side in one aggregation, and a key's row holds an array with its effect in each model. A sweep
+over 41 values of lambda therefore reads the rows no more often than a single fit.
 
 1. Rows are totalled per movie, genre and year. That gives the mean and the movie effects.
 2. Rows look up their movie and are totalled per user.
@@ -11,18 +10,21 @@ lambda reads and shuffles the rows no more often than a single fit.
    totals comes from the result of the first pass, so no pass joins the rows twice.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions import wide
 from halfstar.models.additive import AdditiveModel
-from halfstar.models.spec import GENRE, ITEM, USER, YEAR, Effect, ModelSpec
-from halfstar.operators.lookup import KeyedTable, attach, keyed
+from halfstar.models.spec import GENRE, ITEM, USER, YEAR, Effect, ModelSpec, shrunk_sql
+from halfstar.operators.lookup import KeyedTable, attach, attach_for_sums, keyed
 from halfstar.sources.scratch import freeze
 
+# This many sums take no more room than a row does.
+_NARROW_SUMS = 4
+
 
 @dataclass(frozen=True)
 class ModelFamily:
@@ -45,27 +47,27 @@ class ModelFamily:
         return AdditiveModel(self.spark, spec, self.mu, self.n, tables)
 
     def look_up(self, rows: DataFrame) -> DataFrame:
-        """Add the columns that the `_sql` expressions refer to."""
+        """Add the columns that the `_sql` expressions refer to.
+
+        They are each effect's support, the movie's residual sum `item_sum`, and for the other
+        effects an array such as `all_b_u` with one value for each of the `variants`.
+        """
         return attach(rows, *self.tables.values())
 
-    def score(self, rows: DataFrame, **labels: Sequence) -> DataFrame:
+    def score(self, rows: DataFrame, **labels: Iterable) -> DataFrame:
         """Each model's error on `rows`, from one pass: `n`, `n_missing` and `rmse`.
 
         A prediction is missing if training lacked one of the row's keys; `rmse` is then null.
         Each of `labels` becomes a leading column and has one value for each of the specs.
         """
-        effect_sets = list(dict.fromkeys(spec.effects for spec in self.specs))
-        missing = [
-            "count_if({})".format(" OR ".join(["false", *(f"{e.support} IS NULL" for e in effects)]))
-            for effects in effect_sets
-        ]
-        squares = [f"pow(rating - {self.prediction_sql(spec)}, 2)" for spec in self.specs]
-        n_missing = wide.array(missing[effect_sets.index(spec.effects)] for spec in self.specs)
+        missing = wide.array(f"count_if({_is_unseen_sql(spec)})" for spec in self.specs)
+        squares = wide.sums(f"pow(rating - {self.prediction_sql(spec)}, 2)" for spec in self.specs)
         totals = self.look_up(rows).selectExpr(
-            "count(1) AS n", f"{n_missing} AS missing", f"{wide.sums(squares)} AS squares"
+            "count(1) AS n", f"{missing} AS missing", f"{squares} AS squares"
         )
+        model_no = F.col("model_no")
         return totals.selectExpr("*", "posexplode(missing) AS (model_no, n_missing)").select(
-            *(F.lit(list(values))[F.col("model_no")].alias(name) for name, values in labels.items()),
+            *(F.lit(list(values))[model_no].alias(name) for name, values in labels.items()),
             "n",
             "n_missing",
             F.expr("IF(n > 0 AND n_missing = 0, sqrt(squares[model_no] / n), NULL) AS rmse"),
@@ -78,18 +80,16 @@ class ModelFamily:
 
     def estimate_sql(self, spec: ModelSpec, effect: Effect) -> str:
         """The value of `effect` in a model; zero if the model lacks it."""
-        shrinkage = spec.shrinkage(effect)
-        if shrinkage is None:
+        if spec.shrinkage(effect) is None:
             return wide.double(0)
-        return shrinkage.estimate_sql(self.residual_sum_sql(spec, effect), effect.support)
+        if effect == ITEM:
+            # Nothing precedes the movies, so one sum serves all models and their table is narrow.
+            return spec.item.estimate_sql("item_sum", ITEM.support)
+        return f"all_{effect.column}[{self.variants(effect).index(spec.up_to(effect))}]"
 
-    def residual_sum_sql(self, spec: ModelSpec, effect: Effect) -> str:
-        """The sum, over a key's training rows, of what a model leaves for `effect` to explain."""
-        return f"sums_{effect.name}[{self.predecessors(effect).index(spec.before(effect))}]"
-
-    def predecessors(self, effect: Effect) -> list[ModelSpec]:
-        """The smaller models that `effect` is fitted after, in the order of its residual sums."""
-        return _predecessors(self.specs, effect)
+    def variants(self, effect: Effect) -> list[ModelSpec]:
+        """The distinct ways in which the models arrive at `effect`, in the order of its array."""
+        return list(dict.fromkeys(s.up_to(effect) for s in self.specs if s.shrinkage(effect)))
 
 
 def fit(train: DataFrame, spec: ModelSpec) -> AdditiveModel:
@@ -106,7 +106,8 @@ def fit_family(
     and year, to the count and rating sum of `train`.
     """
     specs = list(specs)
-    cell_keys = [effect.key for effect in (GENRE, YEAR) if _predecessors(specs, effect)]
+    needed = {effect for spec in specs for effect in spec.effects}
+    cell_keys = [effect.key for effect in (GENRE, YEAR) if effect in needed]
 
     if known_totals is None:
         known_totals = train.selectExpr(ITEM.key, *cell_keys, "1L AS n", "rating AS total")
@@ -116,17 +117,17 @@ def fit_family(
     movies = keyed(by_movie.observe(overall, *measures), ITEM.key)
     family = ModelFamily(train.sparkSession, specs, **overall.get)
 
-    if family.predecessors(ITEM):
+    if ITEM in needed:
         family.tables[ITEM] = _item_table(family, movies, one_row_each=not cell_keys)
-    if family.predecessors(USER):
+    if USER in needed:
         family.tables[USER] = _user_table(family, train)
     if cell_keys:
         _add_genre_and_year(family, train, movies.frame, cell_keys)
     return family
 
 
-def _predecessors(specs: Sequence[ModelSpec], effect: Effect) -> list[ModelSpec]:
-    return list(dict.fromkeys(spec.before(effect) for spec in specs if spec.shrinkage(effect)))
+def _is_unseen_sql(spec: ModelSpec) -> str:
+    return " OR ".join(f"{effect.support} IS NULL" for effect in spec.effects) or "false"
 
 
 def _fitted(family: ModelFamily, effect: Effect) -> list[KeyedTable]:
@@ -138,26 +139,43 @@ def _add_up(totals: DataFrame, *keys: str) -> DataFrame:
     return totals.groupBy(*keys).agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total"))
 
 
-def _totals(effect: Effect, n: str, residuals: Iterable[str]) -> list[Column]:
-    return [
-        F.expr(f"sum({n}) AS {effect.support}"),
-        F.expr(f"{wide.sums(residuals)} AS sums_{effect.name}"),
-    ]
-
-
 def _item_table(family: ModelFamily, movies: KeyedTable, one_row_each: bool) -> KeyedTable:
     if not one_row_each:
         movies = keyed(_add_up(movies.frame, ITEM.key), ITEM.key)
-    return movies.select(
-        F.expr(f"n AS {ITEM.support}"),
-        F.expr(f"array(total - n * {wide.double(family.mu)}) AS sums_{ITEM.name}"),
+    residual_sum = F.expr(f"total - n * {wide.double(family.mu)} AS item_sum")
+    return movies.select(F.col("n").alias(ITEM.support), residual_sum)
+
+
+def _effect_table(
+    family: ModelFamily, effect: Effect, rows: DataFrame, residual: Callable[[ModelSpec], str]
+) -> KeyedTable:
+    """Fit `effect` to `rows` of weight `n`, given the `residual` that a smaller model leaves."""
+    variants = family.variants(effect)
+    earlier = list(dict.fromkeys(spec.before(effect) for spec in variants))
+    sums = F.expr(wide.sums(map(residual, earlier))).alias("sums")
+    totals = rows.groupBy(effect.key).agg(F.sum("n").alias(effect.support), sums)
+    # A loop over the rules, as dozens of divisions in a row make a method too long to be compiled.
+    rules = wide.array(
+        f"struct({earlier.index(spec.before(effect))} AS slot,"
+        f" {wide.double(spec.shrinkage(effect).lam)} AS lam,"
+        f" {spec.shrinkage(effect).damped} AS damped)"
+        for spec in variants
     )
+    estimate = shrunk_sql("sums[rule.slot]", effect.support, "rule.lam", "rule.damped")
+    estimates = f"transform({rules}, rule -> {estimate}) AS all_{effect.column}"
+    return keyed(totals.selectExpr(effect.key, effect.support, estimates), effect.key)
 
 
 def _user_table(family: ModelFamily, train: DataFrame) -> KeyedTable:
-    residuals = [f"rating - {family.prediction_sql(spec)}" for spec in family.predecessors(USER)]
-    rows = attach(train, *_fitted(family, ITEM))
-    return keyed(rows.groupBy(USER.key).agg(*_totals(USER, "1L", residuals)), USER.key)
+    if len(family.variants(USER)) > _NARROW_SUMS:
+        rows = attach_for_sums(train, family.n, USER.key, *_fitted(family, ITEM))
+    else:
+        rows = attach(train, *_fitted(family, ITEM))
+
+    def residual(spec: ModelSpec) -> str:
+        return f"rating - {family.prediction_sql(spec)}"
+
+    return _effect_table(family, USER, rows.withColumn("n", F.lit(1)), residual)
 
 
 def _add_genre_and_year(
@@ -175,13 +193,13 @@ def _add_genre_and_year(
         f" -{family.estimate_sql(spec, USER)})"
         for spec in bases
     )
-    cells = freeze(entries.groupBy(*cell_keys).agg(F.expr("sum(n) AS n"), F.expr(f"{left} AS sums")))
+    totals = F.expr("sum(n) AS n"), F.expr(f"{left} AS sums")
+    cells = freeze(entries.groupBy(*cell_keys).agg(*totals))
+
+    def residual(spec: ModelSpec) -> str:
+        return f"sums[{bases.index(spec.before(GENRE))}] - n * {family.estimate_sql(spec, GENRE)}"
 
     for effect in (GENRE, YEAR):
-        residuals = [
-            f"sums[{bases.index(spec.before(GENRE))}] - n * {family.estimate_sql(spec, GENRE)}"
-            for spec in family.predecessors(effect)
-        ]
-        if residuals:
-            by_key = attach(cells, *_fitted(family, GENRE)).groupBy(effect.key)
-            family.tables[effect] = keyed(by_key.agg(*_totals(effect, "n", residuals)), effect.key)
+        if family.variants(effect):
+            rows = attach(cells, *_fitted(family, GENRE))
+            family.tables[effect] = _effect_table(family, effect, rows, residual)

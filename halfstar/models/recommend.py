@@ -9,7 +9,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.concurrency import run_together
+from halfstar.concurrency import run_together, shuffle_partitions
 from halfstar.functions import wide
 from halfstar.functions.catalog import genre_pieces
 from halfstar.models.additive import AdditiveModel
@@ -123,10 +123,12 @@ def first_unrated(ranking: DataFrame, users: KeyedTable, ratings: DataFrame, k:
         .groupBy("user_id")
         .agg(F.sort_array(F.collect_list("edge")).alias("edges"))
         .join(users.frame, "user_id")
-        .selectExpr(*users.frame.columns, f"posexplode(slice(flatten({gaps}), 1, {k})) AS (i, rank)")
+        # A few bytes per user become k rows, so they must not be packed into few tasks.
+        .repartition(shuffle_partitions(ratings.sparkSession), F.xxhash64("user_id"))
+        .selectExpr("*", f"posexplode(slice(flatten({gaps}), 1, {k})) AS (i, rank)")
     )
     lists = attach(picks, reachable).where("item_id IS NOT NULL")
-    return lists.withColumn("place", F.col("i") + 1).drop("i")
+    return lists.withColumn("place", F.col("i") + 1).drop("edges", "i")
 
 
 def _by_effect() -> Column:

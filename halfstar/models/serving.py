@@ -69,7 +69,8 @@ def update_saved_model(
         return model
 
     # A total of half stars is a multiple of a half, which undoes any rounding in the effect.
-    total = f"b_i * (n_item + {wide.double(model.spec.item.lam)}) + n_item * {wide.double(model.mu)}"
+    lam, mu = wide.double(model.spec.item.lam), wide.double(model.mu)
+    total = f"b_i * (n_item + {lam}) + n_item * {mu}"
     movie_totals = (
         model.tables[ITEM]
         .frame.selectExpr("item_id", "n_item AS n", f"rint(2 * ({total})) / 2 AS total")

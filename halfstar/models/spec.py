@@ -50,8 +50,12 @@ class Shrinkage:
 
     def estimate_sql(self, residual_sum: str, n: str) -> str:
         """The effect as SQL over the given sum and count."""
-        numerator = f"({residual_sum}) / {n}" if self.damped else f"({residual_sum})"
-        return f"{numerator} / ({n} + {wide.double(self.lam)})"
+        return shrunk_sql(residual_sum, n, wide.double(self.lam), str(self.damped))
+
+
+def shrunk_sql(residual_sum: str, n: str, lam: str, damped: str) -> str:
+    """The rule of `Shrinkage`, with its settings given as SQL too."""
+    return f"({residual_sum}) / IF({damped}, {n} * ({n} + {lam}), {n} + {lam})"
 
 
 class ModelSpec(NamedTuple):
@@ -95,3 +99,7 @@ class ModelSpec(NamedTuple):
     def before(self, effect: Effect) -> "ModelSpec":
         """The smaller model whose residuals `effect` is fitted to."""
         return ModelSpec(*self[: EFFECTS.index(effect)])
+
+    def up_to(self, effect: Effect) -> "ModelSpec":
+        """The model without the effects that come after `effect`."""
+        return ModelSpec(*self[: EFFECTS.index(effect) + 1])

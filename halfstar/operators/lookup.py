@@ -11,18 +11,29 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType
-
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
+
+from halfstar.concurrency import shuffle_partitions
+from halfstar.operators.skew import SALT, Salts, left_join
 from halfstar.sources.scratch import freeze
 
 # Spark holds its broadcast threshold against compressed files; sizes here are those in memory.
 _MEMORY_PER_STORED_BYTE = 6
 _MAX_BROADCAST_BYTES = 512 << 20
+_MAX_HASHED_BYTES = 64 << 20
 _BYTES_PER_ROW = 24
 _BYTES_PER_VALUE = 8
 
-_SAMPLE_FRACTION = 0.01
-_SLICES_PER_PARTITION = 4
+# Up to this many rows, partial sums are small enough to shuffle even if every row makes one.
+_MAX_UNGATHERED_ROWS = 50_000_000
 
 
 @dataclass(frozen=True)
@@ -78,12 +89,25 @@ def attach(rows: DataFrame, *tables: KeyedTable) -> DataFrame:
     joined = rows
     for table in tables:
         if table.fits_broadcast:
-            joined = _left_join(joined, F.broadcast(table.frame), table.keys, table.has_null_key)
+            joined = left_join(joined, F.broadcast(table.frame), table.keys, table.has_null_key)
         else:
-            joined = _salted_join(joined, table, _busy_keys(rows, table.keys))
+            joined = _salted_join(joined, table, Salts.sample(rows, table.keys))
     return joined
 
 
+def attach_for_sums(rows: DataFrame, n_rows: int, key: str, *tables: KeyedTable) -> DataFrame:
+    """Like `attach`, ahead of an aggregation by `key` whose sums are much wider than the rows.
+
+    When a key's rows are scattered over the tasks, nearly every row is shuffled as a full set of
+    partial sums. So unless they are few and lie as they were stored, the narrow rows are brought
+    together first, salted, which leaves one set of sums per key.
+    """
+    joined = attach(rows, *tables)
+    if n_rows <= _MAX_UNGATHERED_ROWS and all(table.fits_broadcast for table in tables):
+        return joined
+    return Salts.sample(rows, [key]).assign(joined).repartition(key, SALT).drop(SALT)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest table to broadcast, in bytes of memory; negative if broadcasting is off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -93,12 +117,7 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def _size_metrics(frame: DataFrame, keys: Sequence[str]) -> list[Column]:
-    lengths = ["0L"]
-    for field in frame.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            lengths.append(f"coalesce(octet_length({field.name}), 0)")
-        elif isinstance(field.dataType, ArrayType):
-            lengths.append(f"coalesce({_BYTES_PER_VALUE} * (array_size({field.name}) + 2), 0)")
+    lengths = [_variable_bytes_sql(field.name, field.dataType) for field in frame.schema]
     any_null = " OR ".join(f"{key} IS NULL" for key in keys)
     return [
         F.expr("count(1) AS n_rows"),
@@ -107,47 +126,24 @@ def _size_metrics(frame: DataFrame, keys: Sequence[str]) -> list[Column]:
     ]
 
 
-def _left_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], match_nulls: bool
-) -> DataFrame:
-    if not match_nulls:
-        return rows.join(table, list(keys), "left")
-    renamed = {key: f"_table_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return rows.join(table.withColumnsRenamed(renamed), condition, "left").drop(*renamed.values())
-
-
-def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that hold more than one slice of the rows, and how many slices as `_salts`.
-
-    There are fewer such keys than slices, a small multiple of the shuffle partitions, so the
-    result can be broadcast. The sample only steers where rows go; it never decides a match.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = Observation()
-    counts = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
-    repeated = freeze(counts.observe(sample, F.sum("count").alias("size")).where("count > 1"))
-    slice_size = max((sample.get["size"] or 0) / (partitions * _SLICES_PER_PARTITION), 1.0)
-    salts = F.ceil(F.col("count") / slice_size).cast("int").alias("_salts")
-    return F.broadcast(repeated.select(*keys, salts).where("_salts > 1"))
-
-
-def _with_salt(rows: DataFrame, busy: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `_salt`, taken from the row's partition.
-
-    Unlike a hash of the row this also separates identical copies, and unlike a random number it
-    is the same when a lost task runs again.
-    """
-    salt = F.expr("pmod(spark_partition_id(), coalesce(_salts, 1))")
-    return _left_join(rows, busy, keys, match_nulls=True).withColumn("_salt", salt).drop("_salts")
-
-
-def _salted_join(rows: DataFrame, table: KeyedTable, busy: DataFrame) -> DataFrame:
-    copies = (
-        _left_join(table.frame, busy, table.keys, match_nulls=True)
-        .withColumn("_salt", F.expr("explode(sequence(0, coalesce(_salts, 1) - 1))"))
-        .drop("_salts")
-        .hint("merge")
-    )
-    salted = _with_salt(rows, busy, table.keys)
-    return _left_join(salted, copies, [*table.keys, "_salt"], table.has_null_key).drop("_salt")
+def _variable_bytes_sql(value: str, kind: DataType) -> str:
+    """What a value takes beyond its field in the row."""
+    match kind:
+        case StringType() | BinaryType():
+            return f"coalesce(octet_length({value}), 0L)"
+        case ArrayType(elementType=NumericType()):
+            return f"coalesce({_BYTES_PER_VALUE} * (array_size({value}) + 2L), 0L)"
+        case StructType():
+            inner = (_variable_bytes_sql(f"{value}.{field.name}", field.dataType) for field in kind)
+            return " + ".join([f"{_BYTES_PER_VALUE * (len(kind) + 1)}L", *inner])
+        case ArrayType() | MapType():
+            raise TypeError(f"Can't measure {value} of type {kind.simpleString()}")
+    return "0L"
+
+
+def _salted_join(rows: DataFrame, table: KeyedTable, salts: Salts) -> DataFrame:
+    # Hashing a task's share of the table saves sorting the rows, but has to fit in memory.
+    share = table.n_bytes / shuffle_partitions(rows.sparkSession)
+    strategy = "shuffle_hash" if share <= _MAX_HASHED_BYTES else "merge"
+    copies = salts.replicate(table.frame).hint(strategy)
+    return left_join(salts.assign(rows), copies, [*table.keys, SALT], table.has_null_key).drop(SALT)

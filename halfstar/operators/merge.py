@@ -9,32 +9,36 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.facts import FACT_COLUMNS, RATING_COLUMNS, movie_attributes
-from halfstar.operators.lookup import attach, keyed
+from halfstar.operators.facts import FACT_COLUMNS, movie_attributes
+from halfstar.operators.lookup import KeyedTable, attach, keyed
 from halfstar.sources.delimited import parse_movies
 
+_PAIR = ["user_id", "item_id"]
+# Of several ratings of one pair, the greatest by these columns wins; null is lowest.
+_PRECEDENCE = ("ts", "event_id", "rating")
 
-def merge_ratings(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """Each user's latest rating of each movie, its `event_id`, and the `outcome` of the merge.
 
-    The greatest `ts` wins, then the greatest `event_id`, then the greatest rating; null is lowest.
-    A stored row has a null `event_id` unless an earlier merge took it from an event.
-    """
-    candidates = stored.withColumn("is_stored", F.lit(True)).unionByName(
-        events.select(*RATING_COLUMNS, "event_id", F.lit(False).alias("is_stored")),
-        allowMissingColumns=True,
-    )
-    pairs = candidates.groupBy("user_id", "item_id").agg(
-        F.max(F.struct("ts", "event_id", "rating", "is_stored")).alias("winner"),
-        F.expr("any(is_stored) AS was_stored"),
-    )
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """The winning row of each user and movie. Rows that are no events get a null `event_id`."""
+    if "event_id" not in ratings.columns:
+        ratings = ratings.withColumn("event_id", F.lit(None).cast("bigint"))
+    winners = ratings.groupBy(*_PAIR).agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"))
+    return winners.select(*_PAIR, "winner.rating", "winner.ts", "winner.event_id")
+
+
+def merge_ratings(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """A table of `latest_ratings` brought up to date with `events`, with each row's `outcome`."""
+    old = stored.select(*_PAIR, F.struct(*_PRECEDENCE).alias("old"))
+    new = latest_ratings(events).select(*_PAIR, F.struct(*_PRECEDENCE).alias("new"))
     outcome = (
-        F.when(~F.col("was_stored"), "inserted")
-        .when(F.col("winner.is_stored"), "kept")
-        .otherwise("updated")
+        F.when(F.col("old").isNull(), "inserted")
+        .when(F.expr("new > old"), "updated")
+        .otherwise("kept")
     )
-    return pairs.select(
-        "user_id", "item_id", "winner.rating", "winner.ts", "winner.event_id", outcome.alias("outcome")
+    return (
+        _full_join(old, keyed(new, *_PAIR))
+        .select(*_PAIR, F.greatest("old", "new").alias("winner"), outcome.alias("outcome"))
+        .select(*_PAIR, "winner.rating", "winner.ts", "winner.event_id", "outcome")
     )
 
 
@@ -80,3 +84,13 @@ def refresh_facts(facts: DataFrame, ratings: DataFrame, changed_movies: DataFram
         .selectExpr(*FACT_COLUMNS, "false AS refreshed")
         .unionByName(rebuilt.select(*FACT_COLUMNS, "refreshed"))
     )
+
+
+def _full_join(stored: DataFrame, changes: KeyedTable) -> DataFrame:
+    """A full outer join on unique keys that doesn't shuffle `stored` if the changes are few."""
+    keys = list(changes.keys)
+    if not changes.fits_broadcast:
+        return stored.join(changes.frame, keys, "full")
+    known = stored.select(*keys).join(F.broadcast(changes.frame), keys, "left_semi")
+    added = changes.frame.join(F.broadcast(known), keys, "left_anti")
+    return attach(stored, changes).unionByName(added, allowMissingColumns=True)

@@ -120,7 +120,8 @@ def activity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .agg(F.expr("count(1) AS n_ratings"), F.expr("sum(n_genres) AS n_rows"))
     )
     return (
-        pairs.selectExpr("*", "stack(2, 'item', item_id, 'user', user_id) AS (dimension, entity_id)")
+        pairs.withColumnsRenamed({"item_id": "item", "user_id": "user"})
+        .unpivot(["n_ratings", "n_rows"], ["item", "user"], "dimension", "entity_id")
         .groupBy("dimension", "entity_id")
         .agg(
             F.expr("sum(n_ratings) AS n_ratings"),
@@ -211,7 +212,8 @@ def describe_strata(
 ) -> DataFrame:
     """The strata that the fact rows would be split in: bounds, size and holdout quota."""
     by_movie = ratings.groupBy("item_id", "rating").count().join(movies, "item_id", "left")
-    counts = freeze(by_movie.groupBy("rating").agg(F.sum(F.col("count") * genre_count()).alias("n")))
+    n_facts = F.sum(F.col("count") * genre_count())
+    counts = freeze(by_movie.groupBy("rating").agg(n_facts.alias("n")))
     strata = find_strata(counts, fraction)
     cuts = F.lit(strata.cut_points).cast("array<double>")
     return (

@@ -118,7 +118,10 @@ def split_leakage(train: DataFrame, validation: DataFrame, movies: DataFrame) ->
     ratings = (
         label_subsets(train, validation)
         .groupBy(*RATING_COLUMNS)
-        .agg(F.expr("count_if(subset = 'validation') AS n"), F.expr("any(subset = 'train') AS seen"))
+        .agg(
+            F.expr("count_if(subset = 'validation') AS n"),
+            F.expr("any(subset = 'train') AS seen"),
+        )
     )
     pairs = ratings.groupBy("user_id", "item_id").agg(
         F.expr("sum(n) AS n_validation"),

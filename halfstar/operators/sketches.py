@@ -29,10 +29,12 @@ def heavy_movies(ratings: DataFrame, min_share: float = 0.002) -> DataFrame:
     pass counts them, with all other movies in one group, so the long tail is never shuffled.
     """
     candidates = ratings.freqItems(["item_id"], min_share).first()[0]
-    is_candidate = F.expr(f"item_id IN ({', '.join(map(str, candidates or ['NULL']))})")
-    counts = freeze(ratings.groupBy(F.when(is_candidate, F.col("item_id")).alias("item_id")).count())
+    listed = ", ".join(map(str, candidates)) or "NULL"
+    candidate = F.expr(f"IF(item_id IN ({listed}), item_id, NULL) AS item_id")
+    counts = freeze(ratings.groupBy(candidate).count())
     n_total = counts.agg(F.sum("count")).first()[0] or 0
-    return counts.where(F.col("item_id").isNotNull() & (F.col("count") > min_share * n_total)).select(
+    is_heavy = F.col("item_id").isNotNull() & (F.col("count") > min_share * n_total)
+    return counts.where(is_heavy).select(
         "item_id", F.col("count").alias("approx_n"), F.lit(n_total).cast("bigint").alias("n_total")
     )
 

@@ -56,6 +56,14 @@ class Split:
         return self.held_out.where("NOT (cold_user OR cold_item)").select(*self.rest.columns)
 
 
+class Strata(NamedTuple):
+    """Where ratings are cut, and each non-empty stratum's size and holdout quota."""
+
+    cut_points: list[float]
+    sizes: dict[int, int]
+    quotas: dict[int, int]
+
+
 class _Cut(NamedTuple):
     """A stratum's last held-out draw. Of the `n_tied` rows that drew it, `n_taken` fit in."""
 
@@ -99,16 +107,8 @@ def draw_holdout(rows: DataFrame, seed: int = 1, fraction: float = HOLDOUT_FRACT
     return _apply_cuts(drawn, cuts, digest).drop("_draw")
 
 
-class Strata(NamedTuple):
-    """Where ratings are cut, and each non-empty stratum's size and holdout quota."""
-
-    cut_points: list[float]
-    sizes: dict[int, int]
-    quotas: dict[int, int]
-
-
 def find_strata(counts: DataFrame, fraction: float = HOLDOUT_FRACTION) -> Strata:
-    """Cut ratings at their quartiles, given the number of rows `n` for each `rating` on the scale."""
+    """Cut ratings at their quartiles, given the row count `n` of each `rating` on the scale."""
     quartiles, histogram = counts.agg(
         F.percentile("rating", list(QUARTILES), F.col("n")),
         F.map_from_entries(F.collect_list(F.struct("rating", "n"))),
@@ -199,7 +199,8 @@ def _cell_filling_quota(cells: Sequence[Row], quota: int) -> tuple[Row, int]:
 
 def _apply_cuts(drawn: DataFrame, cuts: Mapping[int, _Cut], digest: Column) -> DataFrame:
     draw = F.col("_draw")
-    labelled = drawn.withColumn("held_out", draw <= by_stratum({s: c.draw for s, c in cuts.items()}))
+    last_draw = by_stratum({stratum: cut.draw for stratum, cut in cuts.items()})
+    labelled = drawn.withColumn("held_out", draw <= last_draw)
     divided = {stratum: cut for stratum, cut in sorted(cuts.items()) if cut.n_taken < cut.n_tied}
     if not divided:
         return labelled

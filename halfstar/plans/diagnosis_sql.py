@@ -29,11 +29,14 @@ EFFECT_HISTOGRAMS = f"""
         UNION ALL SELECT 'genre', any_value(b_g) FROM fitted GROUP BY genre
         UNION ALL SELECT 'year', any_value(b_y) FROM fitted GROUP BY release_year),
     widths AS (
-        SELECT effect, CASE WHEN max(x) - min(x) < 1e-9 THEN 0.1 ELSE (max(x) - min(x)) / 14 END AS w
-        FROM estimates GROUP BY effect)
-    SELECT effect, bin, (bin - 0.5) * w AS low_edge, (bin + 0.5) * w AS high_edge, count(*) AS n_keys
-    FROM (SELECT *, ceil(x / w - 0.5 - 1e-8)::BIGINT AS bin FROM estimates JOIN widths USING (effect))
-    GROUP BY effect, bin, w"""
+        SELECT effect, if(max(x) - min(x) < 1e-9, 0.1, (max(x) - min(x)) / 14) AS w
+        FROM estimates GROUP BY effect),
+    binned AS (
+        SELECT effect, w, ceil(x / w - 0.5 - 1e-8)::BIGINT AS bin
+        FROM estimates JOIN widths USING (effect))
+    SELECT effect, bin, (bin - 0.5) * w AS low_edge, (bin + 0.5) * w AS high_edge,
+        count(*) AS n_keys
+    FROM binned GROUP BY effect, bin, w"""
 
 EFFECT_SUBSET_SCORES = f"""
     WITH {SPLIT},
@@ -42,7 +45,8 @@ EFFECT_SUBSET_SCORES = f"""
             unnest([false, true]) g(use_genre), unnest([false, true]) y(use_year)),
     with_mean AS (
         SELECT * EXCLUDE (title), (SELECT avg(rating) FROM train) AS pred
-        FROM (SELECT *, true AS is_train FROM train UNION ALL SELECT *, false FROM validation), choices),
+        FROM (SELECT *, true AS is_train FROM train UNION ALL SELECT *, false FROM validation),
+            choices),
     {_add_if_chosen("item", "item_id", "with_mean")},
     {_add_if_chosen("user", "user_id", "with_item")},
     {_add_if_chosen("genre", "genre", "with_user")},

@@ -27,13 +27,15 @@ TRAINING_SET_SUMMARY = f"""
     WITH {SPLIT}, titles AS (SELECT title, {_STATISTICS} FROM train GROUP BY title)
     SELECT 'overall' AS section, NULL::VARCHAR AS label, {_STATISTICS} FROM train
     UNION ALL SELECT 'genre', genre, {_STATISTICS} FROM train GROUP BY genre HAVING n >= 100000
-    UNION ALL SELECT 'decade', (release_year // 10 * 10)::VARCHAR, {_STATISTICS} FROM train GROUP BY 2
+    UNION ALL SELECT 'decade', (release_year // 10 * 10)::VARCHAR, {_STATISTICS}
+        FROM train GROUP BY 2
     UNION ALL (SELECT 'top_title', * FROM titles ORDER BY n DESC, title NULLS LAST LIMIT 6)
     UNION ALL SELECT 'count', *, NULL, NULL FROM (
         SELECT 'users', count(DISTINCT user_id) FROM train
         UNION ALL SELECT 'items', count(DISTINCT item_id) FROM train
         UNION ALL SELECT 'titles_rated_once', count(*) FROM titles WHERE n = 1
-        UNION ALL SELECT 'movies_never_rated', count(*) FROM movies ANTI JOIN train USING (item_id))"""
+        UNION ALL SELECT 'movies_never_rated', count(*)
+            FROM movies ANTI JOIN train USING (item_id))"""
 
 PREVIEW_ROWS = f"""
     WITH {SPLIT}

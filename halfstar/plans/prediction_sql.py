@@ -64,7 +64,8 @@ TOP_MOVIES_PER_GENRE = f"""
         SELECT item_id, count(*) AS n,
             (sum(rating) + 5 * (SELECT avg(rating) FROM usable)) / (count(*) + 5) AS score
         FROM usable GROUP BY item_id),
-    labels AS (SELECT DISTINCT item_id, title, unnest(string_split(genres, '|')) AS genre FROM movies)
+    labels AS (
+        SELECT DISTINCT item_id, title, unnest(string_split(genres, '|')) AS genre FROM movies)
     SELECT genre,
         row_number() OVER (PARTITION BY genre ORDER BY round(score, 9) DESC, item_id)::INT AS place,
         item_id, title, n, score

@@ -42,10 +42,13 @@ def catalog_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the feed into `latest_ratings`, which starts as the usable rating history."""
+    """Merge the feed into `latest_ratings`, each user's most recent rating of each movie.
+
+    The table is built from the rating history first if it doesn't exist.
+    """
     inputs = Inputs(spark, data_dir)
     table = Outputs(spark, output_dir).table("latest_ratings")
-    stored = table.read_or_create(lambda: inputs.ratings)
+    stored = table.read_or_create(lambda: merge.latest_ratings(inputs.ratings))
     return table.replace(merge.merge_ratings(stored, inputs.events)).drop("event_id")
 
 

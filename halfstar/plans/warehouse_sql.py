@@ -1,7 +1,15 @@
 """DuckDB SQL for the jobs that build, check and update stored tables."""
 
 from halfstar.plans.ingestion_sql import PARSED_MOVIE_LINES
-from halfstar.plans.inputs_sql import EVENTS, FACTS, GENRE_PIECES, RELEASE_YEAR, SCALE, USABLE, facts
+from halfstar.plans.inputs_sql import (
+    EVENTS,
+    FACTS,
+    GENRE_PIECES,
+    RELEASE_YEAR,
+    SCALE,
+    USABLE,
+    facts,
+)
 
 FACT_TABLE = f"WITH {FACTS} SELECT * FROM facts"
 

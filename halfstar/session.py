@@ -12,7 +12,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: dict[str, str] | None = None
+) -> SparkSession:
     """The recommended settings, then `settings`. Without `master`, the launcher's is used."""
     builder = SparkSession.builder.appName("halfstar")
     if master is not None:

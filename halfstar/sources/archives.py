@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from halfstar.concurrency import shuffle_partitions
 from halfstar.sources.files import file_name
 
 # Executors run this module's helpers without having the package installed.
@@ -89,7 +90,8 @@ def unpack(archives: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
 
 def spread_blocks(blocks: DataFrame) -> DataFrame:
     """Shuffle blocks evenly over the cluster, whichever archive they came from."""
-    return blocks.repartition(*blocks.drop("text", "problem").columns)
+    partitions = shuffle_partitions(blocks.sparkSession)
+    return blocks.repartition(partitions, *blocks.drop("text", "problem").columns)
 
 
 def member_lines(blocks: DataFrame, name: str | None = None) -> DataFrame:

@@ -6,8 +6,6 @@ Neither has a header or quoting, and a bad line never stops a job.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.sources.files import file_name
-
 SEPARATOR = "::"
 
 # What a field must look like, with the spaces that may pad it.
@@ -19,8 +17,8 @@ _RATING_LINE = SEPARATOR.join([_WHOLE_NUMBER, _WHOLE_NUMBER, _HALF_STARS, _LAST_
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` and `line` of every line of the text files in `folder`."""
-    return spark.read.schema("line string").text(folder).select(file_name(), "line")
+    """The `file_path` and `line` of every line of the text files in `folder`."""
+    return spark.read.schema("line string").text(folder).select("_metadata.file_path", "line")
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -28,7 +26,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     reader = spark.readStream.schema("line string")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(folder).select(file_name(), "line")
+    return reader.text(folder).select("_metadata.file_path", "line")
 
 
 def accepted_ratings(lines: DataFrame) -> DataFrame:

@@ -2,11 +2,11 @@
 
 Every write goes to a new numbered folder inside the table's folder, and counts only once Spark
 has left its success marker there. Nothing is overwritten, so a job can read a table while it
-writes the next version, and readers never see half a write.
+writes the next version, and readers never see half a write. A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -69,20 +69,24 @@ class Table:
     def current_versions(self) -> list[Version]:
         """The versions that make up the content, newest first."""
         current = []
-        for version in self._all_versions():
-            if files.exists(self.spark, files.join(version.path, "_SUCCESS")):
-                current.append(version)
-                if version.kind == "full":
-                    break
+        for version in self._complete_versions():
+            current.append(version)
+            if version.kind == "full":
+                break
         return current
 
     def exists(self) -> bool:
         """Whether any write to the table has completed."""
-        return bool(self.current_versions())
+        return any(self._complete_versions())
 
     def last_tag(self) -> str | None:
         """The tag of the last completed write."""
-        return next((version.tag for version in self.current_versions()), None)
+        return next((version.tag for version in self._complete_versions()), None)
+
+    def _complete_versions(self) -> Iterator[Version]:
+        for version in self._all_versions():
+            if files.exists(self.spark, files.join(version.path, "_SUCCESS")):
+                yield version
 
     def _all_versions(self) -> list[Version]:
         matches = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.path))

@@ -39,7 +39,8 @@ class FeedView(ABC):
         """Follow the stream `feed` from where this view last stopped."""
 
         def write_batch(events: DataFrame, batch_id: int) -> None:
-            rows = self._contributions(events, batch_id)
+            # Exactly one full read updates the remembered ids, also if the write is then skipped.
+            rows = self._contributions(freeze(events), batch_id)
             self.summary.add(self.outputs.table(self.name), rows, batch_id, max_parts)
 
         events = usable(feed).dropDuplicates(["event_id"])

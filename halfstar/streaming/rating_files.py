@@ -20,7 +20,8 @@ def start_loading(
     catalog = catalog_lookup(movies)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        facts, rejected = enrich(accepted_ratings(batch), catalog), rejected_ratings(batch)
+        facts = enrich(accepted_ratings(batch), catalog)
+        rejected = rejected_ratings(batch).select(files.file_name("file_path"), "line", "reason")
         run_together(
             batch.sparkSession,
             partial(append_once, outputs.table("facts"), facts, batch_id),

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.sources.scratch import freeze
 from halfstar.sources.tables import Table
 
 # A summary table is rewritten in one piece once readers would have to merge this many parts.
@@ -37,10 +36,9 @@ class Summary:
 
     def add(self, table: Table, rows: DataFrame, batch_id: int, max_parts: int = MAX_PARTS) -> None:
         """Merge one batch's `rows` into `table`, unless that has been done."""
-        versions = table.current_versions()
         if _has_batch(table, batch_id):
             return
-        if len(versions) < max_parts:
+        if len(table.current_versions()) < max_parts:
             table.append(self._merge(rows), _tag(batch_id))
         else:
             parts = table.read(self.schema).unionByName(self._merge(rows))
@@ -48,8 +46,7 @@ class Summary:
 
     def read(self, table: Table) -> DataFrame:
         """One row per key, over all batches so far."""
-        parts = table.read(self.schema)
-        return self._merge(parts)
+        return self._merge(table.read(self.schema))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         merged = [F.expr(f"{how}({column}) AS {column}") for column, how in self.merges.items()]
@@ -68,15 +65,15 @@ def start_stream(
     checkpoint_dir: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start handing micro-batches to `write_batch`, which may read each one several times.
+    """Start handing micro-batches and their numbers to `write_batch`.
 
     With an `interval` such as '1 minute' the stream keeps running. Without one it works off what
     has arrived and ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda rows, number: write_batch(freeze(rows), number))
+    writer = stream.writeStream.foreachBatch(write_batch).trigger(**trigger)
     with _state_on_disk(stream.sparkSession):
-        return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+        return writer.option("checkpointLocation", checkpoint_dir).start()
 
 
 def _tag(batch_id: int) -> str:

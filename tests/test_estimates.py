@@ -45,7 +45,8 @@ def test_audience_sizes(spark, data_dir):
         SELECT genre, release_year // 10 * 10, count(*), count(DISTINCT user_id),
             count(DISTINCT item_id)
         FROM facts GROUP BY ALL""").fetchall()
-    estimates = {row[:3]: row[3:] for row in exploration.approx_audience_sizes(spark, data_dir).collect()}
+    rows = exploration.approx_audience_sizes(spark, data_dir).collect()
+    estimates = {row[:3]: row[3:] for row in rows}
     assert estimates == {row[:3]: pytest.approx(row[3:], rel=0.05, abs=2) for row in exact}
 
 
@@ -68,7 +69,8 @@ def test_most_rated_movies(spark, data_dir):
 @pytest.mark.parametrize("is_heavy", ["id < 201", "id >= 99799", "id % 499 = 0"])
 @pytest.mark.parametrize("partitions", [1, 13])
 def test_a_barely_heavy_movie_is_found_in_a_long_tail(spark, is_heavy, partitions):
-    ratings = spark.range(0, 100_000, 1, partitions).selectExpr(f"IF({is_heavy}, -1, id) AS item_id")
+    rows = spark.range(0, 100_000, 1, partitions)
+    ratings = rows.selectExpr(f"IF({is_heavy}, -1, id) AS item_id")
     assert sketches.heavy_movies(ratings).collect() == [(-1, 201, 100_000)]
 
 

@@ -70,14 +70,17 @@ def assert_are_components(rows, cells: list[tuple]) -> None:
     assert values == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:k], rel=0.01)
 
 
-@pytest.mark.parametrize(("session", "tables"), [("spark", "sample_dir"), ("shuffling_spark", "odd_dir")])
+@pytest.mark.parametrize(
+    ("session", "tables"), [("spark", "sample_dir"), ("shuffling_spark", "odd_dir")]
+)
 def test_residual_components_match_a_dense_decomposition(request, session, tables):
     spark, data_dir = request.getfixturevalue(session), request.getfixturevalue(tables)
     cells = database(data_dir).sql(f"""
         WITH {ITEM_USER_MODEL}
         SELECT user_id, item_id, avg(rating - mu - b_i - b_u)
         FROM usable JOIN items USING (item_id) JOIN users USING (user_id), overall GROUP BY ALL""")
-    assert_are_components(diagnosis.residual_principal_components(spark, data_dir), cells.fetchall())
+    components = diagnosis.residual_principal_components(spark, data_dir)
+    assert_are_components(components, cells.fetchall())
 
 
 @pytest.mark.parametrize("rank", [2, 60])

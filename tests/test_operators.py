@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.metrics import rmse, support_band
 from halfstar.functions.ratings import SCALE
-from halfstar.operators import split
+from halfstar.operators import lookup, split
 from halfstar.operators.histogram import histogram
 from halfstar.operators.lookup import attach, broadcast_limit, keyed
 from halfstar.operators.ranking import mark_best, number_rows, top_per_group
@@ -21,16 +21,18 @@ from tests.support import assert_same_rows, plan_of, settings
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
-def test_a_table_is_broadcast_only_if_its_measured_size_allows(spark):
+def test_the_measured_size_decides_how_a_table_is_joined(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "_MAX_HASHED_BYTES", 100_000)
     rows = spark.range(100_000).selectExpr("id % 50 AS key")
     # The long texts compress to almost nothing, which would deceive a check of the file size.
-    short, long = (
+    short, long, longest = (
         keyed(spark.range(50).selectExpr("id AS key", f"repeat('x', {length}) AS text"), "key")
-        for length in (1, 10_000)
+        for length in (1, 10_000, 100_000)
     )
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10kb"}):
-        assert "SortMergeJoin" not in plan_of(attach(rows, short))
-        assert "SortMergeJoin" in plan_of(attach(rows, long))
+        assert "BroadcastHashJoin" in plan_of(attach(rows, short))
+        assert "ShuffledHashJoin" in plan_of(attach(rows, long))
+        assert "SortMergeJoin" in plan_of(attach(rows, longest))
 
 
 @pytest.mark.parametrize(("setting", "limit"), [("-1", -6), ("2m", 12 << 20), ("8GB", 512 << 20)])

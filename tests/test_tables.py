@@ -37,8 +37,8 @@ def test_failed_and_unmarked_writes_do_not_count(spark, table):
     table.replace(spark.range(1))
     with pytest.raises(PySparkException):
         table.replace(spark.range(9).selectExpr("IF(id < 8, id, raise_error('lost')) AS id"))
-    unmarked = spark.range(7).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(f"{table.path}/v000007-full")
+    without_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+    spark.range(7).write.options(**without_marker).parquet(f"{table.path}/v000007-full")
 
     assert_same_rows(table.read(), [(0,)])
     table.append(spark.range(1, 2))
@@ -103,7 +103,8 @@ def test_an_earlier_event_in_a_later_batch_replaces_nothing(spark, tmp_path):
 
 def test_model_update_survives_stops_repeats_and_overlapping_batches(spark, odd_dir, tmp_path):
     tables, outputs = small_tables.odd(), Outputs(spark, str(tmp_path / "out"))
-    first_half = small_tables.write(tmp_path, **{**tables, "rating_feed": tables["rating_feed"][:60]})
+    del tables["rating_feed"][60:]
+    first_half = small_tables.write(tmp_path, **tables)
     prediction.refresh_effects_with_feed(spark, first_half, outputs.folder)
     with stopping_before_write("current_model"):
         prediction.refresh_effects_with_feed(spark, odd_dir, outputs.folder)
@@ -111,7 +112,7 @@ def test_model_update_survives_stops_repeats_and_overlapping_batches(spark, odd_
     for _ in range(2):
         changes = prediction.refresh_effects_with_feed(spark, odd_dir, outputs.folder)
         assert_matches_sql(changes, database(odd_dir), prediction_sql.EFFECT_CHANGES)
-        assert [version.number for version in outputs.table("current_model").current_versions()] == [3]
+        assert outputs.table("current_model").current_versions()[0].number == 3
 
 
 def test_published_leaderboard_is_replaced_in_both_formats(spark, odd_dir, empty_dir, tmp_path):

@@ -1 +1 @@
-"""Column expressions. All but the linear algebra in `vectors` are built-in Spark functions."""
+"""Column expressions, made of built-in Spark functions wherever Spark has them."""

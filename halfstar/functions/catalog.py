@@ -1,5 +1,7 @@
 """What a catalogue entry says about its movie: release year, decade and genres."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +29,13 @@ def genre_pieces(genres: str = "genres") -> Column:
 def genre_count(genres: str = "genres") -> Column:
     """How many fact rows one rating of the movie becomes; one if its genres are unknown."""
     return F.coalesce(F.array_size(genre_pieces(genres)), F.lit(1))
+
+
+def folded_label(label: str) -> Column:
+    """The label in lower case, without padding, and with its accents composed."""
+
+    @F.arrow_udf("string")
+    def compose(labels: pa.Array) -> pa.Array:
+        return pc.utf8_normalize(labels, form="NFC")
+
+    return F.lower(F.trim(compose(label)))

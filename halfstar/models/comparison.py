@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import compress, product
+from itertools import compress, pairwise, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,6 +62,39 @@ def predict_nested(nested: ModelFamily, rows: DataFrame) -> DataFrame:
     return nested.look_up(rows).selectExpr(*rows.columns, *predictions)
 
 
+def step_gains(nested: ModelFamily, validation: DataFrame) -> DataFrame:
+    """What each added effect takes off the mean squared error, and whether that beats chance.
+
+    Two models err on the same rows, so their difference is known far better than either error.
+    One user's rows don't vary independently, so the standard error treats users as the samples.
+    """
+    squares = [f"pow(rating - {nested.prediction_sql(spec)}, 2)" for spec in nested.specs]
+    gains = wide.array(f"{before} - {after}" for before, after in pairwise(squares))
+    totals = (
+        nested.look_up(validation)
+        .selectExpr("user_id", f"posexplode({gains}) AS (i, gain)")
+        .where("gain IS NOT NULL")
+        .groupBy("i", "user_id")
+        .agg(F.expr("count(1) AS m"), F.expr("sum(gain) AS g"))
+        .groupBy("i")
+        .agg(
+            F.expr("sum(m) AS n"),
+            F.expr("sum(g) / sum(m) AS mse_gain"),
+            F.expr("sum(g * g) AS g_g"),
+            F.expr("sum(g * m) AS g_m"),
+            F.expr("sum(double(m) * m) AS m_m"),
+        )
+    )
+    deviations = "g_g - 2 * mse_gain * g_m + mse_gain * mse_gain * m_m"
+    return totals.select(
+        F.expr("i + 2 AS step"),
+        F.lit([effect.name for effect in EFFECTS])[F.col("i")].alias("effect"),
+        "n",
+        "mse_gain",
+        F.expr(f"sqrt(greatest({deviations}, 0)) / n AS std_error"),
+    ).withColumn("is_significant", F.expr("mse_gain > 1.96 * std_error"))
+
+
 def sweep_lambda(
     train: DataFrame,
     validation: DataFrame,

@@ -1,6 +1,6 @@
 """Examining a fitted model: its effects, where it errs, and what it leaves unexplained."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,8 @@ from halfstar.functions.epoch import epoch_day, epoch_week
 from halfstar.functions.metrics import nearest_half_star, rmse, root_mean, support_band
 from halfstar.functions.ratings import clip_to_scale
 from halfstar.models.additive import AdditiveModel
-from halfstar.models.spec import DEFAULT_LAMBDA, ITEM, USER, Effect, Shrinkage
+from halfstar.models.fitting import fit_family
+from halfstar.models.spec import DEFAULT_LAMBDA, ITEM, USER, Effect, ModelSpec, Shrinkage
 from halfstar.operators.histogram import histogram
 from halfstar.operators.lookup import keyed
 from halfstar.operators.sketches import QUANTILE_ACCURACY
@@ -33,6 +34,25 @@ def effect_distributions(model: AdditiveModel, bins: int = EFFECT_BINS) -> DataF
     return reduce(DataFrame.unionByName, histograms).withColumnRenamed("n_values", "n_keys")
 
 
+def effect_sizes(train: DataFrame, methods: Mapping[str, ModelSpec]) -> DataFrame:
+    """How far each effect of each named model moves a training row: typically, and at most."""
+    family = fit_family(train, methods.values())
+    listings = [
+        family.model(spec).coefficients().withColumn("method", F.lit(method))
+        for method, spec in methods.items()
+    ]
+    return (
+        reduce(DataFrame.unionByName, listings)
+        .where("effect != 'mu'")
+        .groupBy("method", "effect")
+        .agg(
+            F.expr("count(1) AS n_keys"),
+            root_mean(F.expr("sum(n * estimate * estimate)"), F.sum("n")).alias("rms_effect"),
+            F.expr("max(abs(estimate)) AS max_effect"),
+        )
+    )
+
+
 def segment_errors(model: AdditiveModel, rows: DataFrame) -> DataFrame:
     """Bias and error of the predicted rows by genre, decade, and support of movie and user."""
     segments = {

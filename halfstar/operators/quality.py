@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.catalog import genre_count, genre_pieces, release_year
+from halfstar.functions.catalog import folded_label, genre_count, genre_pieces, release_year
 from halfstar.functions.ratings import on_scale
 from halfstar.operators.facts import RATING_COLUMNS, usable
 from halfstar.operators.lookup import attach, keyed
@@ -110,6 +110,26 @@ def catalog_issues(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def genre_variants(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Labels that differ from a `usual_genre`, on more movies, only in case, padding or encoding.
+
+    Everything else takes labels verbatim, so each variant is a small genre with its own effect.
+    """
+    labels = freeze(
+        movies.join(ratings.groupBy("item_id").count(), "item_id", "left")
+        .select(F.explode(F.array_distinct(genre_pieces())).alias("genre"), "count")
+        .groupBy("genre")
+        .agg(F.expr("count(1) AS n_movies"), F.expr("coalesce(sum(count), 0) AS n_ratings"))
+        .withColumn("folded", folded_label("genre"))
+    )
+    most_used = F.expr("min(struct(-n_movies, genre)).genre AS usual_genre")
+    return (
+        attach(labels, keyed(labels.groupBy("folded").agg(most_used), "folded"))
+        .where("genre != usual_genre")
+        .select("genre", "usual_genre", "n_movies", "n_ratings")
+    )
+
+
 def split_leakage(train: DataFrame, validation: DataFrame, movies: DataFrame) -> DataFrame:
     """By number of genres: validation rows whose rating, or user and movie, is also in `train`.
 

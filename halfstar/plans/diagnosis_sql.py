@@ -1,6 +1,6 @@
 """DuckDB SQL for the jobs that examine a fitted model."""
 
-from halfstar.plans.inputs_sql import PLAIN_MODEL, SCORE, SPLIT
+from halfstar.plans.inputs_sql import PLAIN_MODEL, SCORE, SPLIT, effects
 
 
 def _add_if_chosen(name: str, key: str, rows: str) -> str:
@@ -21,6 +21,24 @@ def _fifth_effect(candidate: str, key: str) -> str:
     FROM predicted LEFT JOIN extra ON extra_key IS NOT DISTINCT FROM {key})"""
 
 
+def _effect_sizes(method: str, lam: float, damped: bool) -> str:
+    return f"""(
+    WITH {effects(lambdas=f"(SELECT {lam} AS lam)", damped=damped)}
+    SELECT '{method}' AS method, effect, count(DISTINCT [level]) AS n_keys,
+        sqrt(avg(b * b)) AS rms_effect, max(abs(b)) AS max_effect
+    FROM (
+        SELECT unnest(['item', 'user', 'genre', 'year']) AS effect,
+            unnest([item_id::VARCHAR, user_id::VARCHAR, genre, release_year::VARCHAR]) AS level,
+            unnest([b_i, b_u, b_g, b_y]) AS b
+        FROM fitted)
+    GROUP BY effect)"""
+
+
+EFFECT_SIZES = f"""
+    WITH {SPLIT} {_effect_sizes("plain", 0, damped=False)}
+    UNION ALL {_effect_sizes("regularized", 5, damped=True)}
+    UNION ALL {_effect_sizes("ridge", 5, damped=False)}"""
+
 EFFECT_HISTOGRAMS = f"""
     WITH {PLAIN_MODEL},
     estimates(effect, x) AS (

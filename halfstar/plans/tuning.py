@@ -60,6 +60,12 @@ def split_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.score_across_seeds(Inputs(spark, data_dir).stored_facts())
 
 
+def nested_model_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each added effect lowers the validation error by more than chance would."""
+    split = Inputs(spark, data_dir).split()
+    return comparison.step_gains(comparison.fit_nested(split.train), split.validation)
+
+
 def bootstrap_rmse_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around each nested model's error, from resamples of the validation rows."""
     split = Inputs(spark, data_dir).split()

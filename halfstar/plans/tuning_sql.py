@@ -4,6 +4,7 @@ from halfstar.plans.inputs_sql import (
     FACTS,
     LAMBDAS,
     NESTED_SCORES,
+    PLAIN_MODEL,
     SPLIT,
     STRICT_RMSE,
     USABLE,
@@ -102,6 +103,24 @@ YEARLY_BACKTEST = f"""
         sqrt(avg((rating - mu) ** 2)) AS rmse_mean, sqrt(avg(square)) AS rmse
     FROM tested GROUP BY test_part, n_train"""
 
+NESTED_MODEL_GAINS = f"""
+    WITH {PLAIN_MODEL},
+    gains AS (
+        SELECT user_id, step, misses[step - 1] ** 2 - misses[step] ** 2 AS gain
+        FROM (
+            SELECT user_id, rating - mu AS e,
+                [e, e - b_i, e - b_i - b_u, e - b_i - b_u - b_g, rating - pred] AS misses
+            FROM predicted
+        ), unnest([2, 3, 4, 5]) steps(step)
+        WHERE gain IS NOT NULL),
+    means AS (SELECT step, count(*) AS n, avg(gain) AS mse_gain FROM gains GROUP BY step),
+    by_user AS (
+        SELECT step, n, mse_gain, sum(gain - mse_gain) AS deviation
+        FROM gains JOIN means USING (step) GROUP BY step, n, mse_gain, user_id)
+    SELECT step, ['item', 'user', 'genre', 'year'][step - 1] AS effect, n, mse_gain,
+        sqrt(sum(deviation ** 2)) / n AS std_error, mse_gain > 1.96 * std_error AS is_significant
+    FROM by_user GROUP BY step, n, mse_gain"""
+
 SCORES_ACROSS_SEEDS = f"WITH {FACTS}" + " UNION ALL ".join(
     f" SELECT {seed} AS seed, * FROM (WITH {split(seed=seed)}, {effects()} {NESTED_SCORES})"
     for seed in range(1, 6)

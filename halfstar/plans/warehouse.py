@@ -41,6 +41,12 @@ def catalog_quality_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.catalog_issues(inputs.movies, inputs.ratings)
 
 
+def genre_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genre labels that are another spelling of a more common one, and what they affect."""
+    inputs = Inputs(spark, data_dir)
+    return quality.genre_variants(inputs.movies, inputs.ratings)
+
+
 def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed into `latest_ratings`, each user's most recent rating of each movie.
 

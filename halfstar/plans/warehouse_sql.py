@@ -53,6 +53,18 @@ CATALOG_QUALITY_ISSUES = f"""
     SELECT item_id, issue, count(rating) AS n_ratings
     FROM issues LEFT JOIN usable USING (item_id) GROUP BY item_id, issue"""
 
+GENRE_LABEL_VARIANTS = f"""
+    WITH {USABLE},
+    labels AS (SELECT DISTINCT item_id, unnest(string_split(genres, '|')) AS genre FROM movies),
+    counted AS (
+        SELECT genre, count(DISTINCT item_id) AS n_movies, count(rating) AS n_ratings
+        FROM labels LEFT JOIN usable USING (item_id) GROUP BY genre)
+    SELECT genre, first(genre) OVER spellings AS usual_genre, n_movies, n_ratings
+    FROM counted
+    WINDOW spellings AS (
+        PARTITION BY lower(trim(nfc_normalize(genre), ' ')) ORDER BY n_movies DESC, genre)
+    QUALIFY genre != usual_genre"""
+
 MERGED_RATINGS = f"""
     WITH {USABLE}, {EVENTS}
     SELECT user_id, item_id, rating, ts,

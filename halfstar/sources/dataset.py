@@ -24,11 +24,9 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = files.FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream of its Parquet files, including those that arrive later."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = files.watch(spark, SCHEMAS[name], files_per_batch)
     # A plain path must be a folder; a pattern may match a folder or a single file.
     return reader.parquet(files.join(data_dir, f"{{{name}.parquet}}"))

@@ -6,6 +6,8 @@ Neither has a header or quoting, and a bad line never stops a job.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halfstar.sources import files
+
 SEPARATOR = "::"
 
 # What a field must look like, with the spaces that may pad it.
@@ -21,11 +23,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("line string").text(folder).select("_metadata.file_path", "line")
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, folder: str, files_per_batch: int = files.FILES_PER_BATCH
+) -> DataFrame:
     """Like `read_lines`, as a stream that picks up files as they arrive."""
-    reader = spark.readStream.schema("line string")
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = files.watch(spark, "line string", files_per_batch)
     return reader.text(folder).select("_metadata.file_path", "line")
 
 

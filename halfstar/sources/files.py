@@ -1,7 +1,11 @@
-"""Paths and folder listings on whatever file system the session is configured for."""
+"""Paths and folders on whatever file system the session is configured for."""
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+# A backlog is worked off in batches of this many files, so that a stop loses little work.
+FILES_PER_BATCH = 1000
 
 
 def join(folder: str, *names: str) -> str:
@@ -15,6 +19,12 @@ def file_name(uri: str = "_metadata.file_path") -> Column:
     return F.url_decode(escaped).alias("file_name")
 
 
+def watch(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would skip those last changed a week ago."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")
+
+
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))

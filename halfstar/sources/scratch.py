@@ -8,13 +8,14 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.sources import files
 
 _setup_lock = threading.Lock()
-_open_scopes: list[list[str]] = []
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -34,22 +35,24 @@ def scratch_root(spark: SparkSession) -> str:
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the scratch folder that nothing else uses."""
     path = files.join(scratch_root(spark), f"halfstar-{purpose}-{uuid.uuid4().hex}")
-    if _open_scopes:
-        _open_scopes[-1].append(path)
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
     return path
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """On leaving, remove the scratch folders that this process made in the meantime.
+    """On leaving, remove the scratch folders that the code inside the scope made.
 
     DataFrames built inside the scope can't be used after it; write them out first.
     """
-    _open_scopes.append([])
+    made: list[str] = []
+    token = _made_in_scope.set(made)
     try:
         yield
     finally:
-        for path in _open_scopes.pop():
+        _made_in_scope.reset(token)
+        for path in made:
             file_system, hadoop_path = files.locate(spark, path)
             file_system.delete(hadoop_path, True)
 

@@ -5,6 +5,7 @@ with that number, so a table that already has the batch skips it. A table theref
 one stream and its checkpoint folder.
 """
 
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,6 +21,7 @@ MAX_PARTS = 16
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_start_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ def start_stream(
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(write_batch).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    with _start_lock, _state_on_disk(stream.sparkSession):
         return writer.option("checkpointLocation", checkpoint_dir).start()
 
 

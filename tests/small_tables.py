@@ -27,15 +27,15 @@ _ARROW_TYPES = {
 ODD_MOVIES = [
     (1, "Harbor Lights (1995)", "Comedy|Drama"),
     (2, "Harbor Lights (1995)", "Drama|Comedy"),
-    (3, '"Unseen" Café (2008)', "Drama|Drama|drama| Drama"),
+    (3, '"Unseen" Caf\u00e9 (2008)', "Drama|Drama|drama| Drama"),
     (4, "Blues 2000", "|Noir||"),
     (5, "Trailing Space (1995) ", ""),
     (6, None, None),
-    (7, "", "Rêve|Rêve"),
+    (7, "", "R\u00eave|Re\u0302ve"),
     (8, "42!", "Comedy"),
     (9, "Padded ( 87)", "Noir"),
     (10, "Signed (-199)", "Comedy"),
-    (11, "Other Digits (١٩٩٥)", "\U0001f3ac|Ａ"),
+    (11, "Other Digits (\u0661\u0669\u0669\u0665)", "\U0001f3ac|\uff21"),
     (12, "Clapper 1977\U0001f3ac", "Drama"),
     (13, "Line End (1984)\n", "Drama"),
     (14, "Tab (198\t)", "Noir"),
@@ -56,7 +56,7 @@ ODD_RATING_LINES = [
     "9" * 18 + "::7::1.0::" + "9" * 18,
     "3::1::4::1\r",
     "3::1::4::5\n3::2::4::5",
-    "﻿3::1::4::5",
+    "\ufeff3::1::4::5",
     "",
     "user::movie::rating::time",
     "1,2,3,4",
@@ -68,7 +68,7 @@ ODD_RATING_LINES = [
     '"1"::2::3::4',
     "-1::2::3::4",
     "\t1::2::3::4",
-    "1::٢::3::4",
+    "1::\u0662::3::4",
     "9" * 19 + "::2::3::4",
     *(f"1::2::{text}::4" for text in ["", ".5", "4.", "4,5", "NaN", "1e0", "+3", "3\n"]),
     *(f"1::2::{text}::4" for text in ["0", "5.5", "3.7", "10", "4.5" + "0" * 20 + "1", "9" * 400]),
@@ -136,7 +136,7 @@ def odd() -> dict[str, list[tuple]]:
         ("a.dat", 5, ""),
         ("a.dat", 6, "id::title::genres"),
         ("a.dat", 7, "8:::Colon (1999):::"),
-        ("Ａ.dat", 1, "9::Earlier by Code Point::Noir"),
+        ("\uff21.dat", 1, "9::Earlier by Code Point::Noir"),
         ("\U0001f3ac.dat", 1, "9::Later by Code Point::Noir"),
     ]
     asked = [(user, item) for user in (1, 77, 999, None) for item in (1, 3, 6, 15, 404, 999, None)]

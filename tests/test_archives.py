@@ -37,7 +37,7 @@ ARCHIVES = [
     (7, "page.zip", b"<html>not found</html>"),
     (8, "checksum.zip", STORED.replace(b"Seven", b"Eight")),
     (9, "notes.zip", BAD_NOTES.replace(b"Hello", b"Jello")),
-    (10, "ends.zip", zipped(("ratings.dat", "3::1::2::1\r\n\r3::2::2::1\n\n\x0b \r"))),
+    (10, "ends.zip", zipped(("ratings.dat", "3::1::2::1\r\n\r3::2::2::1\n\n\x0b\u2028\r"))),
     (11, "bytes.zip", zipped(("movies.dat", b"\xef\xbb\xbf3::A\n1::Caf\xe9 (1999)::\xf0\x9f"))),
     (12, "twice.zip", zipped(("ratings.dat", "8::8::1::1"), ("ratings.dat", "9::9::1::1"))),
     (13, "others.zip", zipped(("old_ratings.dat", "1::1::1::1"), ("ratings.dat/", ""))),

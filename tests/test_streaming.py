@@ -1,5 +1,6 @@
 """The streaming jobs under shuffled arrival, small batches, stops and restarts."""
 
+import os
 import random
 from pathlib import Path
 
@@ -40,6 +41,9 @@ def deliver(folder: Path, *parts: int) -> None:
     table.mkdir(exist_ok=True)
     for part in parts:
         small_tables.write_file(table / f"{part}.parquet", "rating_feed", events[part::4])
+    if 3 in parts:
+        # A file that is moved into place keeps its old time of change.
+        os.utime(table / "3.parquet", (1000, 1000))
 
 
 @pytest.mark.parametrize("view_type", VIEWS)

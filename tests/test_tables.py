@@ -1,11 +1,14 @@
 """Output tables, scratch space, and jobs that are stopped or repeated."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
 
+from halfstar.concurrency import run_together
 from halfstar.plans import modelling, prediction, prediction_sql, warehouse, warehouse_sql
 from halfstar.sources.scratch import scratch_root, scratch_scope, store
 from halfstar.sources.tables import Outputs, Table
@@ -60,13 +63,16 @@ def test_csv_round_trip(spark, tmp_path):
 
 
 def test_scratch_scope_removes_only_what_it_made(spark):
-    kept = store(spark.range(3))
-    before = set(Path(scratch_root(spark)).iterdir())
-    with scratch_scope(spark):
-        store(spark.range(3))
-        assert set(Path(scratch_root(spark)).iterdir()) > before
-    assert set(Path(scratch_root(spark)).iterdir()) == before
-    assert kept.count() == 3
+    def stored_folder() -> Path:
+        return Path(urlparse(store(spark.range(3)).inputFiles()[0]).path).parent
+
+    earlier = stored_folder()
+    with scratch_scope(spark), ThreadPoolExecutor(1) as unrelated_thread:
+        own = [stored_folder(), *run_together(spark, stored_folder)]
+        foreign = unrelated_thread.submit(stored_folder).result()
+        assert all(folder.exists() for folder in own)
+    assert not any(folder.exists() for folder in own)
+    assert earlier.exists() and foreign.exists()
 
 
 def test_a_cluster_must_name_its_scratch_folder():

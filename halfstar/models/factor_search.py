@@ -16,6 +16,7 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.ratings import clip_to_scale
 from halfstar.functions.vectors import to_lists, to_matrix
 from halfstar.models.factors import FactorModel
 from halfstar.models.recommend import LIST_LENGTH
@@ -43,7 +44,10 @@ def recommend_by_factors(
     k: int = LIST_LENGTH,
     block_movies: int = BLOCK_MOVIES,
 ) -> DataFrame:
-    """For each of the model's users, the `k` listed, unrated movies with the highest `pred`."""
+    """For each of the model's users, the `k` listed, unrated movies that it predicts highest.
+
+    `place` follows the prediction before it is clipped to the scale and becomes `pred`.
+    """
     listed = model.items.frame.join(movies, "item_id", "left_semi")
     reach = _length("greatest(item_vector[0], 0)", "item_vector", model.rank)
     queue = number_rows(listed.withColumn("reach", reach), [F.desc("reach"), "item_id"], "turn")
@@ -76,7 +80,7 @@ def recommend_by_factors(
             "user_id",
             F.expr("i + 1 AS place"),
             F.expr("best_items[i] AS item_id"),
-            (model.mu + F.expr("user_vector[0] + score")).alias("pred"),
+            clip_to_scale(model.mu + F.expr("user_vector[0] + score")).alias("pred"),
         )
     )
 

@@ -60,13 +60,10 @@ def hit_rates(
 ) -> DataFrame:
     """How many movies that known users newly liked were on their lists, by effect or popularity."""
     pair = ["user_id", "item_id"]
-    liked = later_ratings.where(F.col("rating") >= LIKED_FROM).selectExpr(*pair, "true AS is_new")
-    newly_liked = freeze(
-        liked.unionByName(ratings.selectExpr(*pair, "false AS is_new"))
-        .groupBy(*pair)
-        .agg(F.every("is_new").alias("is_new"))
-        .where("is_new")
-    )
+    likes = later_ratings.where(F.col("rating") >= LIKED_FROM).selectExpr(*pair, "true AS liked")
+    liked = keyed(likes.distinct(), *pair)
+    rated_before = attach(ratings, liked).where("liked").select(*pair).distinct()
+    newly_liked = freeze(liked.frame.join(rated_before, pair, "left_anti"))
     like_counts = newly_liked.groupBy("user_id").agg(F.expr("count(1) AS n_liked"))
     users = keyed(model.tables[USER].frame.join(like_counts, "user_id"), "user_id")
     n_liked = users.frame.agg(F.sum("n_liked")).first()[0] or 0

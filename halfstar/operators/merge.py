@@ -75,9 +75,9 @@ def refresh_facts(facts: DataFrame, ratings: DataFrame, changed_movies: DataFram
     They are built from the usable `ratings`, as the old rows can't tell a repeated rating from
     a repeated genre. The rows of all other movies pass through as they are.
     """
-    changed = keyed(changed_movies, "item_id")
-    untouched = attach(facts.select(*FACT_COLUMNS), changed.select(F.expr("true AS refreshed")))
-    entries = movie_attributes(changed.frame).withColumn("refreshed", F.lit(True))
+    changed = keyed(changed_movies.selectExpr("item_id", "true AS refreshed"), "item_id")
+    untouched = attach(facts.select(*FACT_COLUMNS), changed)
+    entries = movie_attributes(changed_movies).withColumn("refreshed", F.lit(True))
     rebuilt = attach(ratings, keyed(entries, "item_id")).where("refreshed")
     return (
         untouched.where("refreshed IS NULL")

@@ -20,7 +20,7 @@ from halfstar.concurrency import run_together
 from halfstar.functions import wide
 from halfstar.operators.lookup import KeyedTable, attach, keyed
 from halfstar.operators.ranking import number_rows
-from halfstar.sources.scratch import freeze, store
+from halfstar.sources.scratch import store
 
 HOLDOUT_FRACTION = 0.1
 QUARTILES = (0.25, 0.5, 0.75)
@@ -83,7 +83,7 @@ def split_rows(rows: DataFrame, seed: int = 1, fraction: float = HOLDOUT_FRACTIO
     held_out = attach(drawn.where("held_out"), *cold_keys).selectExpr(
         *rows.columns, "cold_user IS NOT NULL AS cold_user", "cold_item IS NOT NULL AS cold_item"
     )
-    return Split(drawn.where("NOT held_out").select(*rows.columns), freeze(held_out))
+    return Split(drawn.where("NOT held_out").select(*rows.columns), store(held_out))
 
 
 def label_subsets(train: DataFrame, validation: DataFrame) -> DataFrame:

@@ -60,11 +60,11 @@ ITEM_USER_LAMBDA_GRID = f"""
     user_sums AS (
         SELECT lam, user_id, sum(rating - mu - b_i) AS user_sum FROM fitted GROUP BY lam, user_id),
     scores AS (
-        SELECT p.lam AS lam_item, l.lam AS lam_user,
-            sqrt(avg((rating - mu - b_i - user_sum / (n_user + l.lam)) ** 2)) AS rmse
+        SELECT lam AS lam_item, lam_user,
+            sqrt(avg((rating - mu - b_i - user_sum / (n_user + lam_user)) ** 2)) AS rmse
         FROM (
-            FROM lambdas LEFT JOIN predicted USING (lam) LEFT JOIN user_sums USING (lam, user_id)
-        ) p, lambdas l
+            SELECT *, unnest(range(41)) / 4 AS lam_user
+            FROM lambdas LEFT JOIN predicted USING (lam) LEFT JOIN user_sums USING (lam, user_id))
         GROUP BY lam_item, lam_user)
     SELECT *, {is_best("lam_item, lam_user")} FROM scores"""
 

@@ -8,6 +8,7 @@ from halfstar.operators import merge, quality
 from halfstar.operators.facts import movie_genres, unusable
 from halfstar.plans.inputs import Inputs
 from halfstar.sources.delimited import rejected_movies
+from halfstar.sources.scratch import freeze
 from halfstar.sources.tables import Outputs
 
 
@@ -77,13 +78,19 @@ def refresh_fact_table(
 ) -> DataFrame:
     """Replace, in `facts`, the rows of the movies that delivered catalogue files add or correct.
 
-    The table is built from the stored catalogue first if it doesn't exist.
+    The table is built from the stored catalogue first if it doesn't exist. `fact_catalog` records
+    the entries that it reflects. That is written last, so a stopped refresh is done again.
     """
-    inputs = Inputs(spark, data_dir)
-    table = Outputs(spark, output_dir).table("facts")
-    facts = table.read_or_create(lambda: inputs.facts(titles=True))
-    changed = _with_deliveries(inputs.movies, inputs).where("outcome != 'kept'")
-    return table.replace(merge.refresh_facts(facts, inputs.ratings, changed))
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    facts = outputs.table("facts").read_or_create(lambda: inputs.facts(titles=True))
+    reflected = outputs.table("fact_catalog")
+    earlier = reflected.read() if reflected.exists() else inputs.movies
+    catalog = freeze(_with_deliveries(earlier, inputs))
+
+    changed = catalog.where("outcome != 'kept'")
+    refreshed = outputs.write("facts", merge.refresh_facts(facts, inputs.ratings, changed))
+    reflected.replace(catalog)
+    return refreshed
 
 
 def _with_deliveries(catalog: DataFrame, inputs: Inputs) -> DataFrame:

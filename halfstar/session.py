@@ -9,6 +9,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A fit generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Plans with a term for each of many models are slow to describe in full.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

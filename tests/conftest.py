@@ -9,6 +9,13 @@ from halfstar.session import build_session
 from tests import small_tables
 
 
+def pytest_collection_modifyitems(items):
+    """The first comparison with SQL starts them all, so the other tests can run in the meantime."""
+    waiting = [item for item in items if "comparisons" in item.fixturenames]
+    others = [item for item in items if "comparisons" not in item.fixturenames]
+    items[:] = [*waiting[:1], *others, *waiting[1:]]
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(

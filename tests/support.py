@@ -67,13 +67,13 @@ class Stop(Exception):
 
 
 @contextmanager
-def stopping_before_write(table_name: str, earlier_writes: int = 0) -> Iterator[None]:
-    """Inside the block, a write to the named table stops the job, once some have gone through."""
+def stopping_before_write(target: Table, earlier_writes: int = 0) -> Iterator[None]:
+    """Inside the block, a write to `target` stops the job, once some have gone through."""
     write, attempts = Table._write, itertools.count()
 
     def write_or_stop(table: Table, *arguments):
-        if table.path.endswith(f"/{table_name}") and next(attempts) >= earlier_writes:
-            raise Stop(f"Stopped before writing {table_name}")
+        if table.path == target.path and next(attempts) >= earlier_writes:
+            raise Stop(f"Stopped before writing {table.path}")
         return write(table, *arguments)
 
     with mock.patch.object(Table, "_write", write_or_stop):

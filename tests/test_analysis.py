@@ -41,9 +41,9 @@ def test_resumed_run_equals_an_unbroken_one(spark, archive_dir, tmp_path):
     unbroken, resumed = (Outputs(spark, str(tmp_path / name)) for name in ("unbroken", "resumed"))
     expected = analyse_archive_folder(spark, str(archive_dir), unbroken.folder)
 
-    with stopping_before_write("validation"):
+    with stopping_before_write(resumed.table("validation")):
         analyse_archive_folder(spark, str(archive_dir), resumed.folder)
-    with stopping_before_write("leaderboard"):
+    with stopping_before_write(resumed.table("leaderboard")):
         analyse_archive_folder(spark, str(archive_dir), resumed.folder)
     finished = {name: resumed.table(name).current_versions() for name in EARLY_TABLES}
     assert_same_rows(analyse_archive_folder(spark, str(archive_dir), resumed.folder), expected)

@@ -175,8 +175,10 @@ def test_factor_search_equals_scoring_every_pair(spark, block_movies):
     expected = []
     for user, row in enumerate(scores[:, :n_listed]):
         unrated = [item for item in np.argsort(-row).tolist() if not is_rated[user, item]]
-        expected += [(user, place, item, row[item]) for place, item in enumerate(unrated[:10], 1)]
+        preds = row.clip(0.5, 5)
+        expected += [(user, place, item, preds[item]) for place, item in enumerate(unrated[:10], 1)]
     assert_same_rows(lists, expected)
+    assert_same_rows(lists, model.predict(lists.drop("pred")))
 
 
 def test_factor_recommendations_are_new_listed_and_personal(spark, sample_dir):

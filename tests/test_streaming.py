@@ -57,7 +57,7 @@ def test_view_is_right_after_a_stop(spark, odd_dir, tmp_path, view_type):
 
     assert view.read().isEmpty()
     deliver(tmp_path, 0, 1)
-    with stopping_before_write(view.name, earlier_writes=1):
+    with stopping_before_write(view.outputs.table(view.name), earlier_writes=1):
         run()
     assert not view.read().isEmpty()
     deliver(tmp_path, 2, 3)
@@ -73,7 +73,7 @@ def test_events_are_scored_once_when_a_batch_is_repeated(shuffling_spark, odd_di
     view = feed.DailyErrors(outputs, history_model(Inputs(shuffling_spark, odd_dir)))
     deliver(tmp_path, 0, 1, 2, 3)
     stream = stream_input(shuffling_spark, str(tmp_path), "rating_feed", files_per_batch=2)
-    with stopping_before_write(view.name, earlier_writes=1):
+    with stopping_before_write(view.outputs.table(view.name), earlier_writes=1):
         view.catch_up(stream)
 
     connection = database(odd_dir)
@@ -105,7 +105,7 @@ def test_rating_files_are_loaded_once_across_a_stop(spark, tmp_path):
         movies = Inputs(spark, data_dir).movies
         rating_files.start_loading(stream, movies, outputs).awaitTermination()
 
-    with stopping_before_write("rejected_rating_lines", earlier_writes=1):
+    with stopping_before_write(outputs.table("rejected_rating_lines"), earlier_writes=1):
         arrive_and_load("a.dat", "b.dat")
     arrive_and_load("c.dat")
 

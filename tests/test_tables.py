@@ -92,13 +92,28 @@ def test_a_cluster_must_name_its_scratch_folder():
 )
 def test_merge_survives_stops_and_repeats(spark, odd_dir, tmp_path, job, name, expected, verdict):
     connection = database(odd_dir)
-    with stopping_before_write(name, earlier_writes=1):
+    with stopping_before_write(Outputs(spark, str(tmp_path)).table(name), earlier_writes=1):
         job(spark, odd_dir, str(tmp_path))
     assert_matches_sql(job(spark, odd_dir, str(tmp_path)), connection, expected)
     repeated = job(spark, odd_dir, str(tmp_path)).drop(verdict)
     assert_matches_sql(repeated, connection, f"SELECT * EXCLUDE ({verdict}) FROM ({expected})")
 
 
+def test_facts_follow_a_correction_that_undoes_an_earlier_one(spark, tmp_path):
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    stored = {"ratings": [(1, 1, 4.0, 9)], "movies": [(1, "Tram (1942)", "Noir")]}
+    lines = [("a.dat", 1, "1::Tram (1924)::Drama|Comedy"), ("b.dat", 1, "1::Tram (1942)::Noir")]
+
+    data_dir = small_tables.write(tmp_path, **stored, movie_lines=lines[:1])
+    with stopping_before_write(outputs.table("fact_catalog")):
+        warehouse.refresh_fact_table(spark, data_dir, outputs.folder)
+    assert warehouse.refresh_fact_table(spark, data_dir, outputs.folder).count() == 2
+
+    small_tables.write(tmp_path, **stored, movie_lines=lines)
+    facts = warehouse.refresh_fact_table(spark, data_dir, outputs.folder)
+    assert_same_rows(facts, [(1, 1, 4.0, 9, "Tram (1942)", "Noir", 1942, True)])
+
+
 def test_an_earlier_event_in_a_later_batch_replaces_nothing(spark, tmp_path):
     output_dir = str(tmp_path / "out")
     for arrival in [event(9, 1, 1, 2.0, 50), event(8, 1, 1, 5.0, 50)]:
@@ -112,7 +127,7 @@ def test_model_update_survives_stops_repeats_and_overlapping_batches(spark, odd_
     del tables["rating_feed"][60:]
     first_half = small_tables.write(tmp_path, **tables)
     prediction.refresh_effects_with_feed(spark, first_half, outputs.folder)
-    with stopping_before_write("current_model"):
+    with stopping_before_write(outputs.table("current_model")):
         prediction.refresh_effects_with_feed(spark, odd_dir, outputs.folder)
 
     for _ in range(2):

@@ -21,6 +21,7 @@ from halfstar.sources.scratch import freeze, store
 _MOVIE_SIDE = (ITEM, GENRE, YEAR)
 _CELL_KEYS = [effect.key for effect in _MOVIE_SIDE]
 
+# A joint fit that is closing in slowly leaps ahead this often, assuming at worst this rate.
 _SWEEPS_PER_LEAP = 4
 _SLOWEST_RATE = 0.98
 

@@ -1,6 +1,6 @@
-"""Comparing additive models on a validation set, and choosing their shrinkage."""
+"""Comparing additive models on a validation set."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import compress, pairwise, product
@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
 from halfstar.functions import wide
-from halfstar.functions.metrics import rmse, root_mean
-from halfstar.models.additive import AdditiveModel
-from halfstar.models.fitting import ModelFamily, fit, fit_family
-from halfstar.models.spec import EFFECTS, ITEM, LAMBDAS, USER, ModelSpec, shrunk_sql
-from halfstar.operators.ranking import TIE_DECIMALS, mark_best
+from halfstar.models.fitting import ModelFamily, fit_family
+from halfstar.models.spec import EFFECTS, LAMBDAS, ModelSpec
+from halfstar.models.sweeps import ModelAt, at_best_lambda
+from halfstar.operators.ranking import mark_best
 from halfstar.operators.split import split_rows
 from halfstar.sources.scratch import freeze
 
@@ -31,8 +30,6 @@ NESTED_MODELS = {
 }
 _NESTED_STEPS = range(1, len(NESTED_MODELS) + 1)
 
-ModelAt = Callable[[float], ModelSpec]
-
 
 @dataclass(frozen=True)
 class Comparison:
@@ -95,31 +92,6 @@ def step_gains(nested: ModelFamily, validation: DataFrame) -> DataFrame:
     ).withColumn("is_significant", F.expr("mse_gain > 1.96 * std_error"))
 
 
-def sweep_lambda(
-    train: DataFrame,
-    validation: DataFrame,
-    model_at: ModelAt = ModelSpec.regularized,
-    lambdas: Sequence[float] = LAMBDAS,
-) -> tuple[ModelFamily, DataFrame]:
-    """The models at all `lambdas`, and the curve of their errors with the best one marked."""
-    family = fit_family(train, map(model_at, lambdas))
-    return family, mark_best(family.score(validation, lam=map(float, lambdas)), "lam")
-
-
-def best_lambda(curve: DataFrame) -> float | None:
-    """The value that a curve marks best; None if no model could be scored."""
-    best = curve.where("is_best").first()
-    return best.lam if best else None
-
-
-def best_model(
-    family: ModelFamily, curve: DataFrame, model_at: ModelAt = ModelSpec.regularized
-) -> AdditiveModel | None:
-    """The model at the best value of a curve; None if no model could be scored."""
-    lam = best_lambda(curve)
-    return None if lam is None else family.model(model_at(lam))
-
-
 def compare_models(
     train: DataFrame,
     validation: DataFrame,
@@ -136,9 +108,10 @@ def compare_models(
         method=[*NESTED_MODELS, *["regularized"] * len(lambdas)],
         lam=[*[None] * len(NESTED_MODELS), *map(float, lambdas)],
     )
+    # One row per model; in a single partition they are ranked without further shuffles.
     scores = freeze(scores).coalesce(1)
     curve = mark_best(scores.where(F.col("step") == shrunk_step).drop("step", "method"), "lam")
-    leaderboard = mark_best(_at_best_lambda(scores, "step", "method", "n"), "step").select(
+    leaderboard = mark_best(at_best_lambda(scores, "step", "method", "n"), "step").select(
         "step",
         "method",
         "lam",
@@ -151,41 +124,6 @@ def compare_models(
     return Comparison(family, curve, leaderboard.sortWithinPartitions("step"))
 
 
-def tune_each(
-    train: DataFrame,
-    validation: DataFrame,
-    methods: Mapping[str, ModelAt],
-    lambdas: Sequence[float] = LAMBDAS,
-) -> DataFrame:
-    """Each named kind of model at its own best lambda: `method`, `lam` and its score."""
-    names, values = zip(*product(methods, map(float, lambdas)))
-    family = fit_family(train, (methods[name](lam) for name, lam in zip(names, values)))
-    scores = family.score(validation, method=names, lam=values)
-    best = _at_best_lambda(scores, "method", "n", "n_missing")
-    return best.select("method", "lam", "n", "n_missing", "rmse")
-
-
-def tune_on_inner_split(
-    train: DataFrame, validation: DataFrame, seed: int = 2, lambdas: Sequence[float] = LAMBDAS
-) -> DataFrame:
-    """Choose lambda on a split of `train` alone, refit on all of it and score `validation`."""
-    inner = split_rows(train, seed)
-    family, curve = sweep_lambda(inner.train, inner.validation, lambdas=lambdas)
-    best = curve.orderBy(F.desc("is_best")).first()
-    if best.is_best:
-        predictions = fit(train, ModelSpec.regularized(best.lam)).predict(validation)
-    else:
-        predictions = validation.withColumn("pred", F.lit(None).cast("double"))
-    return predictions.agg(
-        F.lit(best.lam if best.is_best else None).cast("double").alias("lam"),
-        F.lit(best.rmse).cast("double").alias("inner_rmse"),
-        rmse(F.expr("pred - rating")).alias("rmse"),
-        F.lit(family.n).cast("bigint").alias("n_inner_train"),
-        F.lit(best.n).cast("bigint").alias("n_inner_validation"),
-        F.expr("count(1) AS n_validation"),
-    )
-
-
 def score_effect_subsets(train: DataFrame, validation: DataFrame) -> DataFrame:
     """The error of the unshrunk model for each of the sixteen choices of effects."""
     choices = list(product([False, True], repeat=len(EFFECTS)))
@@ -204,50 +142,3 @@ def score_across_seeds(facts: DataFrame, seeds: Sequence[int] = (1, 2, 3, 4, 5))
 
     scores = run_together(facts.sparkSession, *(partial(score_seed, seed) for seed in seeds))
     return reduce(DataFrame.unionByName, scores)
-
-
-def sweep_item_and_user_lambda(
-    train: DataFrame, validation: DataFrame, lambdas: Sequence[float] = LAMBDAS
-) -> DataFrame:
-    """The error of movie and user effects for each pair of `lam_item` and `lam_user`.
-
-    A row's error is `a - s / (n + lam_user)`, where `a` is what its movie effect leaves, `s` the
-    same summed over its user's `n` training rows, and neither depends on `lam_user`. Totals of
-    `a * a`, `a * s` and `s * s` per `n` therefore give the error at any `lam_user`, and the rows
-    are worked through once per `lam_item` instead of once per pair. `validation` must have no
-    unseen user or movie.
-    """
-    family = fit_family(train, map(ModelSpec.item_user, lambdas))
-    grid = wide.doubles(spec.user.lam for spec in family.variants(USER))
-    b_i = shrunk_sql("item_sum", ITEM.support, "lam_item", damped="false")
-    by_support = (
-        family.look_up(validation)
-        .selectExpr("*", "posexplode(all_b_u) AS (i, b_u)")
-        .withColumn("lam_item", F.expr(f"{grid}[i]"))
-        .withColumn("a", F.expr(f"rating - {wide.double(family.mu)} - {b_i}"))
-        .withColumn("s", F.expr(f"b_u * ({USER.support} + lam_item)"))
-        .groupBy("lam_item", USER.support)
-        .agg(
-            F.expr("count(1) AS n"),
-            F.expr("sum(a * a) AS a_a"),
-            F.expr("sum(a * s) AS a_s"),
-            F.expr("sum(s * s) AS s_s"),
-        )
-    )
-    shrink = 1 / (F.col(USER.support) + F.col("lam_user"))
-    squared_error = F.col("a_a") - 2 * shrink * F.col("a_s") + shrink * shrink * F.col("s_s")
-    scores = (
-        by_support.withColumn("lam_user", F.explode(F.expr(grid)))
-        .groupBy("lam_item", "lam_user")
-        .agg(root_mean(F.sum(squared_error), F.sum("n")).alias("rmse"))
-    )
-    lam_items = family.spark.tvf.explode(F.expr(grid)).toDF("lam_item")
-    settings = lam_items.withColumn("lam_user", F.explode(F.expr(grid)))
-    return mark_best(settings.join(scores, settings.columns, "left"), *settings.columns)
-
-
-def _at_best_lambda(scores: DataFrame, *model: str) -> DataFrame:
-    """Each model's lowest `rmse` and smallest `lam` with it; both null if it has no score."""
-    standing = F.struct(F.round("rmse", TIE_DECIMALS), "lam", "rmse")
-    best = F.min(F.when(F.col("rmse").isNotNull(), standing)).alias("best")
-    return scores.groupBy(*model).agg(best).select(*model, "best.lam", "best.rmse")

@@ -45,16 +45,23 @@ def top_per_group(
     return frame.withColumn(name, place).where(F.col(name) <= k)
 
 
+def best_score(*tie_break: str) -> Column:
+    """An aggregate: a struct of the lowest non-null `rmse`, and the lowest `tie_break` with it."""
+    return F.min(F.when(F.col("rmse").isNotNull(), _standing(tie_break)))
+
+
 def mark_best(scores: DataFrame, *tie_break: str) -> DataFrame:
-    """Add `is_best`, true for the lowest non-null `rmse` and there for the lowest `tie_break`.
+    """Add `is_best`, which is true for the row with the `best_score`.
 
     `scores` has one row per candidate model, so its size is set by the caller, not by the data.
     """
-    standing = F.struct(F.round("rmse", TIE_DECIMALS).alias("rmse"), *tie_break)
     gathered = scores.agg(
-        F.collect_list(F.struct("*")).alias("candidates"),
-        F.min(F.when(F.col("rmse").isNotNull(), standing)).alias("best"),
+        F.collect_list(F.struct("*")).alias("candidates"), best_score(*tie_break).alias("best")
     )
     return gathered.select(F.inline("candidates"), "best").select(
-        *scores.columns, standing.eqNullSafe(F.col("best")).alias("is_best")
+        *scores.columns, _standing(tie_break).eqNullSafe(F.col("best")).alias("is_best")
     )
+
+
+def _standing(tie_break: Sequence[str]) -> Column:
+    return F.struct(F.round("rmse", TIE_DECIMALS).alias("rounded"), *tie_break, "rmse")

@@ -7,9 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.concurrency import run_together
-from halfstar.models.comparison import best_model, compare_models
+from halfstar.models.comparison import compare_models
 from halfstar.models.diagnostics import effect_distributions
 from halfstar.models.spec import ModelSpec
+from halfstar.models.sweeps import best_model
 from halfstar.operators.facts import FACT_SCHEMA, build_facts
 from halfstar.operators.profile import PROFILE_TABLES, profile_tables
 from halfstar.operators.split import split_rows

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together, spread
-from halfstar.models import backfit, comparison
+from halfstar.models import backfit, comparison, sweeps
 from halfstar.models.fitting import fit
 from halfstar.models.spec import DEFAULT_LAMBDA, EFFECTS, LAMBDAS, ModelSpec
 from halfstar.operators.facts import RATING_COLUMNS, catalog_lookup, enrich
@@ -76,8 +76,8 @@ def final_model_predictions(
     can be scored, there is no model and there are no rows.
     """
     split, outputs = Inputs(spark, data_dir).split(), Outputs(spark, output_dir)
-    family, curve = comparison.sweep_lambda(split.train, split.validation)
-    lam = comparison.best_lambda(outputs.write("regularized_score", curve.where("is_best")))
+    family, curve = sweeps.sweep_lambda(split.train, split.validation)
+    lam = sweeps.best_lambda(outputs.write("regularized_score", curve.where("is_best")))
     model = family.model(ModelSpec.regularized(LAMBDAS[0] if lam is None else lam))
     if lam is not None:
         model.save(outputs.table("regularized_model"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.concurrency import spread
-from halfstar.models import backtest, bootstrap, comparison
+from halfstar.models import backtest, bootstrap, comparison, sweeps
 from halfstar.models.spec import ModelSpec
 from halfstar.plans.inputs import Inputs
 from halfstar.sources.tables import Outputs
@@ -12,14 +12,14 @@ from halfstar.sources.tables import Outputs
 def lambda_sweep(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The shrunk model's validation error at 41 values of lambda, written as `lambda_curve`."""
     split = Inputs(spark, data_dir).split()
-    _, curve = comparison.sweep_lambda(split.train, split.validation)
+    _, curve = sweeps.sweep_lambda(split.train, split.validation)
     return Outputs(spark, output_dir).write("lambda_curve", curve)
 
 
 def ridge_lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lambda sweep with all four effects shrunk alike, so genre and year aren't erased."""
     split = Inputs(spark, data_dir).split()
-    _, curve = comparison.sweep_lambda(split.train, split.validation, ModelSpec.ridge)
+    _, curve = sweeps.sweep_lambda(split.train, split.validation, ModelSpec.ridge)
     return curve
 
 
@@ -30,19 +30,19 @@ def regularized_three_effect_model(spark: SparkSession, data_dir: str) -> DataFr
         "regularized": ModelSpec.regularized,
         "regularized_no_year": lambda lam: ModelSpec.regularized(lam)._replace(year=None),
     }
-    return comparison.tune_each(split.train, split.validation, methods)
+    return sweeps.tune_each(split.train, split.validation, methods)
 
 
 def item_user_lambda_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation error of movie and user effects for 41 by 41 separate shrinkage values."""
     split = Inputs(spark, data_dir).split()
-    return comparison.sweep_item_and_user_lambda(split.train, split.validation)
+    return sweeps.sweep_item_and_user_lambda(split.train, split.validation)
 
 
 def tune_without_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shrunk model's validation error when lambda is chosen on the training set alone."""
     split = Inputs(spark, data_dir).split()
-    return comparison.tune_on_inner_split(split.train, split.validation)
+    return sweeps.tune_on_inner_split(split.train, split.validation)
 
 
 def cross_validated_lambda(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,12 +36,13 @@ def accepted_ratings(lines: DataFrame) -> DataFrame:
 
     An unreadable time doesn't spoil a rating; it becomes a null `ts`.
     """
-    fields = F.split("line", SEPARATOR)
+    # Splitting at single colons needs no regular expression. Every other piece is then empty.
+    pieces = F.split("line", ":", 7)
     return lines.where(_matches(F.col("line"), _RATING_LINE)).select(
-        F.get(fields, 0).try_cast("bigint").alias("user_id"),
-        F.get(fields, 1).try_cast("bigint").alias("item_id"),
-        F.get(fields, 2).try_cast("double").alias("rating"),
-        _whole_number(F.get(fields, 3)).alias("ts"),
+        F.get(pieces, 0).try_cast("bigint").alias("user_id"),
+        F.get(pieces, 2).try_cast("bigint").alias("item_id"),
+        F.get(pieces, 4).try_cast("double").alias("rating"),
+        _whole_number(F.get(pieces, 6)).alias("ts"),
     )
 
 

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -75,10 +76,17 @@ def test_scratch_scope_removes_only_what_it_made(spark):
     assert earlier.exists() and foreign.exists()
 
 
-def test_a_cluster_must_name_its_scratch_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_may_leave_its_scratch_folder_unnamed():
+    def session(master: str, conf: dict[str, str]) -> SimpleNamespace:
+        context = Mock(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(sparkContext=context, conf=conf)
+
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+        scratch_root(session("yarn", {}))
+    cluster = session("yarn", {"spark.checkpoint.dir": "hdfs:///scratch"})
+    assert scratch_root(cluster) == "hdfs:///scratch"
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///scratch")
+    assert Path(scratch_root(session("local[2]", {}))).is_dir()
 
 
 @pytest.mark.parametrize(

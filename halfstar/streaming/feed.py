@@ -6,7 +6,10 @@ batch into a summary that doesn't depend on their order.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +27,18 @@ from halfstar.sources.tables import Outputs
 from halfstar.streaming.sinks import MAX_PARTS, Summary, append_once, start_stream
 
 
+def new_events(feed: DataFrame) -> DataFrame:
+    """The stream's usable events, each only the first time that its id is seen."""
+
+    # Spark would send every copy of an event to one task, so nearby copies are dropped first.
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, first_rows = np.unique(batch["event_id"].to_numpy(), return_index=True)
+            yield batch.take(first_rows)
+
+    return usable(feed).mapInArrow(thin_out, feed.schema).dropDuplicates(["event_id"])
+
+
 class FeedView(ABC):
     """A result over all usable events so far, kept in the table `name` of an output folder."""
 
@@ -43,9 +58,8 @@ class FeedView(ABC):
             rows = self._contributions(freeze(events), batch_id)
             self.summary.add(self.outputs.table(self.name), rows, batch_id, max_parts)
 
-        events = usable(feed).dropDuplicates(["event_id"])
         progress = files.join(self.outputs.folder, f"{self.name}_progress")
-        return start_stream(events, write_batch, progress, interval)
+        return start_stream(new_events(feed), write_batch, progress, interval)
 
     def read(self) -> DataFrame:
         """The result as of the last finished batch. It can be read while the stream runs."""

@@ -82,6 +82,17 @@ def test_events_are_scored_once_when_a_batch_is_repeated(shuffling_spark, odd_di
     assert_matches_sql(scored, connection, f"WITH {EVENTS} SELECT event_id FROM events_once")
 
 
+def test_a_flood_of_one_event_is_thinned_before_the_shuffle(spark, tmp_path):
+    flood = [small_tables.event(1, 1, 1, 4.0, 0)] * 25_000 + [small_tables.event(2, 1, 1, 3.0, 0)]
+    data_dir = small_tables.write(tmp_path, rating_feed=flood)
+    view = feed.ItemEffects(Outputs(spark, str(tmp_path / "out")))
+    query = view.start(stream_input(spark, data_dir, "rating_feed"))
+    query.awaitTermination()
+
+    assert view.read().select("n", "mu").collect() == [(2, 3.5)]
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_a_summary_skips_a_batch_that_it_has(spark, tmp_path):
     summary, table = feed.ItemEffects.summary, Outputs(spark, str(tmp_path)).table("totals")
     rows = spark.createDataFrame([(1, 1, 4.0)], summary.schema)

@@ -1,6 +1,6 @@
 """Intermediate results, kept in the shared folder that `spark.checkpoint.dir` names.
 
-Nothing is kept on an executor alone, so losing one costs only the tasks it was running.
+No finished step is kept on an executor alone, so losing one costs only part of the current step.
 """
 
 import tempfile

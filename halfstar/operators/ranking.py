@@ -1,6 +1,6 @@
 """Places and winners, without sending a large table or group through one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,13 +12,18 @@ from halfstar.sources.scratch import freeze
 TIE_DECIMALS = 9
 
 
-def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str = "place") -> DataFrame:
+def number_rows(
+    frame: DataFrame,
+    order: Sequence[Column | str],
+    name: str = "place",
+    materialise: Callable[[DataFrame], DataFrame] = freeze,
+) -> DataFrame:
     """Add each row's place in `order`, from 1 and without gaps.
 
     A window without partitions would sort everything in one task. Here a range sort numbers rows
     within each partition, and only the partitions' sizes are collected to shift those numbers.
     """
-    ordered = freeze(
+    ordered = materialise(
         frame.orderBy(*order).selectExpr(
             "*", "spark_partition_id() AS _partition", "monotonically_increasing_id() AS _id"
         )

@@ -1,21 +1,23 @@
 """Fitting the four effects against each other, towards the least penalised squared error.
 
 The loss is the sum of squared residuals plus lambda times the sum of squared effects. A sweep
-over the effects takes two passes over the rows: one totals them per user, the other per movie,
-genre and year, and the three effects on the movie's side are updated from those totals.
+over the effects takes two passes over the rows: one totals them per user, the other per cell of
+movie, genre and year, and the three effects on the movie's side are updated from those totals.
+Rows of one user and cell are merged first, and each pass looks up a single table.
 """
 
-from collections.abc import Mapping
+from copy import copy
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
+from halfstar.functions import wide
 from halfstar.functions.metrics import root_mean
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.spec import DEFAULT_LAMBDA, EFFECTS, GENRE, ITEM, USER, YEAR, Effect, ModelSpec
-from halfstar.operators.lookup import KeyedTable, attach, keyed
+from halfstar.operators.lookup import KeyedTable, KnownSalts, RepeatedLookups, attach, keyed
 from halfstar.sources.scratch import freeze, store
 
 _MOVIE_SIDE = (ITEM, GENRE, YEAR)
@@ -25,7 +27,12 @@ _CELL_KEYS = [effect.key for effect in _MOVIE_SIDE]
 _SWEEPS_PER_LEAP = 4
 _SLOWEST_RATE = 0.98
 
-Tables = Mapping[Effect, KeyedTable]
+
+class _Tables(dict[Effect, KeyedTable]):
+    """The effects so far. Cells keep their keys from sweep to sweep, and so their `salts`."""
+
+    def __init__(self):
+        self.salts: KnownSalts = {}
 
 
 def refit_scores(
@@ -33,17 +40,24 @@ def refit_scores(
 ) -> DataFrame:
     """Errors and loss after each of `sweeps` refits of every effect against the other three."""
     mu = train.agg(F.avg("rating")).first()[0]
-    tables: dict[Effect, KeyedTable] = {}
-    cells = _cells(train, mu, tables)
-    scorers = []
-    for sweep_no in range(1, sweeps + 1):
-        tables[ITEM] = _refit(ITEM, cells, tables, lam)
-        tables[USER] = _refit(USER, _single_rows(train, mu), tables, lam)
-        cells = _cells(train, mu, tables)
-        tables[GENRE] = _refit(GENRE, cells, tables, lam)
-        tables[YEAR] = _refit(YEAR, cells, tables, lam)
-        scorers.append(partial(_score, sweep_no, mu, dict(tables), cells, validation, lam))
-    return reduce(DataFrame.unionByName, run_together(train.sparkSession, *scorers))
+    tables = _Tables()
+    history, scorers = [], []
+    with _merged_rows(train, mu) as rows:
+        cells = _cells(rows, tables)
+        for sweep_no in range(1, sweeps + 1):
+            tables[ITEM] = _refit(ITEM, cells, tables, lam)
+            tables[USER] = _refit_users(rows, cells, tables, lam)
+            cells = _cells(rows, tables)
+            tables[GENRE] = _refit(GENRE, cells, tables, lam)
+            tables[YEAR] = _refit(YEAR, cells, tables, lam)
+            history.append(copy(tables))
+            scorers.append(partial(_training_score, sweep_no, history[-1], cells, lam))
+    errors, *scores = run_together(
+        train.sparkSession, partial(_validation_errors, validation, mu, history), *scorers
+    )
+    return reduce(DataFrame.unionByName, scores).selectExpr(
+        "round_no", "train_rmse", f"{wide.doubles(errors)}[round_no - 1] AS validation_rmse", "loss"
+    )
 
 
 def fit_jointly(
@@ -58,33 +72,40 @@ def fit_jointly(
     if lam <= 0:
         raise ValueError("Without shrinkage the effects have no unique joint fit")
     mu, n = train.agg(F.avg("rating"), F.count("rating")).first()
-    tables: dict[Effect, KeyedTable] = {}
-    cells = _cells(train, mu, tables)
+    tables = _Tables()
     steps = []
-    for sweep_no in range(1, max_sweeps + 1):
-        tables[GENRE] = _move_with_movies(GENRE, cells, tables, lam)
-        tables[YEAR] = _move_with_movies(YEAR, cells, tables, lam)
-        tables[ITEM] = _refit(ITEM, cells, tables, lam)
-        tables[USER] = _refit(USER, _single_rows(train, mu), tables, lam)
-        earlier_cells, cells = cells, _cells(train, mu, tables)
-
-        steps.append(_largest_step(cells, tables, lam))
-        if steps[-1] <= tolerance:
-            ordered = {effect: tables[effect] for effect in EFFECTS}
-            return AdditiveModel(train.sparkSession, ModelSpec.ridge(lam), mu, n, ordered)
-        if sweep_no % _SWEEPS_PER_LEAP == 0 and steps[-2] / 2 < steps[-1] < min(steps[:-1]):
-            cells = _leap(earlier_cells, cells, rate=min(steps[-1] / steps[-2], _SLOWEST_RATE))
+    with _merged_rows(train, mu) as rows:
+        cells = _cells(rows, tables)
+        for sweep_no in range(1, max_sweeps + 1):
+            tables[GENRE] = _move_with_movies(GENRE, cells, tables, lam)
+            tables[YEAR] = _move_with_movies(YEAR, cells, tables, lam)
+            tables[ITEM] = _refit(ITEM, cells, tables, lam)
+            tables[USER] = _refit_users(rows, cells, tables, lam)
+            earlier_cells, cells = cells, _cells(rows, tables)
+
+            steps.append(_largest_step(cells, tables, lam))
+            if steps[-1] <= tolerance:
+                ordered = {effect: tables[effect] for effect in EFFECTS}
+                return AdditiveModel(train.sparkSession, ModelSpec.ridge(lam), mu, n, ordered)
+            if sweep_no % _SWEEPS_PER_LEAP == 0 and steps[-2] / 2 < steps[-1] < min(steps[:-1]):
+                cells = _leap(earlier_cells, cells, min(steps[-1] / steps[-2], _SLOWEST_RATE))
     raise RuntimeError(f"The effects have not settled after {max_sweeps} sweeps")
 
 
-def _single_rows(rows: DataFrame, mu: float | None) -> DataFrame:
-    """Rows in the form of cells: `n` of one, and the rating less the mean as `total`."""
-    return rows.withColumns({"n": F.lit(1), "total": F.col("rating") - F.lit(mu)})
+def _merged_rows(train: DataFrame, mu: float | None) -> RepeatedLookups:
+    """Per user and `cell`: `n` rows, their `total` less the mean, and squared `deviations`."""
+    merged = train.groupBy(USER.key, F.struct(*_CELL_KEYS).alias("cell")).agg(
+        F.expr("count(1) AS n"),
+        F.expr(f"sum(rating - {wide.double(mu)}) AS total"),
+        F.expr("var_pop(rating) * count(1) AS deviations"),
+    )
+    return RepeatedLookups(store(merged))
 
 
-def _subtract(totals: DataFrame, tables: Tables, *effects: Effect) -> DataFrame:
+def _subtract(totals: DataFrame, tables: _Tables, *effects: Effect) -> DataFrame:
     """Add the values of `effects`, zero where there are none yet, and the `residual` they leave."""
-    found = attach(totals, *(tables[effect] for effect in effects if effect in tables))
+    fitted = (tables[effect] for effect in effects if effect in tables)
+    found = attach(totals, *fitted, known_salts=tables.salts)
     values = {
         effect.column: F.coalesce(effect.column, F.lit(0.0)) if effect in tables else F.lit(0.0)
         for effect in effects
@@ -93,19 +114,31 @@ def _subtract(totals: DataFrame, tables: Tables, *effects: Effect) -> DataFrame:
     return found.withColumns(values).withColumn("residual", residual)
 
 
-def _cells(rows: DataFrame, mu: float | None, tables: Tables) -> DataFrame:
-    """Totals per movie, genre and year of what the mean and the user effects leave."""
+def _cells(rows: RepeatedLookups, tables: _Tables) -> DataFrame:
+    """Per movie, genre and year, the `total` and `squares` of what the mean and the users leave."""
+    found = rows.attach(tables[USER]) if USER in tables else rows.rows.withColumn("b_u", F.lit(0.0))
     return freeze(
-        _subtract(_single_rows(rows, mu), tables, USER)
-        .groupBy(*_CELL_KEYS)
+        found.withColumn("residual", F.expr("total - n * b_u"))
+        .groupBy(*(f"cell.{key}" for key in _CELL_KEYS))
         .agg(
-            F.expr("count(1) AS n"),
+            F.expr("sum(n) AS n"),
             F.expr("sum(residual) AS total"),
-            F.expr("var_pop(residual) * count(1) AS deviations"),
+            F.expr("sum(deviations + residual * residual / n) AS squares"),
         )
     )
 
 
+def _refit_users(
+    rows: RepeatedLookups, cells: DataFrame, tables: _Tables, lam: float
+) -> KeyedTable:
+    """The best user effects while the others stand still, which are summed per cell first."""
+    offsets = _subtract(cells, tables, *_MOVIE_SIDE).select(
+        F.struct(*_CELL_KEYS).alias("cell"), F.expr("b_i + b_g + b_y AS offset")
+    )
+    estimate = F.expr("sum(total - n * offset)") / (F.sum("n") + lam)
+    return _table(USER, rows.attach(keyed(offsets, "cell", materialise=store)), estimate)
+
+
 def _table(effect: Effect, residuals: DataFrame, estimate: Column) -> KeyedTable:
     fitted = residuals.groupBy(effect.key).agg(
         F.sum("n").alias(effect.support), estimate.alias(effect.column)
@@ -113,13 +146,13 @@ def _table(effect: Effect, residuals: DataFrame, estimate: Column) -> KeyedTable
     return keyed(fitted, effect.key, materialise=store)
 
 
-def _refit(effect: Effect, totals: DataFrame, tables: Tables, lam: float) -> KeyedTable:
+def _refit(effect: Effect, totals: DataFrame, tables: _Tables, lam: float) -> KeyedTable:
     """The best values of one effect while the others stand still."""
     residuals = _subtract(totals, tables, *(other for other in _MOVIE_SIDE if other != effect))
     return _table(effect, residuals, F.sum("residual") / (F.sum("n") + lam))
 
 
-def _move_with_movies(effect: Effect, cells: DataFrame, tables: Tables, lam: float) -> KeyedTable:
+def _move_with_movies(effect: Effect, cells: DataFrame, tables: _Tables, lam: float) -> KeyedTable:
     """A Newton step for each genre or year, on the loss with the best movie effects put in.
 
     It is exact for years, which share no movies. For genres the loss has a diagonally dominant
@@ -152,7 +185,7 @@ def _leap(earlier_cells: DataFrame, cells: DataFrame, rate: float) -> DataFrame:
     return freeze(weighted.groupBy(*_CELL_KEYS, "n").agg(F.expr("sum(weight * total) AS total")))
 
 
-def _largest_step(cells: DataFrame, tables: Tables, lam: float) -> float:
+def _largest_step(cells: DataFrame, tables: _Tables, lam: float) -> float:
     """How far refitting would move a movie, genre or year; users have just been refitted."""
     slopes = (
         _subtract(cells, tables, *_MOVIE_SIDE)
@@ -169,30 +202,37 @@ def _largest_step(cells: DataFrame, tables: Tables, lam: float) -> float:
     return slopes.agg(F.max(step)).first()[0] or 0.0
 
 
-def _score(
-    sweep_no: int,
-    mu: float | None,
-    tables: Tables,
-    cells: DataFrame,
-    validation: DataFrame,
-    lam: float,
-) -> DataFrame:
+def _training_score(sweep_no: int, tables: _Tables, cells: DataFrame, lam: float) -> DataFrame:
     parts = [
         _subtract(cells, tables, *_MOVIE_SIDE).selectExpr(
-            "n AS n_train", "deviations + residual * residual / n AS train_squares"
-        ),
-        _subtract(_single_rows(validation, mu), tables, *EFFECTS).selectExpr(
-            "residual * residual AS validation_squares"
+            "n", "greatest(squares - total * total / n, 0) + residual * residual / n AS errors"
         ),
-        *(tables[e].frame.selectExpr(f"pow({e.column}, 2) AS effect_squares") for e in EFFECTS),
+        *(tables[e].frame.selectExpr(f"pow({e.column}, 2) AS penalty") for e in EFFECTS),
     ]
     squares = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    loss = F.sum("train_squares") + lam * F.sum("effect_squares")
     return freeze(
         squares.agg(
             F.lit(sweep_no).alias("round_no"),
-            root_mean(F.sum("train_squares"), F.sum("n_train")).alias("train_rmse"),
-            F.sqrt(F.avg("validation_squares")).alias("validation_rmse"),
-            F.coalesce(loss, F.lit(0.0)).alias("loss"),
+            root_mean(F.sum("errors"), F.sum("n")).alias("train_rmse"),
+            F.coalesce(F.sum("errors") + lam * F.sum("penalty"), F.lit(0.0)).alias("loss"),
         )
     )
+
+
+def _validation_errors(
+    validation: DataFrame, mu: float | None, history: list[_Tables]
+) -> list[float | None]:
+    """The error after each sweep from one pass, in which a key has its values side by side."""
+
+    def side_by_side(effect: Effect) -> KeyedTable:
+        values = (step[effect].frame.withColumn("i", F.lit(i)) for i, step in enumerate(history))
+        by_sweep = wide.sums(f"IF(i = {i}, {effect.column}, 0)" for i in range(len(history)))
+        stacked = reduce(DataFrame.unionByName, values).groupBy(effect.key)
+        return keyed(stacked.agg(F.expr(f"{by_sweep} AS {effect.column}")), effect.key)
+
+    def error(i: int) -> str:
+        terms = [wide.double(mu), *(f"coalesce({effect.column}[{i}], 0)" for effect in EFFECTS)]
+        return f"sqrt(avg(pow(rating - ({' + '.join(terms)}), 2)))"
+
+    found = attach(validation, *map(side_by_side, EFFECTS))
+    return list(found.selectExpr(*map(error, range(len(history)))).first())

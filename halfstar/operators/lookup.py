@@ -7,6 +7,7 @@ keys of the rows salted over several tasks.
 
 import re
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -35,6 +36,8 @@ _BYTES_PER_VALUE = 8
 # Up to this many rows, partial sums are small enough to shuffle even if every row makes one.
 _MAX_UNGATHERED_ROWS = 50_000_000
 
+KnownSalts = dict[tuple[str, ...], Salts]
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -80,21 +83,67 @@ def keyed_in_place(stored: DataFrame, *keys: str) -> KeyedTable:
     return KeyedTable(stored, keys, **stored.agg(*_size_metrics(stored, keys)).first().asDict())
 
 
-def attach(rows: DataFrame, *tables: KeyedTable) -> DataFrame:
+def attach(
+    rows: DataFrame, *tables: KeyedTable, known_salts: KnownSalts | None = None
+) -> DataFrame:
     """Left-join `tables` to `rows`, each on its own keys, which must all be columns of `rows`.
 
     For a table too large to broadcast, the key columns of `rows` are read once more for a
-    sample. Pass all tables in one call, so that no sample has to run an earlier join.
+    sample. Pass all tables in one call, so that no sample has to run an earlier join. Calls whose
+    rows have the same keys can share their samples through `known_salts`.
     """
-    joined = rows
+    joined, salts = rows, {} if known_salts is None else known_salts
     for table in tables:
         if table.fits_broadcast:
             joined = left_join(joined, F.broadcast(table.frame), table.keys, table.has_null_key)
         else:
-            joined = _salted_join(joined, table, Salts.sample(rows, table.keys))
+            if table.keys not in salts:
+                salts[table.keys] = Salts.sample(rows, table.keys)
+            joined = _salted_join(salts[table.keys].assign(joined), table, salts[table.keys])
     return joined
 
 
+def having(rows: DataFrame, table: KeyedTable) -> DataFrame:
+    """The `rows` whose keys are in `table`, which must have each key once."""
+    return _mark_listed(rows, table).where("_listed").select(*rows.columns)
+
+
+def lacking(rows: DataFrame, table: KeyedTable) -> DataFrame:
+    """The `rows` whose keys are not in `table`."""
+    return _mark_listed(rows, table).where("_listed IS NULL").select(*rows.columns)
+
+
+class RepeatedLookups(AbstractContextManager):
+    """Rows that look up new tables by the same keys again and again, as in an iterative fit.
+
+    The first time that a table is too large to broadcast, the rows are sampled, salted and cached
+    in the partitions of its keys. From then on only the tables are shuffled. `rows` should be
+    stored, so that what a lost executor has cached is quickly made again.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.rows = rows
+        self._layouts: dict[tuple[str, ...], tuple[Salts, DataFrame]] = {}
+
+    def attach(self, table: KeyedTable) -> DataFrame:
+        """The rows with `table` left-joined to them."""
+        if table.fits_broadcast:
+            return attach(self.rows, table)
+        if table.keys not in self._layouts:
+            salts, place = Salts.sample(self.rows, table.keys), [*table.keys, SALT]
+            partitions = shuffle_partitions(self.rows.sparkSession)
+            laid_out = salts.assign(self.rows).repartition(partitions, *place)
+            self._layouts[table.keys] = salts, laid_out.sortWithinPartitions(*place).persist()
+            # Spark only relies on the partitions of a cache that has been filled.
+            self._layouts[table.keys][1].count()
+        salts, laid_out = self._layouts[table.keys]
+        return _salted_join(laid_out, table, salts)
+
+    def __exit__(self, *error) -> None:
+        for _, laid_out in self._layouts.values():
+            laid_out.unpersist()
+
+
 def attach_for_sums(rows: DataFrame, n_rows: int, key: str, *tables: KeyedTable) -> DataFrame:
     """Like `attach`, ahead of an aggregation by `key` whose sums are much wider than the rows.
 
@@ -141,9 +190,13 @@ def _variable_bytes_sql(value: str, kind: DataType) -> str:
     return "0L"
 
 
-def _salted_join(rows: DataFrame, table: KeyedTable, salts: Salts) -> DataFrame:
+def _mark_listed(rows: DataFrame, table: KeyedTable) -> DataFrame:
+    return attach(rows, table.select(F.lit(True).alias("_listed")))
+
+
+def _salted_join(salted: DataFrame, table: KeyedTable, salts: Salts) -> DataFrame:
     # Hashing a task's share of the table saves sorting the rows, but has to fit in memory.
-    share = table.n_bytes / shuffle_partitions(rows.sparkSession)
+    share = table.n_bytes / shuffle_partitions(salted.sparkSession)
     strategy = "shuffle_hash" if share <= _MAX_HASHED_BYTES else "merge"
     copies = salts.replicate(table.frame).hint(strategy)
-    return left_join(salts.assign(rows), copies, [*table.keys, SALT], table.has_null_key).drop(SALT)
+    return left_join(salted, copies, [*table.keys, SALT], table.has_null_key).drop(SALT)

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from halfstar.concurrency import shuffle_partitions
 from halfstar.sources.scratch import freeze
@@ -42,12 +43,14 @@ class Salts:
         return cls(keys, repeated.select(*keys, n_salts).where("_n_salts > 1"))
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Give each row one of its key's salts, chosen by the row's partition.
+        """Give each row one of its key's salts, chosen by its whole numbers and its partition.
 
-        Unlike a hash of the row this also separates identical copies, and unlike a random number
-        it is the same when a lost task runs again.
+        The first spreads a key that lies in one partition, and the second separates identical
+        copies. Unlike a random number, both are the same when a lost task runs again.
         """
-        return self._with_salt(rows, "pmod(spark_partition_id(), coalesce(_n_salts, 1))")
+        numbers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+        luck = f"xxhash64({', '.join(['spark_partition_id()', *numbers])})"
+        return self._with_salt(rows, f"int(pmod({luck}, coalesce(_n_salts, 1)))")
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row once for each of its key's salts."""

@@ -1,40 +1,45 @@
 """Each user's exact best unrated movies under a factor model, without scoring every pair.
 
-A movie can't score above its bias plus the product of the two factor lengths. Movies are visited
-from the highest such ceiling down, and a user stops as soon as the ceiling falls to their k-th
-best score, which for most users is almost at once. The idea is the length-based pruning of
-Teflioudi, Gemulla and Mykytiuk, "LEMP: fast retrieval of large entries in a matrix product" (2015).
+Every user first scores one block of the most promising movies, which gives them a k-th best score
+to beat. The other movies lie in buckets by bias and by the length and direction of their factors,
+and a user goes on to those buckets only whose bounds leave room for a better score. The idea is
+that of Teflioudi, Gemulla and Mykytiuk, "LEMP: fast retrieval of large entries in a matrix
+product" (2015). Factors meet in tiles of bounded size, and the ratings are read once.
 """
 
 import sys
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.ratings import clip_to_scale
-from halfstar.functions.vectors import to_lists, to_matrix
+from halfstar.functions.vectors import to_matrix
 from halfstar.models.factors import FactorModel
 from halfstar.models.recommend import LIST_LENGTH
-from halfstar.operators.ranking import number_rows
-from halfstar.sources.scratch import freeze
+from halfstar.operators.lookup import attach, keyed
+from halfstar.operators.ranking import top_per_group
+from halfstar.sources.scratch import store
 
 # Executors run this module's helpers without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The movies that are broadcast at a time. Users who need more go on to the next block.
-BLOCK_MOVIES = 250_000
+BLOCK_MOVIES = 2048
 
-_LISTS_SCHEMA = (
-    "user_id bigint, user_vector array<double>, best_items array<bigint>, scores array<double>"
-)
-_MOVIES_PER_STEP = 128
-# Users whose factor lengths round up to the same multiple of this visit movies in the same order.
-_LENGTH_BAND = 0.125
+_USERS_PER_TILE = 4096
+_USERS_PER_STEP = 256
+# Biases and lengths are cut most finely at the top, where they matter. Together with the signs of
+# the first factors, that makes at most 8 * 8 * 16 buckets.
+_LEVEL_EDGES = [0.5, 0.75, 0.9, 0.97, 0.99, 0.997, 0.999]
+_SIGNED_FACTORS = 4
+_FIRST_BUCKET = -1
+_BLOCK = ["bucket", "part"]
+_FOUND = "user_id bigint, item_id bigint, score double"
+_FOUND_TYPES = pa.schema({"user_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64()})
 
 
 def recommend_by_factors(
@@ -49,95 +54,117 @@ def recommend_by_factors(
     `place` follows the prediction before it is clipped to the scale and becomes `pred`.
     """
     listed = model.items.frame.join(movies, "item_id", "left_semi")
-    reach = _length("greatest(item_vector[0], 0)", "item_vector", model.rank)
-    queue = number_rows(listed.withColumn("reach", reach), [F.desc("reach"), "item_id"], "turn")
-
-    searching = model.users.frame.selectExpr(
-        "*", f"array_repeat(0L, {k}) AS best_items", f"array_repeat(double('-inf'), {k}) AS scores"
+    blocks = keyed(_into_blocks(listed, model, block_movies), "item_id", materialise=store)
+    rated = store(
+        attach(ratings.select("user_id", "item_id"), blocks.select(*_BLOCK))
+        .where("bucket IS NOT NULL")
+        .groupBy("user_id", *_BLOCK)
+        .agg(F.collect_set("item_id").alias("rated"))
+    )
+    search = partial(_search, blocks=blocks.frame, rated=rated, rank=model.rank, k=k)
+
+    users, nothing_yet = model.users.frame, F.lit(-np.inf)
+    start = {"bucket": F.lit(_FIRST_BUCKET), "part": F.lit(0), "to_beat": nothing_yet}
+    first = store(search(users.withColumns(start)))
+    full_lists = first.groupBy("user_id").agg(F.min("score").alias("last"), F.expr("count(1) AS n"))
+    standing = users.join(full_lists.where(F.col("n") == k), "user_id", "left").select(
+        *users.columns, F.coalesce("last", nothing_yet).alias("to_beat")
     )
-    finished = []
-    while True:
-        start = len(finished) * block_movies
-        block = queue.selectExpr("item_id", "item_vector", f"turn - {start + 1} AS slot")
-        block = block.where(F.col("slot").between(0, block_movies - 1))
-        searched = freeze(_search_block(searching, block, ratings, model.rank, k))
-
-        # No later movie scores above its reach times the length of the user's vector.
-        later = queue.where(F.col("turn") > start + block_movies)
-        reach_left = later.agg(F.max("reach")).first()[0]
-        ceiling = _length("1D", "user_vector", model.rank) * F.lit(reach_left)
-        may_improve = F.coalesce(F.col("scores")[k - 1] < ceiling, F.lit(False))
-        finished.append(searched.where(~may_improve))
-        searching = searched.where(may_improve)
-        if searching.isEmpty():
-            break
-
-    return (
-        reduce(DataFrame.unionByName, finished)
-        .selectExpr("user_id", "best_items", "user_vector", "posexplode(scores) AS (i, score)")
-        .where(F.col("score") > -np.inf)
-        .select(
-            "user_id",
-            F.expr("i + 1 AS place"),
-            F.expr("best_items[i] AS item_id"),
-            clip_to_scale(model.mu + F.expr("user_vector[0] + score")).alias("pred"),
-        )
+    rest = search(store(_further_visits(standing, blocks.frame, model.rank)))
+
+    best = top_per_group(first.unionByName(rest), "user_id", [F.desc("score"), "item_id"], k)
+    pred = clip_to_scale(model.mu + F.col("score")).alias("pred")
+    return best.select("user_id", "place", "item_id", pred)
+
+
+def _length(vector: str, rank: int) -> Column:
+    """The length of a vector's factors."""
+    return F.expr(f"sqrt({' + '.join(f'pow({vector}[{i}], 2)' for i in range(1, rank + 1))})")
+
+
+def _into_blocks(items: DataFrame, model: FactorModel, block_movies: int) -> DataFrame:
+    """Add each movie's `bucket`, and the `part` of it, which has about `block_movies` at most."""
+    bias, length = F.col("item_vector")[0], _length("item_vector", model.rank)
+    usual_taste = model.users.frame.agg(F.avg(_length("user_vector", model.rank))).first()[0]
+    promise = bias + (usual_taste or 0) * length
+    leading = items.orderBy(promise.desc(), "item_id").limit(block_movies)
+    leading = leading.select("item_id", F.lit(_FIRST_BUCKET).alias("bucket"))
+
+    edges = items.agg(*(F.percentile_approx(x, _LEVEL_EDGES) for x in (bias, length))).first()
+    bucket = F.lit(0)
+    for value, cuts in zip((bias, length), edges):
+        level = sum(((value > cut).cast("int") for cut in cuts or ()), F.lit(0))
+        bucket = bucket * (len(_LEVEL_EDGES) + 1) + level
+    for i in range(1, min(model.rank, _SIGNED_FACTORS) + 1):
+        bucket = 2 * bucket + (F.col("item_vector")[i] > 0).cast("int")
+
+    placed = items.join(F.broadcast(leading), "item_id", "left")
+    placed = store(placed.withColumn("bucket", F.coalesce("bucket", bucket)))
+    sizes = placed.groupBy("bucket").agg(F.expr(f"ceil(count(1) / {block_movies}) AS n_parts"))
+    return placed.join(F.broadcast(sizes), "bucket").selectExpr(
+        *items.columns, "bucket", "int(pmod(xxhash64(item_id), n_parts)) AS part"
     )
 
 
-def _length(first: str, vector: str, rank: int) -> Column:
-    """The length of a vector whose bias is replaced by `first`."""
-    terms = [first, *(f"{vector}[{i}]" for i in range(1, rank + 1))]
-    return F.expr(f"sqrt({' + '.join(f'pow({term}, 2)' for term in terms)})")
+def _further_visits(users: DataFrame, blocks: DataFrame, rank: int) -> DataFrame:
+    """Each user once for every block that could do better. Only buckets' bounds are collected."""
+    factors = [F.col("item_vector")[i] for i in range(1, rank + 1)]
+    highest = F.col("part") + 1, F.col("item_vector")[0], _length("item_vector", rank), *factors
+    buckets = blocks.where(F.col("bucket") != _FIRST_BUCKET).groupBy("bucket")
+    bounds = np.array(buckets.agg(*map(F.max, highest), *map(F.min, factors)).collect())
+    schema = users.selectExpr("*", "0 AS bucket", "0 AS n_parts").schema
+    visits = users.mapInArrow(partial(_open_buckets, bounds.reshape(-1, 4 + 2 * rank)), schema)
+    return visits.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))")).drop("n_parts")
 
 
-def _search_block(
-    users: DataFrame, block: DataFrame, ratings: DataFrame, rank: int, k: int
-) -> DataFrame:
-    """`users` with their lists improved by one block, which also bounds their lists of `rated`."""
-    table = block.toArrow().sort_by("slot")
-    vectors = to_matrix(table["item_vector"].combine_chunks(), rank + 1)
-    shared = users.sparkSession.sparkContext.broadcast((table["item_id"].to_numpy(), vectors))
-    rated = (
-        ratings.join(F.broadcast(block.select("item_id", "slot")), "item_id")
-        .groupBy("user_id")
-        .agg(F.collect_set("slot").alias("rated"))
-    )
-    improve = partial(_improve_lists, block=shared, k=k)
-    return users.join(rated, "user_id", "left").mapInArrow(improve, _LISTS_SCHEMA)
+def _search(visits: DataFrame, blocks: DataFrame, rated: DataFrame, rank: int, k: int) -> DataFrame:
+    """For each visit of a user to a block, its `k` best unrated movies that reach `to_beat`."""
+    n_tiles = F.expr(f"ceil(count(1) / {_USERS_PER_TILE}) AS n_tiles")
+    demand = keyed(visits.groupBy(*_BLOCK).agg(n_tiles), *_BLOCK)
+    users = attach(visits, demand).join(rated, ["user_id", *_BLOCK], "left")
+    users = users.withColumn("tile", F.expr("pmod(xxhash64(user_id), n_tiles)"))
+    movies = blocks.join(demand.frame, _BLOCK)
+    movies = movies.withColumn("tile", F.expr("explode(sequence(0, n_tiles - 1))"))
+    tiles = users.groupBy(*_BLOCK, "tile").cogroup(movies.groupBy(*_BLOCK, "tile"))
+    return tiles.applyInArrow(lambda left, right: _score_tile(left, right, rank, k), _FOUND)
 
 
-def _improve_lists(
-    batches: Iterator[pa.RecordBatch], block: Broadcast, k: int
+def _open_buckets(
+    bounds: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    item_ids, vectors = block.value
-    lengths = np.linalg.norm(vectors[:, 1:], axis=1)
+    """A product is at most that of the lengths, and at most that with a corner of the box."""
+    bucket, n_parts, bias, length = bounds.T[:4]
+    high, low = np.split(bounds.T[4:], 2)
     for batch in batches:
-        tastes = to_matrix(batch["user_vector"], vectors.shape[1])[:, 1:]
-        best = to_matrix(batch["best_items"], k).copy()
-        scores = to_matrix(batch["scores"], k).copy()
-        raters = batch["rated"].value_parent_indices().to_numpy()
-        rated = batch["rated"].flatten().to_numpy()
-
-        bands = np.ceil(np.linalg.norm(tastes, axis=1) / _LENGTH_BAND) * _LENGTH_BAND
-        for band in np.unique(bands):
-            users = np.flatnonzero(bands == band)
-            ceilings = vectors[:, 0] + band * lengths
-            order = np.argsort(-ceilings, kind="stable")
-            for start in range(0, len(order), _MOVIES_PER_STEP):
-                users = users[scores[users, -1] < ceilings[order[start]]]
-                if not users.size:
-                    break
-                step = np.sort(order[start : start + _MOVIES_PER_STEP])
-                found = vectors[step, 0] + tastes[users] @ vectors[step, 1:].T
-                known = np.isin(raters, users) & np.isin(rated, step)
-                found[users.searchsorted(raters[known]), step.searchsorted(rated[known])] = -np.inf
-
-                pooled_scores = np.hstack([scores[users], found])
-                pooled = np.hstack([best[users], np.broadcast_to(item_ids[step], found.shape)])
-                top = np.argsort(-pooled_scores, axis=1, kind="stable")[:, :k]
-                scores[users] = np.take_along_axis(pooled_scores, top, axis=1)
-                best[users] = np.take_along_axis(pooled, top, axis=1)
-
-        lists = batch.select(["user_id", "user_vector"]).append_column("best_items", to_lists(best))
-        yield lists.append_column("scores", to_lists(scores))
+        for start in range(0, len(batch), _USERS_PER_STEP):
+            users = batch.slice(start, _USERS_PER_STEP)
+            own_bias, tastes = np.hsplit(to_matrix(users["user_vector"], len(high) + 1), [1])
+            by_length = np.linalg.norm(tastes, axis=1, keepdims=True) * length
+            by_corner = tastes.clip(min=0) @ high + tastes.clip(max=0) @ low
+            ceiling = own_bias + bias + np.minimum(by_length, by_corner)
+            user, chosen = np.nonzero(ceiling + 1e-9 >= users["to_beat"].to_numpy()[:, None])
+            visits = users.take(user).append_column("bucket", bucket[chosen].astype(np.int32))
+            yield visits.append_column("n_parts", n_parts[chosen].astype(np.int32))
+
+
+def _score_tile(users: pa.Table, movies: pa.Table, rank: int, k: int) -> pa.Table:
+    if not len(movies):
+        return _FOUND_TYPES.empty_table()
+    movies = movies.sort_by("item_id")
+    item_ids = movies["item_id"].to_numpy()
+    vectors = to_matrix(movies["item_vector"].combine_chunks(), rank + 1)
+    kth, found = max(len(item_ids) - k, 0), []
+    for some in users.combine_chunks().to_batches(_USERS_PER_STEP):
+        own_bias, tastes = np.hsplit(to_matrix(some["user_vector"], rank + 1), [1])
+        scores = own_bias + vectors[:, 0] + tastes @ vectors[:, 1:].T
+        raters = np.arange(len(some)).repeat(some["rated"].value_lengths().fill_null(0))
+        scores[raters, item_ids.searchsorted(some["rated"].flatten())] = -np.inf
+
+        least = np.maximum(np.partition(scores, kth, axis=1)[:, kth], some["to_beat"])
+        user, movie = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        movie = movie[np.lexsort((-scores[user, movie], user))]
+        among_first = np.arange(len(user)) - user.searchsorted(user) < k
+        user, movie = user[among_first], movie[among_first]
+        columns = [some["user_id"].take(user), item_ids[movie], scores[user, movie]]
+        found.append(pa.record_batch(columns, _FOUND_TYPES))
+    return pa.Table.from_batches(found)

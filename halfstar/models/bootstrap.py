@@ -1,27 +1,31 @@
 """Confidence intervals for validation errors by the Poisson bootstrap.
 
 Instead of drawing rows, each resample gives every row a weight from a Poisson distribution of
-mean one. That takes one pass and no coordination between tasks. The weights come from a hash of
-the row, so a rerun gives the same intervals whatever the order of the rows.
+mean one, and so a group of c identical rows one of mean c. That takes one pass and no coordination
+between tasks. The weights are seeded by a hash of the row, so a rerun gives the same intervals
+whatever the order of the rows.
 """
 
-import math
-from itertools import accumulate
+import sys
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import shuffle_partitions
 from halfstar.functions import wide
+from halfstar.functions.vectors import to_lists, to_matrix
 from halfstar.models.comparison import score_nested
 from halfstar.models.fitting import ModelFamily
 
-RESAMPLES = 200
+# Executors run this module's helpers without having the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Identical rows share a hash, so they are counted and then given a draw each, up to this many.
-# Beyond that the draws stand for several rows each, with the same total mean and variance.
-_DRAWS_PER_ROW = 32
-_MAX_WEIGHT = 15
+RESAMPLES = 200
 
 
 def rmse_intervals(
@@ -33,23 +37,19 @@ def rmse_intervals(
 ) -> DataFrame:
     """The error of each nested model with its standard error and confidence interval."""
     squares = [f"pow(rating - {nested.prediction_sql(spec)}, 2)" for spec in nested.specs]
+    # A missing prediction leaves its model without an error, so its square doesn't matter.
+    per_copy = wide.array(["1D", *(f"coalesce(max({square}), 0)" for square in squares)])
     distinct_rows = (
         nested.look_up(validation)
         .groupBy(F.xxhash64(F.lit(seed), *validation.columns).alias("row_hash"))
-        .agg(F.expr("count(1) AS copies"), F.expr(f"{wide.sums(squares)} AS squares"))
-    )
-    weighted = (
-        # Few bytes become much work here, so the rows must not be packed into few tasks.
-        distinct_rows.repartition(shuffle_partitions(nested.spark), "row_hash", "copies")
-        .selectExpr("*", f"least(copies, {_DRAWS_PER_ROW}) AS draws")
-        .selectExpr("*", "copies / draws AS share", "explode(sequence(1, draws)) AS draw")
-        .selectExpr("*", f"explode(sequence(1, {resamples})) AS resample")
-        .withColumn("luck", F.xxhash64("row_hash", "draw", "resample"))
-        .withColumn("weight", F.expr(f"share + sqrt(share) * ({_poisson_sql('luck')} - 1)"))
+        .agg(F.expr("count(1) AS copies"), F.expr(f"{per_copy} AS terms"))
     )
+    # Few bytes become much work here, so the rows must not be packed into few tasks.
+    dealt = distinct_rows.repartition(shuffle_partitions(nested.spark), "row_hash", "copies")
+    resample = partial(_weighted_sums, resamples, len(squares) + 1)
+    weighted = dealt.mapInArrow(resample, "resample bigint, sums array<double>")
     errors = wide.array(
-        f"sqrt(try_divide(sum(weight * squares[{i}] / copies), sum(weight)))"
-        for i in range(len(squares))
+        f"sqrt(try_divide(sum(sums[{i + 1}]), sum(sums[0])))" for i in range(len(squares))
     )
     tail = (1 - confidence) / 2
     intervals = (
@@ -68,11 +68,17 @@ def rmse_intervals(
     return scores.selectExpr("step", "method", "n", "rmse", *bounds)
 
 
-def _poisson_sql(hash_column: str) -> str:
-    """A Poisson value of mean one, from where a signed 64-bit hash falls in its range."""
-    cumulative = accumulate(math.exp(-1) / math.factorial(k) for k in range(_MAX_WEIGHT))
-    branches = [
-        f"WHEN {hash_column} < {int((share - 0.5) * 2**64)}L THEN {k}"
-        for k, share in enumerate(cumulative)
-    ]
-    return f"CASE {' '.join(branches)} ELSE {_MAX_WEIGHT} END"
+def poisson_weights(row_hash: int, copies: int, resamples: int) -> np.ndarray:
+    """How often each resample draws from a group of identical rows."""
+    return np.random.default_rng(row_hash % 2**64).poisson(copies, resamples)
+
+
+def _weighted_sums(
+    resamples: int, width: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    sums = np.zeros((resamples, width))
+    for batch in filter(len, batches):
+        groups = zip(batch["row_hash"].to_pylist(), batch["copies"].to_pylist())
+        weights = np.array([poisson_weights(*group, resamples) for group in groups], float)
+        sums += weights.T @ to_matrix(batch["terms"], width)
+    yield pa.record_batch({"resample": np.arange(resamples), "sums": to_lists(sums)})

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.models.bootstrap import rmse_intervals
+from halfstar.models.bootstrap import poisson_weights, rmse_intervals
 from halfstar.models.comparison import fit_nested, predict_nested
 from halfstar.operators import sketches
 from halfstar.plans import diagnosis, exploration, tuning
@@ -112,6 +112,15 @@ def test_bootstrap_intervals(spark, sample_dir):
     assert_intervals_fit(intervals, connection.sql(VALIDATION_PREDICTIONS).df())
 
 
+@pytest.mark.parametrize("copies", [1, 33, 1_000_000])
+def test_groups_of_any_size_get_whole_poisson_weights(copies):
+    weights = np.concatenate([poisson_weights(seed, copies, 200) for seed in range(-100, 100)])
+    assert weights.dtype.kind == "i"
+    assert weights.mean() == pytest.approx(copies, abs=0.02 * copies**0.5)
+    assert weights.var() == pytest.approx(copies, rel=0.03)
+    assert np.mean(weights == 0) == pytest.approx(np.exp(-copies), abs=0.01)
+
+
 def test_bootstrap_counts_copies_singly_and_ignores_row_order(spark, odd_dir):
     facts = Inputs(spark, odd_dir).stored_facts()
     nested = fit_nested(facts)

@@ -7,7 +7,7 @@ import pytest
 from pyspark import cloudpickle
 
 from halfstar.functions import vectors
-from halfstar.models import factor_search
+from halfstar.models import bootstrap, factor_search
 from halfstar.plans import exploration
 from halfstar.sources import archives, export
 from tests.support import plan_of
@@ -25,7 +25,9 @@ def test_filters_and_columns_reach_the_scans(spark, sample_dir):
     [
         archives._unpack_batches,
         export._write_archives,
-        factor_search._improve_lists,
+        bootstrap._weighted_sums,
+        factor_search._open_buckets,
+        factor_search._score_tile,
         vectors.to_lists,
     ],
 )

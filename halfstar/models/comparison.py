@@ -14,12 +14,15 @@ from halfstar.models.fitting import ModelFamily, fit_family
 from halfstar.models.spec import EFFECTS, LAMBDAS, ModelSpec
 from halfstar.models.sweeps import ModelAt, at_best_lambda
 from halfstar.operators.ranking import mark_best
-from halfstar.operators.split import split_rows
+from halfstar.operators.split import draw_holdouts, find_cold_rows
 from halfstar.sources.scratch import freeze
 
 # The error that a model has to get below.
 TARGET_RMSE = 0.8649
 
+# The 97.5% point of Student's t for so many degrees of `freedom`, to within 1.5%.
+_STUDENT_QUANTILE = "1.96 + 2.4 / freedom + 3 / pow(freedom, 2) + 5.4 / pow(freedom, 4)"
+
 # The unshrunk models, each with one effect more than the one before.
 NESTED_MODELS = {
     "mean": ModelSpec.plain(EFFECTS[:0]),
@@ -64,6 +67,7 @@ def step_gains(nested: ModelFamily, validation: DataFrame) -> DataFrame:
 
     Two models err on the same rows, so their difference is known far better than either error.
     One user's rows don't vary independently, so the standard error treats users as the samples.
+    The test is Student's at 95%. Below two users there is no standard error, and no verdict.
     """
     squares = [f"pow(rating - {nested.prediction_sql(spec)}, 2)" for spec in nested.specs]
     gains = wide.array(f"{before} - {after}" for before, after in pairwise(squares))
@@ -76,6 +80,7 @@ def step_gains(nested: ModelFamily, validation: DataFrame) -> DataFrame:
         .groupBy("i")
         .agg(
             F.expr("sum(m) AS n"),
+            F.expr("count(1) AS n_users"),
             F.expr("sum(g) / sum(m) AS mse_gain"),
             F.expr("sum(g * g) AS g_g"),
             F.expr("sum(g * m) AS g_m"),
@@ -83,13 +88,15 @@ def step_gains(nested: ModelFamily, validation: DataFrame) -> DataFrame:
         )
     )
     deviations = "g_g - 2 * mse_gain * g_m + mse_gain * mse_gain * m_m"
-    return totals.select(
+    return totals.withColumn("freedom", F.expr("nullif(n_users - 1, 0)")).select(
         F.expr("i + 2 AS step"),
         F.lit([effect.name for effect in EFFECTS])[F.col("i")].alias("effect"),
         "n",
+        "n_users",
         "mse_gain",
-        F.expr(f"sqrt(greatest({deviations}, 0)) / n AS std_error"),
-    ).withColumn("is_significant", F.expr("mse_gain > 1.96 * std_error"))
+        F.expr(f"sqrt(greatest({deviations}, 0) * n_users / freedom) / n AS std_error"),
+        F.expr(f"mse_gain > ({_STUDENT_QUANTILE}) * std_error AS is_significant"),
+    )
 
 
 def compare_models(
@@ -135,10 +142,11 @@ def score_effect_subsets(train: DataFrame, validation: DataFrame) -> DataFrame:
 def score_across_seeds(facts: DataFrame, seeds: Sequence[int] = (1, 2, 3, 4, 5)) -> DataFrame:
     """The nested models' errors under a fresh split for each seed; the splits run side by side."""
 
-    def score_seed(seed: int) -> DataFrame:
-        split = split_rows(facts, seed)
+    def score_seed(seed: int, drawn: DataFrame) -> DataFrame:
+        split = find_cold_rows(drawn)
         scores = score_nested(fit_nested(split.train), split.validation)
         return freeze(scores.select(F.lit(seed).alias("seed"), "*"))
 
-    scores = run_together(facts.sparkSession, *(partial(score_seed, seed) for seed in seeds))
+    holdouts = zip(seeds, draw_holdouts(facts, seeds))
+    scores = run_together(facts.sparkSession, *(partial(score_seed, *each) for each in holdouts))
     return reduce(DataFrame.unionByName, scores)

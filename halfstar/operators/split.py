@@ -74,16 +74,21 @@ class _Cut(NamedTuple):
 
 def split_rows(rows: DataFrame, seed: int = 1, fraction: float = HOLDOUT_FRACTION) -> Split:
     """Hold out `fraction` of usable ratings or fact rows, and find the cold ones among them."""
-    drawn = draw_holdout(rows, seed, fraction)
+    return find_cold_rows(draw_holdout(rows, seed, fraction))
+
+
+def find_cold_rows(drawn: DataFrame) -> Split:
+    """The split of rows that have been through `draw_holdout`."""
+    columns = drawn.drop("stratum", "held_out").columns
     cold_keys = run_together(
-        rows.sparkSession,
+        drawn.sparkSession,
         partial(_only_held_out, drawn, "user_id", "cold_user"),
         partial(_only_held_out, drawn, "item_id", "cold_item"),
     )
     held_out = attach(drawn.where("held_out"), *cold_keys).selectExpr(
-        *rows.columns, "cold_user IS NOT NULL AS cold_user", "cold_item IS NOT NULL AS cold_item"
+        *columns, "cold_user IS NOT NULL AS cold_user", "cold_item IS NOT NULL AS cold_item"
     )
-    return Split(drawn.where("NOT held_out").select(*rows.columns), store(held_out))
+    return Split(drawn.where("NOT held_out").select(*columns), store(held_out))
 
 
 def label_subsets(train: DataFrame, validation: DataFrame) -> DataFrame:
@@ -94,17 +99,39 @@ def label_subsets(train: DataFrame, validation: DataFrame) -> DataFrame:
 
 def draw_holdout(rows: DataFrame, seed: int = 1, fraction: float = HOLDOUT_FRACTION) -> DataFrame:
     """Add `stratum`, and `held_out` for exactly `fraction` of each stratum, rounded up."""
+    return draw_holdouts(rows, [seed], fraction)[0]
+
+
+def draw_holdouts(
+    rows: DataFrame, seeds: Sequence[int], fraction: float = HOLDOUT_FRACTION
+) -> list[DataFrame]:
+    """`draw_holdout` for each of `seeds`, from one stored copy and the same counting passes."""
     if not 0 < fraction < 1:
         raise ValueError(f"The holdout fraction must lie between 0 and 1, not {fraction}")
-    digest = _digest(rows, seed)
-    draw = F.conv(F.substring(digest, 1, _DRAW_DIGITS), 16, 10).cast("bigint")
-    drawn = store(rows.withColumn("_draw", draw))
+    digests = {f"_draw_{i}": _digest(rows, seed) for i, seed in enumerate(seeds)}
+    leading = {name: F.substring(digest, 1, _DRAW_DIGITS) for name, digest in digests.items()}
+    drawn = store(rows.withColumns({n: F.conv(x, 16, 10).cast("long") for n, x in leading.items()}))
 
     counts = drawn.groupBy("rating").agg(F.expr("count(1) AS n"))
     strata = find_strata(counts, fraction)
     drawn = drawn.withColumn("stratum", stratum_of(F.col("rating"), strata.cut_points))
-    cuts = _find_cuts(drawn, strata)
-    return _apply_cuts(drawn, cuts, digest).drop("_draw")
+
+    # While the cuts are sought, each seed has strata of its own, numbered on from the last seed's.
+    width, shifts = len(QUARTILES) + 1, range(len(seeds))
+    pairs = (f"stratum + {i * width}, {name}" for i, name in enumerate(digests))
+    stacked = drawn.selectExpr(f"stack({len(seeds)}, {', '.join(pairs)}) AS (stratum, _draw)")
+    sizes, quotas = (
+        {stratum + i * width: n for i in shifts for stratum, n in numbers.items()}
+        for numbers in (strata.sizes, strata.quotas)
+    )
+    cuts = _find_cuts(stacked, strata._replace(sizes=sizes, quotas=quotas))
+
+    holdouts = []
+    for i, (name, digest) in enumerate(digests.items()):
+        own = drawn.select(*rows.columns, F.col(name).alias("_draw"), "stratum")
+        own_cuts = {stratum: cuts[stratum + i * width] for stratum in strata.sizes}
+        holdouts.append(_apply_cuts(own, own_cuts, digest).drop("_draw"))
+    return holdouts
 
 
 def find_strata(counts: DataFrame, fraction: float = HOLDOUT_FRACTION) -> Strata:
@@ -135,8 +162,8 @@ def stratum_of(value: Column, points: Sequence[float]) -> Column:
 
 def by_stratum(values: Mapping[int, int]) -> Column:
     """The value for the row's `stratum`; null for a stratum that has none."""
-    listed = (f"bigint({values.get(stratum, 'NULL')})" for stratum in range(len(QUARTILES) + 1))
-    return F.expr(f"{wide.array(listed)}[stratum]")
+    listed = (f"bigint({values.get(i, 'NULL')})" for i in range(max(values, default=0) + 1))
+    return F.expr(f"get({wide.array(listed)}, stratum)")
 
 
 def _digest(rows: DataFrame, seed: int) -> Column:

@@ -57,7 +57,7 @@ def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested models' errors under five seeds, to tell real gains from the luck of a draw."""
-    return comparison.score_across_seeds(Inputs(spark, data_dir).stored_facts())
+    return comparison.score_across_seeds(Inputs(spark, data_dir).facts())
 
 
 def nested_model_gains(spark: SparkSession, data_dir: str) -> DataFrame:

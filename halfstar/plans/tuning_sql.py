@@ -117,9 +117,13 @@ NESTED_MODEL_GAINS = f"""
     by_user AS (
         SELECT step, n, mse_gain, sum(gain - mse_gain) AS deviation
         FROM gains JOIN means USING (step) GROUP BY step, n, mse_gain, user_id)
-    SELECT step, ['item', 'user', 'genre', 'year'][step - 1] AS effect, n, mse_gain,
-        sqrt(sum(deviation ** 2)) / n AS std_error, mse_gain > 1.96 * std_error AS is_significant
-    FROM by_user GROUP BY step, n, mse_gain"""
+    SELECT step, ['item', 'user', 'genre', 'year'][step - 1] AS effect, n, n_users, mse_gain,
+        spread * sqrt(n_users) / n AS std_error,
+        mse_gain > (1.96 + 2.4 / df + 3 / df ** 2 + 5.4 / df ** 4) * std_error AS is_significant
+    FROM (
+        SELECT step, n, mse_gain, count(*) AS n_users, count(*) - 1 AS df,
+            stddev_samp(deviation) AS spread
+        FROM by_user GROUP BY step, n, mse_gain)"""
 
 SCORES_ACROSS_SEEDS = f"WITH {FACTS}" + " UNION ALL ".join(
     f" SELECT {seed} AS seed, * FROM (WITH {split(seed=seed)}, {effects()} {NESTED_SCORES})"

@@ -13,7 +13,7 @@ from halfstar.functions.metrics import rmse, support_band
 from halfstar.functions.ratings import SCALE
 from halfstar.operators import lookup, split
 from halfstar.operators.histogram import histogram
-from halfstar.operators.lookup import attach, broadcast_limit, keyed
+from halfstar.operators.lookup import RepeatedLookups, attach, broadcast_limit, keyed
 from halfstar.operators.ranking import mark_best, number_rows, top_per_group
 from halfstar.sources.dataset import SCHEMAS
 from tests.support import assert_same_rows, plan_of, settings
@@ -58,6 +58,23 @@ def test_a_hot_key_is_spread_over_tasks(shuffling_spark, hot_key, null_is_listed
     assert max(Counter(row[2] for row in found).values()) < len(found) / 4
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_spread(shuffling_spark):
+    rows = shuffling_spark.range(0, 90_000, 1, 3).selectExpr("id", "IF(id < 30000, 7, id) AS key")
+    table = keyed(shuffling_spark.range(900).toDF("key"), "key")
+    with settings(shuffling_spark, NO_COALESCING):
+        tasks = attach(rows, table).groupBy(F.spark_partition_id()).count().collect()
+    assert max(count for _, count in tasks) < 90_000 / 4
+
+
+def test_repeated_lookups_shuffle_only_the_table(shuffling_spark):
+    rows = shuffling_spark.range(9000).selectExpr("id", "IF(id % 3 = 0, 7, id) AS key")
+    table = keyed(shuffling_spark.range(900).selectExpr("id AS key", "-id AS value"), "key")
+    with RepeatedLookups(rows) as lookups:
+        found = lookups.attach(table)
+        assert plan_of(found).count("ENSURE_REQUIREMENTS") == 1
+        assert_same_rows(found, rows.join(table.frame, "key", "left"))
+
+
 def test_rows_are_numbered_across_partitions(spark):
     values = random.Random(0).sample(range(10**6), 5000)
     frame = spark.createDataFrame([(value,) for value in values], "value long")
@@ -144,6 +161,14 @@ def test_holdout_is_exact_when_rows_outnumber_cells_or_draws(spark, monkeypatch,
     assert_same_rows(drawn, sorted_holdout(rows, 1, 10))
 
 
+def test_several_seeds_share_one_stored_copy(spark):
+    rows = random_ratings(2000) + [(1, 1, 3.0, None)] * 1000
+    holdouts = split.draw_holdouts(spark.createDataFrame(rows, SCHEMAS["ratings"]), [3, 4, 5])
+    for seed, drawn in zip([3, 4, 5], holdouts):
+        assert_same_rows(drawn, sorted_holdout(rows, seed, 10))
+        assert set(drawn.inputFiles()) == set(holdouts[0].inputFiles())
+
+
 def test_split_keeps_all_rows_and_leaves_nothing_cold_in_validation(spark):
     rows = random_ratings(300) + [(100 + i, 100 + i % 40, 3.0, i) for i in range(60)]
     result = split.split_rows(spark.createDataFrame(rows, SCHEMAS["ratings"]))

@@ -54,7 +54,7 @@ class AdditiveModel:
         return listing.select("effect", "level", "n", "estimate")
 
     def save(self, table: Table, tag: str | None = None) -> None:
-        """Write the model in one step, as a Parquet folder for the mean and one for each effect."""
+        """Write the model in one step, as a row for the mean and one for each key of an effect."""
         entries = [
             f"'{name}', struct({wide.double(shrinkage.lam)}, {shrinkage.damped})"
             for name, shrinkage in self.spec._asdict().items()
@@ -65,7 +65,12 @@ class AdditiveModel:
         for effect in self.tables:
             rows = self._effect_rows(effect, effect.key)
             saved = saved.unionByName(rows, allowMissingColumns=True)
-        table.replace(saved, tag, partition_by=["effect"])
+        table.replace(saved, tag)
+
+    @staticmethod
+    def withdraw(table: Table, tag: str | None = None) -> None:
+        """Leave `table` without a model, so that an earlier one isn't taken for the current."""
+        table.replace(table.spark.createDataFrame([], _SAVED_SCHEMA), tag)
 
     @classmethod
     def load(cls, table: Table) -> "AdditiveModel":

@@ -55,6 +55,12 @@ def catalog_lookup(movies: DataFrame, split_genres: bool = True, titles: bool =
     return keyed(movie_attributes(movies, split_genres, titles), "item_id")
 
 
+def numbered_catalog(movies: DataFrame) -> KeyedTable:
+    """A `catalog_lookup` for `build_numbered_facts`."""
+    labels = movie_genres(movies).select("item_id", "title", "genre", "release_year", "genre_no")
+    return keyed(labels, "item_id")
+
+
 def enrich(ratings: DataFrame, catalog: KeyedTable) -> DataFrame:
     """One row per rating and catalogue row of its movie; an unlisted movie gives one, of nulls."""
     added = [column for column in catalog.frame.columns if column != "item_id"]
@@ -68,6 +74,14 @@ def build_facts(
     return enrich(ratings, catalog_lookup(movies, split_genres, titles))
 
 
+def build_numbered_facts(ratings: DataFrame, catalog: KeyedTable) -> DataFrame:
+    """Fact rows to be stored, each with the `genre_no` of its label in a `numbered_catalog`.
+
+    The rows with number 1 are the ratings, each once, so such a table can be rebuilt from itself.
+    """
+    return enrich(ratings, catalog).fillna({"genre_no": 1})
+
+
 def with_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
     """Add `title` to rows that were built without it."""
     return attach(rows, keyed(movies.select("item_id", "title"), "item_id"))

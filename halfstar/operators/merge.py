@@ -4,14 +4,16 @@ Winners are picked by aggregates, not windows, so a key with very many candidate
 the tasks that read them. Every merge gives the same result when it is applied again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.operators.facts import FACT_COLUMNS, movie_attributes
-from halfstar.operators.lookup import KeyedTable, attach, keyed
+from halfstar.operators.facts import RATING_COLUMNS, build_numbered_facts, numbered_catalog
+from halfstar.operators.lookup import KeyedTable, attach, having, keyed, lacking
 from halfstar.sources.delimited import parse_movies
+from halfstar.sources.scratch import freeze
+from halfstar.sources.tables import Table
 
 _PAIR = ["user_id", "item_id"]
 # Of several ratings of one pair, the greatest by these columns wins; null is lowest.
@@ -26,20 +28,16 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return winners.select(*_PAIR, "winner.rating", "winner.ts", "winner.event_id")
 
 
-def merge_ratings(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """A table of `latest_ratings` brought up to date with `events`, with each row's `outcome`."""
-    old = stored.select(*_PAIR, F.struct(*_PRECEDENCE).alias("old"))
-    new = latest_ratings(events).select(*_PAIR, F.struct(*_PRECEDENCE).alias("new"))
-    outcome = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.expr("new > old"), "updated")
-        .otherwise("kept")
-    )
-    return (
-        _full_join(old, keyed(new, *_PAIR))
-        .select(*_PAIR, F.greatest("old", "new").alias("winner"), outcome.alias("outcome"))
-        .select(*_PAIR, "winner.rating", "winner.ts", "winner.event_id", "outcome")
-    )
+def merge_ratings(table: Table, events: DataFrame) -> DataFrame:
+    """Bring a table of `latest_ratings` up to date, and return it with each row's `outcome`."""
+    stored, precedence = table.read(), F.struct(*_PRECEDENCE)
+    new = keyed(latest_ratings(events), *_PAIR)
+    old = having(stored, new).select(*_PAIR, precedence.alias("old"))
+    winners = new.frame.join(old, _PAIR, "left").where(F.isnull("old") | (precedence > old.old))
+    outcome = F.when(F.isnull("old"), "inserted").otherwise("updated").alias("outcome")
+    changes = keyed(winners.select(*stored.columns, outcome), *_PAIR)
+    replace_rows(table, changes, changes.frame.drop("outcome"))
+    return attach(table.read(), changes.select("outcome")).fillna({"outcome": "kept"})
 
 
 def latest_movies(lines: DataFrame, delivery_order: Sequence[str]) -> DataFrame:
@@ -69,28 +67,35 @@ def merge_catalog(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def refresh_facts(facts: DataFrame, ratings: DataFrame, changed_movies: DataFrame) -> DataFrame:
-    """`facts` with the rows of `changed_movies` built anew and marked `refreshed`.
+def refresh_facts(table: Table, movies: DataFrame) -> KeyedTable:
+    """Rebuild those rows of a stored fact table that disagree with their entry in `movies`.
 
-    They are built from the usable `ratings`, as the old rows can't tell a repeated rating from
-    a repeated genre. The rows of all other movies pass through as they are.
+    Returns the movies that were rebuilt. Both what is stale and the ratings to rebuild it from are
+    read from the table itself, so it doesn't matter who loaded it or where a job has stopped.
     """
-    changed = keyed(changed_movies.selectExpr("item_id", "true AS refreshed"), "item_id")
-    untouched = attach(facts.select(*FACT_COLUMNS), changed)
-    entries = movie_attributes(changed_movies).withColumn("refreshed", F.lit(True))
-    rebuilt = attach(ratings, keyed(entries, "item_id")).where("refreshed")
-    return (
-        untouched.where("refreshed IS NULL")
-        .selectExpr(*FACT_COLUMNS, "false AS refreshed")
-        .unionByName(rebuilt.select(*FACT_COLUMNS, "refreshed"))
-    )
-
-
-def _full_join(stored: DataFrame, changes: KeyedTable) -> DataFrame:
-    """A full outer join on unique keys that doesn't shuffle `stored` if the changes are few."""
-    keys = list(changes.keys)
-    if not changes.fits_broadcast:
-        return stored.join(changes.frame, keys, "full")
-    known = stored.select(*keys).join(F.broadcast(changes.frame), keys, "left_semi")
-    added = changes.frame.join(F.broadcast(known), keys, "left_anti")
-    return attach(stored, changes).unionByName(added, allowMissingColumns=True)
+    facts, catalog = table.read(), numbered_catalog(movies)
+    labels = catalog.frame.columns
+    found = freeze(facts.groupBy(*labels).count().join(movies, "item_id", "left_semi"))
+    n_ratings = found.where("genre_no = 1").groupBy("item_id").agg(F.sum("count").alias("count"))
+    wanted = catalog.frame.join(n_ratings, "item_id")
+    differences = found.exceptAll(wanted).union(wanted.exceptAll(found))
+    stale = keyed(differences.select("item_id").distinct(), "item_id")
+    ratings = having(facts.where("genre_no = 1").select(*RATING_COLUMNS), stale)
+    replace_rows(table, stale, build_numbered_facts(ratings, catalog))
+    return stale
+
+
+def replace_rows(
+    table: Table, keys: KeyedTable, rows: DataFrame, batches: Mapping[str, int] | None = None
+) -> None:
+    """Put `rows` in place of all rows of `table` that have one of `keys`, in one step.
+
+    Only the files that hold such a row are written again, and without keys nothing is.
+    """
+    if not table.exists():
+        table.append(rows, batches)
+    elif keys.n_rows:
+        located = table.read(rows.schema).select(*keys.keys, "_metadata.file_name")
+        names = [name for (name,) in having(located, keys).select("file_name").distinct().collect()]
+        others = lacking(table.read_files(names, rows.schema), keys)
+        table.rewrite(names, rows.unionByName(others), batches)

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.concurrency import run_together
+from halfstar.models.additive import AdditiveModel
 from halfstar.models.comparison import compare_models
 from halfstar.models.diagnostics import effect_distributions
 from halfstar.models.spec import ModelSpec
@@ -14,7 +15,7 @@ from halfstar.models.sweeps import best_model
 from halfstar.operators.facts import FACT_SCHEMA, build_facts
 from halfstar.operators.profile import PROFILE_TABLES, profile_tables
 from halfstar.operators.split import split_rows
-from halfstar.plans.ingestion import INGESTED_TABLES, load_archive_folder, restore_archives
+from halfstar.plans.ingestion import INGESTED_TABLES, load_archive_folder, load_stored_archives
 from halfstar.sources.archives import fingerprint, list_archives
 from halfstar.sources.dataset import SCHEMAS, read_input
 from halfstar.sources.tables import Outputs
@@ -43,7 +44,8 @@ def analyse_archive_folder(
     settings have changed, it does them all anew.
     """
     source = fingerprint(list_archives(spark, archive_dir))
-    return _analyse(spark, lambda: archive_dir, source, output_dir, split_genres, seed)
+    ingest = partial(load_archive_folder, archive_dir)
+    return _analyse(spark, ingest, source, output_dir, split_genres, seed)
 
 
 def archives_to_leaderboard(
@@ -51,12 +53,12 @@ def archives_to_leaderboard(
 ) -> DataFrame:
     """Run the whole analysis on the stored zip exports, and compare six rating predictors."""
     source = fingerprint(read_input(spark, data_dir, "rating_archives"))
-    return _analyse(spark, partial(restore_archives, spark, data_dir), source, output_dir)
+    return _analyse(spark, partial(load_stored_archives, data_dir), source, output_dir)
 
 
 def _analyse(
     spark: SparkSession,
-    archive_dir: Callable[[], str],
+    ingest: Callable[[Outputs], object],
     source: str,
     output_dir: str | None,
     split_genres: bool = True,
@@ -64,7 +66,7 @@ def _analyse(
 ) -> DataFrame:
     settings = f"{'split' if split_genres else 'whole'}_genres_seed{seed}".replace("-", "minus")
     outputs = Outputs(spark, output_dir, tag=f"{source}_{settings}")
-    Stage(INGESTED_TABLES, lambda out: load_archive_folder(archive_dir(), out)).resume(outputs)
+    Stage(INGESTED_TABLES, ingest).resume(outputs)
     Stage(SPLIT_TABLES, partial(_split, split_genres=split_genres, seed=seed)).resume(outputs)
     run_together(
         spark,
@@ -97,6 +99,9 @@ def _compare(outputs: Outputs) -> None:
         outputs.spark,
         lambda: outputs.write("lambda_curve", compared.curve),
         lambda: outputs.write("effect_histograms", effect_distributions(models["model"])),
-        *(partial(m.save, outputs.table(name), outputs.tag) for name, m in models.items() if m),
+        *(
+            partial(m.save if m else AdditiveModel.withdraw, outputs.table(name), outputs.tag)
+            for name, m in models.items()
+        ),
     )
     outputs.write("leaderboard", compared.leaderboard)

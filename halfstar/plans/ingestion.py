@@ -1,5 +1,7 @@
 """Jobs that turn zip archives and text files into typed tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.facts import enrich
@@ -8,7 +10,7 @@ from halfstar.operators.merge import latest_movies
 from halfstar.operators.quality import audit_archives
 from halfstar.sources import archives, delimited
 from halfstar.sources.dataset import read_input
-from halfstar.sources.export import as_text_lines, export_archives
+from halfstar.sources.export import as_text_lines, export_archives, exported_id
 from halfstar.sources.scratch import new_scratch_path, store
 from halfstar.sources.tables import Outputs
 
@@ -21,10 +23,13 @@ INGESTED_TABLES = (
 )
 
 
-def load_archive_folder(archive_dir: str, outputs: Outputs) -> dict[str, DataFrame]:
+def load_archive_folder(
+    archive_dir: str, outputs: Outputs, trace: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> dict[str, DataFrame]:
     """Replace the `INGESTED_TABLES` with the content of the zip files in `archive_dir`.
 
-    Of several lines for one movie, that of the last file by name wins.
+    Of several lines for one movie, that of the last file by name wins. `trace` may say more about
+    where the rows that are set aside came from.
     """
     unpacked = archives.unpack(archives.read_archives(outputs.spark, archive_dir))
     blocks = store(archives.spread_blocks(unpacked))
@@ -33,32 +38,41 @@ def load_archive_folder(archive_dir: str, outputs: Outputs) -> dict[str, DataFra
     tables = (
         delimited.accepted_ratings(rating_lines),
         latest_movies(movie_lines, ["file_name", "member", "line_no"]),
-        blocks.where("problem IS NOT NULL").select("file_name", "problem"),
-        delimited.rejected_ratings(rating_lines),
-        delimited.rejected_movies(movie_lines),
+        trace(blocks.where("problem IS NOT NULL").select("file_name", "problem")),
+        trace(delimited.rejected_ratings(rating_lines)),
+        trace(delimited.rejected_movies(movie_lines)),
     )
     return outputs.write_all(dict(zip(INGESTED_TABLES, tables)))
 
 
+def load_stored_archives(data_dir: str, outputs: Outputs) -> dict[str, DataFrame]:
+    """Like `load_archive_folder`, from the table `rating_archives` written out as zip files.
+
+    What is set aside carries the `archive_id` and `file_name` that the table gives its archive.
+    """
+    stored = read_input(outputs.spark, data_dir, "rating_archives")
+    folder = new_scratch_path(outputs.spark, "archives")
+    export_archives(stored, folder)
+
+    def trace(rows: DataFrame) -> DataFrame:
+        numbered = rows.withColumn("archive_id", exported_id()).drop("file_name")
+        return stored.select("archive_id", "file_name").join(numbered, "archive_id")
+
+    return load_archive_folder(folder, outputs, trace)
+
+
 def load_rating_folder(text_dir: str, outputs: Outputs) -> DataFrame:
     """Replace the table `ratings` with the valid lines of the text files in `text_dir`."""
     lines = delimited.read_lines(outputs.spark, text_dir)
     return outputs.write("ratings", delimited.accepted_ratings(lines))
 
 
-def restore_archives(spark: SparkSession, data_dir: str) -> str:
-    """A scratch folder with the table `rating_archives` as zip files."""
-    folder = new_scratch_path(spark, "archives")
-    export_archives(read_input(spark, data_dir, "rating_archives"), folder)
-    return folder
-
-
 def ingest_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the zipped exports, and return each rating with its movie's title and genres.
 
     Writes `ratings` and `movies`, and sets damaged archives and bad lines aside.
     """
-    tables = load_archive_folder(restore_archives(spark, data_dir), Outputs(spark, output_dir))
+    tables = load_stored_archives(data_dir, Outputs(spark, output_dir))
     return enrich(tables["ratings"], keyed_in_place(tables["movies"], "item_id"))
 
 

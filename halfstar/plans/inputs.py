@@ -6,7 +6,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.concurrency import spread
-from halfstar.operators.facts import RATING_COLUMNS, build_facts, usable
+from halfstar.operators.facts import (
+    RATING_COLUMNS,
+    build_facts,
+    build_numbered_facts,
+    numbered_catalog,
+    usable,
+)
+from halfstar.operators.merge import latest_movies
 from halfstar.operators.split import Split, draw_holdout, split_rows
 from halfstar.sources.dataset import read_input
 from halfstar.sources.scratch import store
@@ -38,10 +45,19 @@ class Inputs:
         """The usable rows of the feed, with its redeliveries."""
         return usable(self.table("rating_feed"))
 
+    @cached_property
+    def delivered_movies(self) -> DataFrame:
+        """The last entry that the delivered catalogue files have for each movie."""
+        return latest_movies(self.table("movie_lines"), ["file_name", "line_no"])
+
     def facts(self, split_genres: bool = True, titles: bool = False) -> DataFrame:
         """The fact rows, for a single pass."""
         return build_facts(spread(self.ratings), self.movies, split_genres, titles)
 
+    def numbered_facts(self) -> DataFrame:
+        """The fact rows as the table `facts` keeps them, with titles and `genre_no`."""
+        return build_numbered_facts(spread(self.ratings), numbered_catalog(self.movies))
+
     def stored_facts(self) -> DataFrame:
         """The fact rows without titles, joined once for many passes."""
         return store(self.facts())

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together, spread
 from halfstar.models import backfit, comparison, sweeps
+from halfstar.models.additive import AdditiveModel
 from halfstar.models.fitting import fit
 from halfstar.models.spec import DEFAULT_LAMBDA, EFFECTS, LAMBDAS, ModelSpec
 from halfstar.operators.facts import RATING_COLUMNS, catalog_lookup, enrich
@@ -79,7 +80,9 @@ def final_model_predictions(
     family, curve = sweeps.sweep_lambda(split.train, split.validation)
     lam = sweeps.best_lambda(outputs.write("regularized_score", curve.where("is_best")))
     model = family.model(ModelSpec.regularized(LAMBDAS[0] if lam is None else lam))
-    if lam is not None:
+    if lam is None:
+        AdditiveModel.withdraw(outputs.table("regularized_model"))
+    else:
         model.save(outputs.table("regularized_model"))
     return model.predict(split.validation.where(F.lit(lam is not None))).select(
         *RATING_COLUMNS,

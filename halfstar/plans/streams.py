@@ -8,8 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.plans.inputs import Inputs
 from halfstar.plans.prediction import history_model
 from halfstar.sources.dataset import stream_input
-from halfstar.sources.delimited import stream_lines
-from halfstar.sources.export import as_text_lines
 from halfstar.sources.tables import Outputs
 from halfstar.streaming import feed, rating_files
 
@@ -19,10 +17,7 @@ def stream_ingest_rating_files(
 ) -> DataFrame:
     """Validate and enrich the lines of arriving rating files, and append each to `facts` once."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    # The stream knows files by their paths, so a resumed run has to find the same ones.
-    inbox = outputs.table("inbox", "text")
-    inbox.read_or_create(lambda: as_text_lines(inputs.table("rating_lines")))
-    lines = stream_lines(spark, inbox.current_versions()[0].path)
+    lines = rating_files.deliver_lines(inputs.table("rating_lines"), outputs)
     rating_files.start_loading(lines, inputs.movies, outputs).awaitTermination()
     return rating_files.loaded_facts(outputs)
 

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.catalog import decade
 from halfstar.operators import merge, quality
-from halfstar.operators.facts import movie_genres, unusable
+from halfstar.operators.facts import FACT_COLUMNS, movie_genres, unusable
+from halfstar.operators.lookup import attach, keyed
 from halfstar.plans.inputs import Inputs
 from halfstar.sources.delimited import rejected_movies
-from halfstar.sources.scratch import freeze
 from halfstar.sources.tables import Outputs
 
 
@@ -18,10 +18,10 @@ def build_fact_table(
     """Write `facts`, one row per usable rating and genre, and the rest to `unusable_ratings`."""
     inputs = Inputs(spark, data_dir)
     tables = {
-        "facts": inputs.facts(titles=True),
+        "facts": inputs.numbered_facts(),
         "unusable_ratings": unusable(inputs.table("ratings")),
     }
-    return Outputs(spark, output_dir).write_all(tables)["facts"]
+    return Outputs(spark, output_dir).write_all(tables)["facts"].select(*FACT_COLUMNS)
 
 
 def movie_genre_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +55,8 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     inputs = Inputs(spark, data_dir)
     table = Outputs(spark, output_dir).table("latest_ratings")
-    stored = table.read_or_create(lambda: merge.latest_ratings(inputs.ratings))
-    return table.replace(merge.merge_ratings(stored, inputs.events)).drop("event_id")
+    table.read_or_create(lambda: merge.latest_ratings(inputs.ratings))
+    return merge.merge_ratings(table, inputs.events).drop("event_id")
 
 
 def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,7 +67,7 @@ def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     stored = outputs.table("catalog").read_or_create(lambda: inputs.movies)
     tables = {
-        "catalog": _with_deliveries(stored, inputs),
+        "catalog": merge.merge_catalog(stored, inputs.delivered_movies),
         "rejected_movie_lines": rejected_movies(inputs.table("movie_lines")),
     }
     return outputs.write_all(tables)["catalog"]
@@ -78,21 +78,13 @@ def refresh_fact_table(
 ) -> DataFrame:
     """Replace, in `facts`, the rows of the movies that delivered catalogue files add or correct.
 
-    The table is built from the stored catalogue first if it doesn't exist. `fact_catalog` records
-    the entries that it reflects. That is written last, so a stopped refresh is done again.
+    The table is built from the stored catalogue first if it doesn't exist. `refreshed` marks the
+    movies whose entry differs from that catalogue's, and any others that had to be rebuilt.
     """
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    facts = outputs.table("facts").read_or_create(lambda: inputs.facts(titles=True))
-    reflected = outputs.table("fact_catalog")
-    earlier = reflected.read() if reflected.exists() else inputs.movies
-    catalog = freeze(_with_deliveries(earlier, inputs))
-
-    changed = catalog.where("outcome != 'kept'")
-    refreshed = outputs.write("facts", merge.refresh_facts(facts, inputs.ratings, changed))
-    reflected.replace(catalog)
-    return refreshed
-
-
-def _with_deliveries(catalog: DataFrame, inputs: Inputs) -> DataFrame:
-    delivered = merge.latest_movies(inputs.table("movie_lines"), ["file_name", "line_no"])
-    return merge.merge_catalog(catalog, delivered)
+    inputs, table = Inputs(spark, data_dir), Outputs(spark, output_dir).table("facts")
+    table.read_or_create(inputs.numbered_facts)
+    rebuilt = merge.refresh_facts(table, inputs.delivered_movies)
+    catalog = merge.merge_catalog(inputs.movies, inputs.delivered_movies)
+    changed = catalog.where("outcome != 'kept'").select("item_id").union(rebuilt.frame).distinct()
+    marks = keyed(changed.withColumn("refreshed", F.lit(True)), "item_id")
+    return attach(table.read(), marks).select(*FACT_COLUMNS, "refreshed").fillna(False)

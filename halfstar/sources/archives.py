@@ -57,17 +57,12 @@ _DAMAGE = (
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The `file_name` and `content` of each `*.zip` file in `folder`."""
-    scan = _scan(spark, folder)
-    read = scan.select(file_name(), "content")
-    # Spark lists empty files but doesn't scan them, and an empty download must be reported.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = listed.select(file_name("uri")).join(read.select("file_name"), "file_name", "left_anti")
-    return read.unionByName(empty, allowMissingColumns=True)
+    return _scan(spark, folder, "content")
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Name, length and time of change of the non-empty zip files in `folder`, without reading."""
-    return _scan(spark, folder).select(file_name(), "length", "modificationTime")
+    """Name, length and time of change of the zip files in `folder`, without reading them."""
+    return _scan(spark, folder, "length", "modificationTime")
 
 
 def fingerprint(archives: DataFrame) -> str:
@@ -110,8 +105,14 @@ def is_member(name: str) -> Column:
     return F.substring_index("member", "/", -1) == name
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+def _scan(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Each zip file's name and `columns`, which are null for an empty file."""
+    scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
+    read = scan.select(file_name(), *columns)
+    # Spark lists empty files but doesn't scan them, and an empty download must be reported.
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    empty = listed.select(file_name("uri")).join(read.select("file_name"), "file_name", "left_anti")
+    return read.unionByName(empty, allowMissingColumns=True)
 
 
 def _unpack_batches(

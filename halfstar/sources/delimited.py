@@ -19,8 +19,8 @@ _RATING_LINE = SEPARATOR.join([_WHOLE_NUMBER, _WHOLE_NUMBER, _HALF_STARS, _LAST_
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_path` and `line` of every line of the text files in `folder`."""
-    return spark.read.schema("line string").text(folder).select("_metadata.file_path", "line")
+    """The `file_name` and `line` of every line of the text files in `folder`."""
+    return spark.read.schema("line string").text(folder).select(files.file_name(), "line")
 
 
 def stream_lines(
@@ -28,7 +28,7 @@ def stream_lines(
 ) -> DataFrame:
     """Like `read_lines`, as a stream that picks up files as they arrive."""
     reader = files.watch(spark, "line string", files_per_batch)
-    return reader.text(folder).select("_metadata.file_path", "line")
+    return reader.text(folder).select(files.file_name(), "line")
 
 
 def accepted_ratings(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.sources import files
@@ -38,6 +38,12 @@ def export_archives(archives: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def exported_id() -> Column:
+    """The `archive_id` that the `file_name` of an exported archive stands for."""
+    digits = "CAST(regexp_extract(file_name, '([0-9]+)') AS DECIMAL(20))"
+    return F.expr(f"bigint({digits} - IF(file_name LIKE '-%', {2**63}BD, 0))")
+
+
 def _write_archives(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     file_system, folder = pyarrow.fs.FileSystem.from_uri(uri)
     for batch in batches:

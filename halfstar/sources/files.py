@@ -1,8 +1,13 @@
 """Paths and folders on whatever file system the session is configured for."""
 
+from collections.abc import Iterable
+from contextlib import closing
+from functools import partial
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 # A backlog is worked off in batches of this many files, so that a stop loses little work.
 FILES_PER_BATCH = 1000
@@ -19,7 +24,7 @@ def file_name(uri: str = "_metadata.file_path") -> Column:
     return F.url_decode(escaped).alias("file_name")
 
 
-def watch(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+def watch(spark: SparkSession, schema: StructType | str, files_per_batch: int) -> DataStreamReader:
     """A reader of arriving files. By default Spark would skip those last changed a week ago."""
     reader = spark.readStream.schema(schema)
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="100000d")
@@ -51,7 +56,45 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries of `folder`; none if it doesn't exist."""
+    return [status.getPath().getName() for status in _list(spark, folder)]
+
+
+def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The length in bytes of each entry of `folder`, by name."""
+    return {status.getPath().getName(): status.getLen() for status in _list(spark, folder)}
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
+def move_within(spark: SparkSession, folder: str, moves: Iterable[tuple[str, str]]) -> None:
+    """Rename files below `folder`, in order. Moves that have been made already are skipped."""
+    file_system, root = locate(spark, folder)
+    below = partial(spark._jvm.org.apache.hadoop.fs.Path, root)
+    for source, target in moves:
+        if not file_system.exists(new_path := below(target)):
+            file_system.mkdirs(new_path.getParent())
+            if not file_system.rename(below(source), new_path) and not file_system.exists(new_path):
+                raise OSError(f"Can't move {source} to {target} in {folder}")
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder. Only for what the caller has made in this run."""
+    file_system, hadoop_path = locate(spark, path)
+    file_system.delete(hadoop_path, True)
+
+
+def _list(spark: SparkSession, folder: str) -> Iterable:
     file_system, hadoop_path = locate(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(hadoop_path)]
+    return file_system.listStatus(hadoop_path) if file_system.exists(hadoop_path) else []

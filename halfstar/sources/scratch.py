@@ -53,8 +53,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(token)
         for path in made:
-            file_system, hadoop_path = files.locate(spark, path)
-            file_system.delete(hadoop_path, True)
+            files.remove(spark, path)
 
 
 def freeze(frame: DataFrame) -> DataFrame:

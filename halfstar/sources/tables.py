@@ -1,13 +1,19 @@
-"""Output tables that a stopped or repeated job can't damage.
+"""Output tables that any reader can open, and that a stopped or repeated job can't damage.
 
-Every write goes to a new numbered folder inside the table's folder, and counts only once Spark
-has left its success marker there. Nothing is overwritten, so a job can read a table while it
-writes the next version, and readers never see half a write. A table takes one writer at a time.
+A table's folder holds exactly its current data files. A write first goes to a hidden folder, then
+records in `_log` which files are to move in and out, and only then moves them. It counts from the
+moment of that record: if the job stops among the moves, the next use of the table finishes them.
+A table takes one writer at a time.
+
+Replaced files that the same run wrote are removed. Those of earlier runs are never removed, and
+stay under `_superseded`.
 """
 
+import json
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
@@ -18,7 +24,11 @@ from halfstar.concurrency import run_together
 from halfstar.sources import files
 from halfstar.sources.scratch import new_scratch_path
 
-_VERSION_NAME = re.compile(r"v(\d+)-(full|append)(?:-(\w+))?")
+# Once this many writes have left small files, the next one merges them.
+MAX_SMALL_WRITES = 16
+_SMALL_BYTES = 8 << 20
+
+_DATA_FILE = re.compile(r"v(\d+)-part-.*")
 _CSV = {"header": True, "escape": '"'}
 _WRITE_OPTIONS = {
     "csv": {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
@@ -27,92 +37,123 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\0"}}
 
 
-class Version(NamedTuple):
-    """One write to a table. `tag` lets a job recognise a write that it has already made."""
+class Commit(NamedTuple):
+    """One write to a table, and the `moves` within the table's folder that publish it.
+
+    `tag` lets a job recognise a write that it has already made. `batches` has the last batch from
+    each stream that feeds the table, and is handed on from write to write.
+    """
 
     number: int
-    kind: str
     tag: str | None
-    path: str
+    batches: dict[str, int]
+    moves: list[tuple[str, str]]
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table in `path`: its last complete full version plus the complete appends after it."""
+    """The table in the folder `path`."""
 
     spark: SparkSession
     path: str
     format: str = "parquet"
+    _own_files: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
-    def replace(
-        self, frame: DataFrame, tag: str | None = None, partition_by: Sequence[str] = ()
-    ) -> DataFrame:
+    def replace(self, frame: DataFrame, tag: str | None = None) -> DataFrame:
         """Make `frame` the table's content, and return it as read back."""
-        path = self._write(frame, "full", tag, partition_by)
-        return self._load([path], frame.schema)
-
-    def append(self, frame: DataFrame, tag: str | None = None) -> None:
-        """Add the rows of `frame` to the table."""
-        self._write(frame, "append", tag, ())
+        self._write(frame, list(self.data_files()), tag, {})
+        return self.read(frame.schema)
+
+    def append(
+        self, frame: DataFrame, batches: Mapping[str, int] | None = None, compact: bool = True
+    ) -> None:
+        """Add the rows of `frame`. A table that is read as a stream of files can't be compacted."""
+        if compact:
+            self.rewrite([], frame, batches)
+        else:
+            self._write(frame, [], None, batches or {})
+
+    def rewrite(
+        self, names: Sequence[str], frame: DataFrame, batches: Mapping[str, int] | None = None
+    ) -> None:
+        """Put the rows of `frame` in place of the named data files, and leave the others alone."""
+        sizes = self.data_files()
+        small = [name for name in sizes.keys() - set(names) if sizes[name] < _SMALL_BYTES]
+        if len({_DATA_FILE.fullmatch(name)[1] for name in small}) >= MAX_SMALL_WRITES:
+            frame = frame.unionByName(self.read_files(small, frame.schema)).hint("rebalance")
+            names = [*names, *small]
+        self._write(frame, names, None, batches or {})
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The table's content. Given a schema, a table that was never written reads as empty."""
-        paths = [version.path for version in self.current_versions()]
-        if not paths and schema is None:
-            raise FileNotFoundError(f"No complete version of a table in {self.path}")
-        return self._load(paths, schema)
+        """The table's content, until the next write replaces its files.
+
+        Given a schema, a table that was never written reads as empty.
+        """
+        if self.exists():
+            return self._load([self.path], schema)
+        if schema is None:
+            raise FileNotFoundError(f"No table has been written in {self.path}")
+        return self._load([], schema)
+
+    def read_files(self, names: Sequence[str], schema: StructType | str) -> DataFrame:
+        """The rows of some of the `data_files`."""
+        return self._load([self._inside(name) for name in names], schema)
 
     def read_or_create(self, first_content: Callable[[], DataFrame]) -> DataFrame:
         """The table's content, after writing `first_content()` if it has never been written."""
         return self.read() if self.exists() else self.replace(first_content())
 
-    def current_versions(self) -> list[Version]:
-        """The versions that make up the content, newest first."""
-        current = []
-        for version in self._complete_versions():
-            current.append(version)
-            if version.kind == "full":
-                break
-        return current
+    def data_files(self) -> dict[str, int]:
+        """The name and size of each file of the current content."""
+        sizes = files.list_sizes(self.spark, self.path) if self.exists() else {}
+        return {name: size for name, size in sizes.items() if _DATA_FILE.fullmatch(name)}
 
     def exists(self) -> bool:
-        """Whether any write to the table has completed."""
-        return any(self._complete_versions())
-
-    def last_tag(self) -> str | None:
-        """The tag of the last completed write."""
-        return next((version.tag for version in self._complete_versions()), None)
-
-    def _complete_versions(self) -> Iterator[Version]:
-        for version in self._all_versions():
-            if files.exists(self.spark, files.join(version.path, "_SUCCESS")):
-                yield version
-
-    def _all_versions(self) -> list[Version]:
-        matches = map(_VERSION_NAME.fullmatch, files.list_names(self.spark, self.path))
-        versions = [
-            Version(int(match[1]), match[2], match[3], files.join(self.path, match[0]))
-            for match in matches
-            if match
-        ]
-        return sorted(versions, key=lambda version: version.number, reverse=True)
+        """Whether any write to the table has counted."""
+        return self.last_commit().number > 0
+
+    def last_commit(self) -> Commit:
+        """The last write that counts, after finishing it if need be. Number 0 stands for none."""
+        record = max(files.list_names(self.spark, self._inside("_log")), default=None)
+        if record is None:
+            return Commit(0, None, {}, [])
+        commit = Commit(**json.loads(files.read_text(self.spark, self._inside("_log", record))))
+        if record.endswith(".pending"):
+            self._publish(commit)
+        return commit
 
     def _write(
-        self, frame: DataFrame, kind: str, tag: str | None, partition_by: Sequence[str]
-    ) -> str:
-        number = 1 + max((version.number for version in self._all_versions()), default=0)
-        name = f"v{number:06d}-{kind}" + (f"-{tag}" if tag else "")
-        if not _VERSION_NAME.fullmatch(name):
-            raise ValueError(f"A tag may hold only letters, digits and underscores: {tag!r}")
-        path = files.join(self.path, name)
-        (
-            frame.write.format(self.format)
-            .options(**_WRITE_OPTIONS.get(self.format, {}))
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .partitionBy(*partition_by)
-            .save(path)
-        )
-        return path
+        self, frame: DataFrame, replaced: Sequence[str], tag: str | None, batches: Mapping[str, int]
+    ) -> None:
+        last, staging = self.last_commit(), f"_staging/{uuid.uuid4().hex}"
+        writer = frame.write.format(self.format).options(**_WRITE_OPTIONS.get(self.format, {}))
+        writer.save(self._inside(staging))
+
+        number = last.number + 1
+        staged = files.list_names(self.spark, self._inside(staging))
+        added = {name: f"v{number:06d}-{name}" for name in staged if name.startswith("part-")}
+        retired = [*replaced, *([_record(last.number, "json")] if last.number else [])]
+        moves = [(name, f"_superseded/{name}") for name in retired]
+        moves += [(f"{staging}/{name}", new_name) for name, new_name in added.items()]
+        commit = Commit(number, tag, {**last.batches, **batches}, moves)
+
+        draft = f"{staging}/record"
+        files.write_text(self.spark, self._inside(draft), json.dumps(commit._asdict()))
+        files.move_within(self.spark, self.path, [(draft, _record(number, "pending"))])
+        self._publish(commit)
+
+        spent = [f"_superseded/{name}" for name in retired if name in self._own_files]
+        self._own_files.difference_update(retired)
+        self._own_files.update([*added.values(), _record(number, "json")])
+        for name in (staging, *spent):
+            files.remove(self.spark, self._inside(name))
+
+    def _publish(self, commit: Commit) -> None:
+        done = _record(commit.number, "pending"), _record(commit.number, "json")
+        files.move_within(self.spark, self.path, [*commit.moves, done])
+
+    def _inside(self, *names: str) -> str:
+        return files.join(self.path, *names)
 
     def _load(self, paths: list[str], schema: StructType | str | None) -> DataFrame:
         reader = self.spark.read.options(**_READ_OPTIONS.get(self.format, {}))
@@ -120,7 +161,7 @@ class Table:
 
 
 class Outputs:
-    """The tables of one output folder; a new scratch folder if none is given.
+    """One run's tables in an output folder; a new scratch folder if none is given.
 
     Every write carries `tag`, so that a later run with the same tag can tell what is finished.
     """
@@ -129,10 +170,12 @@ class Outputs:
         self.spark = spark
         self.folder = folder or new_scratch_path(spark, "output")
         self.tag = tag
+        self._tables: dict[tuple[str, str], Table] = {}
 
     def table(self, name: str, format: str = "parquet") -> Table:
         """The table of this name, whether or not it has been written."""
-        return Table(self.spark, files.join(self.folder, name), format)
+        table = Table(self.spark, files.join(self.folder, name), format)
+        return self._tables.setdefault((name, format), table)
 
     def write(self, name: str, frame: DataFrame, format: str = "parquet") -> DataFrame:
         """Replace a table, and return it as read back."""
@@ -146,5 +189,9 @@ class Outputs:
     def finished(self, *names: str) -> bool:
         """Whether a run with this tag was the last to write each of the named tables."""
         return self.tag is not None and all(
-            self.table(name).last_tag() == self.tag for name in names
+            self.table(name).last_commit().tag == self.tag for name in names
         )
+
+
+def _record(number: int, state: str) -> str:
+    return f"_log/{number:012d}.{state}"

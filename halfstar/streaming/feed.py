@@ -2,7 +2,8 @@
 
 An event may be delivered again weeks later and its time may be years off, so no watermark would
 be safe. The stream remembers every event id instead, and each view folds the new events of a
-batch into a summary that doesn't depend on their order.
+batch into a summary that doesn't depend on their order. From the keys of the summary that the
+batch has touched, it then updates the table that others read.
 """
 
 from abc import ABC, abstractmethod
@@ -20,11 +21,11 @@ from halfstar.functions.ratings import mean_rating, std_rating
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.spec import DEFAULT_LAMBDA, ITEM, USER, Shrinkage
 from halfstar.operators.facts import catalog_lookup, enrich, usable
-from halfstar.operators.lookup import attach
-from halfstar.sources import files
+from halfstar.operators.lookup import KeyedTable, attach
+from halfstar.operators.merge import replace_rows
 from halfstar.sources.scratch import freeze
 from halfstar.sources.tables import Outputs
-from halfstar.streaming.sinks import MAX_PARTS, Summary, append_once, start_stream
+from halfstar.streaming.sinks import Batch, Summary, append_once, start_stream
 
 
 def new_events(feed: DataFrame) -> DataFrame:
@@ -47,31 +48,35 @@ class FeedView(ABC):
 
     def __init__(self, outputs: Outputs):
         self.outputs = outputs
+        self.table, self.sums = outputs.table(self.name), outputs.table(f"{self.name}_sums")
 
-    def start(
-        self, feed: DataFrame, interval: str | None = None, max_parts: int = MAX_PARTS
-    ) -> StreamingQuery:
+    def start(self, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow the stream `feed` from where this view last stopped."""
 
-        def write_batch(events: DataFrame, batch_id: int) -> None:
+        def write_batch(events: DataFrame, batch: Batch) -> None:
             # Exactly one full read updates the remembered ids, also if the write is then skipped.
-            rows = self._contributions(freeze(events), batch_id)
-            self.summary.add(self.outputs.table(self.name), rows, batch_id, max_parts)
+            rows = self._contributions(freeze(events), batch)
+            self._publish(self.summary.add(self.sums, rows, batch))
 
-        progress = files.join(self.outputs.folder, f"{self.name}_progress")
-        return start_stream(new_events(feed), write_batch, progress, interval)
+        return start_stream(new_events(feed), write_batch, self.outputs.folder, self.name, interval)
 
     def read(self) -> DataFrame:
-        """The result as of the last finished batch. It can be read while the stream runs."""
-        return self._result(self.summary.read(self.outputs.table(self.name)))
+        """The view's table, as of the last finished batch."""
+        if self.table.exists():
+            return self.table.read()
+        return self._result(self.sums.read_files([], self.summary.schema))
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Work off the events that have arrived, and return the result."""
         self.start(feed).awaitTermination()
         return self.read()
 
+    def _publish(self, touched: KeyedTable) -> None:
+        """Update the rows of the `touched` keys. Doing so again changes nothing."""
+        replace_rows(self.table, touched, self._result(touched.frame))
+
     @abstractmethod
-    def _contributions(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def _contributions(self, events: DataFrame, batch: Batch) -> DataFrame:
         """What each new event adds to the summary."""
 
     @abstractmethod
@@ -90,7 +95,7 @@ class LatestRatings(FeedView):
         merges={"n_events": "sum", "latest": "max"},
     )
 
-    def _contributions(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def _contributions(self, events: DataFrame, batch: Batch) -> DataFrame:
         return events.selectExpr("*", "1L AS n_events", "struct(ts, event_id, rating) AS latest")
 
     def _result(self, summary: DataFrame) -> DataFrame:
@@ -102,7 +107,7 @@ class LatestRatings(FeedView):
 class DailyGenreStats(FeedView):
     """Count, mean and spread of ratings per genre and day of rating, however late they arrive."""
 
-    name = "daily_genre_totals"
+    name = "daily_genre_stats"
     summary = Summary(
         "epoch_day bigint, genre string, n bigint, total double, total_sq double",
         keys=("epoch_day", "genre"),
@@ -113,7 +118,7 @@ class DailyGenreStats(FeedView):
         super().__init__(outputs)
         self.catalog = catalog_lookup(movies, titles=False)
 
-    def _contributions(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def _contributions(self, events: DataFrame, batch: Batch) -> DataFrame:
         facts = enrich(events, self.catalog).withColumn("epoch_day", epoch_day(F.col("ts")))
         return facts.selectExpr("*", "1L AS n", "rating AS total", "rating * rating AS total_sq")
 
@@ -124,10 +129,10 @@ class DailyGenreStats(FeedView):
 class ItemEffects(FeedView):
     """The mean of all events and each movie's effect, plain and shrunk.
 
-    Every event moves the mean and with it all effects, so totals are kept and effects derived.
+    Every event moves the mean and with it all effects, so each batch writes all of them anew.
     """
 
-    name = "item_totals"
+    name = "item_effects"
     summary = Summary(
         "item_id bigint, n bigint, total double",
         keys=("item_id",),
@@ -138,9 +143,12 @@ class ItemEffects(FeedView):
         super().__init__(outputs)
         self.shrinkage = Shrinkage(lam)
 
-    def _contributions(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def _contributions(self, events: DataFrame, batch: Batch) -> DataFrame:
         return events.selectExpr("item_id", "1L AS n", "rating AS total")
 
+    def _publish(self, touched: KeyedTable) -> None:
+        self.table.replace(self._result(self.sums.read(self.summary.schema)))
+
     def _result(self, summary: DataFrame) -> DataFrame:
         mu = wide.double(summary.selectExpr("sum(total) / sum(n)").first()[0])
         residual_sum = f"total - n * {mu}"
@@ -159,7 +167,7 @@ class UserEffects(FeedView):
     `model` has movie and user effects fitted on the history. Its mean and movie effects stay.
     """
 
-    name = "user_residuals"
+    name = "user_effects"
     summary = Summary(
         "user_id bigint, n_events bigint, residual double",
         keys=("user_id",),
@@ -170,7 +178,7 @@ class UserEffects(FeedView):
         super().__init__(outputs)
         self.model = model
 
-    def _contributions(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def _contributions(self, events: DataFrame, batch: Batch) -> DataFrame:
         residual = f"rating - {wide.double(self.model.mu)} - coalesce(b_i, 0) AS residual"
         return attach(events, self.model.tables[ITEM]).selectExpr("*", "1L AS n_events", residual)
 
@@ -199,11 +207,11 @@ class DailyErrors(FeedView):
         super().__init__(outputs)
         self.model = model
 
-    def _contributions(self, events: DataFrame, batch_id: int) -> DataFrame:
+    def _contributions(self, events: DataFrame, batch: Batch) -> DataFrame:
         is_cold = " OR ".join(f"{effect.column} IS NULL" for effect in self.model.tables)
         predictions = self.model.predict(events, unseen_as_zero=True)
         scored = freeze(predictions.selectExpr(*events.columns, "pred", f"{is_cold} AS is_cold"))
-        append_once(self.outputs.table("scored_events"), scored, batch_id)
+        append_once(self.outputs.table("scored_events"), scored, batch)
         return scored.select(
             utc_date(F.unix_seconds("received_at")).alias("received_date"),
             F.expr("1L AS n"),

@@ -6,29 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from halfstar.concurrency import run_together
-from halfstar.operators.facts import FACT_SCHEMA, catalog_lookup, enrich
+from halfstar.operators.facts import FACT_SCHEMA, build_numbered_facts, numbered_catalog
 from halfstar.sources import files
 from halfstar.sources.delimited import accepted_ratings, rejected_ratings
 from halfstar.sources.tables import Outputs
-from halfstar.streaming.sinks import append_once, start_stream
+from halfstar.streaming.sinks import Batch, append_once, start_stream
+
+
+def deliver_lines(lines: DataFrame, outputs: Outputs) -> DataFrame:
+    """Put the lines that `inbox` lacks there as new text files, and return the inbox as a stream.
+
+    A line is known by its `file_name` and `line_no`. It is written as a line of JSON, which keeps
+    both of them and every character.
+    """
+    inbox = outputs.table("inbox", "json")
+    arrived = lines.join(inbox.read(lines.schema), ["file_name", "line_no"], "left_anti")
+    inbox.append(arrived if inbox.exists() else lines, compact=False)
+    return files.watch(outputs.spark, lines.schema, files.FILES_PER_BATCH).json(inbox.path)
 
 
 def start_loading(
     lines: DataFrame, movies: DataFrame, outputs: Outputs, interval: str | None = None
 ) -> StreamingQuery:
-    """Append a stream of lines to the table `facts`, or to `rejected_rating_lines`."""
-    catalog = catalog_lookup(movies)
+    """Append a stream of lines to `facts`, or with all their columns to `rejected_rating_lines`."""
+    catalog = numbered_catalog(movies)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        facts = enrich(accepted_ratings(batch), catalog)
-        rejected = rejected_ratings(batch).select(files.file_name("file_path"), "line", "reason")
+    def write_batch(rows: DataFrame, batch: Batch) -> None:
+        facts = build_numbered_facts(accepted_ratings(rows), catalog)
+        rejected = rejected_ratings(rows)
         run_together(
-            batch.sparkSession,
-            partial(append_once, outputs.table("facts"), facts, batch_id),
-            partial(append_once, outputs.table("rejected_rating_lines"), rejected, batch_id),
+            rows.sparkSession,
+            partial(append_once, outputs.table("facts"), facts, batch),
+            partial(append_once, outputs.table("rejected_rating_lines"), rejected, batch),
         )
 
-    return start_stream(lines, write_batch, files.join(outputs.folder, "facts_progress"), interval)
+    return start_stream(lines, write_batch, outputs.folder, "rating_files", interval)
 
 
 def loaded_facts(outputs: Outputs) -> DataFrame:

@@ -1,89 +1,90 @@
 """Writing each micro-batch to tables exactly once.
 
-After a stop, Spark hands the last batch over again under the same number. Every write is tagged
-with that number, so a table that already has the batch skips it. A table therefore belongs to
-one stream and its checkpoint folder.
+After a stop, Spark hands the last batch over again under the same number. A table remembers the
+last batch that it has from each stream, whoever has written to it since, and skips that one.
 """
 
 import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from halfstar.operators.lookup import KeyedTable, having, keyed
+from halfstar.operators.merge import replace_rows
+from halfstar.sources import files
 from halfstar.sources.tables import Table
 
-# A summary table is rewritten in one piece once readers would have to merge this many parts.
-MAX_PARTS = 16
-
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _start_lock = threading.Lock()
 
 
+class Batch(NamedTuple):
+    """A micro-batch, by the name of its stream and its number there."""
+
+    stream: str
+    number: int
+
+    def is_in(self, table: Table) -> bool:
+        """Whether `table` has had this batch."""
+        return table.last_commit().batches.get(self.stream, -1) >= self.number
+
+
 @dataclass(frozen=True)
 class Summary:
-    """Per-key values that can be merged in any order: `merges` names each column's aggregate.
-
-    A batch appends only its own summary and readers merge the parts, so a batch costs in
-    proportion to its size and not to the table's.
-    """
+    """Per-key values that can be merged in any order: `merges` names each column's aggregate."""
 
     schema: str
     keys: tuple[str, ...]
     merges: dict[str, str]
 
-    def add(self, table: Table, rows: DataFrame, batch_id: int, max_parts: int = MAX_PARTS) -> None:
-        """Merge one batch's `rows` into `table`, unless that has been done."""
-        if _has_batch(table, batch_id):
-            return
-        if len(table.current_versions()) < max_parts:
-            table.append(self._merge(rows), _tag(batch_id))
-        else:
-            parts = table.read(self.schema).unionByName(self._merge(rows))
-            table.replace(self._merge(parts), _tag(batch_id))
+    def add(self, table: Table, rows: DataFrame, batch: Batch) -> KeyedTable:
+        """Merge one batch's `rows` into `table`, unless that has been done.
 
-    def read(self, table: Table) -> DataFrame:
-        """One row per key, over all batches so far."""
-        return self._merge(table.read(self.schema))
+        Returns what the table then holds for the keys of the batch.
+        """
+        touched = keyed(self._merge(rows), *self.keys)
+        if batch.is_in(table):
+            return keyed(having(table.read(self.schema), touched), *self.keys)
+        if table.exists():
+            both = having(table.read(self.schema), touched).unionByName(touched.frame)
+            touched = keyed(self._merge(both), *self.keys)
+        replace_rows(table, touched, touched.frame, {batch.stream: batch.number})
+        return touched
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         merged = [F.expr(f"{how}({column}) AS {column}") for column, how in self.merges.items()]
         return rows.groupBy(*self.keys).agg(*merged)
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+def append_once(table: Table, rows: DataFrame, batch: Batch) -> None:
     """Append one batch's `rows` to `table`, unless that has been done."""
-    if not _has_batch(table, batch_id):
-        table.append(rows, _tag(batch_id))
+    if not batch.is_in(table):
+        table.append(rows, {batch.stream: batch.number})
 
 
 def start_stream(
     stream: DataFrame,
-    write_batch: Callable[[DataFrame, int], None],
-    checkpoint_dir: str,
+    write_batch: Callable[[DataFrame, Batch], None],
+    folder: str,
+    name: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Start handing micro-batches and their numbers to `write_batch`.
+    """Start handing micro-batches to `write_batch`. Progress is kept in `folder` under `name`.
 
     With an `interval` such as '1 minute' the stream keeps running. Without one it works off what
     has arrived and ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(write_batch).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(lambda rows, n: write_batch(rows, Batch(name, n)))
+    writer = writer.option("checkpointLocation", files.join(folder, f"{name}_progress"))
     with _start_lock, _state_on_disk(stream.sparkSession):
-        return writer.option("checkpointLocation", checkpoint_dir).start()
-
-
-def _tag(batch_id: int) -> str:
-    return f"batch{batch_id}"
-
-
-def _has_batch(table: Table, batch_id: int) -> bool:
-    return table.last_tag() == _tag(batch_id)
+        return writer.trigger(**trigger).start()
 
 
 @contextmanager

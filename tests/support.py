@@ -67,16 +67,18 @@ class Stop(Exception):
 
 
 @contextmanager
-def stopping_before_write(target: Table, earlier_writes: int = 0) -> Iterator[None]:
-    """Inside the block, a write to `target` stops the job, once some have gone through."""
-    write, attempts = Table._write, itertools.count()
+def stopping_before_write(
+    target: Table, earlier_writes: int = 0, step: str = "_write"
+) -> Iterator[None]:
+    """Inside the block, a write to `target` stops at `step`, once some have gone through."""
+    write, attempts = getattr(Table, step), itertools.count()
 
     def write_or_stop(table: Table, *arguments):
         if table.path == target.path and next(attempts) >= earlier_writes:
             raise Stop(f"Stopped before writing {table.path}")
         return write(table, *arguments)
 
-    with mock.patch.object(Table, "_write", write_or_stop):
+    with mock.patch.object(Table, step, write_or_stop):
         with pytest.raises((Stop, StreamingQueryException), match="Stopped before writing"):
             yield
 

@@ -11,6 +11,7 @@ from halfstar.models.spec import ModelSpec
 from halfstar.operators.profile import PROFILE_TABLES
 from halfstar.plans.analysis import SPLIT_TABLES, analyse_archive_folder
 from halfstar.plans.ingestion import INGESTED_TABLES
+from halfstar.sources.archives import fingerprint, list_archives
 from halfstar.sources.tables import Outputs
 from tests.small_tables import zipped
 from tests.support import assert_same_rows, stopping_before_write
@@ -45,11 +46,11 @@ def test_resumed_run_equals_an_unbroken_one(spark, archive_dir, tmp_path):
         analyse_archive_folder(spark, str(archive_dir), resumed.folder)
     with stopping_before_write(resumed.table("leaderboard")):
         analyse_archive_folder(spark, str(archive_dir), resumed.folder)
-    finished = {name: resumed.table(name).current_versions() for name in EARLY_TABLES}
+    finished = {name: resumed.table(name).last_commit() for name in EARLY_TABLES}
     assert_same_rows(analyse_archive_folder(spark, str(archive_dir), resumed.folder), expected)
 
-    assert finished == {name: resumed.table(name).current_versions() for name in EARLY_TABLES}
-    assert [version.number for version in finished["ratings"]] == [1]
+    assert finished == {name: resumed.table(name).last_commit() for name in EARLY_TABLES}
+    assert finished["ratings"].number == 1
     for name in (*EARLY_TABLES, *RESULT_TABLES):
         assert_same_rows(resumed.table(name).read(), unbroken.table(name).read())
     best_lambda = expected.where("method = 'regularized'").first().lam
@@ -70,11 +71,17 @@ def test_new_archives_start_the_analysis_anew(spark, archive_dir, tmp_path, caps
     assert row.n_train + row.n_validation == 300
 
 
+def test_an_empty_download_counts_as_a_change(spark, archive_dir):
+    before = fingerprint(list_archives(spark, str(archive_dir)))
+    (archive_dir / "volume-2.zip").touch()
+    assert fingerprint(list_archives(spark, str(archive_dir))) != before
+
+
 def test_command_line_lists_jobs(capsys):
     cli.main(["list"])
     names = [line.split(":")[0] for line in capsys.readouterr().out.splitlines()]
     assert {"model_leaderboard", "stream_daily_rmse"} <= set(names)
-    assert not {"read_input", "restore_archives", "history_model"} & set(names)
+    assert not {"read_input", "load_stored_archives", "history_model"} & set(names)
 
 
 def test_command_line_keeps_the_result_of_a_job_without_tables(spark, odd_dir, tmp_path):

@@ -134,12 +134,12 @@ def test_ingest_accounts_for_every_line_and_archive(spark, data_dir, tmp_path):
     rerun = ingestion.ingest_archives(spark, data_dir, outputs.folder)
 
     assert_matches_sql(rerun, connection, "FROM ratings LEFT JOIN movies USING (item_id)")
-    assert_matches_sql(outputs.table("ratings").read(), connection, "FROM ratings")
+    assert_matches_sql(spark.read.parquet(f"{outputs.folder}/ratings"), connection, "FROM ratings")
     assert_matches_sql(outputs.table("movies").read(), connection, "FROM movies")
     n_lines = len(connection.sql("FROM rating_lines"))
     assert rerun.count() + outputs.table("rejected_rating_lines").read().count() == n_lines
-    n_damaged = sum(read_whole(content) is None for *_, content in stored_archives(data_dir))
-    assert outputs.table("damaged_archives").read().count() == n_damaged
+    damaged = [row[:2] for row in stored_archives(data_dir) if read_whole(row[2]) is None]
+    assert_same_rows(outputs.table("damaged_archives").read().drop("problem"), damaged)
 
 
 def test_leaderboard_from_archives(spark, data_dir, tmp_path):

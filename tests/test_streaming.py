@@ -16,6 +16,7 @@ from halfstar.sources.dataset import stream_input
 from halfstar.sources.delimited import stream_lines
 from halfstar.sources.tables import Outputs
 from halfstar.streaming import feed, rating_files
+from halfstar.streaming.sinks import Batch
 from tests import small_tables
 from tests.support import assert_matches_sql, database, stopping_before_write
 
@@ -53,7 +54,7 @@ def test_view_is_right_after_a_stop(spark, odd_dir, tmp_path, view_type):
 
     def run() -> None:
         stream = stream_input(spark, str(tmp_path), "rating_feed", files_per_batch=1)
-        view.start(stream, max_parts=2).awaitTermination()
+        view.start(stream).awaitTermination()
 
     assert view.read().isEmpty()
     deliver(tmp_path, 0, 1)
@@ -63,9 +64,8 @@ def test_view_is_right_after_a_stop(spark, odd_dir, tmp_path, view_type):
     deliver(tmp_path, 2, 3)
     run()
 
-    assert_matches_sql(view.read(), database(odd_dir), expected)
-    kinds = [version.kind for version in view.outputs.table(view.name).current_versions()]
-    assert kinds == ["append", "full"]
+    stored = spark.read.parquet(str(tmp_path / "out" / view.name))
+    assert_matches_sql(stored, database(odd_dir), expected)
 
 
 def test_events_are_scored_once_when_a_batch_is_repeated(shuffling_spark, odd_dir, tmp_path):
@@ -96,9 +96,9 @@ def test_a_flood_of_one_event_is_thinned_before_the_shuffle(spark, tmp_path):
 def test_a_summary_skips_a_batch_that_it_has(spark, tmp_path):
     summary, table = feed.ItemEffects.summary, Outputs(spark, str(tmp_path)).table("totals")
     rows = spark.createDataFrame([(1, 1, 4.0)], summary.schema)
-    for batch_id in (0, 0, 1, 1, 2, 2):
-        summary.add(table, rows, batch_id, max_parts=2)
-    assert summary.read(table).collect() == [(1, 3, 12.0)]
+    for number in (0, 0, 1, 1, 2, 2):
+        merged = summary.add(table, rows, Batch("feed", number))
+        assert merged.frame.collect() == table.read().collect() == [(1, number + 1, 4 * number + 4)]
 
 
 def test_rating_files_are_loaded_once_across_a_stop(spark, tmp_path):
@@ -126,6 +126,17 @@ def test_rating_files_are_loaded_once_across_a_stop(spark, tmp_path):
     assert_matches_sql(outputs.table("rejected_rating_lines").read(), connection, rejected)
 
 
+def test_lines_that_arrive_after_the_first_run_are_loaded(spark, odd_dir, tmp_path):
+    tables, output_dir = small_tables.odd(), str(tmp_path / "out")
+    for lines in (tables["rating_lines"][::3], tables["rating_lines"]):
+        data_dir = small_tables.write(tmp_path, rating_lines=lines, movies=tables["movies"])
+        facts = streams.stream_ingest_rating_files(spark, data_dir, output_dir)
+
+    assert_matches_sql(facts, database(odd_dir), streams_sql.LOADED_FACTS)
+    rejected = spark.read.parquet(f"{output_dir}/rejected_rating_lines")
+    assert_matches_sql(rejected, database(odd_dir), REJECTED_RATING_LINES)
+
+
 @pytest.mark.parametrize(
     ("job", "expected"),
     [

@@ -1,21 +1,31 @@
 """Output tables, scratch space, and jobs that are stopped or repeated."""
 
+import itertools
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from halfstar.concurrency import run_together
-from halfstar.plans import modelling, prediction, prediction_sql, warehouse, warehouse_sql
+from halfstar.plans import modelling, prediction, prediction_sql, streams, warehouse, warehouse_sql
+from halfstar.plans.ingestion_sql import ACCEPTED_RATINGS
+from halfstar.sources import files, tables
 from halfstar.sources.scratch import scratch_root, scratch_scope, store
 from halfstar.sources.tables import Outputs, Table
 from tests import small_tables
 from tests.small_tables import event
-from tests.support import assert_matches_sql, assert_same_rows, database, stopping_before_write
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_same_rows,
+    database,
+    stopping_before_write,
+)
 
 
 @pytest.fixture
@@ -23,12 +33,18 @@ def table(spark, tmp_path) -> Table:
     return Table(spark, str(tmp_path / "numbers"))
 
 
-def test_content_is_the_last_full_version_and_later_appends(spark, table):
-    table.append(spark.range(100, 101))
-    table.replace(spark.range(2))
-    table.append(spark.range(5, 6), tag="late")
+def assert_any_reader_finds(spark, path: str, expected) -> None:
+    assert_same_rows(spark.read.parquet(path), expected)
+    assert_same_rows(zip(*pq.read_table(path).to_pydict().values()), expected)
+
+
+def test_the_folder_holds_the_last_replacement_and_later_appends(spark, table):
+    table.append(spark.range(100, 101), {"feed": 4})
+    table.replace(spark.range(2), tag="whole")
+    assert table.last_commit()[:3] == (2, "whole", {"feed": 4})
+    table.append(spark.range(5, 6))
     assert_same_rows(table.read(), [(0,), (1,), (5,)])
-    assert table.last_tag() == "late"
+    assert_any_reader_finds(spark, table.path, [(0,), (1,), (5,)])
 
 
 def test_table_can_be_replaced_from_itself(spark, table):
@@ -37,24 +53,55 @@ def test_table_can_be_replaced_from_itself(spark, table):
     assert_same_rows(table.read(), [(0,), (2,), (4,)])
 
 
-def test_failed_and_unmarked_writes_do_not_count(spark, table):
+def test_a_failed_write_does_not_count(spark, table):
     table.replace(spark.range(1))
     with pytest.raises(PySparkException):
         table.replace(spark.range(9).selectExpr("IF(id < 8, id, raise_error('lost')) AS id"))
-    without_marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
-    spark.range(7).write.options(**without_marker).parquet(f"{table.path}/v000007-full")
-
-    assert_same_rows(table.read(), [(0,)])
+    assert_any_reader_finds(spark, table.path, [(0,)])
     table.append(spark.range(1, 2))
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
+@pytest.mark.parametrize("n_moves", range(7))
+def test_a_write_stopped_among_its_moves_counts_wholly_or_not(spark, table, monkeypatch, n_moves):
+    table.replace(spark.range(0, 2, 1, 2))
+    move_within, moved = files.move_within, itertools.count()
+
+    def move_until_stopped(spark, folder, moves):
+        for move in moves:
+            if folder == table.path and next(moved) == n_moves:
+                raise Stop
+            move_within(spark, folder, [move])
+
+    monkeypatch.setattr(files, "move_within", move_until_stopped)
+    with pytest.raises(Stop):
+        table.replace(spark.range(7, 9, 1, 2))
+    expected = [(7,), (8,)] if n_moves else [(0,), (1,)]
+    assert_same_rows(Table(spark, table.path).read(), expected)
+    assert_any_reader_finds(spark, table.path, expected)
+
+
+def test_only_files_of_the_same_run_are_removed(spark, table):
+    Table(spark, table.path).replace(spark.range(1))
+    (note := Path(table.path, "_note.txt")).write_text("Not the library's")
+    table.replace(spark.range(1, 2))
+    table.replace(spark.range(2, 3))
+    assert_same_rows(spark.read.parquet(f"{table.path}/_superseded/v*"), [(0,)])
+    assert note.exists() and len(files.list_names(spark, f"{table.path}/_log")) == 1
+
+
+def test_small_appends_are_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SMALL_WRITES", 3)
+    for i in range(8):
+        table.append(spark.range(i, i + 1, 1, 1))
+        assert len(table.data_files()) <= 3
+    assert_any_reader_finds(spark, table.path, [(i,) for i in range(8)])
+
+
 def test_missing_table(spark, table):
     assert table.read("id bigint").count() == 0
     with pytest.raises(FileNotFoundError):
         table.read()
-    with pytest.raises(ValueError, match="tag"):
-        table.replace(spark.range(1), tag="../elsewhere")
 
 
 def test_csv_round_trip(spark, tmp_path):
@@ -107,21 +154,61 @@ def test_merge_survives_stops_and_repeats(spark, odd_dir, tmp_path, job, name, e
     assert_matches_sql(repeated, connection, f"SELECT * EXCLUDE ({verdict}) FROM ({expected})")
 
 
-def test_facts_follow_a_correction_that_undoes_an_earlier_one(spark, tmp_path):
-    outputs = Outputs(spark, str(tmp_path / "out"))
-    stored = {"ratings": [(1, 1, 4.0, 9)], "movies": [(1, "Tram (1942)", "Noir")]}
-    lines = [("a.dat", 1, "1::Tram (1924)::Drama|Comedy"), ("b.dat", 1, "1::Tram (1942)::Noir")]
+TRAM = {"ratings": [(1, 1, 4.0, 9)], "movies": [(1, "Tram (1942)", "Noir")]}
+TRAM_LINES = [("a.dat", 1, "1::Tram (1924)::Drama|Comedy"), ("b.dat", 1, "1::Tram (1942)::Noir")]
 
-    data_dir = small_tables.write(tmp_path, **stored, movie_lines=lines[:1])
-    with stopping_before_write(outputs.table("fact_catalog")):
-        warehouse.refresh_fact_table(spark, data_dir, outputs.folder)
-    assert warehouse.refresh_fact_table(spark, data_dir, outputs.folder).count() == 2
 
-    small_tables.write(tmp_path, **stored, movie_lines=lines)
-    facts = warehouse.refresh_fact_table(spark, data_dir, outputs.folder)
+@pytest.mark.parametrize("is_stopped", [False, True])
+def test_facts_follow_a_correction_that_undoes_an_earlier_one(spark, tmp_path, is_stopped):
+    output_dir = str(tmp_path / "out")
+    data_dir = small_tables.write(tmp_path, **TRAM, movie_lines=TRAM_LINES[:1])
+    warehouse.build_fact_table(spark, data_dir, output_dir)
+    if is_stopped:
+        with stopping_before_write(Outputs(spark, output_dir).table("facts"), step="_publish"):
+            warehouse.refresh_fact_table(spark, data_dir, output_dir)
+    else:
+        assert warehouse.refresh_fact_table(spark, data_dir, output_dir).count() == 2
+
+    small_tables.write(tmp_path, **TRAM, movie_lines=TRAM_LINES)
+    facts = warehouse.refresh_fact_table(spark, data_dir, output_dir)
     assert_same_rows(facts, [(1, 1, 4.0, 9, "Tram (1942)", "Noir", 1942, True)])
 
 
+def test_a_refresh_keeps_streamed_ratings_and_a_replay_doubles_none(spark, odd_dir, tmp_path):
+    outputs = Outputs(spark, str(tmp_path))
+    warehouse.refresh_fact_table(spark, odd_dir, outputs.folder)
+    with stopping_before_write(outputs.table("rejected_rating_lines")):
+        streams.stream_ingest_rating_files(spark, odd_dir, outputs.folder)
+    connection = database(odd_dir)
+    connection.execute(f"INSERT INTO ratings {ACCEPTED_RATINGS}")
+
+    expected = warehouse_sql.REFRESHED_FACT_TABLE
+    refreshed = warehouse.refresh_fact_table(spark, odd_dir, outputs.folder)
+    assert_matches_sql(refreshed, connection, expected)
+    replayed = streams.stream_ingest_rating_files(spark, odd_dir, outputs.folder)
+    assert_matches_sql(replayed, connection, f"SELECT * EXCLUDE (refreshed) FROM ({expected})")
+
+
+@pytest.mark.parametrize(
+    ("job", "name"),
+    [(warehouse.upsert_ratings, "latest_ratings"), (warehouse.refresh_fact_table, "facts")],
+    ids=["ratings", "facts"],
+)
+def test_a_change_to_one_key_leaves_the_other_files_alone(spark, tmp_path, job, name):
+    stored = {"ratings": [(i, i, 3.0, 1) for i in range(200)]}
+    outputs = Outputs(spark, str(tmp_path / "out"))
+    table = outputs.table(name)
+    job(spark, small_tables.write(tmp_path, **stored), outputs.folder)
+    table.replace(table.read().repartition(4, "item_id"))
+    before = table.data_files().keys()
+
+    changes = {"rating_feed": [event(1, 7, 7, 5.0, 2)], "movie_lines": [("a.dat", 1, "7::New::X")]}
+    for _ in range(2):
+        job(spark, small_tables.write(tmp_path, **stored, **changes), outputs.folder)
+        assert len(before) == 4 and len(before & table.data_files().keys()) == 3
+        assert table.last_commit().number == 3 and table.read().count() == 200
+
+
 def test_an_earlier_event_in_a_later_batch_replaces_nothing(spark, tmp_path):
     output_dir = str(tmp_path / "out")
     for arrival in [event(9, 1, 1, 2.0, 50), event(8, 1, 1, 5.0, 50)]:
@@ -131,9 +218,9 @@ def test_an_earlier_event_in_a_later_batch_replaces_nothing(spark, tmp_path):
 
 
 def test_model_update_survives_stops_repeats_and_overlapping_batches(spark, odd_dir, tmp_path):
-    tables, outputs = small_tables.odd(), Outputs(spark, str(tmp_path / "out"))
-    del tables["rating_feed"][60:]
-    first_half = small_tables.write(tmp_path, **tables)
+    rows, outputs = small_tables.odd(), Outputs(spark, str(tmp_path / "out"))
+    del rows["rating_feed"][60:]
+    first_half = small_tables.write(tmp_path, **rows)
     prediction.refresh_effects_with_feed(spark, first_half, outputs.folder)
     with stopping_before_write(outputs.table("current_model")):
         prediction.refresh_effects_with_feed(spark, odd_dir, outputs.folder)
@@ -141,7 +228,7 @@ def test_model_update_survives_stops_repeats_and_overlapping_batches(spark, odd_
     for _ in range(2):
         changes = prediction.refresh_effects_with_feed(spark, odd_dir, outputs.folder)
         assert_matches_sql(changes, database(odd_dir), prediction_sql.EFFECT_CHANGES)
-        assert outputs.table("current_model").current_versions()[0].number == 3
+        assert outputs.table("current_model").last_commit().number == 3
 
 
 def test_published_leaderboard_is_replaced_in_both_formats(spark, odd_dir, empty_dir, tmp_path):
@@ -149,8 +236,8 @@ def test_published_leaderboard_is_replaced_in_both_formats(spark, odd_dir, empty
     modelling.model_leaderboard(spark, empty_dir, outputs.folder)
     leaderboard = modelling.model_leaderboard(spark, odd_dir, outputs.folder)
 
-    assert_same_rows(outputs.table("leaderboard").read(), leaderboard, tolerance=0)
-    csv = outputs.table("leaderboard_csv", "csv")
-    assert_same_rows(csv.read(leaderboard.schema), leaderboard, tolerance=0)
-    (file,) = Path(csv.current_versions()[0].path).glob("*.csv")
+    assert_any_reader_finds(spark, f"{tmp_path}/leaderboard", leaderboard)
+    csv = spark.read.csv(f"{tmp_path}/leaderboard_csv", leaderboard.schema, header=True)
+    assert_same_rows(csv, leaderboard, tolerance=0)
+    (file,) = tmp_path.glob("leaderboard_csv/*.csv")
     assert file.read_text().startswith("step,method,lam,rmse,is_best,meets_target\n1,mean,,")

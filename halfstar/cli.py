@@ -13,6 +13,7 @@ from halfstar.plans import (
     ingestion,
     modelling,
     prediction,
+    retraining,
     splitting,
     streams,
     tuning,
@@ -32,6 +33,7 @@ _JOB_MODULES = (
     tuning,
     diagnosis,
     prediction,
+    retraining,
     streams,
 )
 

@@ -39,6 +39,16 @@ def score_requests(model: AdditiveModel, requests: DataFrame, movies: DataFrame)
     )
 
 
+def score_events(model: AdditiveModel, events: DataFrame, movies: DataFrame) -> DataFrame:
+    """One row on how well the model predicts `events`, and for how many it lacks user or movie."""
+    return score_requests(model, events, movies).selectExpr(
+        f"{model.n}L AS n_train",
+        "count(1) AS n_test",
+        "count_if(NOT (known_user AND known_item)) AS n_cold",
+        "sqrt(avg(pow(rating - pred, 2))) AS rmse",
+    )
+
+
 def update_saved_model(
     saved: Table, ledger: Table, history: DataFrame, events: DataFrame
 ) -> AdditiveModel:

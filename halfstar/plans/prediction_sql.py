@@ -7,6 +7,7 @@ from halfstar.plans.inputs_sql import (
     USABLE,
     effects,
     facts,
+    holdout,
     item_user_model,
 )
 
@@ -41,6 +42,49 @@ def _listing(prefix: str) -> str:
     UNION ALL SELECT 'user', * FROM {prefix}users)"""
 
 
+def _neighbors(ratings: str) -> str:
+    """Defines `cells` and `neighbors`, given the movie and user effects of `ratings`."""
+    return f"""
+    cells AS MATERIALIZED (
+        SELECT user_id, item_id, avg(rating - mu - b_i - b_u) AS x
+        FROM {ratings} JOIN items USING (item_id) JOIN users USING (user_id), overall GROUP BY ALL),
+    neighbors AS (
+        SELECT a.item_id, b.item_id AS neighbor_id, count(*) AS n_common,
+            sum(a.x * b.x) / sqrt(sum(a.x * a.x) * sum(b.x * b.x)) * n_common / (n_common + 100)
+                AS similarity
+        FROM cells a JOIN cells b ON a.user_id = b.user_id AND a.item_id != b.item_id
+        GROUP BY 1, 2
+        HAVING n_common >= 3 AND least(sum(a.x * a.x), sum(b.x * b.x)) > 1e-12
+            AND round(similarity, 9) > 0)"""
+
+
+_CLOSEST_FIRST = "ORDER BY round(similarity, 9) DESC, neighbor_id"
+
+SIMILAR_MOVIES = f"""
+    WITH {ITEM_USER_MODEL}, {_neighbors("usable")}
+    SELECT item_id, row_number() OVER (PARTITION BY item_id {_CLOSEST_FIRST})::INT AS place,
+        neighbor_id, n_common, similarity
+    FROM neighbors QUALIFY place <= 10"""
+
+NEIGHBOR_PREDICTIONS = f"""
+    WITH {USABLE}, drawn AS MATERIALIZED ({holdout("usable", genre="NULL")}),
+    learn AS (FROM drawn WHERE NOT held_out), {item_user_model("learn")}, {_neighbors("learn")},
+    chosen AS (
+        FROM (SELECT DISTINCT user_id, item_id FROM drawn WHERE held_out)
+        JOIN (SELECT user_id, item_id AS neighbor_id, x FROM cells) USING (user_id)
+        JOIN neighbors USING (item_id, neighbor_id)
+        QUALIFY row_number() OVER (PARTITION BY user_id, item_id {_CLOSEST_FIRST}) <= 20)
+    SELECT user_id, item_id, rating, ts, coalesce(n, 0)::INT AS n_neighbors,
+        mu + coalesce(b_i, 0) + coalesce(b_u, 0) AS pred_effects,
+        pred_effects + coalesce(shift, 0) AS pred
+    FROM drawn LEFT JOIN items USING (item_id) LEFT JOIN users USING (user_id)
+    LEFT JOIN (
+        SELECT user_id, item_id, count(*) AS n,
+            sum(similarity * x) / (sum(similarity) + 0.1) AS shift
+        FROM chosen GROUP BY ALL
+    ) USING (user_id, item_id), overall
+    WHERE held_out"""
+
 REQUEST_PREDICTIONS = f"""
     WITH {FACTS}, asked AS ({facts("prediction_requests")}), {effects("facts", "asked")}
     SELECT request_id, user_id, item_id,

@@ -1,18 +1,26 @@
 """Iterative and learned models, against dense linear algebra and held-out accuracy."""
 
+from contextlib import suppress
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.models.backfit import fit_jointly
-from halfstar.models.components import principal_components
+from halfstar.models.backfit import fit_jointly, refit_scores
+from halfstar.models.components import principal_components, residual_cells
 from halfstar.models.factor_search import recommend_by_factors
 from halfstar.models.factors import FactorModel, fit_factors
-from halfstar.models.spec import EFFECTS
+from halfstar.models.fitting import fit
+from halfstar.models.neighbors import closest, similarities
+from halfstar.models.spec import EFFECTS, ModelSpec
 from halfstar.operators.lookup import keyed
+from halfstar.operators.skew import Salts
 from halfstar.plans import diagnosis, modelling, prediction
 from halfstar.plans.inputs import Inputs
 from halfstar.plans.inputs_sql import FACTS, ITEM_USER_MODEL, USABLE, holdout, item_user_model
+from halfstar.plans.prediction_sql import SIMILAR_MOVIES
+from halfstar.sources.scratch import store
 from tests.support import assert_matches_sql, assert_same_rows, database
 
 HELD_OUT = f"""
@@ -152,7 +160,31 @@ def test_movie_factors_are_the_ridge_solution_given_the_users(spark, odd_dir):
         assert vector == pytest.approx(solution)
 
 
-@pytest.mark.parametrize("block_movies", [150, 1000])
+@pytest.mark.parametrize(
+    "iterate",
+    [
+        lambda rows, sweeps: fit_factors(rows, rank=2, sweeps=sweeps),
+        lambda rows, sweeps: refit_scores(rows, rows, sweeps),
+        lambda rows, sweeps: fit_jointly(rows, tolerance=0, max_sweeps=sweeps),
+        lambda rows, sweeps: principal_components(rows, 1, 0, tolerance=0, max_sweeps=sweeps),
+    ],
+    ids=["factors", "refits", "joint fit", "components"],
+)
+def test_more_sweeps_take_no_more_samples(spark, odd_dir, monkeypatch, iterate):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = Inputs(session, odd_dir).stored_facts().withColumn("value", F.col("rating"))
+    monkeypatch.setattr(Salts, "sample", sample := Mock(wraps=Salts.sample))
+    counts = []
+    for sweeps in (1, 2):
+        sample.reset_mock()
+        with suppress(RuntimeError):
+            iterate(rows, sweeps)
+        counts.append(sum(call.args[0].sparkSession is session for call in sample.call_args_list))
+    assert counts[0] == counts[1] > 0
+
+
+@pytest.mark.parametrize("block_movies", [3, 150, 1000])
 def test_factor_search_equals_scoring_every_pair(spark, block_movies):
     noise = np.random.default_rng(0)
     users = noise.normal(size=(60, 4)) * noise.uniform(0, 1, size=(60, 1))
@@ -181,6 +213,14 @@ def test_factor_search_equals_scoring_every_pair(spark, block_movies):
     assert_same_rows(lists, model.predict(lists.drop("pred")))
 
 
+def test_similar_movies_do_not_depend_on_blocks_and_tiles(spark, odd_dir):
+    ratings = Inputs(spark, odd_dir).ratings
+    cells = store(residual_cells(fit(ratings, ModelSpec.item_user()), ratings))
+    lists = closest(similarities(cells, block_movies=4, tile_users=5), "item_id", 10)
+    expected = f"SELECT * EXCLUDE (place), place FROM ({SIMILAR_MOVIES})"
+    assert_matches_sql(lists, database(odd_dir), expected)
+
+
 def test_factor_recommendations_are_new_listed_and_personal(spark, sample_dir):
     inputs = Inputs(spark, sample_dir)
     lists = prediction.factor_recommendations(spark, sample_dir)

@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their token ids, that fill sequences of 2,048. Every row has at least one."""
+    """The pieces, with their token ids, that fill sequences of 2,048. Every row gives some."""
     return with_checksums(pack_documents(docs, Vocabulary.load(), PACKING_END_ID))
 
 

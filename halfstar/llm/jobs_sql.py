@@ -9,3 +9,19 @@ SELECT doc_id,
 FROM documents
 WINDOW same AS (PARTITION BY coalesce(text, ''))
 """
+
+# Without a rule the verdict is the model's, which SQL can't state; it is null here.
+URL_RULE_VERDICTS = """
+WITH rules(verdict, suffix, prefix) AS (
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'),
+           ('block', 'example.org', '/en/1'), ('allow', 'com', '/fr/'), ('block', 'com', '/de/')),
+parts AS (
+    SELECT page_id,
+           lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)) AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages)
+SELECT page_id, host, path, suffix || prefix AS rule, verdict
+FROM parts LEFT JOIN rules
+    ON (host = suffix OR host LIKE '%.' || suffix) AND starts_with(path, prefix)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""

@@ -48,8 +48,7 @@ class Staged:
 
     def discard(self) -> None:
         """Remove the step's files. Whatever was derived from them must have been written."""
-        file_system, path = files.locate(self.rows.sparkSession, self._folder)
-        file_system.delete(path, True)
+        files.remove(self.rows.sparkSession, self._folder)
 
 
 def stage(frame: DataFrame) -> Staged:

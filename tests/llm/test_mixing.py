@@ -20,7 +20,8 @@ def test_three_marginals_are_met_at_once(spark):
         source = rng.choices(["web", "books", None], [6, 3, 1])[0]
         lang = rng.choices(["en", "de"], [4, 1] if source == "web" else [1, 1])[0]
         rows.append((doc_id, "word " * rng.randint(0, 40), lang, source))
-    targets = {"source": {"web": 4, "books": 4, None: 2}, "lang": Tempered(0), "topic": {0: 1, 1: 3}}
+    sources = {"web": 4, "books": 4, None: 2}
+    targets = {"source": sources, "lang": Tempered(0), "topic": {0: 1, 1: 3}}
     plan = plan_mixture(corpora.frame(spark, rows), targets, 0.25, F.expr("int(doc_id % 2)"))
     assert "Python" not in plan_of(plan) and "Arrow" not in plan_of(plan)
 

@@ -15,8 +15,9 @@ from halfstar.llm.jobs import MIXTURE, PACKING_END_ID, with_checksums
 from halfstar.llm.mixing import sample_mixture
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.quality import drop_low_quality, trusted_ids
-from halfstar.llm.staging import stage
+from halfstar.llm.staging import write_step
 from halfstar.llm.tokens import Vocabulary
+from halfstar.sources.scratch import new_scratch_path, scratch_scope
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,10 +62,9 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to scratch Parquet and read again."""
-    docs, previous = read_table(spark, sf_dir, "documents"), None
-    for _, apply in STAGES:
-        written = stage(apply(spark, docs, sf_dir))
-        if previous is not None:
-            previous.discard()
-        docs, previous = written.rows, written
+    docs = read_table(spark, sf_dir, "documents")
+    for name, apply in STAGES:
+        folder = new_scratch_path(spark, name)
+        with scratch_scope(spark):
+            docs = write_step(apply(spark, docs, sf_dir), folder)
     return docs

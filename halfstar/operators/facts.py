@@ -82,6 +82,10 @@ def build_numbered_facts(ratings: DataFrame, catalog: KeyedTable) -> DataFrame:
     return enrich(ratings, catalog).fillna({"genre_no": 1})
 
 
-def with_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:
-    """Add `title` to rows that were built without it."""
-    return attach(rows, keyed(movies.select("item_id", "title"), "item_id"))
+def with_titles(movies: DataFrame, *fact_sets: DataFrame) -> list[DataFrame]:
+    """Add `title` to sets of fact rows that were built without it, as they are lighter so."""
+    titles = keyed(movies.select("item_id", "title"), "item_id")
+    return [
+        attach(rows, titles).select(*FACT_COLUMNS, *rows.drop(*FACT_COLUMNS).columns)
+        for rows in fact_sets
+    ]

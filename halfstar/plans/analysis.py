@@ -12,7 +12,7 @@ from halfstar.models.comparison import compare_models
 from halfstar.models.diagnostics import effect_distributions
 from halfstar.models.spec import ModelSpec
 from halfstar.models.sweeps import best_model
-from halfstar.operators.facts import FACT_SCHEMA, build_facts
+from halfstar.operators.facts import FACT_SCHEMA, build_facts, with_titles
 from halfstar.operators.profile import PROFILE_TABLES, profile_tables
 from halfstar.operators.split import split_rows
 from halfstar.plans.ingestion import INGESTED_TABLES, load_archive_folder, load_stored_archives
@@ -79,8 +79,8 @@ def _analyse(
 
 def _split(outputs: Outputs, split_genres: bool, seed: int) -> None:
     ratings, movies = (outputs.table(name).read(SCHEMAS[name]) for name in ("ratings", "movies"))
-    split = split_rows(build_facts(ratings, movies, split_genres), seed)
-    outputs.write_all(dict(zip(SPLIT_TABLES, (split.train, split.validation))))
+    split = split_rows(build_facts(ratings, movies, split_genres, titles=False), seed)
+    outputs.write_all(dict(zip(SPLIT_TABLES, with_titles(movies, split.train, split.validation))))
 
 
 def _profile(outputs: Outputs) -> None:

@@ -50,9 +50,9 @@ class Inputs:
         """The last entry that the delivered catalogue files have for each movie."""
         return latest_movies(self.table("movie_lines"), ["file_name", "line_no"])
 
-    def facts(self, split_genres: bool = True, titles: bool = False) -> DataFrame:
-        """The fact rows, for a single pass."""
-        return build_facts(spread(self.ratings), self.movies, split_genres, titles)
+    def facts(self, split_genres: bool = True) -> DataFrame:
+        """The fact rows without titles, for a single pass."""
+        return build_facts(spread(self.ratings), self.movies, split_genres, titles=False)
 
     def numbered_facts(self) -> DataFrame:
         """The fact rows as the table `facts` keeps them, with titles and `genre_no`."""
@@ -62,9 +62,9 @@ class Inputs:
         """The fact rows without titles, joined once for many passes."""
         return store(self.facts())
 
-    def split(self, split_genres: bool = True, titles: bool = False) -> Split:
+    def split(self, split_genres: bool = True) -> Split:
         """The standard split of the fact rows."""
-        return split_rows(self.facts(split_genres, titles))
+        return split_rows(self.facts(split_genres))
 
     def holdout(self) -> tuple[DataFrame, DataFrame]:
         """Whole ratings to learn from, and the held-out tenth with its cold rows left in."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.concurrency import spread
-from halfstar.operators.facts import FACT_COLUMNS, with_titles
+from halfstar.operators.facts import with_titles
 from halfstar.operators.profile import describe_strata
 from halfstar.operators.quality import split_leakage
 from halfstar.operators.split import draw_holdout, label_subsets
@@ -15,8 +15,10 @@ def split_train_validation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Split the fact rows 90/10 into `train` and `validation`, and return both by `subset`."""
-    split = Inputs(spark, data_dir).split(titles=True)
-    sets = {"train": split.train, "validation": split.validation}
+    inputs = Inputs(spark, data_dir)
+    split = inputs.split()
+    train, validation = with_titles(inputs.movies, split.train, split.validation)
+    sets = {"train": train, "validation": validation}
     return label_subsets(**Outputs(spark, output_dir).write_all(sets))
 
 
@@ -34,8 +36,7 @@ def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_start_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out rows that go back to training, as their user or movie would be unseen."""
     inputs = Inputs(spark, data_dir)
-    cold = with_titles(inputs.split().cold, inputs.movies)
-    return cold.select(*FACT_COLUMNS, "cold_user", "cold_item")
+    return with_titles(inputs.movies, inputs.split().cold)[0]
 
 
 def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

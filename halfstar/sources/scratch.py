@@ -3,6 +3,8 @@
 No finished step is kept on an executor alone, so losing one costs only part of the current step.
 """
 
+import atexit
+import shutil
 import tempfile
 import threading
 import uuid
@@ -19,7 +21,7 @@ _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", defau
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared scratch folder. Only a local session may leave it unset."""
+    """The shared scratch folder. A local session without one gets a temporary folder."""
     context = spark.sparkContext
     with _setup_lock:
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -27,6 +29,7 @@ def scratch_root(spark: SparkSession) -> str:
             if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="halfstar-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder

@@ -9,6 +9,7 @@ from halfstar.concurrency import run_together
 from halfstar.operators.facts import FACT_SCHEMA, build_numbered_facts, numbered_catalog
 from halfstar.sources import files
 from halfstar.sources.delimited import accepted_ratings, rejected_ratings
+from halfstar.sources.scratch import store
 from halfstar.sources.tables import Outputs
 from halfstar.streaming.sinks import Batch, append_once, start_stream
 
@@ -20,8 +21,10 @@ def deliver_lines(lines: DataFrame, outputs: Outputs) -> DataFrame:
     both of them and every character.
     """
     inbox = outputs.table("inbox", "json")
-    arrived = lines.join(inbox.read(lines.schema), ["file_name", "line_no"], "left_anti")
-    inbox.append(arrived if inbox.exists() else lines, compact=False)
+    if inbox.exists():
+        lines = store(lines.join(inbox.read(lines.schema), ["file_name", "line_no"], "left_anti"))
+    if not (inbox.exists() and lines.isEmpty()):
+        inbox.append(lines, compact=False)
     return files.watch(outputs.spark, lines.schema, files.FILES_PER_BATCH).json(inbox.path)
 
 

@@ -31,8 +31,11 @@ class Batch(NamedTuple):
     number: int
 
     def is_in(self, table: Table) -> bool:
-        """Whether `table` has had this batch."""
-        return table.last_commit().batches.get(self.stream, -1) >= self.number
+        """Whether `table` has had this batch. It can't have had a later one."""
+        last = table.last_commit().batches.get(self.stream, -1)
+        if last > self.number:
+            raise RuntimeError(f"{table.path} is ahead of {self.stream}, whose progress was lost")
+        return last == self.number
 
 
 @dataclass(frozen=True)

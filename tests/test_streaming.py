@@ -99,6 +99,8 @@ def test_a_summary_skips_a_batch_that_it_has(spark, tmp_path):
     for number in (0, 0, 1, 1, 2, 2):
         merged = summary.add(table, rows, Batch("feed", number))
         assert merged.frame.collect() == table.read().collect() == [(1, number + 1, 4 * number + 4)]
+    with pytest.raises(RuntimeError, match="progress was lost"):
+        summary.add(table, rows, Batch("feed", 0))
 
 
 def test_rating_files_are_loaded_once_across_a_stop(spark, tmp_path):

@@ -5,15 +5,16 @@ weights to one set of targets after another until they settle, and each document
 with its cell's probability. Everything here is DataFrame operations.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import text_or_empty, whole_row
-from halfstar.llm.staging import stage
-from halfstar.operators.lookup import attach, keyed_in_place
+from halfstar.llm.staging import stage, write_step
+from halfstar.operators.lookup import attach, keyed, keyed_in_place
+from halfstar.sources.scratch import new_scratch_path, scratch_scope
 
 _SWEEPS_PER_STEP = 5
 # A table of up to this many cells is raked in one task, which needs no shuffles.
@@ -75,20 +76,19 @@ def calibrate(
     if not targets or not 0 < budget <= 1:
         raise ValueError("Name at least one target, and a budget above 0 and at most 1")
     size = F.sum(F.greatest(F.col(tokens).cast("double"), F.lit(0.0))).alias("tokens")
-    step = stage(rows.groupBy(F.struct(*targets).alias("cell")).agg(size))
-    is_small = step.rows.count() <= _CELLS_PER_TASK
-    cells = _with_goals(step.rows.coalesce(1) if is_small else step.rows, targets, budget)
+    cells = stage(rows.groupBy(F.struct(*targets).alias("cell")).agg(size)).rows
+    add_sum = _sum_in_one_task if cells.count() <= _CELLS_PER_TASK else _sum_by_lookup
+    cells = _with_goals(cells, targets, budget, add_sum)
 
     for _ in range(0, max_sweeps, _SWEEPS_PER_STEP):
-        cells = cells.withColumn("before", _probability())
-        for _ in range(_SWEEPS_PER_STEP):
-            for number, column in enumerate(targets):
-                drawn = _sum_by(column, F.col("tokens") * _probability())
-                factor = F.coalesce(F.try_divide(f"goal_{number}", drawn), F.lit(0.0))
-                cells = cells.withColumn("weight", F.col("weight") * factor)
-        spent, step = step, stage(cells)
-        spent.discard()
-        cells = step.rows.coalesce(1) if is_small else step.rows
+        folder = new_scratch_path(rows.sparkSession, "cells")
+        with scratch_scope(rows.sparkSession):
+            cells = cells.withColumn("before", _probability())
+            for number, column in _SWEEPS_PER_STEP * list(enumerate(targets)):
+                cells = add_sum(cells, column, F.col("tokens") * _probability(), "drawn")
+                factor = F.coalesce(F.try_divide(f"goal_{number}", "drawn"), F.lit(0.0))
+                cells = cells.withColumn("weight", F.col("weight") * factor).drop("drawn")
+            cells = write_step(cells, folder)
         if cells.where(F.abs(_probability() - F.col("before")) > tolerance).isEmpty():
             break
     return cells.select("cell", "tokens", _probability().alias("probability"))
@@ -157,12 +157,14 @@ def _describe(documents: DataFrame, topic: Column | None) -> DataFrame:
     )
 
 
-def _with_goals(cells: DataFrame, targets: Mapping[str, Target], budget: float) -> DataFrame:
+def _with_goals(
+    cells: DataFrame, targets: Mapping[str, Target], budget: float, add_sum: Callable
+) -> DataFrame:
     """Add a first `weight`, and for each target the tokens that the cell's value is to give."""
     shares = []
     for number, (column, target) in enumerate(targets.items()):
         supply, wish = f"supply_{number}", f"wish_{number}"
-        cells = cells.withColumn(supply, _sum_by(column, F.col("tokens")))
+        cells = add_sum(cells, column, F.col("tokens"), supply)
         cells = cells.withColumn(wish, _wish(target, F.col("cell")[column], F.col(supply)))
         shares.append(F.expr(f"sum({wish} * try_divide(tokens, {supply}))"))
     total, *all_wishes = cells.agg(F.sum("tokens"), *shares).first()
@@ -187,8 +189,17 @@ def _wish(target: Target, value: Column, supply: Column) -> Column:
     return F.when(value.isNull(), float(target.get(None, 0))).otherwise(weight)
 
 
-def _sum_by(column: str, amount: Column) -> Column:
-    return F.sum(amount).over(Window.partitionBy(F.col("cell")[column]))
+def _sum_in_one_task(cells: DataFrame, column: str, amount: Column, name: str) -> DataFrame:
+    """Add the sum of `amount` over the cells that agree in `column`."""
+    alike = Window.partitionBy(F.col("cell")[column])
+    return cells.coalesce(1).withColumn(name, F.sum(amount).over(alike))
+
+
+def _sum_by_lookup(cells: DataFrame, column: str, amount: Column, name: str) -> DataFrame:
+    """The same for any number of cells, most of which may have one value."""
+    cells = stage(cells.withColumn("value", F.col("cell")[column])).rows
+    sums = keyed(cells.groupBy("value").agg(F.sum(amount).alias(name)), "value")
+    return attach(cells, sums).drop("value")
 
 
 def _probability() -> Column:

@@ -17,6 +17,7 @@ from halfstar.llm.corpus import tie_break, whole_row
 from halfstar.llm.staging import stage, write_step
 from halfstar.llm.words import scramble
 from halfstar.operators.ranking import number_rows
+from halfstar.sources.scratch import scratch_scope
 
 _ROUNDS = 8
 
@@ -106,5 +107,6 @@ def write_shards(documents: DataFrame, folder: str, n_shards: int, seed: int = 0
     Each shard is a folder of Parquet files, which in order of their names hold its slots in
     order. A large shard is written by many tasks.
     """
-    in_order = assign_shards(documents, n_shards, seed).orderBy("shard", "slot")
-    return write_step(in_order, folder, partition_by=["shard"])
+    with scratch_scope(documents.sparkSession):
+        in_order = assign_shards(documents, n_shards, seed).orderBy("shard", "slot")
+        return write_step(in_order, folder, partition_by=["shard"])

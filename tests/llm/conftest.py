@@ -4,8 +4,19 @@ import pytest
 
 from tests.support import settings
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @pytest.fixture(autouse=True)
 def few_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "4"}):
+    with settings(spark, {PARTITIONS: "4"}):
         yield
+
+
+@pytest.fixture(scope="package")
+def shuffling_spark(spark):
+    """A session that joins as if every table were huge, and that no other tests are using."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(PARTITIONS, "5")
+    return session

@@ -18,7 +18,7 @@ from halfstar.functions.metrics import root_mean
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.spec import DEFAULT_LAMBDA, EFFECTS, GENRE, ITEM, USER, YEAR, Effect, ModelSpec
 from halfstar.operators.lookup import KeyedTable, KnownSalts, RepeatedLookups, attach, keyed
-from halfstar.sources.scratch import freeze, store
+from halfstar.sources.scratch import freeze, scratch_scope, store
 
 _MOVIE_SIDE = (ITEM, GENRE, YEAR)
 _CELL_KEYS = [effect.key for effect in _MOVIE_SIDE]
@@ -42,7 +42,7 @@ def refit_scores(
     mu = train.agg(F.avg("rating")).first()[0]
     tables = _Tables()
     history, scorers = [], []
-    with _merged_rows(train, mu) as rows:
+    with scratch_scope(train.sparkSession), _merged_rows(train, mu) as rows:
         cells = _cells(rows, tables)
         for sweep_no in range(1, sweeps + 1):
             tables[ITEM] = _refit(ITEM, cells, tables, lam)
@@ -52,9 +52,9 @@ def refit_scores(
             tables[YEAR] = _refit(YEAR, cells, tables, lam)
             history.append(copy(tables))
             scorers.append(partial(_training_score, sweep_no, history[-1], cells, lam))
-    errors, *scores = run_together(
-        train.sparkSession, partial(_validation_errors, validation, mu, history), *scorers
-    )
+        errors, *scores = run_together(
+            train.sparkSession, partial(_validation_errors, validation, mu, history), *scorers
+        )
     return reduce(DataFrame.unionByName, scores).selectExpr(
         "round_no", "train_rmse", f"{wide.doubles(errors)}[round_no - 1] AS validation_rmse", "loss"
     )
@@ -74,7 +74,7 @@ def fit_jointly(
     mu, n = train.agg(F.avg("rating"), F.count("rating")).first()
     tables = _Tables()
     steps = []
-    with _merged_rows(train, mu) as rows:
+    with scratch_scope(train.sparkSession), _merged_rows(train, mu) as rows:
         cells = _cells(rows, tables)
         for sweep_no in range(1, max_sweeps + 1):
             tables[GENRE] = _move_with_movies(GENRE, cells, tables, lam)
@@ -85,8 +85,8 @@ def fit_jointly(
 
             steps.append(_largest_step(cells, tables, lam))
             if steps[-1] <= tolerance:
-                ordered = {effect: tables[effect] for effect in EFFECTS}
-                return AdditiveModel(train.sparkSession, ModelSpec.ridge(lam), mu, n, ordered)
+                final = {effect: keyed(tables[effect].frame, effect.key) for effect in EFFECTS}
+                return AdditiveModel(train.sparkSession, ModelSpec.ridge(lam), mu, n, final)
             if sweep_no % _SWEEPS_PER_LEAP == 0 and steps[-2] / 2 < steps[-1] < min(steps[:-1]):
                 cells = _leap(earlier_cells, cells, min(steps[-1] / steps[-2], _SLOWEST_RATE))
     raise RuntimeError(f"The effects have not settled after {max_sweeps} sweeps")

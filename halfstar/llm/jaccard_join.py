@@ -2,13 +2,15 @@
 
 1. Every shingle's documents are counted, and each set is put in one global order, rarest first.
    A set with too many shingles of its own can't be similar to any other, and is done.
-2. Equal sets become one. Two similar sets must share one of their first few shingles, so each
-   such shingle opens a *cell* for the sets that begin with it. Shingles whose smallest set is the
-   same share a cell, which sends a set to a few cells rather than to one for each shingle.
-3. A large cell is cut into tiles of bounded size. A tile is joined with a prefix tree, and
+2. Sets of one size that differ only in shingles of their own compare alike with all others, and
+   become one node. So copies, and pages that vary in a date or a name, cost no more than one.
+3. Two similar sets must share one of their first few shingles, so each such shingle opens a *cell*
+   for the sets that begin with it. Shingles whose smallest node is the same share a cell, which
+   sends a set to a few cells rather than to one for each shingle.
+4. A large cell is cut into tiles of bounded size. A tile is joined with a prefix tree, and
    reports a row for each set, not for each pair. A pair counts in the cell of its first common
    shingle, so exactly once.
-4. What the tiles have connected is merged into components.
+5. What the tiles have connected is merged into components.
 """
 
 from fractions import Fraction
@@ -105,15 +107,14 @@ def _group(
         .withColumn("node", F.monotonically_increasing_id())
     )
     links = _find_links(sets.rows, ratio, tile_shingles)
-    verdicts = _merge_links(sets.rows, links.rows)
+    verdicts = _merge_links(sets.rows, links.rows, ratio)
     sets.discard()
     links.discard()
 
-    alone = profiles.where("n_leading <= 0").withColumns(
-        {"leader": F.col("identity"), "n_links": F.lit(0)}
-    )
-    linked = candidates.join(verdicts, "fingerprint")
-    return linked.unionByName(alone).select("identity", "n_shingles", "leader", "n_links")
+    alone = profiles.where("n_leading <= 0").withColumn("n_links", F.lit(0))
+    everyone = candidates.join(verdicts, "fingerprint").unionByName(alone, allowMissingColumns=True)
+    leader = "IF(n_links > 0, leader, identity) AS leader"
+    return everyone.selectExpr("identity", "n_shingles", leader, "n_links")
 
 
 def _find_links(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> Staged:
@@ -150,8 +151,10 @@ def _find_links(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> Sta
     return links
 
 
-def _merge_links(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Each set's `fingerprint`, with the `leader` and `n_links` of the documents that have it."""
+def _merge_links(sets: DataFrame, links: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each node's `fingerprint`, with its documents' `n_links`, and `leader` if they have any."""
+    overlap, union = "bigint(size(shared))", "(2 * n_shingles - size(shared))"
+    link_each_other = f"{overlap} * {threshold.denominator} >= {union} * {threshold.numerator}"
     roots = connected_components(links.select("node", "root"))
     counted = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     placed = stage(
@@ -161,7 +164,7 @@ def _merge_links(sets: DataFrame, links: DataFrame) -> DataFrame:
             "fingerprint",
             "first",
             "coalesce(root, node) AS root",
-            "coalesce(n_links, 0) + copies - 1 AS n_links",
+            f"coalesce(n_links, 0) + IF({link_each_other}, copies - 1, 0) AS n_links",
         )
     ).rows
     leaders = stage(placed.groupBy("root").agg(F.min("first").identity.alias("leader"))).rows
@@ -189,10 +192,10 @@ def _count_shingles(shingle_words: int, block: Block) -> tuple[np.ndarray, list[
 
 
 def _profile(shingle_words: int, threshold: Fraction, block: Block) -> pa.RecordBatch:
-    """Each set's size and 128-bit fingerprint, and the shingles that others have too, in order.
+    """Each set's size, the shingles that others have too, and a 128-bit fingerprint of both.
 
-    A similar set must have one of the first `n_leading` of those; where that is none, they are
-    left out.
+    A similar set must have one of the first `n_leading` of those shingles; where that is none,
+    they are left out.
     """
     documents = block.documents()
     hashes, text, shingle = _shingle_sets(block.words(), shingle_words)
@@ -203,12 +206,11 @@ def _profile(shingle_words: int, threshold: Fraction, block: Block) -> pa.Record
     least_overlap = np.maximum(-(-n_shingles * threshold.numerator // threshold.denominator), 1)
     n_leading = n_shared - least_overlap + 1
 
-    fingerprints = np.zeros((2, len(documents)), np.uint64)
-    np.add.at(fingerprints[0], text, scramble(hashes)[shingle])
-    np.add.at(fingerprints[1], text, scramble(~hashes)[shingle])
-
     listed = is_shared & (n_leading[text] > 0)
     text, shingle = text[listed], shingle[listed]
+    fingerprints = np.stack([n_shingles, n_shingles]).astype(np.uint64)
+    np.add.at(fingerprints[0], text, scramble(hashes[shingle]))
+    np.add.at(fingerprints[1], text, scramble(~hashes[shingle]))
     commonness = (2 * np.log2(frequency[shingle] + 0.25)).astype(np.uint64)
     keys = (commonness << (64 - _RARITY_BITS) | hashes[shingle] >> _RARITY_BITS).view(np.int64)
     return with_columns(

@@ -71,6 +71,18 @@ def test_a_pair_right_at_the_threshold_is_linked(spark):
     assert_same_rows(groups, [(0, 10, 0, 1), (1, 9, 0, 1), (2, 9, 2, 0), (3, 8, 3, 0)])
 
 
+def test_pages_that_vary_in_one_word_link_with_each_other_or_through_another(spark):
+    def page(name, n_words):
+        return " ".join(f"{name}{i}" for i in range(n_words))
+
+    templates = [page("long", 18), page("short", 9), page("lonely", 9)]
+    texts = [f"{templates[i % 3]} stamp{i}" for i in range(30)] + [templates[1]]
+    groups = similarity_groups(corpora.from_texts(spark, texts), 1, 0.9)
+    assert_same_rows(groups, expected_groups(list(enumerate(texts)), 1, 90))
+    one_of_each = groups.where("doc_id IN (3, 4, 5)")
+    assert_same_rows(one_of_each, [(3, 19, 0, 9), (4, 10, 1, 1), (5, 10, 5, 0)])
+
+
 def test_one_unchanged_row_of_each_group_stays(spark):
     rows = corpora.odd_rows()
     kept = drop_near_duplicates(corpora.with_clashes(corpora.frame(spark, rows)))

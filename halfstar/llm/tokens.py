@@ -2,13 +2,16 @@
 
 import json
 import os
+import string
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -19,7 +22,6 @@ DEFAULT_FILE = "byte_bpe_50k.json"
 
 _BATCH_BYTES = 2 << 20
 _BATCHES_PER_DICTIONARY = 16
-_WORDS_PER_LINE = 256
 _TEXTS_PER_CALL = 64
 
 # First bytes of the UTF-8 characters that can't be white space. Outside ASCII, all white space
@@ -27,6 +29,12 @@ _TEXTS_PER_CALL = 64
 _BEGINS_NO_SPACE = np.isin(
     np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
 )
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# Latin, Greek and Cyrillic letters, about which all recent versions of Unicode agree.
+_PLAIN_WORD = r"^ ?[^\P{L}\x{500}-\x{10FFFF}]+$"
+# Byte-level vocabularies spell a printable byte as itself, and the others from U+0100 on.
+_IS_PRINTABLE = np.array([chr(byte).isprintable() and chr(byte) != " " for byte in range(256)])
+_BYTE_CHARACTERS = np.where(_IS_PRINTABLE, np.arange(256), 255 + np.cumsum(~_IS_PRINTABLE))
 
 Ids = tuple[np.ndarray, np.ndarray]
 
@@ -38,24 +46,19 @@ def encodable_text() -> Column:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition, which travels with the tasks, so executors don't need its file.
-
-    `token_bytes` has each token's length, if the tokenizer may be given words one by one.
-    """
+    """A tokenizer's definition, which travels with the tasks, so executors don't need its file."""
 
     definition: str
     size: int
-    token_bytes: np.ndarray | None
+    splits_at_words: bool
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
         """Read the file at `path`, by default `DEFAULT_FILE` in the folder `$TOKENIZER_DIR`."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         definition = file.read_text(encoding="utf-8")
-        ids = Tokenizer.from_str(definition).get_vocab()
-        lengths = np.zeros(max(ids.values()) + 1, np.int32)
-        lengths[list(ids.values())] = list(map(len, ids))
-        return cls(definition, len(lengths), lengths if _splits_at_words(definition) else None)
+        size = max(Tokenizer.from_str(definition).get_vocab().values()) + 1
+        return cls(definition, size, _splits_at_words(definition))
 
     def id_type(self, end_id: int) -> np.dtype:
         """The narrowest little-endian type that holds all ids."""
@@ -76,17 +79,17 @@ class Vocabulary:
             tokenizer = tokenizer or Tokenizer.from_str(self.definition)
             tokenizer.encode_special_tokens = True
             texts = [batch["text"] for batch in group]
-            if self.token_bytes is None:
-                encoded = (_encode_whole(tokenizer, column) for column in texts)
+            if self.splits_at_words:
+                encoded = _encode_by_word(tokenizer, texts)
             else:
-                encoded = _encode_by_word(tokenizer, self.token_bytes, texts)
+                encoded = (_encode_whole(tokenizer, column) for column in texts)
             for batch, (ids, lengths) in zip(group, encoded):
                 ended = np.insert(ids.astype(self.id_type(end_id)), np.cumsum(lengths), end_id)
                 yield batch.drop_columns("text"), ended, lengths + 1
 
 
 def _splits_at_words(definition: str) -> bool:
-    """Whether this is plain byte-level BPE, which starts anew at a space before a non-space."""
+    """Whether this is plain byte-level BPE, which encodes each word on its own."""
     parts = json.loads(definition)
     splitter, model = parts.get("pre_tokenizer") or {}, parts["model"]
     return (
@@ -111,43 +114,47 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Ids:
     return np.concatenate(ids), np.array(lengths, np.int64)
 
 
-def _encode_by_word(
-    tokenizer: Tokenizer, token_bytes: np.ndarray, columns: list[pa.Array]
-) -> Iterator[Ids]:
+def _encode_by_word(tokenizer: Tokenizer, columns: list[pa.Array]) -> Iterator[Ids]:
     """The same ids as for whole texts, but faster, as each distinct word is encoded only once."""
     words, first_words = zip(*map(_cut_into_words, columns))
-    chunks = pa.chunked_array(words).dictionary_encode().combine_chunks()
-    ids_of_word = _encode_words(tokenizer, token_bytes, chunks.dictionary)
-    numbers = chunks.indices
+    encoded = pa.chunked_array(words).dictionary_encode().combine_chunks()
+    distinct, numbers = encoded.dictionary.cast(pa.string()), encoded.indices
+    is_plain = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+    others = to_lists(*_encode_whole(tokenizer, distinct.filter(~is_plain)))
+    plain = to_lists(*_encode_plain_words(tokenizer, distinct.filter(is_plain)))
+    place = np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+    ids_of_word = pa.concat_arrays([others, plain]).take(place)
     for first_word in first_words:
         found, numbers = ids_of_word.take(numbers[: first_word[-1]]), numbers[first_word[-1] :]
         offsets = found.offsets.to_numpy().astype(np.int64)
         yield found.flatten().to_numpy(), np.diff(offsets[first_word])
 
 
-def _word_starts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes of `texts`, each text's offset, and which bytes are a space before a non-space."""
+def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All texts cut where the tokenizer is sure to start anew, and where each text's pieces begin.
+
+    That is before a space that precedes a word, after an ASCII word, and after a lone line break.
+    """
     data, lengths = from_binary(texts, np.uint8)
     offsets = offsets_of(lengths)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    is_letter, is_no_space = _IS_ASCII_LETTER[data], _BEGINS_NO_SPACE[data]
     starts = np.zeros(len(data) + 1, bool)
-    starts[spaces] = _BEGINS_NO_SPACE[data[spaces + 1]]
+    starts[:-2] = (data[:-1] == ord(" ")) & is_no_space[1:]
     starts[offsets - 1] = False
-    return data, offsets, starts
-
-
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, each with the space before it, and where each text's words begin."""
-    data, offsets, starts = _word_starts(texts)
+    starts[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    starts[2:-1] |= is_no_space[:-2] & (data[1:-1] == ord("\n")) & is_no_space[2:]
     starts[offsets] = True
     cuts = np.flatnonzero(starts)
     return to_binary(data, np.diff(cuts)), np.searchsorted(cuts, offsets)
 
 
-def _encode_words(tokenizer: Tokenizer, token_bytes: np.ndarray, words: pa.Array) -> pa.ListArray:
-    """Words are encoded a line at a time, and the tokens' lengths tell where each one ends."""
-    data, offsets, starts = _word_starts(words)
-    begins_line = ~starts[offsets] | (np.arange(len(offsets)) % _WORDS_PER_LINE == 0)
-    lines = to_binary(data, np.diff(offsets[begins_line])).cast(pa.string())
-    ids, _ = _encode_whole(tokenizer, lines)
-    return to_lists(ids, np.diff(np.searchsorted(offsets_of(token_bytes[ids]), offsets)))
+def _encode_plain_words(tokenizer: Tokenizer, words: pa.Array) -> Ids:
+    """Words that the tokenizer wouldn't split go straight to its model, in half the time."""
+    data, lengths = from_binary(words, np.uint8)
+    spelled = _BYTE_CHARACTERS.astype("<u2")[data].tobytes().decode("utf-16-le")
+    tokenize, ids, counts = tokenizer.model.tokenize, array("I"), []
+    for start, end in pairwise(offsets_of(lengths).tolist()):
+        tokens = tokenize(spelled[start:end])
+        ids.fromlist([token.id for token in tokens])
+        counts.append(len(tokens))
+    return np.array(ids, np.uint32), np.array(counts, np.int64)

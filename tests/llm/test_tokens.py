@@ -17,7 +17,8 @@ from halfstar.llm.tokens import Vocabulary
 from tests.llm import corpora
 from tests.support import assert_same_rows
 
-PARTS = [*" \n\t\r'sa1.éÿ中😀\u00a0\u0085\u1680\u2003\u3000\x1f\0", "  ", "'ll", "<|endoftext|>"]
+CHARACTERS = " \n\t\r'sa1.×\xadÀЖªéÿ中😀\u00a0\u0085\u1680\u2003\u3000\x1f\0"
+PARTS = [*CHARACTERS, "  ", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -38,7 +39,7 @@ def encode(vocabulary, texts, end_id=7):
 @given(st.lists(st.text(), min_size=1), st.randoms(use_true_random=True))
 def test_encoding_word_by_word_changes_no_id(vocabulary, texts, rng):
     texts = texts + ["".join(rng.choices(PARTS, k=rng.randint(0, 12))) for _ in range(1000)]
-    assert vocabulary.token_bytes is not None
+    assert vocabulary.splits_at_words
     assert encode(vocabulary, texts) == [corpora.token_ids(text) + [7] for text in texts]
 
 

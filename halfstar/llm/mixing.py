@@ -8,7 +8,7 @@ with its cell's probability. Everything here is DataFrame operations.
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import text_or_empty, whole_row
@@ -20,6 +20,7 @@ _SWEEPS_PER_STEP = 5
 # A table of up to this many cells is raked in one task, which needs no shuffles.
 _CELLS_PER_TASK = 100_000
 _DRAW_BITS = 53
+_PROBABILITY = "least(weight, 1)"
 
 
 @dataclass(frozen=True)
@@ -83,15 +84,16 @@ def calibrate(
     for _ in range(0, max_sweeps, _SWEEPS_PER_STEP):
         folder = new_scratch_path(rows.sparkSession, "cells")
         with scratch_scope(rows.sparkSession):
-            cells = cells.withColumn("before", _probability())
+            cells = cells.withColumn("before", F.expr(_PROBABILITY))
             for number, column in _SWEEPS_PER_STEP * list(enumerate(targets)):
-                cells = add_sum(cells, column, F.col("tokens") * _probability(), "drawn")
-                factor = F.coalesce(F.try_divide(f"goal_{number}", "drawn"), F.lit(0.0))
-                cells = cells.withColumn("weight", F.col("weight") * factor).drop("drawn")
+                cells = add_sum(cells, column, f"tokens * {_PROBABILITY}", "drawn").selectExpr(
+                    "* EXCEPT (weight, drawn)",
+                    f"weight * coalesce(try_divide(goal_{number}, drawn), 0) AS weight",
+                )
             cells = write_step(cells, folder)
-        if cells.where(F.abs(_probability() - F.col("before")) > tolerance).isEmpty():
+        if cells.where(F.expr(f"abs({_PROBABILITY} - before)") > tolerance).isEmpty():
             break
-    return cells.select("cell", "tokens", _probability().alias("probability"))
+    return cells.selectExpr("cell", "tokens", f"{_PROBABILITY} AS probability")
 
 
 def draw(rows: DataFrame, cells: DataFrame, key: Column, seed: int = 0) -> DataFrame:
@@ -164,7 +166,7 @@ def _with_goals(
     shares = []
     for number, (column, target) in enumerate(targets.items()):
         supply, wish = f"supply_{number}", f"wish_{number}"
-        cells = add_sum(cells, column, F.col("tokens"), supply)
+        cells = add_sum(cells, column, "tokens", supply)
         cells = cells.withColumn(wish, _wish(target, F.col("cell")[column], F.col(supply)))
         shares.append(F.expr(f"sum({wish} * try_divide(tokens, {supply}))"))
     total, *all_wishes = cells.agg(F.sum("tokens"), *shares).first()
@@ -189,18 +191,14 @@ def _wish(target: Target, value: Column, supply: Column) -> Column:
     return F.when(value.isNull(), float(target.get(None, 0))).otherwise(weight)
 
 
-def _sum_in_one_task(cells: DataFrame, column: str, amount: Column, name: str) -> DataFrame:
+def _sum_in_one_task(cells: DataFrame, column: str, amount: str, name: str) -> DataFrame:
     """Add the sum of `amount` over the cells that agree in `column`."""
-    alike = Window.partitionBy(F.col("cell")[column])
-    return cells.coalesce(1).withColumn(name, F.sum(amount).over(alike))
+    total = f"sum({amount}) OVER (PARTITION BY cell.`{column}`) AS {name}"
+    return cells.coalesce(1).selectExpr("*", total)
 
 
-def _sum_by_lookup(cells: DataFrame, column: str, amount: Column, name: str) -> DataFrame:
+def _sum_by_lookup(cells: DataFrame, column: str, amount: str, name: str) -> DataFrame:
     """The same for any number of cells, most of which may have one value."""
     cells = stage(cells.withColumn("value", F.col("cell")[column])).rows
-    sums = keyed(cells.groupBy("value").agg(F.sum(amount).alias(name)), "value")
+    sums = keyed(cells.groupBy("value").agg(F.expr(f"sum({amount}) AS {name}")), "value")
     return attach(cells, sums).drop("value")
-
-
-def _probability() -> Column:
-    return F.least("weight", F.lit(1.0))

@@ -13,12 +13,14 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import from_binary, to_binary, with_columns
-from halfstar.llm.staging import stage
+from halfstar.llm.staging import stage, write_step
 from halfstar.operators.ranking import top_per_group
+from halfstar.sources import files
+from halfstar.sources.scratch import new_scratch_path
 
 # A block of vectors or queries holds about this many components.
 BLOCK_VALUES = 1 << 20
@@ -116,20 +118,31 @@ def nearest_neighbours(
     far. Queries are unusable for the same reasons as indexed rows, and then get no rows; queries
     that share an id share one list.
 
-    Every block of queries meets every block of codes once, in a task of bounded size that returns
-    at most `k` rows for each query, however many vectors are alike.
+    Each block of queries makes one pass over the index, in tasks of bounded size that return at
+    most `k` rows for each query, however many vectors are alike. A pass is written out before the
+    next begins, so the disk needed doesn't grow with the queries, and a lost executor costs only
+    part of one pass.
     """
-    length = len(index.quantizer.centre)
-    asking = stage(_usable(queries).where(F.size("embedding") == length)).rows
-    n_query_blocks = math.ceil(asking.count() * length / block_values) or 1
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-    to_fill_cores = min(cores // n_query_blocks, index.n_rows // _MIN_BLOCK_ROWS)
+    spark, length = queries.sparkSession, len(index.quantizer.centre)
+    asking = stage(_usable(queries).where(F.size("embedding") == length))
+    n_query_blocks = math.ceil(asking.rows.count() * length / block_values) or 1
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, index.n_rows // _MIN_BLOCK_ROWS)
     n_code_blocks = max(math.ceil(index.n_rows * length / block_values), to_fill_cores, 1)
 
-    asked = _into_tiles(asking, _own_block(n_query_blocks), _every_block(n_code_blocks))
-    coded = _into_tiles(index.rows, _every_block(n_query_blocks), _own_block(n_code_blocks))
+    coded = index.rows.withColumn("block", _own_block(n_code_blocks)).groupBy("block")
     search = partial(_search, index.quantizer, k, standard_errors)
-    found = asked.cogroup(coded).applyInArrow(lambda left, right: search(left, right), _FOUND)
+    folder = new_scratch_path(spark, "neighbours")
+    for number in range(n_query_blocks):
+        some = asking.rows.where(_own_block(n_query_blocks) == number)
+        asked = some.withColumn("block", _every_block(n_code_blocks)).groupBy("block")
+        found = asked.cogroup(coded).applyInArrow(lambda left, right: search(left, right), _FOUND)
+        write_step(_nearest(found, k).drop("rank"), files.join(folder, f"query_block={number}"))
+    asking.discard()
+    # Queries that share an id may have been in different blocks.
+    return _nearest(spark.read.schema(_FOUND).parquet(folder), k)
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
     ranked = top_per_group(found, "query_id", ["score", "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
 
@@ -142,11 +155,6 @@ def _usable(vectors: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _into_tiles(rows: DataFrame, query_block: Column, code_block: Column) -> GroupedData:
-    placed = rows.withColumn("query_block", query_block).withColumn("code_block", code_block)
-    return placed.groupBy("query_block", "code_block")
-
-
 def _every_block(n_blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
 

@@ -1,5 +1,7 @@
 """The search finds what measuring every vector finds, while it measures few of them."""
 
+import math
+
 import numpy as np
 import pytest
 
@@ -58,5 +60,20 @@ def test_among_many_equal_vectors_the_smallest_ids_win(spark):
     assert_same_rows(found, [(0, i, i, 0.0) for i in (1, 2, 3)])
 
 
+def test_lists_do_not_depend_on_the_number_of_passes(spark):
+    vectors = np.random.default_rng(2).integers(1, 9, (40, 4)).astype(float)
+    index = build_code_index(corpora.frame(spark, list(enumerate(vectors.tolist())), SCHEMA))
+    # Several queries share each id, and so one list.
+    queries = [(100 + i % 2, (vectors[i] + 0.5).tolist()) for i in range(12)]
+    expected = []
+    for query_id in (100, 101):
+        asked = [vector for owner, vector in queries if owner == query_id]
+        scored = sorted((math.dist(a, b), i) for a in asked for i, b in enumerate(vectors))
+        expected += [(query_id, rank, i, score) for rank, (score, i) in enumerate(scored[:3], 1)]
+    asking = corpora.frame(spark, queries, SCHEMA)
+    for block_values in (16, 1000):
+        assert_same_rows(nearest_neighbours(index, asking, 3, 10, block_values), expected)
+
+
 def test_empty_table(spark):
     assert search(spark, []) == []

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from halfstar.concurrency import shuffle_partitions
-from halfstar.sources.files import file_name
+from halfstar.sources.files import file_name, listed_files
 
 # Executors run this module's helpers without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -30,6 +30,8 @@ RATINGS_MEMBER = "ratings.dat"
 MOVIES_MEMBER = "movies.dat"
 
 BLOCK_CHARS = 1 << 20
+# Up to this much of an archive's text can wait in memory until its checksums have been tested.
+HELD_BYTES = 64 << 20
 
 _BLOCK_SCHEMA = "member string, first_line_no bigint, n_lines bigint, text string, problem string"
 _BLOCK_TYPE = pa.struct(
@@ -110,8 +112,7 @@ def _scan(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     scan = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(folder)
     read = scan.select(file_name(), *columns)
     # Spark lists empty files but doesn't scan them, and an empty download must be reported.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    empty = listed.select(file_name("uri")).join(read.select("file_name"), "file_name", "left_anti")
+    empty = listed_files(scan).join(read.select("file_name"), "file_name", "left_anti")
     return read.unionByName(empty, allowMissingColumns=True)
 
 
@@ -140,13 +141,36 @@ def _block_batch(owners: pa.RecordBatch, blocks: list[dict]) -> pa.RecordBatch:
 
 
 def _archive_blocks(content: bytes, block_chars: int) -> Iterator[dict]:
+    """No block leaves before all members have been read to their ends, where checksums are tested.
+
+    An archive that is too large to hold is therefore inflated twice. `zipfile` gives no more of a
+    member than its stated size, so a false size can't overfill the memory.
+    """
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        members = _verified_members(archive)
+        members = _data_members(archive)
+        blocks = _text_blocks(archive, members, block_chars)
+        if sum(archive.getinfo(member).file_size for member in members) <= HELD_BYTES:
+            blocks = list(blocks)
+        else:
+            _verify(archive, members)
     except _DAMAGE as error:
         yield {"problem": f"{type(error).__name__}: {error}"}
         return
     yield {"problem": None}
+    yield from blocks
+
+
+def _data_members(archive: zipfile.ZipFile) -> list[str]:
+    """Each data member's path, once. Opening by path gives the last of several that share it."""
+    return [
+        path
+        for path in dict.fromkeys(archive.namelist())
+        if path.rsplit("/", 1)[-1] in (RATINGS_MEMBER, MOVIES_MEMBER)
+    ]
+
+
+def _text_blocks(archive: zipfile.ZipFile, members: list[str], block_chars: int) -> Iterator[dict]:
     for member in members:
         # Universal newlines turn CRLF and CR into LF.
         with io.TextIOWrapper(archive.open(member), "utf-8", errors="replace") as reader:
@@ -158,18 +182,8 @@ def _archive_blocks(content: bytes, block_chars: int) -> Iterator[dict]:
                 line_no += n_lines
 
 
-def _verified_members(archive: zipfile.ZipFile) -> list[str]:
-    """The paths of the data members, after reading each to its end, where its checksum is tested.
-
-    Opening by path gives the last of several members that share it.
-    """
-    members = [
-        path
-        for path in dict.fromkeys(archive.namelist())
-        if path.rsplit("/", 1)[-1] in (RATINGS_MEMBER, MOVIES_MEMBER)
-    ]
+def _verify(archive: zipfile.ZipFile, members: list[str]) -> None:
     for member in members:
         with archive.open(member) as stream:
             while stream.read(BLOCK_CHARS):
                 pass
-    return members

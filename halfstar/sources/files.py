@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from contextlib import closing
 from functools import partial
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -24,6 +24,18 @@ def file_name(uri: str = "_metadata.file_path") -> Column:
     return F.url_decode(escaped).alias("file_name")
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `file_name` of each file that Spark has listed for `scan`, even of the empty ones.
+
+    The table is made from Spark's own listing inside the JVM, so no path passes through Python.
+    """
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = spark._jsparkSession.createDataset(uris, strings).toDF()
+    return DataFrame(listed, spark).select(file_name("value"))
+
+
 def watch(spark: SparkSession, schema: StructType | str, files_per_batch: int) -> DataStreamReader:
     """A reader of arriving files. By default Spark would skip those last changed a week ago."""
     reader = spark.readStream.schema(schema)

@@ -5,6 +5,7 @@ import io
 import re
 import zipfile
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -160,6 +161,23 @@ def test_folder_with_awkward_file_names(spark, tmp_path):
     assert_same_rows(read, [("a b.zip", SOUND), ("a+%20.zip", None)])
 
 
+def unpacked(content: bytes, held_bytes: int) -> list[dict]:
+    with mock.patch.object(archives, "HELD_BYTES", held_bytes):
+        return list(archives._archive_blocks(content, archives.BLOCK_CHARS))
+
+
+def test_an_archive_that_can_be_held_is_inflated_once():
+    spy = mock.create_autospec(zipfile.ZipFile.open, side_effect=zipfile.ZipFile.open)
+    with mock.patch.object(zipfile.ZipFile, "open", spy):
+        unpacked(SOUND, archives.HELD_BYTES)
+    assert [call.args[1] for call in spy.call_args_list] == ["x/ratings.dat", "x/movies.dat"]
+
+
+def test_an_archive_too_large_to_hold_gives_the_same_blocks():
+    for *_, content in ARCHIVES:
+        assert unpacked(content or b"", 0) == unpacked(content or b"", archives.HELD_BYTES)
+
+
 @settings(max_examples=1500, deadline=None, database=None, derandomize=True)
 @given(
     method=st.sampled_from([0, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA]),
@@ -171,3 +189,5 @@ def test_corrupt_bytes_never_stop_the_job(method, changes):
         content[position % len(content)] = value
     status, *blocks = archives._archive_blocks(bytes(content), archives.BLOCK_CHARS)
     assert status["problem"] is None or not blocks
+    streamed_status, *streamed = unpacked(bytes(content), 0)
+    assert streamed == blocks and bool(streamed_status["problem"]) == bool(status["problem"])

@@ -1,7 +1,7 @@
 """Gradient-boosted trees for a yes-or-no label, trained and applied with DataFrame operations.
 
 Each level of a tree is one aggregation: the gradients summed by node, feature and bin. Only those
-sums reach the driver, and the settings fix their number. A fitted model is a SQL expression.
+sums are collected, and the settings fix their number. A fitted model is a SQL expression.
 """
 
 import math

@@ -68,7 +68,7 @@ def write_step(frame: DataFrame, folder: str, partition_by: Sequence[str] = ())
 def with_starts(frame: DataFrame, order: Sequence[Column | str], size: str) -> DataFrame:
     """Add `start`, the sum of `size` over all rows that come earlier in `order`.
 
-    Rows are summed within ranges of the order, and only the ranges' totals reach the driver.
+    Rows are summed within ranges of the order, and only the ranges' totals are collected.
     """
     ranged = stage(frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     totals = dict(ranged.rows.groupBy("_range").sum(size).collect())

@@ -17,6 +17,7 @@ from halfstar.llm.packing import pack_documents
 from halfstar.llm.quality import drop_low_quality, trusted_ids
 from halfstar.llm.staging import write_step
 from halfstar.llm.tokens import Vocabulary
+from halfstar.sources import files
 from halfstar.sources.scratch import new_scratch_path, scratch_scope
 
 
@@ -61,10 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to scratch Parquet and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to `documents`. Each result is written to scratch Parquet and read again.
+
+    A result is removed once the next is complete, so no more than two are on disk at a time.
+    """
+    docs, spent = read_table(spark, sf_dir, "documents"), None
     for name, apply in STAGES:
         folder = new_scratch_path(spark, name)
         with scratch_scope(spark):
             docs = write_step(apply(spark, docs, sf_dir), folder)
+        if spent is not None:
+            files.remove(spark, spent)
+        spent = folder
     return docs

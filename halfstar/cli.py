@@ -61,8 +61,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     spark = build_session(options.master)
     with scratch_scope(spark):
-        result = _analyse(spark, options) if options.command == "analyse" else _run(spark, options)
-        result.show(options.rows, truncate=60)
+        command = {"analyse": _analyse, "follow": _follow, "run": _run}[options.command]
+        command(spark, options).show(options.rows, truncate=60)
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -71,6 +71,12 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return streams.follow_rating_folder(
+        spark, options.inbox_dir, options.data_dir, options.output_dir, options.every
+    )
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = jobs()[options.job]
     if "output_dir" in inspect.signature(job).parameters:
@@ -93,6 +99,12 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("--whole-genres", action="store_true", help="don't split genre lists")
     analyse.add_argument("--seed", type=int, default=1, help="seed of the split")
 
+    follow = commands.add_parser("follow", parents=[session], help="load arriving rating files")
+    follow.add_argument("inbox_dir", help="folder of '::'-delimited text files")
+    follow.add_argument("data_dir", help="folder that holds movies.parquet")
+    follow.add_argument("output_dir", help="folder for the tables; reuse it to go on")
+    follow.add_argument("--every", type=float, help="seconds between looks; by default look once")
+
     run = commands.add_parser("run", parents=[session], help="run one job over a data folder")
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from `list`")
     run.add_argument("data_dir", help="folder of Parquet input tables")

@@ -11,7 +11,7 @@ from halfstar.concurrency import run_together
 from halfstar.functions import wide
 from halfstar.models.spec import Effect, ModelSpec, Shrinkage
 from halfstar.operators.lookup import KeyedTable, attach, keyed_in_place
-from halfstar.sources.tables import Table
+from halfstar.sources.tables import VersionedTable
 
 _SHRINKAGE_TYPE = "map<string, struct<lam: double, damped: boolean>>"
 _SAVED_SCHEMA = (
@@ -53,7 +53,7 @@ class AdditiveModel:
         listing = reduce(DataFrame.unionByName, effects, mean)
         return listing.select("effect", "level", "n", "estimate")
 
-    def save(self, table: Table, tag: str | None = None) -> None:
+    def save(self, table: VersionedTable, tag: str | None = None) -> None:
         """Write the model in one step, as a row for the mean and one for each key of an effect."""
         entries = [
             f"'{name}', struct({wide.double(shrinkage.lam)}, {shrinkage.damped})"
@@ -68,14 +68,14 @@ class AdditiveModel:
         table.replace(saved, tag)
 
     @staticmethod
-    def withdraw(table: Table, tag: str | None = None) -> None:
+    def withdraw(table: VersionedTable, tag: str | None = None) -> None:
         """Leave `table` without a model, so that an earlier one isn't taken for the current."""
         table.replace(table.spark.createDataFrame([], _SAVED_SCHEMA), tag)
 
     @classmethod
-    def load(cls, table: Table) -> "AdditiveModel":
-        """The model that was last saved to `table`."""
-        saved = table.read(_SAVED_SCHEMA)
+    def load(cls, table: VersionedTable, version: int | None = None) -> "AdditiveModel":
+        """The last model saved to `table`, or an earlier `version`. Later saves don't affect it."""
+        saved = table.read(_SAVED_SCHEMA, version)
         mean = saved.where("effect = 'mu'").first()
         if mean is None:
             raise FileNotFoundError(f"No model has been saved in {table.path}")

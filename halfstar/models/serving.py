@@ -10,7 +10,7 @@ from halfstar.models.spec import GENRE, ITEM, USER, YEAR
 from halfstar.operators.facts import movie_attributes
 from halfstar.operators.lookup import attach, keyed
 from halfstar.sources.scratch import freeze
-from halfstar.sources.tables import Table
+from halfstar.sources.tables import BaseTable, VersionedTable
 
 _LEDGER_SCHEMA = "event_id bigint, user_id bigint, item_id bigint, rating double, model_rows bigint"
 
@@ -50,7 +50,7 @@ def score_events(model: AdditiveModel, events: DataFrame, movies: DataFrame) ->
 
 
 def update_saved_model(
-    saved: Table, ledger: Table, history: DataFrame, events: DataFrame
+    saved: VersionedTable, ledger: BaseTable, history: DataFrame, events: DataFrame
 ) -> AdditiveModel:
     """Add the `events` that a saved model of movie and user effects hasn't had, and save it again.
 
@@ -65,6 +65,7 @@ def update_saved_model(
     if model.spec.effects != (ITEM, USER) or model.spec.item.damped:
         raise ValueError("Only a model of undamped movie and user effects can be updated")
 
+    ledger.resume()
     unseen = events.dropDuplicates(["event_id"]).join(
         ledger.read(_LEDGER_SCHEMA), "event_id", "left_anti"
     )

@@ -1,10 +1,11 @@
 """Merging new ratings and catalogue lines into stored ones.
 
 Winners are picked by aggregates, not windows, so a key with very many candidates is reduced in
-the tasks that read them. Every merge gives the same result when it is applied again.
+the tasks that read them. Every merge gives the same result when it is applied again. Merged tables
+are clustered by their key, so a merge reads and writes only the files that its keys fall into.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from halfstar.operators.facts import RATING_COLUMNS, build_numbered_facts, numbered_catalog
 from halfstar.operators.lookup import KeyedTable, attach, having, keyed, lacking
 from halfstar.sources.delimited import parse_movies
+from halfstar.sources.key_ranges import cluster, covering
 from halfstar.sources.scratch import freeze
-from halfstar.sources.tables import Table
+from halfstar.sources.tables import BaseTable, Batches, Schema
 
-_PAIR = ["user_id", "item_id"]
+PAIR = ["user_id", "item_id"]
 # Of several ratings of one pair, the greatest by these columns wins; null is lowest.
 _PRECEDENCE = ("ts", "event_id", "rating")
 
@@ -24,18 +26,18 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     """The winning row of each user and movie. Rows that are no events get a null `event_id`."""
     if "event_id" not in ratings.columns:
         ratings = ratings.withColumn("event_id", F.lit(None).cast("bigint"))
-    winners = ratings.groupBy(*_PAIR).agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"))
-    return winners.select(*_PAIR, "winner.rating", "winner.ts", "winner.event_id")
+    winners = ratings.groupBy(*PAIR).agg(F.max(F.struct(*_PRECEDENCE)).alias("winner"))
+    return winners.select(*PAIR, "winner.rating", "winner.ts", "winner.event_id")
 
 
-def merge_ratings(table: Table, events: DataFrame) -> DataFrame:
+def merge_ratings(table: BaseTable, events: DataFrame) -> DataFrame:
     """Bring a table of `latest_ratings` up to date, and return it with each row's `outcome`."""
-    stored, precedence = table.read(), F.struct(*_PRECEDENCE)
-    new = keyed(latest_ratings(events), *_PAIR)
-    old = having(stored, new).select(*_PAIR, precedence.alias("old"))
-    winners = new.frame.join(old, _PAIR, "left").where(F.isnull("old") | (precedence > old.old))
+    new, precedence = keyed(latest_ratings(events), *PAIR), F.struct(*_PRECEDENCE)
+    stored = find_rows(table, new)
+    old = stored.select(*PAIR, precedence.alias("old"))
+    winners = new.frame.join(old, PAIR, "left").where(F.isnull("old") | (precedence > old.old))
     outcome = F.when(F.isnull("old"), "inserted").otherwise("updated").alias("outcome")
-    changes = keyed(winners.select(*stored.columns, outcome), *_PAIR)
+    changes = keyed(winners.select(*stored.columns, outcome), *PAIR)
     replace_rows(table, changes, changes.frame.drop("outcome"))
     return attach(table.read(), changes.select("outcome")).fillna({"outcome": "kept"})
 
@@ -67,35 +69,65 @@ def merge_catalog(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     )
 
 
-def refresh_facts(table: Table, movies: DataFrame) -> KeyedTable:
+def refresh_facts(table: BaseTable, movies: DataFrame) -> KeyedTable:
     """Rebuild those rows of a stored fact table that disagree with their entry in `movies`.
 
     Returns the movies that were rebuilt. Both what is stale and the ratings to rebuild it from are
     read from the table itself, so it doesn't matter who loaded it or where a job has stopped.
     """
-    facts, catalog = table.read(), numbered_catalog(movies)
-    labels = catalog.frame.columns
+    catalog = numbered_catalog(movies)
+    facts, labels = _rows_near(table, catalog), catalog.frame.columns
     found = freeze(facts.groupBy(*labels).count().join(movies, "item_id", "left_semi"))
     n_ratings = found.where("genre_no = 1").groupBy("item_id").agg(F.sum("count").alias("count"))
     wanted = catalog.frame.join(n_ratings, "item_id")
     differences = found.exceptAll(wanted).union(wanted.exceptAll(found))
     stale = keyed(differences.select("item_id").distinct(), "item_id")
-    ratings = having(facts.where("genre_no = 1").select(*RATING_COLUMNS), stale)
+    ratings = find_rows(table, stale).where("genre_no = 1").select(*RATING_COLUMNS)
     replace_rows(table, stale, build_numbered_facts(ratings, catalog))
     return stale
 
 
+def find_rows(table: BaseTable, keys: KeyedTable, schema: Schema = None) -> DataFrame:
+    """The rows of `table` that have one of `keys`. A file whose range holds none isn't opened."""
+    return having(_rows_near(table, keys, schema), keys)
+
+
 def replace_rows(
-    table: Table, keys: KeyedTable, rows: DataFrame, batches: Mapping[str, int] | None = None
+    table: BaseTable, keys: KeyedTable, rows: DataFrame, batches: Batches = None
 ) -> None:
-    """Put `rows` in place of all rows of `table` that have one of `keys`, in one step.
+    """Put `rows`, which have only `keys`, in place of all rows of `table` with those, in one step.
 
-    Only the files that hold such a row are written again, and without keys nothing is.
+    Only the files whose recorded range takes one of the keys are read and written again, and
+    without keys nothing is. Files without a range, such as appended ones, have their key columns
+    searched. What else they hold joins the clustered files if all of those are rewritten anyway.
     """
-    if not table.exists():
-        table.append(rows, batches)
-    elif keys.n_rows:
-        located = table.read(rows.schema).select(*keys.keys, "_metadata.file_name")
-        names = [name for (name,) in having(located, keys).select("file_name").distinct().collect()]
-        others = lacking(table.read_files(names, rows.schema), keys)
-        table.rewrite(names, rows.unionByName(others), batches)
+    commit = table.resume()
+    if commit.number and not keys.n_rows:
+        return
+    ranged = {file.name: file for file in commit.ranged_files(keys.keys)}
+    taken = covering(list(ranged.values()), keys.select().frame, or_nearest=True)
+    beside = [ranged[name] for name in ranged.keys() - taken]
+    loose = _holding(table, [f.name for f in commit.files if f.name not in ranged], keys)
+
+    def others(names: list[str]) -> DataFrame | None:
+        return lacking(table.read_files(names, rows.schema), keys) if names else None
+
+    merged, apart = (taken, loose) if beside else (taken + loose, [])
+    content = rows.unionByName(others(merged)) if merged else rows
+    table.rewrite(taken + loose, others(apart), cluster(content, keys.keys, beside), batches)
+
+
+def _rows_near(table: BaseTable, keys: KeyedTable, schema: Schema = None) -> DataFrame:
+    """All rows of the files that may hold one of `keys`."""
+    commit = table.last_commit()
+    ranged = commit.ranged_files(keys.keys)
+    loose = sorted({file.name for file in commit.files} - {file.name for file in ranged})
+    return table.read_files([*covering(ranged, keys.select().frame), *loose], schema)
+
+
+def _holding(table: BaseTable, names: list[str], keys: KeyedTable) -> list[str]:
+    """Those of the named files that have a row with one of `keys`."""
+    if not names:
+        return []
+    located = table.read_files(names).select(*keys.keys, F.expr("_metadata.file_name AS _file"))
+    return [name for (name,) in having(located, keys).select("_file").distinct().collect()]

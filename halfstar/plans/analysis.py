@@ -100,7 +100,7 @@ def _compare(outputs: Outputs) -> None:
         lambda: outputs.write("lambda_curve", compared.curve),
         lambda: outputs.write("effect_histograms", effect_distributions(models["model"])),
         *(
-            partial(m.save if m else AdditiveModel.withdraw, outputs.table(name), outputs.tag)
+            partial(m.save if m else AdditiveModel.withdraw, outputs.versioned(name), outputs.tag)
             for name, m in models.items()
         ),
     )

@@ -18,7 +18,7 @@ from halfstar.sources.tables import Outputs
 def fit_bias_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the mean and the four unshrunk effects on the training set, and save them as `model`."""
     model = fit(Inputs(spark, data_dir).split().train, ModelSpec.plain())
-    model.save(Outputs(spark, output_dir).table("model"))
+    model.save(Outputs(spark, output_dir).versioned("model"))
     return model.coefficients()
 
 
@@ -27,7 +27,7 @@ def regularized_effects(
 ) -> DataFrame:
     """Fit the shrunk model on all ratings, and save it for use as `regularized_model`."""
     model = fit(Inputs(spark, data_dir).stored_facts(), ModelSpec.regularized(lam))
-    model.save(Outputs(spark, output_dir).table("regularized_model"))
+    model.save(Outputs(spark, output_dir).versioned("regularized_model"))
     return model.coefficients()
 
 
@@ -81,9 +81,9 @@ def final_model_predictions(
     lam = sweeps.best_lambda(outputs.write("regularized_score", curve.where("is_best")))
     model = family.model(ModelSpec.regularized(LAMBDAS[0] if lam is None else lam))
     if lam is None:
-        AdditiveModel.withdraw(outputs.table("regularized_model"))
+        AdditiveModel.withdraw(outputs.versioned("regularized_model"))
     else:
-        model.save(outputs.table("regularized_model"))
+        model.save(outputs.versioned("regularized_model"))
     return model.predict(split.validation.where(F.lit(lam is not None))).select(
         *RATING_COLUMNS,
         "genre",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
+from halfstar.models.additive import AdditiveModel
 from halfstar.models.fitting import fit
 from halfstar.models.serving import score_events
 from halfstar.models.spec import ModelSpec
@@ -12,7 +13,7 @@ from halfstar.operators.ranking import TIE_DECIMALS
 from halfstar.plans import streams, warehouse
 from halfstar.plans.inputs import Inputs
 from halfstar.sources.scratch import freeze, store
-from halfstar.sources.tables import Outputs
+from halfstar.sources.tables import Outputs, VersionedTable
 
 
 def retrain_and_promote(
@@ -23,14 +24,14 @@ def retrain_and_promote(
     Rating files and catalogue corrections are loaded into `facts` and `catalog`, and bad lines set
     aside. `model_current` learns from the stored tables alone, and `model_candidate` from `facts`.
     Their errors go to `model_comparison` and the winner to `serving_model`; a tie changes nothing.
-    Every step may be stopped or repeated.
+    Every step may be stopped or repeated. A model whose training rows are unchanged is neither
+    fitted nor published again, and a promotion never disturbs a job that has loaded a model.
     """
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
     events = store(inputs.events.dropDuplicates(["event_id"]))
 
     def contend(name: str, facts: DataFrame, movies: DataFrame) -> DataFrame:
-        model = fit(facts, ModelSpec.plain())
-        model.save(outputs.table(f"model_{name}"))
+        model = _fit_unless_saved(outputs.versioned(f"model_{name}"), facts)
         return freeze(score_events(model, events, movies).select(F.lit(name).alias("model"), "*"))
 
     current, candidate = run_together(
@@ -43,14 +44,28 @@ def retrain_and_promote(
     winner = scores.orderBy(*by_error).first().model
     marked = scores.withColumn("is_serving", F.col("model") == winner)
     comparison = outputs.write("model_comparison", marked)
-    outputs.write("serving_model", outputs.table(f"model_{winner}").read())
+    best, serving = outputs.versioned(f"model_{winner}"), outputs.versioned("serving_model")
+    if (tag := best.last_commit().tag) != serving.last_commit().tag:
+        serving.replace(best.read(), tag)
     return comparison
 
 
+def _fit_unless_saved(saved: VersionedTable, facts: DataFrame) -> AdditiveModel:
+    """The model of `facts`. It is saved under a digest of its training rows, in any order."""
+    spec = ModelSpec.plain()
+    row_hash = F.xxhash64("rating", *(effect.key for effect in spec.effects))
+    digest = "{}:{}".format(*facts.agg(F.count("*"), F.sum(row_hash.cast("decimal(28)"))).first())
+    if saved.last_commit().tag == digest:
+        return AdditiveModel.load(saved)
+    model = fit(facts, spec)
+    model.save(saved, digest)
+    return model
+
+
 def _load_deliveries(inputs: Inputs, outputs: Outputs) -> tuple[DataFrame, DataFrame]:
     """The fact table and the catalogue, with all delivered lines in them."""
     facts = outputs.table("facts")
-    facts.read_or_create(inputs.numbered_facts)
+    facts.read_or_create(inputs.numbered_facts, cluster_by=["item_id"])
     streams.stream_ingest_rating_files(inputs.spark, inputs.data_dir, outputs.folder)
     catalog = warehouse.upsert_catalog(inputs.spark, inputs.data_dir, outputs.folder)
     refresh_facts(facts, catalog)

@@ -3,23 +3,61 @@
 Run again with the same `output_dir`, each goes on from where it stopped.
 """
 
+from threading import Event
+
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.plans.inputs import Inputs
 from halfstar.plans.prediction import history_model
+from halfstar.sources import files
 from halfstar.sources.dataset import stream_input
+from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.tables import Outputs
-from halfstar.streaming import feed, rating_files
+from halfstar.streaming import feed
+from halfstar.streaming.rating_files import RatingLoader
 
 
 def stream_ingest_rating_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Validate and enrich the lines of arriving rating files, and append each to `facts` once."""
-    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
-    lines = rating_files.deliver_lines(inputs.table("rating_lines"), outputs)
-    rating_files.start_loading(lines, inputs.movies, outputs).awaitTermination()
-    return rating_files.loaded_facts(outputs)
+    """Validate and enrich the lines of arriving rating files, and append each to `facts` once.
+
+    Lines arrive as '::'-delimited text files in the folder `rating_files`, or as further files of
+    the table `rating_lines`. A data folder needs only one of the two. A run opens only the files
+    that are new or have changed.
+    """
+    loader = RatingLoader(Outputs(spark, output_dir), Inputs(spark, data_dir).movies)
+    names = {"text": "rating_files", "parquet": "rating_lines.parquet"}
+    sources = {format: files.join(data_dir, name) for format, name in names.items()}
+    present = {format: path for format, path in sources.items() if files.exists(spark, path)}
+    if not present:
+        raise FileNotFoundError(f"{data_dir} has neither {' nor '.join(names.values())}")
+    for format, path in present.items():
+        loader.announce(path, format)
+    loader.catch_up()
+    return loader.facts()
+
+
+def follow_rating_folder(
+    spark: SparkSession,
+    inbox_dir: str,
+    data_dir: str,
+    output_dir: str | None = None,
+    seconds: float | None = None,
+    stop: Event | None = None,
+) -> DataFrame:
+    """Load the text files in `inbox_dir` into `facts`, and return what each file has given.
+
+    With `seconds`, look for more files that often, until `stop` is set. `data_dir` has `movies`.
+    """
+    outputs, stop = Outputs(spark, output_dir), stop or Event()
+    while True:
+        loader = RatingLoader(outputs, Inputs(spark, data_dir).movies)
+        with scratch_scope(spark):
+            loader.announce(inbox_dir, "text")
+            loader.catch_up()
+        if seconds is None or stop.wait(seconds):
+            return loader.delivered_files()
 
 
 def stream_latest_ratings(

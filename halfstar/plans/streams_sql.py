@@ -1,10 +1,16 @@
 """DuckDB SQL for what the streaming jobs hold once everything has arrived."""
 
-from halfstar.plans.ingestion_sql import ACCEPTED_RATINGS
+from halfstar.plans.ingestion_sql import ACCEPTED_RATINGS, CHECKED_LINES
 from halfstar.plans.inputs_sql import EVENTS, ITEM_USER_MODEL, facts
 
 LOADED_FACTS = f"""WITH accepted AS ({ACCEPTED_RATINGS}) {facts("accepted")}"""
 
+DELIVERED_FILES = f"""
+    WITH {CHECKED_LINES}
+    SELECT file_name, count(*) AS n_lines, count(*) - count(reason) AS n_loaded,
+        count(reason) AS n_rejected
+    FROM checked_lines GROUP BY file_name"""
+
 LATEST_RATINGS = f"""
     WITH {EVENTS}
     SELECT user_id, item_id, event_id, rating, ts, count(*) OVER pair AS n_events

@@ -55,7 +55,7 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     """
     inputs = Inputs(spark, data_dir)
     table = Outputs(spark, output_dir).table("latest_ratings")
-    table.read_or_create(lambda: merge.latest_ratings(inputs.ratings))
+    table.read_or_create(lambda: merge.latest_ratings(inputs.ratings), cluster_by=merge.PAIR)
     return merge.merge_ratings(table, inputs.events).drop("event_id")
 
 
@@ -79,12 +79,14 @@ def refresh_fact_table(
     """Replace, in `facts`, the rows of the movies that delivered catalogue files add or correct.
 
     The table is built from the stored catalogue first if it doesn't exist. `refreshed` marks the
-    movies whose entry differs from that catalogue's, and any others that had to be rebuilt.
+    movies whose entry differs from that catalogue's, whatever earlier runs have done. The movies
+    that this run had to rebuild are listed in `rebuilt_movies`.
     """
-    inputs, table = Inputs(spark, data_dir), Outputs(spark, output_dir).table("facts")
-    table.read_or_create(inputs.numbered_facts)
-    rebuilt = merge.refresh_facts(table, inputs.delivered_movies)
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    table = outputs.table("facts")
+    table.read_or_create(inputs.numbered_facts, cluster_by=["item_id"])
+    outputs.write("rebuilt_movies", merge.refresh_facts(table, inputs.delivered_movies).frame)
     catalog = merge.merge_catalog(inputs.movies, inputs.delivered_movies)
-    changed = catalog.where("outcome != 'kept'").select("item_id").union(rebuilt.frame).distinct()
-    marks = keyed(changed.withColumn("refreshed", F.lit(True)), "item_id")
-    return attach(table.read(), marks).select(*FACT_COLUMNS, "refreshed").fillna(False)
+    changed = catalog.where("outcome != 'kept'").selectExpr("item_id", "true AS refreshed")
+    marked = attach(table.read(), keyed(changed, "item_id"))
+    return marked.select(*FACT_COLUMNS, "refreshed").fillna(False)

@@ -3,10 +3,13 @@
 Neither has a header or quoting, and a bad line never stops a job.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.sources import files
+from halfstar.sources.scratch import store
 
 SEPARATOR = "::"
 
@@ -23,12 +26,26 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("line string").text(folder).select(files.file_name(), "line")
 
 
-def stream_lines(
-    spark: SparkSession, folder: str, files_per_batch: int = files.FILES_PER_BATCH
-) -> DataFrame:
-    """Like `read_lines`, as a stream that picks up files as they arrive."""
-    reader = files.watch(spark, "line string", files_per_batch)
-    return reader.text(folder).select(files.file_name(), "line")
+def read_numbered_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The `file_name`, `line_no` from 1 and `line` of every line of the text files at `paths`.
+
+    A large file is still read by many tasks. Each numbers the lines of its own block, and a table
+    with one row for each block then shifts those numbers.
+    """
+    scan = spark.read.schema("line string").text([files.literal(path) for path in paths])
+    block = F.expr("_metadata.file_block_start AS block")
+    row = F.monotonically_increasing_id().alias("row")
+    lines = store(scan.select(files.file_name(), block, row, "line"))
+    blocks = lines.groupBy("file_name", "block").agg(F.expr("count(1) n"), F.expr("max(row) last"))
+    n_so_far = F.sum("n").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = blocks.select("file_name", "block", (n_so_far - F.col("last")).alias("shift"))
+    numbered = lines.join(shifts, ["file_name", "block"])
+    return numbered.selectExpr("file_name", "row + shift AS line_no", "line")
+
+
+def is_rating_line() -> Column:
+    """Whether the column `line` holds a rating that can be loaded."""
+    return _matches(F.col("line"), _RATING_LINE)
 
 
 def accepted_ratings(lines: DataFrame) -> DataFrame:
@@ -38,7 +55,7 @@ def accepted_ratings(lines: DataFrame) -> DataFrame:
     """
     # Splitting at single colons needs no regular expression. Every other piece is then empty.
     pieces = F.split("line", ":", 7)
-    return lines.where(_matches(F.col("line"), _RATING_LINE)).select(
+    return lines.where(is_rating_line()).select(
         F.get(pieces, 0).try_cast("bigint").alias("user_id"),
         F.get(pieces, 2).try_cast("bigint").alias("item_id"),
         F.get(pieces, 4).try_cast("double").alias("rating"),
@@ -56,7 +73,7 @@ def rejected_ratings(lines: DataFrame) -> DataFrame:
         .when(~_matches(F.get(fields, 2), _DECIMAL_NUMBER), "rating_format")
         .otherwise("rating_scale")
     )
-    return lines.where(~_matches(F.col("line"), _RATING_LINE)).withColumn("reason", reason)
+    return lines.where(~is_rating_line()).withColumn("reason", reason)
 
 
 def parse_movies(lines: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Paths and folders on whatever file system the session is configured for."""
 
+import re
 from collections.abc import Iterable
 from contextlib import closing
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """`path` as Spark's readers need it if none of its characters is meant as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def file_name(uri: str = "_metadata.file_path") -> Column:
     """The name of the file in a column of URIs, by default of the file that a row was read from."""
     escaped = F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))
@@ -36,6 +41,12 @@ def listed_files(scan: DataFrame) -> DataFrame:
     return DataFrame(listed, spark).select(file_name("value"))
 
 
+def listing(spark: SparkSession, location: str) -> DataFrame:
+    """The `path`, `n_bytes` and time `modified` of each visible, non-empty file. None is opened."""
+    scan = spark.read.format("binaryFile").load(literal(location))
+    return scan.selectExpr("path", "length AS n_bytes", "modificationTime AS modified")
+
+
 def watch(spark: SparkSession, schema: StructType | str, files_per_batch: int) -> DataStreamReader:
     """A reader of arriving files. By default Spark would skip those last changed a week ago."""
     reader = spark.readStream.schema(schema)
@@ -44,7 +55,7 @@ def watch(spark: SparkSession, schema: StructType | str, files_per_batch: int) -
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds `path`, and the path in its terms."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -54,6 +65,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toString()
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """Like `qualify`, as a path for Spark rather than as an escaped URI."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     file_system, hadoop_path = locate(spark, path)
@@ -90,15 +107,21 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
-def move_within(spark: SparkSession, folder: str, moves: Iterable[tuple[str, str]]) -> None:
-    """Rename files below `folder`, in order. Moves that have been made already are skipped."""
-    file_system, root = locate(spark, folder)
-    below = partial(spark._jvm.org.apache.hadoop.fs.Path, root)
+def move(spark: SparkSession, source: str, target: str) -> bool:
+    """Rename a file or folder unless `target` exists, and say whether it was renamed."""
+    file_system, new_path = locate(spark, target)
+    if file_system.exists(new_path):
+        return False
+    file_system.mkdirs(new_path.getParent())
+    if not file_system.rename(locate(spark, source)[1], new_path):
+        raise OSError(f"Can't move {source} to {target}")
+    return True
+
+
+def move_within(spark: SparkSession, folder: str, moves: Iterable[Iterable[str]]) -> None:
+    """Rename entries below `folder`, in order. Moves that have been made already are skipped."""
     for source, target in moves:
-        if not file_system.exists(new_path := below(target)):
-            file_system.mkdirs(new_path.getParent())
-            if not file_system.rename(below(source), new_path) and not file_system.exists(new_path):
-                raise OSError(f"Can't move {source} to {target} in {folder}")
+        move(spark, join(folder, source), join(folder, target))
 
 
 def remove(spark: SparkSession, path: str) -> None:

@@ -1,163 +1,323 @@
-"""Output tables that any reader can open, and that a stopped or repeated job can't damage.
+"""Output tables that a stopped or repeated job can't damage, and that nobody sees half written.
 
-A table's folder holds exactly its current data files. A write first goes to a hidden folder, then
-records in `_log` which files are to move in and out, and only then moves them. It counts from the
-moment of that record: if the job stops among the moves, the next use of the table finishes them.
-A table takes one writer at a time.
+A write puts new files into a hidden folder, and then adds a record that lists every file of the
+new version. That one step publishes it. A read takes its files from one record and changes
+nothing, so it needs no write access and can run beside a writer. A table takes one writer at a
+time; of two, the later one fails.
 
-Replaced files that the same run wrote are removed. Those of earlier runs are never removed, and
-stay under `_superseded`.
+There are two kinds. A `VersionedTable` leaves each file where it was written, so a reader keeps
+its version for as long as it likes. A `Table` also shows its current files in a plain folder.
 """
 
-import json
-import re
+import posixpath
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
-from typing import NamedTuple
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from halfstar.concurrency import run_together
 from halfstar.sources import files
+from halfstar.sources.commits import Commit, CommitLog, DataFile, WriteConflict
+from halfstar.sources.key_ranges import Clustered, cluster, measure
 from halfstar.sources.scratch import new_scratch_path
 
-# Once this many writes have left small files, the next one merges them.
+# Once this many appends have left small files, the next one merges them.
 MAX_SMALL_WRITES = 16
 _SMALL_BYTES = 8 << 20
 
-_DATA_FILE = re.compile(r"v(\d+)-part-.*")
 _CSV = {"header": True, "escape": '"'}
 _WRITE_OPTIONS = {
     "csv": {**_CSV, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False},
 }
 # An empty CSV field is null in any case; naming another null value keeps quoted "" apart from it.
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\0"}}
+_WITHOUT_MARKER_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
 
-
-class Commit(NamedTuple):
-    """One write to a table, and the `moves` within the table's folder that publish it.
-
-    `tag` lets a job recognise a write that it has already made. `batches` has the last batch from
-    each stream that feeds the table, and is handed on from write to write.
-    """
-
-    number: int
-    tag: str | None
-    batches: dict[str, int]
-    moves: list[tuple[str, str]]
+Schema = StructType | str | None
+Batches = Mapping[str, int] | None
 
 
 @dataclass(frozen=True)
-class Table:
-    """The table in the folder `path`."""
+class BaseTable(ABC):
+    """What both kinds of table can do."""
 
     spark: SparkSession
     path: str
     format: str = "parquet"
-    _own_files: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
-    def replace(self, frame: DataFrame, tag: str | None = None) -> DataFrame:
-        """Make `frame` the table's content, and return it as read back."""
-        self._write(frame, list(self.data_files()), tag, {})
-        return self.read(frame.schema)
+    def read(self, schema: Schema = None) -> DataFrame:
+        """The current version. Given a schema, a table that was never written reads as empty."""
+        commit = self.last_commit()
+        return self._scan(commit, commit.files, schema)
 
-    def append(
-        self, frame: DataFrame, batches: Mapping[str, int] | None = None, compact: bool = True
-    ) -> None:
+    def read_files(self, names: Collection[str], schema: Schema = None) -> DataFrame:
+        """The rows of some of the `data_files`."""
+        commit = self.last_commit()
+        return self._scan(commit, self._named(commit, names), schema)
+
+    def data_files(self) -> dict[str, DataFile]:
+        """The files of the current version, by name."""
+        return {file.name: file for file in self.last_commit().files}
+
+    def exists(self) -> bool:
+        """Whether any version has been published."""
+        return bool(self._log.numbers())
+
+    def last_commit(self) -> Commit:
+        """The record of the current version."""
+        return self._log.read()
+
+    def replace(
+        self,
+        frame: DataFrame,
+        tag: str | None = None,
+        batches: Batches = None,
+        cluster_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Make `frame` the table's content, and return it as read back.
+
+        With `cluster_by`, each file gets one range of these keys, and merges skip files by it.
+        """
+        content = (None, cluster(frame, cluster_by)) if cluster_by else (frame, None)
+        commit = self._write(*content, self.data_files(), tag, batches)
+        return self._scan(commit, commit.files, None)
+
+    def append(self, frame: DataFrame, batches: Batches = None, compact: bool = True) -> None:
         """Add the rows of `frame`. A table that is read as a stream of files can't be compacted."""
-        if compact:
-            self.rewrite([], frame, batches)
-        else:
-            self._write(frame, [], None, batches or {})
+        small = [f for f in self.last_commit().files if f.low is None and f.n_bytes < _SMALL_BYTES]
+        names = []
+        if compact and len({file.write for file in small}) >= MAX_SMALL_WRITES:
+            names = [file.name for file in small]
+            frame = frame.unionByName(self.read_files(names, frame.schema)).hint("rebalance")
+        self.rewrite(names, frame, batches=batches)
 
     def rewrite(
-        self, names: Sequence[str], frame: DataFrame, batches: Mapping[str, int] | None = None
+        self,
+        names: Collection[str],
+        frame: DataFrame | None = None,
+        clustered: Clustered | None = None,
+        batches: Batches = None,
     ) -> None:
-        """Put the rows of `frame` in place of the named data files, and leave the others alone."""
-        sizes = self.data_files()
-        small = [name for name in sizes.keys() - set(names) if sizes[name] < _SMALL_BYTES]
-        if len({_DATA_FILE.fullmatch(name)[1] for name in small}) >= MAX_SMALL_WRITES:
-            frame = frame.unionByName(self.read_files(small, frame.schema)).hint("rebalance")
-            names = [*names, *small]
-        self._write(frame, names, None, batches or {})
-
-    def read(self, schema: StructType | str | None = None) -> DataFrame:
-        """The table's content, until the next write replaces its files.
-
-        Given a schema, a table that was never written reads as empty.
-        """
-        if self.exists():
-            return self._load([self.path], schema)
-        if schema is None:
+        """Put new rows in place of the named data files, and leave the other files alone."""
+        self._write(frame, clustered, names, None, batches)
+
+    def read_or_create(
+        self, first_content: Callable[[], DataFrame], cluster_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """The table's content, after writing `first_content()` if it has never been written."""
+        if self.resume().number:
+            return self.read()
+        return self.replace(first_content(), cluster_by=cluster_by)
+
+    def resume(self) -> Commit:
+        """The last commit, for a writer: what a stopped writer has left undone is done first."""
+        return self.last_commit()
+
+    @property
+    @abstractmethod
+    def _home(self) -> str:
+        """The folder for the table's records, and for its files as they are written."""
+
+    @abstractmethod
+    def _locate(self, commit: Commit, wanted: Sequence[DataFile]) -> list[str]:
+        """Where some files of a version are now."""
+
+    def _publish(self, commit: Commit, last: Commit, write: str) -> Commit:
+        """Make `commit`, whose new files are in the folder `write`, the successor of `last`."""
+        self._log.add(commit)
+        return commit
+
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, files.join(self._home, "_log"))
+
+    def _write(
+        self,
+        frame: DataFrame | None,
+        clustered: Clustered | None,
+        replaced: Collection[str],
+        tag: str | None,
+        batches: Batches,
+    ) -> Commit:
+        last = self.resume()
+        leaving = set(self._named(last, replaced))
+        kept = [file for file in last.files if file not in leaving and file.n_rows != 0]
+        write, added = f"_data/{last.number + 1:06d}-{uuid.uuid4().hex[:12]}", []
+        schema, keys = (clustered.rows if clustered else frame).schema, last.clustered_by
+        if clustered:
+            keys, written = clustered.keys, self._save(clustered.rows, write)
+            added = measure(self._load([files.join(self._home, write)], schema), keys, written)
+            if not last.ranged_files(keys):
+                kept = [file._replace(low=None, high=None) for file in kept]
+        if frame is not None:
+            measured = {file.name for file in added}
+            added += [file for file in self._save(frame, write) if file.name not in measured]
+        batches = {**last.batches, **(batches or {})}
+        commit = Commit(last.number + 1, tag, batches, kept + added, schema.jsonValue(), keys)
+        return self._publish(commit, last, write)
+
+    def _save(self, frame: DataFrame, write: str) -> list[DataFile]:
+        """Add `frame` to the folder of a write, and list all data files that are then in it."""
+        folder = files.join(self._home, write)
+        writer = frame.write.format(self.format).options(**_WRITE_OPTIONS.get(self.format, {}))
+        writer.options(**_WITHOUT_MARKER_FILE).mode("append").save(folder)
+        sizes = sorted(files.list_sizes(self.spark, folder).items())
+        return [DataFile(name, write, size) for name, size in sizes if name.startswith("part-")]
+
+    def _named(self, commit: Commit, names: Collection[str]) -> list[DataFile]:
+        by_name = {file.name: file for file in commit.files}
+        if not by_name.keys() >= set(names):
+            raise WriteConflict(f"Another writer has replaced files of {self.path}")
+        return [by_name[name] for name in names]
+
+    def _scan(self, commit: Commit, wanted: Sequence[DataFile], schema: Schema) -> DataFrame:
+        if schema is None and commit.schema is None:
             raise FileNotFoundError(f"No table has been written in {self.path}")
-        return self._load([], schema)
+        paths = self._locate(commit, wanted)
+        return self._load(paths, schema or StructType.fromJson(commit.schema))
 
-    def read_files(self, names: Sequence[str], schema: StructType | str) -> DataFrame:
-        """The rows of some of the `data_files`."""
-        return self._load([self._inside(name) for name in names], schema)
+    def _load(self, paths: list[str], schema: Schema) -> DataFrame:
+        reader = self.spark.read.options(**_READ_OPTIONS.get(self.format, {}))
+        return reader.load([files.literal(path) for path in paths], self.format, schema)
 
-    def read_or_create(self, first_content: Callable[[], DataFrame]) -> DataFrame:
-        """The table's content, after writing `first_content()` if it has never been written."""
-        return self.read() if self.exists() else self.replace(first_content())
 
-    def data_files(self) -> dict[str, int]:
-        """The name and size of each file of the current content."""
-        sizes = files.list_sizes(self.spark, self.path) if self.exists() else {}
-        return {name: size for name, size in sizes.items() if _DATA_FILE.fullmatch(name)}
+@dataclass(frozen=True)
+class VersionedTable(BaseTable):
+    """A table in the folder `path` whose files never move or go. Right for models in use.
 
-    def exists(self) -> bool:
-        """Whether any write to the table has counted."""
-        return self.last_commit().number > 0
+    A DataFrame that was read from it stays valid whatever is published later. Nothing but the
+    record is renamed, which also suits object stores. Other readers find no rows in the folder.
+    """
 
-    def last_commit(self) -> Commit:
-        """The last write that counts, after finishing it if need be. Number 0 stands for none."""
-        record = max(files.list_names(self.spark, self._inside("_log")), default=None)
-        if record is None:
-            return Commit(0, None, {}, [])
-        commit = Commit(**json.loads(files.read_text(self.spark, self._inside("_log", record))))
-        if record.endswith(".pending"):
-            self._publish(commit)
+    def versions(self) -> list[int]:
+        """The numbers of all versions, from the first to the current one."""
+        return self._log.numbers()
+
+    def read(self, schema: Schema = None, version: int | None = None) -> DataFrame:
+        """A `version` of the table, by default the current one."""
+        commit = self._log.read(version)
+        return self._scan(commit, commit.files, schema)
+
+    def restore(self, version: int) -> None:
+        """Publish an earlier `version` again, under a new number and without copying a file."""
+        last, earlier = self.last_commit(), self._log.read(version)
+        self._log.add(earlier._replace(number=last.number + 1, batches=last.batches))
+
+    @property
+    def _home(self) -> str:
+        return self.path
+
+    def _locate(self, commit: Commit, wanted: Sequence[DataFile]) -> list[str]:
+        return [files.join(self.path, file.write, file.name) for file in wanted]
+
+
+@dataclass(frozen=True)
+class Table(BaseTable):
+    """A table whose current files are the plain folder `path`, which any reader can open.
+
+    The folder is swapped as a whole, or taken away while single files are exchanged. So another
+    reader gets all rows of one version or an error, and never a part. `read` finds the rows even
+    if a writer stopped in between; what it returns is valid until a write replaces its files.
+
+    All else is kept beside the folder, in `_tables/<name>`. Replaced files that the same run wrote
+    are removed. Those of earlier runs never are, and stay there under `_superseded`.
+    """
+
+    _own_writes: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+    _own_commits: list[int] = field(default_factory=list, init=False, repr=False, compare=False)
+
+    def resume(self) -> Commit:
+        commit = self.last_commit()
+        if not self._is_shown(commit):
+            self._show(commit)
         return commit
 
-    def _write(
-        self, frame: DataFrame, replaced: Sequence[str], tag: str | None, batches: Mapping[str, int]
-    ) -> None:
-        last, staging = self.last_commit(), f"_staging/{uuid.uuid4().hex}"
-        writer = frame.write.format(self.format).options(**_WRITE_OPTIONS.get(self.format, {}))
-        writer.save(self._inside(staging))
-
-        number = last.number + 1
-        staged = files.list_names(self.spark, self._inside(staging))
-        added = {name: f"v{number:06d}-{name}" for name in staged if name.startswith("part-")}
-        retired = [*replaced, *([_record(last.number, "json")] if last.number else [])]
-        moves = [(name, f"_superseded/{name}") for name in retired]
-        moves += [(f"{staging}/{name}", new_name) for name, new_name in added.items()]
-        commit = Commit(number, tag, {**last.batches, **batches}, moves)
-
-        draft = f"{staging}/record"
-        files.write_text(self.spark, self._inside(draft), json.dumps(commit._asdict()))
-        files.move_within(self.spark, self.path, [(draft, _record(number, "pending"))])
-        self._publish(commit)
-
-        spent = [f"_superseded/{name}" for name in retired if name in self._own_files]
-        self._own_files.difference_update(retired)
-        self._own_files.update([*added.values(), _record(number, "json")])
-        for name in (staging, *spent):
-            files.remove(self.spark, self._inside(name))
-
-    def _publish(self, commit: Commit) -> None:
-        done = _record(commit.number, "pending"), _record(commit.number, "json")
-        files.move_within(self.spark, self.path, [*commit.moves, done])
-
-    def _inside(self, *names: str) -> str:
-        return files.join(self.path, *names)
-
-    def _load(self, paths: list[str], schema: StructType | str | None) -> DataFrame:
-        reader = self.spark.read.options(**_READ_OPTIONS.get(self.format, {}))
-        return reader.load(paths, self.format, schema)
+    @cached_property
+    def _home(self) -> str:
+        return files.join(self._parent, "_tables", self._name)
+
+    @cached_property
+    def _parent(self) -> str:
+        return posixpath.dirname(files.absolute(self.spark, self.path))
+
+    @cached_property
+    def _name(self) -> str:
+        return posixpath.basename(files.absolute(self.spark, self.path))
+
+    def _locate(self, commit: Commit, wanted: Sequence[DataFile]) -> list[str]:
+        if self._is_shown(commit):
+            return [files.join(self.path, file.name) for file in wanted]
+        hidden = {_bench(commit), *(file.write for file in wanted)}
+        folders = [self.path, *(files.join(self._home, folder) for folder in hidden)]
+        found = {name: at for at in folders for name in files.list_names(self.spark, at)}
+        return [files.join(found.get(file.name, self.path), file.name) for file in wanted]
+
+    def _publish(self, commit: Commit, last: Commit, write: str) -> Commit:
+        staying = {file.name for file in commit.files}
+        retired = [file for file in last.files if file.name not in staying]
+        if len(retired) == len(last.files):
+            moves = self._swap_folder(last, write)
+        else:
+            moves = self._exchange_files(commit, last, write, retired)
+        commit = commit._replace(moves=moves)
+        self._log.add(commit)
+        self._show(commit)
+        self._own_writes.add(write)
+        self._own_commits.append(commit.number)
+        self._tidy(last, write, retired)
+        return commit
+
+    def _swap_folder(self, last: Commit, write: str) -> list[tuple[str, str]]:
+        """Two renames however many files there are. Hidden files of others are taken along."""
+        known = {file.name for file in last.files}
+        foreign = sorted(set(files.list_names(self.spark, self.path)) - known)
+        if any(not name.startswith(("_", ".")) for name in foreign):
+            raise FileExistsError(f"{self.path} holds files that don't belong to the table")
+        old, new = self._at_home(_shelf(last)), self._at_home(write)
+        away = [(self._name, old)] if files.exists(self.spark, self.path) else []
+        along = [(f"{old}/{name}", f"{new}/{name}") for name in foreign]
+        return [*away, *along, (new, self._name)]
+
+    def _exchange_files(
+        self, commit: Commit, last: Commit, write: str, retired: Sequence[DataFile]
+    ) -> list[tuple[str, str]]:
+        """One rename for each file that comes or goes, while the folder is out of sight."""
+        bench, old, new = map(self._at_home, (_bench(commit), _shelf(last), write))
+        going = [(f"{bench}/{f.name}", f"{old}/{f.name}") for f in retired]
+        added = [file.name for file in commit.files if file.write == write]
+        coming = [(f"{new}/{name}", f"{bench}/{name}") for name in added]
+        return [(self._name, bench), *going, *coming, (bench, self._name)]
+
+    def _show(self, commit: Commit) -> None:
+        files.move_within(self.spark, self._parent, commit.moves)
+        files.write_text(self.spark, self._marker(commit.number), "")
+
+    def _is_shown(self, commit: Commit) -> bool:
+        return not commit.moves or files.exists(self.spark, self._marker(commit.number))
+
+    def _tidy(self, last: Commit, write: str, retired: Sequence[DataFile]) -> None:
+        """Remove what this run has made and no longer needs, so that a long stream stays small."""
+        shelf = files.join(self._home, _shelf(last))
+        spent = [files.join(shelf, file.name) for file in retired if file.write in self._own_writes]
+        for path in [files.join(self._home, write), *spent]:
+            files.remove(self.spark, path)
+        if spent and not files.list_names(self.spark, shelf):
+            files.remove(self.spark, shelf)
+        # The record before the current one stays, as a reader may just have listed it.
+        if len(self._own_commits) > 2:
+            number = self._own_commits.pop(0)
+            files.remove(self.spark, self._log.path(number))
+            files.remove(self.spark, self._marker(number))
+
+    def _at_home(self, name: str) -> str:
+        return f"_tables/{self._name}/{name}"
+
+    def _marker(self, number: int) -> str:
+        return f"{self._log.path(number)}.shown"
 
 
 class Outputs:
@@ -173,25 +333,35 @@ class Outputs:
         self._tables: dict[tuple[str, str], Table] = {}
 
     def table(self, name: str, format: str = "parquet") -> Table:
-        """The table of this name, whether or not it has been written."""
+        """The plain table of this name, whether or not it has been written."""
         table = Table(self.spark, files.join(self.folder, name), format)
         return self._tables.setdefault((name, format), table)
 
+    def versioned(self, name: str) -> VersionedTable:
+        """The versioned table of this name, whether or not it has been written."""
+        return VersionedTable(self.spark, files.join(self.folder, name))
+
     def write(self, name: str, frame: DataFrame, format: str = "parquet") -> DataFrame:
-        """Replace a table, and return it as read back."""
+        """Replace a plain table, and return it as read back."""
         return self.table(name, format).replace(frame, self.tag)
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several tables at the same time, and return them as read back."""
+        """Replace several plain tables at the same time, and return them as read back."""
         writes = [partial(self.write, name, frame) for name, frame in frames.items()]
         return dict(zip(frames, run_together(self.spark, *writes)))
 
     def finished(self, *names: str) -> bool:
-        """Whether a run with this tag was the last to write each of the named tables."""
+        """Whether a run with this tag was the last to write each of the named plain tables."""
         return self.tag is not None and all(
-            self.table(name).last_commit().tag == self.tag for name in names
+            self.table(name).resume().tag == self.tag for name in names
         )
 
 
-def _record(number: int, state: str) -> str:
-    return f"_log/{number:012d}.{state}"
+def _bench(commit: Commit) -> str:
+    """Where a table's folder is while the files of `commit` are moved in and out."""
+    return f"_changing/{commit.number:06d}"
+
+
+def _shelf(commit: Commit) -> str:
+    """Where the files go that the successor of `commit` replaces."""
+    return f"_superseded/{commit.number:06d}"

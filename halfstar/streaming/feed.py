@@ -3,7 +3,8 @@
 An event may be delivered again weeks later and its time may be years off, so no watermark would
 be safe. The stream remembers every event id instead, and each view folds the new events of a
 batch into a summary that doesn't depend on their order. From the keys of the summary that the
-batch has touched, it then updates the table that others read.
+batch has touched, it then updates the table that others read. Both tables are clustered by key,
+so a batch reads and rewrites only the files that its keys fall into.
 """
 
 from abc import ABC, abstractmethod
@@ -22,7 +23,7 @@ from halfstar.models.additive import AdditiveModel
 from halfstar.models.spec import DEFAULT_LAMBDA, ITEM, USER, Shrinkage
 from halfstar.operators.facts import catalog_lookup, enrich, usable
 from halfstar.operators.lookup import KeyedTable, attach
-from halfstar.operators.merge import replace_rows
+from halfstar.operators.merge import find_rows, replace_rows
 from halfstar.sources.scratch import freeze
 from halfstar.sources.tables import Outputs
 from halfstar.streaming.sinks import Batch, Summary, append_once, start_stream
@@ -165,6 +166,7 @@ class UserEffects(FeedView):
     """The effect of each user with events, over those and their history.
 
     `model` has movie and user effects fitted on the history. Its mean and movie effects stay.
+    Its user effects are copied once, clustered by user, so that no batch has to scan them all.
     """
 
     name = "user_effects"
@@ -182,12 +184,20 @@ class UserEffects(FeedView):
         residual = f"rating - {wide.double(self.model.mu)} - coalesce(b_i, 0) AS residual"
         return attach(events, self.model.tables[ITEM]).selectExpr("*", "1L AS n_events", residual)
 
+    def _publish(self, touched: KeyedTable) -> None:
+        history = self.outputs.table(f"{self.name}_history")
+        history.read_or_create(lambda: self.model.tables[USER].frame, cluster_by=touched.keys)
+        replace_rows(self.table, touched, self._combine(touched.frame, find_rows(history, touched)))
+
     def _result(self, summary: DataFrame) -> DataFrame:
+        return self._combine(summary, self.model.tables[USER].frame)
+
+    def _combine(self, summary: DataFrame, history: DataFrame) -> DataFrame:
         shrinkage = self.model.spec.user
         history_sum = f"coalesce(b_u * (n_user + {wide.double(shrinkage.lam)}), 0)"
         b_u = shrinkage.estimate_sql(f"residual + {history_sum}", "(n_history + n_events)")
         return (
-            summary.join(self.model.tables[USER].frame, "user_id", "left")
+            summary.join(history, "user_id", "left")
             .withColumn("n_history", F.expr("coalesce(n_user, 0)"))
             .selectExpr("user_id", "n_history", "n_events", f"{b_u} AS b_u")
         )

@@ -1,51 +1,142 @@
-"""Loading text files of ratings into the fact table as they arrive."""
+"""Loading files of rating lines into the fact table as they arrive, each line exactly once.
 
-from functools import partial
+Two ledgers keep the work in proportion to what is new. `arrivals` lists every file by its path,
+size and time of change, so a file is opened only when it is new or has changed. `loaded_lines` has
+a bit for each line that was taken, so a file that has grown, or is delivered again, gives only the
+lines that it didn't have before. A line is known by its `file_name` and `line_no`.
+"""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+import math
+from collections.abc import Sequence
+from functools import cached_property, partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
 from halfstar.operators.facts import FACT_SCHEMA, build_numbered_facts, numbered_catalog
+from halfstar.operators.lookup import KeyedTable, attach, keyed
+from halfstar.operators.merge import find_rows
 from halfstar.sources import files
-from halfstar.sources.delimited import accepted_ratings, rejected_ratings
-from halfstar.sources.scratch import store
+from halfstar.sources.dataset import SCHEMAS
+from halfstar.sources.delimited import (
+    accepted_ratings,
+    is_rating_line,
+    read_numbered_lines,
+    rejected_ratings,
+)
+from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.tables import Outputs
-from halfstar.streaming.sinks import Batch, append_once, start_stream
+from halfstar.streaming.sinks import Batch, Summary, append_once, start_stream
+
+_ARRIVALS = "path string, n_bytes bigint, modified timestamp_ltz, format string"
+# The 64 lines from `64 * word` on are the `bits` of one row.
+_LOADED_LINES = Summary(
+    "file_name string, word bigint, bits bigint",
+    keys=("file_name", "word"),
+    merges={"bits": "bit_or"},
+)
+_LINE_BIT = "shiftright(line_no, 6) AS word", "shiftleft(1L, int(line_no & 63)) AS bit"
+_DELIVERED_FILES = Summary(
+    "file_name string, n_lines bigint, n_loaded bigint, n_rejected bigint",
+    keys=("file_name",),
+    merges={"n_lines": "sum", "n_loaded": "sum", "n_rejected": "sum"},
+)
+
+
+def _read_stored_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    return spark.read.schema(SCHEMAS["rating_lines"]).parquet(*map(files.literal, paths))
 
 
-def deliver_lines(lines: DataFrame, outputs: Outputs) -> DataFrame:
-    """Put the lines that `inbox` lacks there as new text files, and return the inbox as a stream.
+_READERS = {"text": read_numbered_lines, "parquet": _read_stored_lines}
 
-    A line is known by its `file_name` and `line_no`. It is written as a line of JSON, which keeps
-    both of them and every character.
+
+class RatingLoader:
+    """Appends delivered lines to `facts`, or with their place to `rejected_rating_lines`.
+
+    `delivered_files` counts for each file how many lines went which way. Text files are told apart
+    by name, and may grow by whole lines. A line that changes after it was taken isn't read again.
     """
-    inbox = outputs.table("inbox", "json")
-    if inbox.exists():
-        lines = store(lines.join(inbox.read(lines.schema), ["file_name", "line_no"], "left_anti"))
-    if not (inbox.exists() and lines.isEmpty()):
-        inbox.append(lines, compact=False)
-    return files.watch(outputs.spark, lines.schema, files.FILES_PER_BATCH).json(inbox.path)
-
-
-def start_loading(
-    lines: DataFrame, movies: DataFrame, outputs: Outputs, interval: str | None = None
-) -> StreamingQuery:
-    """Append a stream of lines to `facts`, or with all their columns to `rejected_rating_lines`."""
-    catalog = numbered_catalog(movies)
-
-    def write_batch(rows: DataFrame, batch: Batch) -> None:
-        facts = build_numbered_facts(accepted_ratings(rows), catalog)
-        rejected = rejected_ratings(rows)
+
+    def __init__(self, outputs: Outputs, movies: DataFrame):
+        self.outputs, self.movies = outputs, movies
+        self._arrivals = outputs.table("arrivals")
+        self._pending = outputs.table("pending_lines")
+        self._loaded = outputs.table("loaded_lines")
+        self._delivered = outputs.table("delivered_files")
+
+    def announce(
+        self, location: str, format: str = "text", files_per_batch: int = files.FILES_PER_BATCH
+    ) -> int:
+        """Enter the new and changed files at `location` into `arrivals`, and return their number.
+
+        They are '::'-delimited 'text', or 'parquet' files of `file_name`, `line_no` and `line`.
+        They must stay in place until `catch_up` has loaded them.
+        """
+        if format not in _READERS:
+            raise ValueError(f"Rating files are {' or '.join(_READERS)}, not {format!r}")
+        self._arrivals.resume()
+        listed = files.listing(self.outputs.spark, location).withColumn("format", F.lit(format))
+        unknown = listed.join(self._arrivals.read(_ARRIVALS), listed.columns, "left_anti")
+        new = keyed(unknown, "path")
+        if new.n_rows:
+            batches = new.frame.repartitionByRange(math.ceil(new.n_rows / files_per_batch), "path")
+            self._arrivals.append(batches, compact=False)
+        return new.n_rows
+
+    def catch_up(self) -> None:
+        """Load all that was announced. Each file of `arrivals` is one batch of a stream."""
+        if not self._arrivals.resume().number:
+            return
+        reader = files.watch(self.outputs.spark, _ARRIVALS, files_per_batch=1)
+        arrived = reader.parquet(files.literal(self._arrivals.path))
+        start_stream(arrived, self._load, self.outputs.folder, "rating_files").awaitTermination()
+        if self._pending.resume().tag != "empty":
+            self._pending.replace(self._pending.read_files([], SCHEMAS["rating_lines"]), "empty")
+
+    def facts(self) -> DataFrame:
+        """The fact rows of all batches so far."""
+        return self.outputs.table("facts").read(FACT_SCHEMA)
+
+    def delivered_files(self) -> DataFrame:
+        """Each `file_name` so far, with its `n_lines`, `n_loaded` and `n_rejected`."""
+        return self._delivered.read(_DELIVERED_FILES.schema)
+
+    @cached_property
+    def _catalog(self) -> KeyedTable:
+        return numbered_catalog(self.movies)
+
+    def _load(self, arrived: DataFrame, batch: Batch) -> None:
+        # The lines are fixed first, so that all tables get the same ones even if the batch is
+        # stopped halfway and its files or the ledger have changed by the time it is repeated.
+        if not batch.is_in(self._pending):
+            with scratch_scope(self.outputs.spark):
+                self._pending.replace(self._not_loaded(self._read(arrived)), batches=batch.mark)
+        lines = self._pending.read()
+        facts = build_numbered_facts(accepted_ratings(lines), self._catalog)
+        bits = lines.selectExpr("file_name", *_LINE_BIT).withColumnRenamed("bit", "bits")
+        counts = lines.select("file_name", is_rating_line().cast("bigint").alias("n_loaded"))
+        counts = counts.selectExpr("*", "1L AS n_lines", "1 - n_loaded AS n_rejected")
+        rejected = self.outputs.table("rejected_rating_lines")
         run_together(
-            rows.sparkSession,
-            partial(append_once, outputs.table("facts"), facts, batch),
-            partial(append_once, outputs.table("rejected_rating_lines"), rejected, batch),
+            self.outputs.spark,
+            partial(append_once, self.outputs.table("facts"), facts, batch),
+            partial(append_once, rejected, rejected_ratings(lines), batch),
+            partial(_LOADED_LINES.add, self._loaded, bits, batch),
+            partial(_DELIVERED_FILES.add, self._delivered, counts, batch),
         )
 
-    return start_stream(lines, write_batch, outputs.folder, "rating_files", interval)
-
+    def _read(self, arrived: DataFrame) -> DataFrame:
+        """The lines of one batch of files, whose number `announce` has bounded."""
+        spark = self.outputs.spark
+        by_format = arrived.groupBy("format").agg(F.collect_set("path")).collect()
+        parts = [_READERS[format](spark, paths) for format, paths in by_format]
+        return reduce(DataFrame.unionByName, parts or [_read_stored_lines(spark, [])])
 
-def loaded_facts(outputs: Outputs) -> DataFrame:
-    """The fact rows of all batches so far."""
-    return outputs.table("facts").read(FACT_SCHEMA)
+    def _not_loaded(self, lines: DataFrame) -> DataFrame:
+        if not self._loaded.exists():
+            return lines
+        keys, placed = _LOADED_LINES.keys, lines.selectExpr("*", *_LINE_BIT)
+        known = find_rows(self._loaded, keyed(placed.select(*keys).distinct(), *keys))
+        marked = attach(placed, keyed(known, *keys))
+        return marked.where("coalesce(bits, 0) & bit = 0").select(*lines.columns)

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from halfstar.operators.lookup import KeyedTable, having, keyed
-from halfstar.operators.merge import replace_rows
+from halfstar.operators.lookup import KeyedTable, keyed
+from halfstar.operators.merge import find_rows, replace_rows
 from halfstar.sources import files
-from halfstar.sources.tables import Table
+from halfstar.sources.tables import BaseTable
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,9 +30,14 @@ class Batch(NamedTuple):
     stream: str
     number: int
 
-    def is_in(self, table: Table) -> bool:
+    @property
+    def mark(self) -> dict[str, int]:
+        """What a write of this batch leaves in a table's record."""
+        return {self.stream: self.number}
+
+    def is_in(self, table: BaseTable) -> bool:
         """Whether `table` has had this batch. It can't have had a later one."""
-        last = table.last_commit().batches.get(self.stream, -1)
+        last = table.resume().batches.get(self.stream, -1)
         if last > self.number:
             raise RuntimeError(f"{table.path} is ahead of {self.stream}, whose progress was lost")
         return last == self.number
@@ -46,18 +51,18 @@ class Summary:
     keys: tuple[str, ...]
     merges: dict[str, str]
 
-    def add(self, table: Table, rows: DataFrame, batch: Batch) -> KeyedTable:
+    def add(self, table: BaseTable, rows: DataFrame, batch: Batch) -> KeyedTable:
         """Merge one batch's `rows` into `table`, unless that has been done.
 
         Returns what the table then holds for the keys of the batch.
         """
         touched = keyed(self._merge(rows), *self.keys)
         if batch.is_in(table):
-            return keyed(having(table.read(self.schema), touched), *self.keys)
+            return keyed(find_rows(table, touched, self.schema), *self.keys)
         if table.exists():
-            both = having(table.read(self.schema), touched).unionByName(touched.frame)
+            both = find_rows(table, touched, self.schema).unionByName(touched.frame)
             touched = keyed(self._merge(both), *self.keys)
-        replace_rows(table, touched, touched.frame, {batch.stream: batch.number})
+        replace_rows(table, touched, touched.frame, batch.mark)
         return touched
 
     def _merge(self, rows: DataFrame) -> DataFrame:
@@ -65,10 +70,10 @@ class Summary:
         return rows.groupBy(*self.keys).agg(*merged)
 
 
-def append_once(table: Table, rows: DataFrame, batch: Batch) -> None:
+def append_once(table: BaseTable, rows: DataFrame, batch: Batch) -> None:
     """Append one batch's `rows` to `table`, unless that has been done."""
     if not batch.is_in(table):
-        table.append(rows, {batch.stream: batch.number})
+        table.append(rows, batch.mark)
 
 
 def start_stream(

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.sources.dataset import SCHEMAS
-from halfstar.sources.tables import Table
+from halfstar.sources.tables import BaseTable
 
 _DUCKDB_TYPES = {"string": "varchar", "int": "integer"}
 
@@ -68,21 +68,35 @@ class Stop(Exception):
 
 @contextmanager
 def stopping_before_write(
-    target: Table, earlier_writes: int = 0, step: str = "_write"
+    target: BaseTable, earlier_writes: int = 0, step: str = "_write"
 ) -> Iterator[None]:
     """Inside the block, a write to `target` stops at `step`, once some have gone through."""
-    write, attempts = getattr(Table, step), itertools.count()
+    write, attempts = getattr(type(target), step), itertools.count()
 
-    def write_or_stop(table: Table, *arguments):
+    def write_or_stop(table: BaseTable, *arguments):
         if table.path == target.path and next(attempts) >= earlier_writes:
             raise Stop(f"Stopped before writing {table.path}")
         return write(table, *arguments)
 
-    with mock.patch.object(Table, step, write_or_stop):
+    with mock.patch.object(type(target), step, write_or_stop):
         with pytest.raises((Stop, StreamingQueryException), match="Stopped before writing"):
             yield
 
 
+@contextmanager
+def files_opened(target: BaseTable) -> Iterator[set[str]]:
+    """The names of the files that `target` now has, and that scans inside the block are given."""
+    scan, present, opened = BaseTable._scan, target.data_files().keys(), set()
+
+    def scan_and_note(table: BaseTable, commit, wanted, schema):
+        if table.path == target.path:
+            opened.update(present & {file.name for file in wanted})
+        return scan(table, commit, wanted, schema)
+
+    with mock.patch.object(BaseTable, "_scan", scan_and_note):
+        yield opened
+
+
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as `explain` prints it."""
     with redirect_stdout(io.StringIO()) as printed:

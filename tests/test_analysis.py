@@ -54,8 +54,8 @@ def test_resumed_run_equals_an_unbroken_one(spark, archive_dir, tmp_path):
     for name in (*EARLY_TABLES, *RESULT_TABLES):
         assert_same_rows(resumed.table(name).read(), unbroken.table(name).read())
     best_lambda = expected.where("method = 'regularized'").first().lam
-    assert AdditiveModel.load(resumed.table("model")).spec == ModelSpec.plain()
-    shrunk = AdditiveModel.load(resumed.table("regularized_model"))
+    assert AdditiveModel.load(resumed.versioned("model")).spec == ModelSpec.plain()
+    shrunk = AdditiveModel.load(resumed.versioned("regularized_model"))
     assert shrunk.spec == ModelSpec.regularized(best_lambda)
 
 

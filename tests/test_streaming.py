@@ -13,9 +13,8 @@ from halfstar.plans.ingestion_sql import REJECTED_RATING_LINES
 from halfstar.plans.inputs import Inputs
 from halfstar.plans.inputs_sql import EVENTS
 from halfstar.sources.dataset import stream_input
-from halfstar.sources.delimited import stream_lines
 from halfstar.sources.tables import Outputs
-from halfstar.streaming import feed, rating_files
+from halfstar.streaming import feed
 from halfstar.streaming.sinks import Batch
 from tests import small_tables
 from tests.support import assert_matches_sql, database, stopping_before_write
@@ -103,31 +102,6 @@ def test_a_summary_skips_a_batch_that_it_has(spark, tmp_path):
         summary.add(table, rows, Batch("feed", 0))
 
 
-def test_rating_files_are_loaded_once_across_a_stop(spark, tmp_path):
-    lines = [line for line in small_tables.ODD_RATING_LINES if line.isprintable()]
-    files = {"a.dat": lines[::2], "b.dat": lines[1::2], "c.dat": lines}
-    delivered = [(name, i, line) for name in files for i, line in enumerate(files[name])]
-    data_dir = small_tables.write(tmp_path, rating_lines=delivered, movies=small_tables.ODD_MOVIES)
-    inbox, outputs = tmp_path / "inbox", Outputs(spark, str(tmp_path / "out"))
-    inbox.mkdir()
-
-    def arrive_and_load(*names: str) -> None:
-        for name in names:
-            (inbox / name).write_text("".join(f"{line}\r\n" for line in files[name]), "utf-8")
-        stream = stream_lines(spark, str(inbox), files_per_batch=1)
-        movies = Inputs(spark, data_dir).movies
-        rating_files.start_loading(stream, movies, outputs).awaitTermination()
-
-    with stopping_before_write(outputs.table("rejected_rating_lines"), earlier_writes=1):
-        arrive_and_load("a.dat", "b.dat")
-    arrive_and_load("c.dat")
-
-    connection = database(data_dir)
-    assert_matches_sql(rating_files.loaded_facts(outputs), connection, streams_sql.LOADED_FACTS)
-    rejected = f"SELECT file_name, line, reason FROM ({REJECTED_RATING_LINES})"
-    assert_matches_sql(outputs.table("rejected_rating_lines").read(), connection, rejected)
-
-
 def test_lines_that_arrive_after_the_first_run_are_loaded(spark, odd_dir, tmp_path):
     tables, output_dir = small_tables.odd(), str(tmp_path / "out")
     for lines in (tables["rating_lines"][::3], tables["rating_lines"]):

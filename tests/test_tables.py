@@ -15,8 +15,9 @@ from halfstar.concurrency import run_together
 from halfstar.plans import modelling, prediction, prediction_sql, streams, warehouse, warehouse_sql
 from halfstar.plans.ingestion_sql import ACCEPTED_RATINGS
 from halfstar.sources import files, tables
+from halfstar.sources.commits import WriteConflict
 from halfstar.sources.scratch import scratch_root, scratch_scope, store
-from halfstar.sources.tables import Outputs, Table
+from halfstar.sources.tables import Outputs, Table, VersionedTable
 from tests import small_tables
 from tests.small_tables import event
 from tests.support import (
@@ -62,32 +63,115 @@ def test_a_failed_write_does_not_count(spark, table):
     assert_same_rows(table.read(), [(0,), (1,)])
 
 
-@pytest.mark.parametrize("n_moves", range(7))
-def test_a_write_stopped_among_its_moves_counts_wholly_or_not(spark, table, monkeypatch, n_moves):
+def everything_in(folder: Path) -> list[Path]:
+    return sorted(folder.rglob("*"))
+
+
+def replace_all(table: Table) -> None:
+    table.replace(table.spark.range(1, 4, 1, 2))
+
+
+def replace_one_file(table: Table) -> None:
+    table.rewrite(sorted(table.data_files())[:1], table.spark.range(2, 4, 1, 2))
+
+
+@pytest.mark.parametrize(
+    ("write", "n_moves"),
+    [*((replace_all, n) for n in range(3)), *((replace_one_file, n) for n in range(6))],
+)
+def test_no_reader_sees_part_of_a_stopped_write(spark, table, monkeypatch, write, n_moves):
     table.replace(spark.range(0, 2, 1, 2))
-    move_within, moved = files.move_within, itertools.count()
+    old, new, folder = [(0,), (1,)], [(1,), (2,), (3,)], Path(table.path).parent
+    move, moved = files.move, itertools.count()
 
-    def move_until_stopped(spark, folder, moves):
-        for move in moves:
-            if folder == table.path and next(moved) == n_moves:
-                raise Stop
-            move_within(spark, folder, [move])
+    def move_until_stopped(spark, source, target):
+        if str(folder) in source and next(moved) == n_moves:
+            raise Stop
+        return move(spark, source, target)
 
-    monkeypatch.setattr(files, "move_within", move_until_stopped)
+    monkeypatch.setattr(files, "move", move_until_stopped)
     with pytest.raises(Stop):
-        table.replace(spark.range(7, 9, 1, 2))
-    expected = [(7,), (8,)] if n_moves else [(0,), (1,)]
+        write(table)
+
+    as_stopped, expected = everything_in(folder), new if n_moves else old
+    if n_moves < 2:
+        assert_any_reader_finds(spark, table.path, old)
+    else:
+        with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+            spark.read.parquet(table.path)
     assert_same_rows(Table(spark, table.path).read(), expected)
+    assert everything_in(folder) == as_stopped
+
+    Table(spark, table.path).resume()
     assert_any_reader_finds(spark, table.path, expected)
 
 
-def test_only_files_of_the_same_run_are_removed(spark, table):
+@pytest.mark.parametrize("write", [replace_all, replace_one_file])
+def test_moves_that_were_all_made_can_be_made_again(spark, table, tmp_path, write):
+    table.replace(spark.range(0, 2, 1, 2))
+    write(Table(spark, table.path))
+    max(tmp_path.rglob("*.shown")).unlink()
+    assert_same_rows(table.read(), [(1,), (2,), (3,)])
+    table.resume()
+    assert_any_reader_finds(spark, table.path, [(1,), (2,), (3,)])
+
+
+def test_only_files_of_the_same_run_are_removed(spark, table, tmp_path):
     Table(spark, table.path).replace(spark.range(1))
     (note := Path(table.path, "_note.txt")).write_text("Not the library's")
-    table.replace(spark.range(1, 2))
-    table.replace(spark.range(2, 3))
-    assert_same_rows(spark.read.parquet(f"{table.path}/_superseded/v*"), [(0,)])
-    assert note.exists() and len(files.list_names(spark, f"{table.path}/_log")) == 1
+    for i in range(1, 6):
+        table.replace(spark.range(i, i + 1))
+    home = tmp_path / "_tables" / "numbers"
+    assert_same_rows(spark.read.parquet(f"{home}/_superseded/*"), [(0,)])
+    assert note.exists() and len(list(home.glob("_superseded/*"))) == 1
+    assert [int(record.stem) for record in sorted(home.glob("_log/*.json"))] == [1, 5, 6]
+
+
+def test_a_folder_with_files_of_others_is_not_taken_over(spark, table):
+    spark.range(3).write.parquet(table.path)
+    with pytest.raises(FileExistsError):
+        table.replace(spark.range(1))
+    assert not table.exists() and spark.read.parquet(table.path).count() == 3
+
+
+@pytest.mark.parametrize("kind", [Table, VersionedTable])
+def test_of_two_writers_the_later_one_fails(spark, tmp_path, monkeypatch, kind):
+    slow, fast = (kind(spark, str(tmp_path / "odd [name] *")) for _ in range(2))
+    slow.replace(spark.range(1))
+    names, save = list(slow.data_files()), kind._save
+
+    def be_overtaken(table, *arguments):
+        if table is slow:
+            fast.replace(spark.range(5, 6))
+        return save(table, *arguments)
+
+    monkeypatch.setattr(kind, "_save", be_overtaken)
+    with pytest.raises(WriteConflict):
+        slow.append(spark.range(1, 2))
+    with pytest.raises(WriteConflict):
+        slow.rewrite(names, spark.range(1, 2))
+    assert_same_rows(slow.read(), [(5,)])
+
+
+def test_a_reader_keeps_its_version_of_a_versioned_table(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    first = table.replace(spark.range(2), tag="first")
+    table.append(spark.range(2, 3), {"feed": 0})
+    second = table.read()
+    with stopping_before_write(table, step="_publish"):
+        table.replace(spark.range(50, 60))
+    assert table.versions() == [1, 2]
+    table.replace(spark.range(9, 10))
+
+    assert [frame.count() for frame in (first, second, table.read())] == [2, 3, 1]
+    assert_same_rows(table.read(version=2), second)
+    table.restore(1)
+    assert table.last_commit()[:3] == (4, "first", {"feed": 0})
+    assert_same_rows(table.read(), [(0,), (1,)])
+    with pytest.raises(FileNotFoundError):
+        table.read(version=5)
+    with pytest.raises(PySparkException):
+        spark.read.parquet(table.path)
 
 
 def test_small_appends_are_compacted(spark, table, monkeypatch):
@@ -107,7 +191,7 @@ def test_missing_table(spark, table):
 def test_csv_round_trip(spark, tmp_path):
     rows = [(' a,"b"\nc ', 0.1 + 0.2, True), ("", None, None), (None, 1e-300, False)]
     frame = spark.createDataFrame(rows, "text string, number double, flag boolean")
-    assert_same_rows(Table(spark, str(tmp_path), "csv").replace(frame), rows, tolerance=0)
+    assert_same_rows(Table(spark, str(tmp_path / "t"), "csv").replace(frame), rows, tolerance=0)
 
 
 def test_scratch_scope_removes_only_what_it_made(spark):
@@ -164,14 +248,16 @@ def test_facts_follow_a_correction_that_undoes_an_earlier_one(spark, tmp_path, i
     data_dir = small_tables.write(tmp_path, **TRAM, movie_lines=TRAM_LINES[:1])
     warehouse.build_fact_table(spark, data_dir, output_dir)
     if is_stopped:
-        with stopping_before_write(Outputs(spark, output_dir).table("facts"), step="_publish"):
+        with stopping_before_write(Outputs(spark, output_dir).table("facts"), step="_show"):
             warehouse.refresh_fact_table(spark, data_dir, output_dir)
     else:
         assert warehouse.refresh_fact_table(spark, data_dir, output_dir).count() == 2
 
     small_tables.write(tmp_path, **TRAM, movie_lines=TRAM_LINES)
-    facts = warehouse.refresh_fact_table(spark, data_dir, output_dir)
-    assert_same_rows(facts, [(1, 1, 4.0, 9, "Tram (1942)", "Noir", 1942, True)])
+    for rebuilt in ([(1,)], []):
+        facts = warehouse.refresh_fact_table(spark, data_dir, output_dir)
+        assert_same_rows(facts, [(1, 1, 4.0, 9, "Tram (1942)", "Noir", 1942, False)])
+        assert_same_rows(spark.read.parquet(f"{output_dir}/rebuilt_movies"), rebuilt)
 
 
 def test_a_refresh_keeps_streamed_ratings_and_a_replay_doubles_none(spark, odd_dir, tmp_path):
@@ -222,13 +308,13 @@ def test_model_update_survives_stops_repeats_and_overlapping_batches(spark, odd_
     del rows["rating_feed"][60:]
     first_half = small_tables.write(tmp_path, **rows)
     prediction.refresh_effects_with_feed(spark, first_half, outputs.folder)
-    with stopping_before_write(outputs.table("current_model")):
+    with stopping_before_write(outputs.versioned("current_model")):
         prediction.refresh_effects_with_feed(spark, odd_dir, outputs.folder)
 
     for _ in range(2):
         changes = prediction.refresh_effects_with_feed(spark, odd_dir, outputs.folder)
         assert_matches_sql(changes, database(odd_dir), prediction_sql.EFFECT_CHANGES)
-        assert outputs.table("current_model").last_commit().number == 3
+        assert outputs.versioned("current_model").last_commit().number == 3
 
 
 def test_published_leaderboard_is_replaced_in_both_formats(spark, odd_dir, empty_dir, tmp_path):

@@ -23,6 +23,7 @@ from halfstar.plans import (
 from halfstar.plans.inputs import Inputs
 from halfstar.plans.inputs_sql import FACTS, SPLIT
 from halfstar.sources.tables import Outputs
+from tests import small_tables
 from tests.support import assert_matches_sql, assert_same_rows, database, stopping_before_write
 
 
@@ -108,7 +109,7 @@ def test_result_tables(run, odd_dir, job, name, expected):
 )
 def test_saved_models(spark, odd_dir, tmp_path, job, name, expected):
     job(spark, odd_dir, str(tmp_path))
-    model = AdditiveModel.load(Outputs(spark, str(tmp_path)).table(name))
+    model = AdditiveModel.load(Outputs(spark, str(tmp_path)).versioned(name))
     assert_matches_sql(model.coefficients(), database(odd_dir), expected)
 
 
@@ -118,22 +119,45 @@ def test_the_final_model_is_saved_and_later_withdrawn(spark, odd_dir, empty_dir,
     best = f"FROM ({tuning_sql.LAMBDA_CURVE}) WHERE is_best"
     assert_matches_sql(outputs.table("regularized_score").read(), database(odd_dir), best)
     keys = ["user_id", "item_id", "genre", "release_year"]
-    predicted = AdditiveModel.load(outputs.table("regularized_model")).predict(rows.select(*keys))
+    model = AdditiveModel.load(outputs.versioned("regularized_model"))
+    predicted = model.predict(rows.select(*keys))
     assert_same_rows(predicted.select(*keys, "pred"), rows.select(*keys, "pred"))
 
     modelling.final_model_predictions(spark, empty_dir, outputs.folder)
     with pytest.raises(FileNotFoundError, match="No model"):
-        AdditiveModel.load(outputs.table("regularized_model"))
+        AdditiveModel.load(outputs.versioned("regularized_model"))
 
 
 def test_retraining_serves_the_winner_across_stops_and_repeats(spark, odd_dir, tmp_path):
     inputs, outputs = Inputs(spark, odd_dir), Outputs(spark, str(tmp_path))
-    with stopping_before_write(outputs.table("serving_model")):
+    with stopping_before_write(outputs.versioned("serving_model")):
         retraining.retrain_and_promote(spark, odd_dir, outputs.folder)
     comparison = retraining.retrain_and_promote(spark, odd_dir, outputs.folder)
     assert_matches_sql(comparison, database(odd_dir), retraining_sql.MODEL_COMPARISON)
 
     winner = comparison.where("is_serving").first()
     movies = inputs.movies if winner.model == "current" else outputs.table("catalog").read()
-    served = AdditiveModel.load(outputs.table("serving_model"))
+    served = AdditiveModel.load(outputs.versioned("serving_model"))
     assert_same_rows(score_events(served, inputs.events.distinct(), movies), [winner[1:-1]])
+
+
+def test_a_loaded_model_outlives_promotions_and_an_unchanged_winner_stays(spark, tmp_path):
+    serving = Outputs(spark, str(tmp_path / "out")).versioned("serving_model")
+    stored = {"ratings": [(1, 1, 2.0, 1)], "rating_feed": [small_tables.event(1, 1, 1, 5.0, 9)]}
+    request = spark.createDataFrame([(1, 1, 5.0)], "user_id bigint, item_id bigint, rating double")
+
+    def retrain(**delivered) -> None:
+        data_dir = small_tables.write(tmp_path, **stored, **delivered)
+        retraining.retrain_and_promote(spark, data_dir, str(tmp_path / "out"))
+
+    def error_of(model: AdditiveModel) -> float:
+        return score_events(model, request, Inputs(spark, str(tmp_path)).movies).first().rmse
+
+    retrain()
+    first = AdditiveModel.load(serving)
+    for _ in range(2):
+        retrain(rating_lines=[("a.dat", 1, "1::1::5::2")])
+        assert serving.versions() == [1, 2]
+    assert (error_of(first), error_of(AdditiveModel.load(serving))) == (3.0, 1.5)
+    serving.restore(1)
+    assert error_of(AdditiveModel.load(serving)) == 3.0

@@ -1,107 +1,114 @@
-"""Nearest neighbours by Euclidean distance, from randomly rotated one-bit codes.
+"""Nearest neighbours by Euclidean distance, from one-bit codes in a coarse partition.
 
-This is RaBitQ (Gao and Long, 2024). A vector is stored as the signs of its rotated direction from
-the centre, with two numbers that correct for what the signs lose. Those give an unbiased estimate
-of each distance and a bound on its error. Only the vectors whose bound leaves them a chance of
-being among the nearest are measured exactly.
+Every vector belongs to the cell of its nearest centre, and is encoded relative to that centre.
+A search makes three visits to the index, however many queries there are:
+
+1. Each query searches one block of its own cell. Its k-th distance there is a limit for the rest.
+2. It goes to the cells that could hold anything within that limit, and scans their codes alone.
+3. The vectors whose error bound has left them a chance are fetched, and measured exactly.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, field, replace
+from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import from_binary, to_binary, with_columns
-from halfstar.llm.staging import stage, write_step
+from halfstar.llm.batches import from_binary, run_positions, to_binary, to_lists, with_columns
+from halfstar.llm.cells import (
+    IS_FINITE,
+    BlockLayout,
+    Sizing,
+    as_matrix,
+    cell_statistics,
+    fit_centres,
+    in_chunks,
+    nearest_centre,
+    squared_distances,
+)
+from halfstar.llm.one_bit_codes import Quantizer
+from halfstar.llm.staging import schema_with, stage, write_step
 from halfstar.operators.ranking import top_per_group
-from halfstar.sources import files
-from halfstar.sources.scratch import new_scratch_path
+from halfstar.sources.scratch import new_scratch_path, scratch_scope
+
+# The reach is set so that this share of the sample's own neighbours lies in visited cells.
+_SHARE_WITHIN_REACH = 0.99
+_TRIAL_QUERIES, _TRIAL_NEIGHBOURS = 256, 10
+_MIN_REACH = 0.1
+_ROUNDING = 1e-6
+_CODES = ("vec_id", "number", "cell", "vector_hash", "code", "radius", "alignment")
+_FOUND = "ids array<bigint>, scores array<double>"
+
 
-# A block of vectors or queries holds about this many components.
-BLOCK_VALUES = 1 << 20
+class _Space(NamedTuple):
+    """The cells for the vectors of one length, which are numbered from `first_cell`."""
 
-_QUERY_BITS = 4
-_MIN_BLOCK_ROWS = 1024
-_FOUND = "query_id bigint, vec_id bigint, score double"
+    first_cell: int
+    centres: np.ndarray
+    reach: float
 
 
 @dataclass(frozen=True)
-class Quantizer:
-    """`rotation` has orthonormal rows, and a column for each bit of a code."""
-
-    centre: np.ndarray
-    rotation: np.ndarray
-
-    @classmethod
-    def around(cls, centre: np.ndarray, min_bits: int, seed: int) -> "Quantizer":
-        """Short vectors are rotated into a space of `min_bits`, which tightens the bounds."""
-        bits = 64 * math.ceil(max(len(centre), min_bits) / 64)
-        basis, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(bits, len(centre))))
-        return cls(centre, basis.T)
-
-    def encode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each vector's code, its distance from the centre, and its cosine with the code."""
-        directions, radius = self._rotate(vectors)
-        alignment = np.abs(directions).sum(axis=1) / math.sqrt(directions.shape[1])
-        return _pack_bits(directions > 0), radius, np.where(radius > 0, alignment, 1.0)
-
-    def estimate(
-        self, query: np.ndarray, codes: np.ndarray, radius: np.ndarray, alignment: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Estimates of the squared distances to encoded vectors, and their standard errors.
-
-        The query is rounded to a few bits, so that each of them takes one AND and one bit count.
-        """
-        (direction,), (query_radius,) = self._rotate(query[None])
-        bits, lowest = len(direction), direction.min()
-        step = np.ptp(direction) / (2**_QUERY_BITS - 1) or 1.0
-        levels = np.rint((direction - lowest) / step).astype(np.uint8)
-        over_ones = lowest * _count_bits(codes)
-        for bit in range(_QUERY_BITS):
-            over_ones += step * 2**bit * _count_bits(codes & _pack_bits(levels >> bit & 1))
-        cosine = (2 * over_ones - (lowest + step * levels).sum()) / math.sqrt(bits) / alignment
-        error = np.sqrt(np.maximum(1 - alignment**2, 0) / (bits - 1) + step**2 / 12) / alignment
-        scale = 2 * radius * query_radius
-        return radius**2 + query_radius**2 - scale * cosine, scale * error
-
-    def _rotate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        offsets = vectors - self.centre
-        radius = np.linalg.norm(offsets, axis=1)
-        return offsets @ self.rotation / np.where(radius > 0, radius, 1)[:, None], radius
+class _Partition:
+    """A space for each length of vector. A task derives the rotations from the seed."""
+
+    spaces: dict[int, _Space]
+    min_bits: int
+    seed: int
+    _quantizers: dict[int, Quantizer] = field(default_factory=dict)
+
+    def quantizer(self, length: int, cell: int | np.ndarray) -> Quantizer:
+        """The quantizer around the centre of a cell, or around one centre for each vector."""
+        if length not in self._quantizers:
+            self._quantizers[length] = Quantizer.around(np.zeros(length), self.min_bits, self.seed)
+        first_cell, centres, _ = self.spaces[length]
+        return replace(self._quantizers[length], centre=centres[cell - first_cell])
 
 
 @dataclass(frozen=True)
 class CodeIndex:
-    """`rows` has `vec_id`, `embedding`, `code`, `radius` and `alignment` for every vector."""
+    """`rows` has each vector with its cell and code; `radii` each cell's least and greatest one."""
 
-    quantizer: Quantizer
     rows: DataFrame
-    n_rows: int
+    partition: Broadcast
+    layout: BlockLayout
+    radii: np.ndarray
 
 
-def build_code_index(vectors: DataFrame, min_bits: int = 256, seed: int = 0) -> CodeIndex:
-    """Encode every `embedding` of `vectors`, around the mean of them all.
+def build_code_index(
+    vectors: DataFrame, min_bits: int = 256, seed: int = 0, sizing: Sizing = Sizing()
+) -> CodeIndex:
+    """Encode every `embedding` of `vectors`. Only the centres come from the sample of `sizing`.
 
-    A row takes no part if its `vec_id` is null, or its vector is null, empty or zero, holds a null
-    or non-finite value, or doesn't have the most common length. Repeated rows count once. Other
-    columns are ignored. An empty table gives an index in which nothing is found.
+    A row takes no part if its `vec_id` is null, or its vector is null, empty or zero, or holds a
+    null or non-finite value. Vectors of different lengths have no distance, so each length is
+    indexed and searched among its own. Repeated rows count once. Other columns are ignored. An
+    empty table gives an index in which nothing is found.
     """
     usable = stage(_usable(vectors))
-    lengths = usable.rows.groupBy(F.size("embedding").alias("length")).count()
-    length, n_rows = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
-    rows = usable.rows.where(F.size("embedding") == length)
-    means = dict(rows.select(F.posexplode("embedding")).groupBy("pos").avg("col").collect())
-    centre = np.array([means.get(i, 0.0) for i in range(length)])
-    quantizer = Quantizer.around(centre, min_bits, seed)
-    schema = rows.selectExpr("*", "X'' AS code", "0D AS radius", "0D AS alignment").schema
-    encoded = stage(rows.mapInArrow(partial(_encode, quantizer), schema))
+    counts = dict(usable.rows.groupBy(F.size("embedding")).count().collect())
+    sample = sizing.sample(usable.rows, sum(counts.values()), max(counts, default=0))
+    spaces, n_cells = {}, 0
+    for length, n_rows in sorted(counts.items()):
+        own = sample.filter(sample.value_lengths().to_numpy() == length)
+        own = as_matrix(own).reshape(len(own), length)
+        centres = fit_centres(own, sizing.n_cells(n_rows), seed)
+        spaces[length] = _Space(n_cells, centres, _fit_reach(own, centres, seed))
+        n_cells += len(centres)
+    partition = vectors.sparkSession.sparkContext.broadcast(_Partition(spaces, min_bits, seed))
+
+    schema = schema_with(usable.rows, "cell int, code binary, radius double, alignment double")
+    encoded = usable.rows.mapInArrow(partial(_encode, partition), schema)
+    marks = {"number": F.monotonically_increasing_id(), "vector_hash": F.xxhash64("embedding")}
+    rows = stage(encoded.withColumns(marks)).rows
     usable.discard()
-    return CodeIndex(quantizer, encoded.rows, n_rows)
+    statistics = cell_statistics(rows, F.col("cell"), n_cells, F.min("radius"), F.max("radius"))
+    return CodeIndex(rows, partition, sizing.blocks(*statistics[:2]), statistics[2:])
 
 
 def nearest_neighbours(
@@ -109,101 +116,197 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 10,
     standard_errors: float = 2.5,
-    block_values: int = BLOCK_VALUES,
+    exact: bool = False,
 ) -> DataFrame:
     """The `k` nearest rows of `index` for each of `queries`, other than those with its own id.
 
     Returns `query_id`, `rank` from 1, `vec_id` and the exact distance `score`. Ties go to the
-    smaller id. A vector is measured unless its estimate is `standard_errors` beyond the best so
-    far. Queries are unusable for the same reasons as indexed rows, and then get no rows; queries
-    that share an id share one list.
-
-    Each block of queries makes one pass over the index, in tasks of bounded size that return at
-    most `k` rows for each query, however many vectors are alike. A pass is written out before the
-    next begins, so the disk needed doesn't grow with the queries, and a lost executor costs only
-    part of one pass.
+    smaller id. A vector is measured unless its estimate is `standard_errors` beyond the limit. A
+    cell is visited unless its border is further off than a share of the limit, the *reach*, within
+    which the index's sample has 99% of its neighbours. With `exact`, only what can't be near is
+    left out.
+
+    Queries are unusable for the same reasons as indexed rows, and then get no rows. Any other gets
+    `k`, or all rows of its length if those are fewer. Queries that share an id share one list.
     """
-    spark, length = queries.sparkSession, len(index.quantizer.centre)
-    asking = stage(_usable(queries).where(F.size("embedding") == length))
-    n_query_blocks = math.ceil(asking.rows.count() * length / block_values) or 1
-    to_fill_cores = min(spark.sparkContext.defaultParallelism, index.n_rows // _MIN_BLOCK_ROWS)
-    n_code_blocks = max(math.ceil(index.n_rows * length / block_values), to_fill_cores, 1)
-
-    coded = index.rows.withColumn("block", _own_block(n_code_blocks)).groupBy("block")
-    search = partial(_search, index.quantizer, k, standard_errors)
+    spark, layout, partition = queries.sparkSession, index.layout, index.partition
+    search = partial(_Search, partition, k, None if exact else standard_errors)
+    placed = index.rows.select("*", layout.one_block(F.col("cell"), F.hash("vec_id", "vector_hash")))
     folder = new_scratch_path(spark, "neighbours")
-    for number in range(n_query_blocks):
-        some = asking.rows.where(_own_block(n_query_blocks) == number)
-        asked = some.withColumn("block", _every_block(n_code_blocks)).groupBy("block")
-        found = asked.cogroup(coded).applyInArrow(lambda left, right: search(left, right), _FOUND)
-        write_step(_nearest(found, k).drop("rank"), files.join(folder, f"query_block={number}"))
-    asking.discard()
-    # Queries that share an id may have been in different blocks.
-    return _nearest(spark.read.schema(_FOUND).parquet(folder), k)
-
-
-def _nearest(found: DataFrame, k: int) -> DataFrame:
-    ranked = top_per_group(found, "query_id", ["score", "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    with scratch_scope(spark):
+        asking = _usable(queries)
+        homes = asking.mapInArrow(partial(_with_cells, partition), schema_with(asking, "cell int"))
+        asks = homes.select("*", layout.one_block(F.col("cell"), F.hash("vec_id"))).drop("cell")
+        schema = schema_with(asks, f"limit double, {_FOUND}")
+        first = stage(layout.visit(placed, asks, lambda rows: search(rows).at_home, schema)).rows
+
+        asks = first.drop("ids", "scores").withColumnRenamed("block", "home")
+        route = partial(_route, partition, index.radii, exact)
+        asks = asks.mapInArrow(route, schema_with(asks, "cells array<int>"))
+        asks = asks.select("vec_id", "embedding", "limit", "home", F.explode("cells").alias("cell"))
+        asks = asks.select("*", layout.every_block(F.col("cell"))).where("block <> home")
+        asks, codes = asks.drop("home", "cell"), placed.select("block", *_CODES)
+        schema = schema_with(asks, "chosen array<bigint>")
+        survivors = stage(layout.visit(codes, asks, lambda rows: search(rows).scan, schema)).rows
+
+        wanted = survivors.select(F.explode("chosen").alias("number")).distinct()
+        raw = placed.select("block", "number", "vec_id", "embedding").join(wanted, "number", "semi")
+        schema = f"vec_id bigint, {_FOUND}"
+        rest = layout.visit(raw, survivors, lambda rows: search(rows).measure, schema)
+        found = rest.union(first.select(*rest.columns)).selectExpr(
+            "vec_id AS query_id", "inline(arrays_zip(ids, scores)) AS (vec_id, score)"
+        )
+        ranked = top_per_group(found, "query_id", ["score", "vec_id"], k, "rank")
+        return write_step(ranked.select("query_id", "rank", "vec_id", "score"), folder)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    is_finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
     rows = vectors.select(F.col("vec_id").cast("bigint"), "embedding")
     return rows.where(
-        f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x <> 0)"
+        f"vec_id IS NOT NULL AND {IS_FINITE} AND exists(embedding, x -> x <> 0)"
     ).distinct()
 
 
-def _every_block(n_blocks: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
-
-
-def _own_block(n_blocks: int) -> Column:
-    return F.pmod(F.hash("vec_id", "embedding"), F.lit(n_blocks))
-
-
-def _pack_bits(bits: np.ndarray) -> np.ndarray:
-    return np.packbits(bits, axis=-1).view(np.uint64)
-
-
-def _count_bits(codes: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(codes).sum(axis=1, dtype=np.int32)
-
-
-def _as_matrix(rows: pa.RecordBatch) -> np.ndarray:
-    return rows["embedding"].flatten().to_numpy().astype(np.float64).reshape(len(rows), -1)
-
-
-def _encode(quantizer: Quantizer, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        codes, radius, alignment = quantizer.encode(_as_matrix(batch))
-        code = to_binary(codes.ravel(), np.full(len(batch), codes.shape[1]))
-        yield with_columns(batch, code=code, radius=radius, alignment=alignment)
-
-
-def _search(
-    quantizer: Quantizer, k: int, standard_errors: float, queries: pa.Table, block: pa.Table
-) -> pa.Table:
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(queries) and len(block):
-        (queries,), (block,) = (side.combine_chunks().to_batches() for side in (queries, block))
-        ids, vectors = block["vec_id"].to_numpy(), _as_matrix(block)
-        codes = np.asfortranarray(from_binary(block["code"], np.uint64)[0].reshape(len(ids), -1))
-        scalars = block["radius"].to_numpy(), block["alignment"].to_numpy()
-        for query_id, query in zip(queries["vec_id"].to_numpy(), _as_matrix(queries)):
-            estimate, error = quantizer.estimate(query, codes, *scalars)
-            chosen = np.flatnonzero(ids != query_id)
-            if len(chosen) > k:
-                likeliest = chosen[np.argpartition(estimate[chosen], k)[:k]]
-                to_beat = _squared_distances(vectors[likeliest], query).max()
-                has_chance = (estimate - standard_errors * error)[chosen] <= to_beat * (1 + 1e-9)
-                chosen = np.union1d(likeliest, chosen[has_chance])
-            distances = np.sqrt(_squared_distances(vectors[chosen], query))
-            best = np.lexsort((ids[chosen], distances))[:k]
-            found.append((np.full(len(best), query_id), ids[chosen[best]], distances[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-
-def _squared_distances(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    return np.square(vectors - query).sum(axis=1)
+def _fit_reach(sample: np.ndarray, centres: np.ndarray, seed: int) -> float:
+    """How far off the border of a neighbour's cell is at most, as a share of their distance."""
+    if len(centres) == 1:
+        return 1.0
+    queries = np.random.default_rng(seed).permutation(sample)[:_TRIAL_QUERIES]
+    cells, shares = nearest_centre(sample, centres), [0.0]
+    for squares, borders in zip(squared_distances(queries, sample), _borders(queries, centres)):
+        nearest = np.argsort(squares)[1 : _TRIAL_NEIGHBOURS + 1]
+        nearest = nearest[squares[nearest] > 0]
+        shares.extend(borders[cells[nearest]] / np.sqrt(squares[nearest]))
+    return float(np.clip(np.quantile(shares, _SHARE_WITHIN_REACH), _MIN_REACH, 1))
+
+
+def _borders(queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """From each query to the plane halfway between its own centre and each other, rounded down."""
+    squares, slack = squared_distances(queries, centres), _slack(queries, centres)
+    apart = np.sqrt(squared_distances(centres[squares.argmin(axis=1)], centres))
+    return (squares - squares.min(axis=1, keepdims=True) - slack**2) / (2 * (apart + slack))
+
+
+def _slack(queries: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """More than the rounding error of a distance that is computed from norms."""
+    return _ROUNDING * np.add.outer(*(np.linalg.norm(side, axis=1) for side in (queries, centres)))
+
+
+def _by_length(
+    partition: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, _Space]]:
+    """Rows of one length at a time, with their vectors and their space, if the index has one."""
+    for batch in in_chunks(batches):
+        lengths = batch["embedding"].value_lengths().to_numpy()
+        for length in partition.value.spaces.keys() & set(lengths.tolist()):
+            rows = batch.filter(lengths == length)
+            yield rows, as_matrix(rows["embedding"]), partition.value.spaces[length]
+
+
+def _with_cells(partition: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator:
+    for rows, vectors, space in _by_length(partition, batches):
+        cell = space.first_cell + nearest_centre(vectors, space.centres)
+        yield with_columns(rows, cell=cell.astype(np.int32))
+
+
+def _encode(partition: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _with_cells(partition, batches):
+        vectors = as_matrix(rows["embedding"])
+        quantizer = partition.value.quantizer(vectors.shape[1], rows["cell"].to_numpy())
+        codes, radius, alignment = quantizer.encode(vectors)
+        code = to_binary(codes.ravel(), np.full(len(rows), codes.shape[1]))
+        yield with_columns(rows, code=code, radius=radius, alignment=alignment)
+
+
+def _route(
+    partition: Broadcast, radii: np.ndarray, exact: bool, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Add the `cells` whose border is within reach, and whose radii allow a hit."""
+    for rows, queries, (first_cell, centres, reach) in _by_length(partition, batches):
+        limit = rows["limit"].to_numpy()[:, None]
+        least, most = radii[:, first_cell : first_cell + len(centres)]
+        distance = np.sqrt(squared_distances(queries, centres))
+        is_open = np.maximum(distance - most, least - distance) - _slack(queries, centres) <= limit
+        is_open &= _borders(queries, centres) <= limit * (1 if exact else reach)
+        cells = (first_cell + is_open.nonzero()[1]).astype(np.int32)
+        yield with_columns(rows, cells=to_lists(cells, is_open.sum(axis=1)))
+
+
+class _Search:
+    """One block's answers. Without `standard_errors` the codes rule nothing out."""
+
+    def __init__(
+        self, partition: Broadcast, k: int, standard_errors: float | None, rows: pa.RecordBatch
+    ):
+        self.partition, self.k, self.standard_errors = partition, k, standard_errors
+        self.rows = rows.sort_by("number")
+        self.ids, self.numbers = (self.rows[name].to_numpy() for name in ("vec_id", "number"))
+
+    def at_home(self, asks: pa.RecordBatch) -> pa.RecordBatch:
+        """Each query with its nearest rows here, and the `limit` that they set."""
+        found = []
+        for query_id, query in zip(asks["vec_id"].to_numpy(), as_matrix(asks["embedding"])):
+            found.append(self._nearest(query, self._with_a_chance(query_id, query, np.inf), np.inf))
+        limits = [scores[-1] if len(scores) == self.k else np.inf for _, scores in found]
+        asked = asks.select(["vec_id", "embedding", "block"])
+        return with_columns(asked, limit=np.array(limits), **_as_lists(found))
+
+    def scan(self, asks: pa.RecordBatch) -> pa.RecordBatch:
+        """The queries for which the codes leave some rows a chance, with those as `chosen`."""
+        ids, limits = asks["vec_id"].to_numpy(), asks["limit"].to_numpy()
+        chosen = list(map(self._with_a_chance, ids, as_matrix(asks["embedding"]), limits))
+        lengths = np.array(list(map(len, chosen)))
+        asked = asks.select(["vec_id", "embedding", "limit", "block"])
+        numbers = to_lists(self.numbers[np.concatenate(chosen)], lengths)
+        return with_columns(asked, chosen=numbers).filter(lengths > 0)
+
+    def measure(self, asks: pa.RecordBatch) -> pa.RecordBatch:
+        """Each query's id with the nearest of its `chosen` rows."""
+        chosen = (np.searchsorted(self.numbers, row.values.to_numpy()) for row in asks["chosen"])
+        queries, limits = as_matrix(asks["embedding"]), asks["limit"].to_numpy()
+        found = list(map(self._nearest, queries, chosen, limits))
+        return with_columns(asks.select(["vec_id"]), **_as_lists(found))
+
+    @cached_property
+    def _vectors(self) -> np.ndarray:
+        return as_matrix(self.rows["embedding"])
+
+    @cached_property
+    def _contenders(self) -> tuple[np.ndarray, ...]:
+        """Rows with their codes. Of equal vectors, only the lowest ids can ever be returned."""
+        hashes = self.rows["vector_hash"].to_numpy()
+        copy = run_positions(np.unique(hashes, return_counts=True)[1])
+        rows = np.lexsort((self.ids, hashes))[copy <= self.k]
+        codes = from_binary(self.rows["code"], np.uint64)[0].reshape(len(hashes), -1)
+        scalars = (self.rows[name].to_numpy()[rows] for name in ("radius", "alignment"))
+        return rows, np.asfortranarray(codes[rows]), *scalars
+
+    def _with_a_chance(self, query_id: int, query: np.ndarray, limit: float) -> np.ndarray:
+        """The rows that may be within `limit`, and not surely further than `k` others."""
+        if not len(self.ids):
+            return np.zeros(0, np.intp)
+        rows, *coded = self._contenders
+        is_other = self.ids[rows] != query_id
+        if self.standard_errors is None:
+            return rows[is_other]
+        quantizer = self.partition.value.quantizer(len(query), self.rows["cell"][0].as_py())
+        estimate, error = (values[is_other] for values in quantizer.estimate(query, *coded))
+        margin, to_beat = self.standard_errors * error, limit**2
+        if len(estimate) > self.k:
+            to_beat = min(to_beat, np.partition(estimate + margin, self.k - 1)[self.k - 1])
+        return rows[is_other][estimate - margin <= to_beat + _ROUNDING * abs(to_beat)]
+
+    def _nearest(self, query: np.ndarray, rows: np.ndarray, limit: float) -> tuple[np.ndarray, ...]:
+        distances = np.sqrt(np.square(self._vectors[rows] - query).sum(axis=1))
+        best = np.lexsort((self.ids[rows], distances))[: self.k]
+        best = best[distances[best] <= limit]
+        return self.ids[rows[best]], distances[best]
+
+
+def _as_lists(found: list[tuple[np.ndarray, np.ndarray]]) -> dict[str, pa.Array]:
+    ids, scores = zip(*found)
+    lengths = np.array(list(map(len, ids)))
+    return {
+        "ids": to_lists(np.concatenate(ids), lengths),
+        "scores": to_lists(np.concatenate(scores), lengths),
+    }

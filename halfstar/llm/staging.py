@@ -14,6 +14,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from halfstar.functions import wide
 from halfstar.sources import files
@@ -65,6 +66,11 @@ def write_step(frame: DataFrame, folder: str, partition_by: Sequence[str] = ())
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def schema_with(frame: DataFrame, columns: str) -> StructType:
+    """The schema of `frame`, followed by `columns` as they would be declared in SQL."""
+    return StructType([*frame.schema, *StructType.fromDDL(columns)])
+
+
 def with_starts(frame: DataFrame, order: Sequence[Column | str], size: str) -> DataFrame:
     """Add `start`, the sum of `size` over all rows that come earlier in `order`.
 

@@ -5,17 +5,34 @@ import math
 import numpy as np
 import pytest
 
-from halfstar.llm.neighbours import Quantizer, build_code_index, nearest_neighbours
+from halfstar.llm.cells import BlockLayout, Sizing
+from halfstar.llm.neighbours import build_code_index, nearest_neighbours
+from halfstar.llm.one_bit_codes import Quantizer
 from tests.llm import corpora
 from tests.support import assert_same_rows
 
 SCHEMA = "vec_id bigint, embedding array<float>"
+FINE = Sizing(cell_rows=150, sample_rows=1000, block_rows=200)
 
 
-def search(spark, rows, **options):
+def search(spark, rows, sizing=Sizing(), **options):
     vectors = corpora.with_clashes(corpora.frame(spark, rows, SCHEMA))
     queries = vectors.where("vec_id % 100 = 0")
-    return nearest_neighbours(build_code_index(vectors), queries, **options).collect()
+    index = build_code_index(vectors, sizing=sizing)
+    return nearest_neighbours(index, queries, **options).collect()
+
+
+@pytest.fixture
+def visits(monkeypatch) -> list[list]:
+    """The asks of each visit to the index."""
+    visit, seen = BlockLayout.visit, []
+
+    def note_and_visit(layout, rows, asks, *arguments):
+        seen.append(asks.drop("embedding").collect())
+        return visit(layout, rows, asks, *arguments)
+
+    monkeypatch.setattr(BlockLayout, "visit", note_and_visit)
+    return seen
 
 
 def test_recall_against_measuring_every_vector(shuffling_spark):
@@ -23,7 +40,7 @@ def test_recall_against_measuring_every_vector(shuffling_spark):
     vectors = rng.normal(size=(3000, 48)) * rng.uniform(0.5, 2, (3000, 1)) + 3
     vectors[::3] = vectors[0] + rng.normal(size=(1000, 48)) / 100
     vectors = vectors.astype(np.float32).astype(float)
-    found = search(shuffling_spark, list(enumerate(vectors.tolist())), block_values=1200)
+    found = search(shuffling_spark, list(enumerate(vectors.tolist())), FINE)
 
     hits = 0
     for query in range(0, 3000, 100):
@@ -60,9 +77,28 @@ def test_among_many_equal_vectors_the_smallest_ids_win(spark):
     assert_same_rows(found, [(0, i, i, 0.0) for i in (1, 2, 3)])
 
 
-def test_lists_do_not_depend_on_the_number_of_passes(spark):
-    vectors = np.random.default_rng(2).integers(1, 9, (40, 4)).astype(float)
-    index = build_code_index(corpora.frame(spark, list(enumerate(vectors.tolist())), SCHEMA))
+def test_vectors_of_each_length_are_searched_among_their_own(spark):
+    rows = [(i, [float(i + 1)] * (8 if i < 250 else 4)) for i in range(450)]
+    expected = [(q, 1, abs(q - 1), math.sqrt(8 if q < 250 else 4)) for q in range(0, 450, 100)]
+    assert_same_rows(search(spark, rows, k=1), expected)
+
+
+def test_queries_skip_most_cells_and_vectors_despite_an_outlier(spark, visits):
+    rng = np.random.default_rng(3)
+    vectors = 3 * rng.normal(size=(10, 32))[np.arange(3000) % 7] + rng.normal(size=(3000, 32))
+    vectors[1] = 1000
+    rows = corpora.frame(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    index = build_code_index(rows, sizing=Sizing(cell_rows=150))
+    assert nearest_neighbours(index, index.rows).count() == 30_000
+
+    _, scanning, measuring = visits
+    assert len(scanning) < 0.25 * 3000 * index.layout.starts[-1]
+    assert sum(len(ask.chosen) for ask in measuring) < 0.02 * 3000 * 3000
+
+
+def test_the_exact_setting_finds_all_however_fine_the_index(spark):
+    vectors = np.random.default_rng(2).integers(1, 9, (200, 4)).astype(float)
+    rows = corpora.frame(spark, list(enumerate(vectors.tolist())), SCHEMA)
     # Several queries share each id, and so one list.
     queries = [(100 + i % 2, (vectors[i] + 0.5).tolist()) for i in range(12)]
     expected = []
@@ -71,8 +107,9 @@ def test_lists_do_not_depend_on_the_number_of_passes(spark):
         scored = sorted((math.dist(a, b), i) for a in asked for i, b in enumerate(vectors))
         expected += [(query_id, rank, i, score) for rank, (score, i) in enumerate(scored[:3], 1)]
     asking = corpora.frame(spark, queries, SCHEMA)
-    for block_values in (16, 1000):
-        assert_same_rows(nearest_neighbours(index, asking, 3, 10, block_values), expected)
+    for sizing in (Sizing(), Sizing(cell_rows=10, block_rows=3)):
+        index = build_code_index(rows, sizing=sizing)
+        assert_same_rows(nearest_neighbours(index, asking, 3, exact=True), expected)
 
 
 def test_empty_table(spark):

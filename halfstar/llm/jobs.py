@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import spread
+from halfstar.llm.conversations import repair_conversations
 from halfstar.llm.corpus import read_table, text_or_empty
 from halfstar.llm.exact_dedup import exact_groups
+from halfstar.llm.hard_negatives import mine_hard_negatives
 from halfstar.llm.jaccard_join import similarity_groups
 from halfstar.llm.lm_scoring import score_documents
 from halfstar.llm.mixing import Tempered, plan_mixture
 from halfstar.llm.neighbours import build_code_index, nearest_neighbours
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.quality import judge_quality, trusted_ids
+from halfstar.llm.secret_scan import ENTROPY, FORMATS, describe_spans, find_secrets
 from halfstar.llm.sharding import write_shards
+from halfstar.llm.staging import write_step
 from halfstar.llm.token_files import read_token_files, write_token_files
 from halfstar.llm.tokens import Vocabulary
 from halfstar.llm.url_filter import Rule, judge_urls
@@ -21,6 +25,7 @@ from halfstar.sources.scratch import new_scratch_path
 PACKING_END_ID = 1
 FILE_END_ID = 0
 N_SHARDS = 16
+IS_QUERY = "vec_id % 100 = 0"
 MIXTURE = {"topic": Tempered(0.7), "lang": Tempered(0.7), "source": Tempered(0.5)}
 URL_RULES = (
     Rule("allow", "org", "/"),
@@ -62,7 +67,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings to each one whose id is divisible by 100."""
     embeddings = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(build_code_index(embeddings), embeddings.where("vec_id % 100 = 0"))
+    return nearest_neighbours(build_code_index(embeddings), embeddings.where(IS_QUERY))
 
 
 def token_file_contents(
@@ -99,6 +104,33 @@ def shard_contents(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def hard_negative_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five hard negatives for each of five positives of the embeddings with ids divisible by 100."""
+    return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.expr(IS_QUERY))
+
+
+def conversation_repairs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each conversation's faults and cheapest repair. The repaired turns go to `output_dir`."""
+    repairs = repair_conversations(read_table(spark, data_dir, "conversations"))
+    if output_dir is not None:
+        write_step(repairs.turns(), output_dir)
+    return repairs.report()
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those in known formats."""
+    known = F.filter("spans", lambda span: span.kind != ENTROPY)
+    counts = [f"bigint(size(filter(spans, s -> s.kind = '{f.kind}'))) n_{f.kind}" for f in FORMATS]
+    return find_secrets(_documents(spark, data_dir)).select(
+        "doc_id",
+        *map(F.expr, counts),
+        F.sha2(describe_spans(known), 256).alias("base_sha256"),
+        describe_spans(F.col("spans")).alias("spans"),
+    )
+
+
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with `ids_crc32`, by which a reader can check their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")

@@ -1,37 +1,21 @@
 """Mixing a corpus to target shares of tokens by source, language and topic, all at once.
 
-Documents that agree in all of these form a cell. Iterative proportional fitting scales the cells'
-weights to one set of targets after another until they settle, and each document is then drawn
-with its cell's probability. Everything here is DataFrame operations.
+Documents that agree in all of these form a cell. Raking calibrates a probability for each cell, with
+which its documents are then drawn. Everything here is DataFrame operations.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import text_or_empty, whole_row
-from halfstar.llm.staging import stage, write_step
-from halfstar.operators.lookup import attach, keyed, keyed_in_place
-from halfstar.sources.scratch import new_scratch_path, scratch_scope
+from halfstar.llm.raking import Target, calibrate
+from halfstar.llm.staging import stage
+from halfstar.operators.lookup import attach, keyed_in_place
 
-_SWEEPS_PER_STEP = 5
-# A table of up to this many cells is raked in one task, which needs no shuffles.
-_CELLS_PER_TASK = 100_000
 _DRAW_BITS = 53
-_PROBABILITY = "least(weight, 1)"
-
-
-@dataclass(frozen=True)
-class Tempered:
-    """Targets in proportion to each value's own tokens to this power: 1 as is, 0 all alike."""
-
-    exponent: float
-
-
-# Tempered, or a weight for each value, where None stands for null and an unnamed value gets none.
-Target = Tempered | Mapping[object, float]
+_LABEL_TYPES = ("string", "tinyint", "smallint", "int", "bigint")
 
 
 def token_count() -> Column:
@@ -59,57 +43,28 @@ def keyword_topic(n_topics: int = 8) -> Column:
     return F.expr(f"int(crc32({longest_run}) % {n_topics})")
 
 
-def calibrate(
-    rows: DataFrame,
-    tokens: str,
-    targets: Mapping[str, Target],
-    budget: float = 0.5,
-    tolerance: float = 1e-4,
-    max_sweeps: int = 50,
-) -> DataFrame:
-    """The probabilities at which a sample has `budget` of all `tokens`, shared out by `targets`.
-
-    Returns for each `cell`, a struct of the columns that `targets` names, its `tokens` and its
-    `probability`. No probability exceeds 1, so a value that has fewer tokens than its target
-    gives all it has. Fitting ends when five sweeps move no probability by `tolerance`, or after
-    `max_sweeps`. Where targets contradict each other, the last one is met best.
-    """
-    if not targets or not 0 < budget <= 1:
-        raise ValueError("Name at least one target, and a budget above 0 and at most 1")
-    size = F.sum(F.greatest(F.col(tokens).cast("double"), F.lit(0.0))).alias("tokens")
-    cells = stage(rows.groupBy(F.struct(*targets).alias("cell")).agg(size)).rows
-    add_sum = _sum_in_one_task if cells.count() <= _CELLS_PER_TASK else _sum_by_lookup
-    cells = _with_goals(cells, targets, budget, add_sum)
-
-    for _ in range(0, max_sweeps, _SWEEPS_PER_STEP):
-        folder = new_scratch_path(rows.sparkSession, "cells")
-        with scratch_scope(rows.sparkSession):
-            cells = cells.withColumn("before", F.expr(_PROBABILITY))
-            for number, column in _SWEEPS_PER_STEP * list(enumerate(targets)):
-                cells = add_sum(cells, column, f"tokens * {_PROBABILITY}", "drawn").selectExpr(
-                    "* EXCEPT (weight, drawn)",
-                    f"weight * coalesce(try_divide(goal_{number}, drawn), 0) AS weight",
-                )
-            cells = write_step(cells, folder)
-        if cells.where(F.expr(f"abs({_PROBABILITY} - before)") > tolerance).isEmpty():
-            break
-    return cells.selectExpr("cell", "tokens", f"{_PROBABILITY} AS probability")
+def topic_of(documents: DataFrame) -> Column:
+    """The column `topic` if it holds text or whole numbers, and otherwise `keyword_topic`."""
+    is_labelled = dict(documents.dtypes).get("topic") in _LABEL_TYPES
+    return F.col("topic") if is_labelled else keyword_topic()
 
 
 def draw(rows: DataFrame, cells: DataFrame, key: Column, seed: int = 0) -> DataFrame:
-    """Add each row's `probability` from `cells`, and whether it is `selected`.
+    """Add each row's `probability` and `target_error` from `cells`, and whether it is `selected`.
 
-    The draw is a hash of `key` and `seed`, so it is the same on every run and in every retry.
+    Columns that have those names already are replaced. The draw is a hash of `key` and `seed`, so
+    it is the same on every run and in every retry.
     """
     cell = F.struct(*cells.schema["cell"].dataType.names).alias("cell")
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 64 - _DRAW_BITS) / 2**_DRAW_BITS
     placed = attach(
         rows.select(whole_row(), cell, uniform.alias("uniform")),
-        keyed_in_place(cells.select("cell", "probability"), "cell"),
+        keyed_in_place(cells.select("cell", "probability", "target_error"), "cell"),
     )
     probability = F.coalesce("probability", F.lit(0.0))
     drawn = F.col("row").withField("probability", probability)
     drawn = drawn.withField("selected", F.col("uniform") < probability)
+    drawn = drawn.withField("target_error", F.col("target_error"))
     return placed.select(drawn.alias("row")).select("row.*")
 
 
@@ -123,7 +78,8 @@ def plan_mixture(
     """Decide for every document whether it belongs to the mixture.
 
     `targets` may name `source`, `lang` and `topic`; the topic is `keyword_topic` unless given.
-    Returns for each row `doc_id`, those three, `n_tokens`, `probability` and `selected`.
+    Returns for each row `doc_id`, those three, `n_tokens`, `probability`, `selected`, and
+    `target_error`. The last is 0 within the tolerance unless `calibrate` warns of unmet targets.
 
     Null is a source, language or topic like any other. A null text is empty, which is one token;
     a long text is taken whole or not at all. The draw depends on id and text, so repeated rows
@@ -157,48 +113,3 @@ def _describe(documents: DataFrame, topic: Column | None) -> DataFrame:
         F.xxhash64("doc_id", text_or_empty()).alias("key"),
         whole_row(),
     )
-
-
-def _with_goals(
-    cells: DataFrame, targets: Mapping[str, Target], budget: float, add_sum: Callable
-) -> DataFrame:
-    """Add a first `weight`, and for each target the tokens that the cell's value is to give."""
-    shares = []
-    for number, (column, target) in enumerate(targets.items()):
-        supply, wish = f"supply_{number}", f"wish_{number}"
-        cells = add_sum(cells, column, "tokens", supply)
-        cells = cells.withColumn(wish, _wish(target, F.col("cell")[column], F.col(supply)))
-        shares.append(F.expr(f"sum({wish} * try_divide(tokens, {supply}))"))
-    total, *all_wishes = cells.agg(F.sum("tokens"), *shares).first()
-    goals = [
-        F.least(
-            F.col(f"wish_{number}") * (budget * total / wished if wished else 0.0),
-            f"supply_{number}",
-        ).alias(f"goal_{number}")
-        for number, wished in enumerate(all_wishes)
-    ]
-    return cells.select("cell", "tokens", *goals, F.lit(float(budget)).alias("weight"))
-
-
-def _wish(target: Target, value: Column, supply: Column) -> Column:
-    if isinstance(target, Tempered):
-        return F.pow(supply, target.exponent)
-    if min(target.values(), default=0) < 0:
-        raise ValueError("Target weights can't be negative")
-    named = {name: float(weight) for name, weight in target.items() if name is not None}
-    by_name = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
-    weight = F.coalesce(F.try_element_at(by_name, value), F.lit(0.0)) if named else F.lit(0.0)
-    return F.when(value.isNull(), float(target.get(None, 0))).otherwise(weight)
-
-
-def _sum_in_one_task(cells: DataFrame, column: str, amount: str, name: str) -> DataFrame:
-    """Add the sum of `amount` over the cells that agree in `column`."""
-    total = f"sum({amount}) OVER (PARTITION BY cell.`{column}`) AS {name}"
-    return cells.coalesce(1).selectExpr("*", total)
-
-
-def _sum_by_lookup(cells: DataFrame, column: str, amount: str, name: str) -> DataFrame:
-    """The same for any number of cells, most of which may have one value."""
-    cells = stage(cells.withColumn("value", F.col("cell")[column])).rows
-    sums = keyed(cells.groupBy("value").agg(F.expr(f"sum({amount}) AS {name}")), "value")
-    return attach(cells, sums).drop("value")

@@ -1,13 +1,15 @@
 """The calibrated probabilities meet all marginal targets, and the draw follows them."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.llm import mixing
-from halfstar.llm.mixing import Tempered, calibrate, keyword_topic, plan_mixture, sample_mixture
+from halfstar.llm import raking
+from halfstar.llm.mixing import draw, keyword_topic, plan_mixture, sample_mixture
+from halfstar.llm.raking import Tempered, UnmetTargets, calibrate
 from tests.llm import corpora
 from tests.support import assert_same_rows, plan_of
 
@@ -36,7 +38,7 @@ def test_three_marginals_are_met_at_once(spark):
 
 @pytest.mark.parametrize("cells_per_task", [0, 100])
 def test_raking_keeps_the_odds_ratio(shuffling_spark, monkeypatch, cells_per_task):
-    monkeypatch.setattr(mixing, "_CELLS_PER_TASK", cells_per_task)
+    monkeypatch.setattr(raking, "_CELLS_PER_TASK", cells_per_task)
     rows = [("a", "x", 400), ("a", "y", 100), ("b", "x", 100), ("b", "y", 100), ("c", "x", 300)]
     table = corpora.frame(shuffling_spark, rows, "source string, lang string, size int")
     cells = calibrate(table, "size", {"source": {"a": 1, "b": 1}, "lang": Tempered(0)}, 0.12)
@@ -45,11 +47,75 @@ def test_raking_keeps_the_odds_ratio(shuffling_spark, monkeypatch, cells_per_tas
     assert_same_rows(drawn, expected, tolerance=1e-5)
 
 
+def scale_to(goal: float, amounts: np.ndarray, limits: np.ndarray) -> float:
+    """The least factor at which the amounts, each up to its limit, make the goal. By bisection."""
+    low, high = 0.0, (limits / amounts).max()
+    for _ in range(60):
+        middle = (low + high) / 2
+        is_enough = np.minimum(middle * amounts, limits).sum() >= goal
+        low, high = (low, middle) if is_enough else (middle, high)
+    return high
+
+
+def raked(tokens: np.ndarray, exponents: list[float], budget: float) -> np.ndarray:
+    weights = np.ones(tokens.shape)
+    for axis, exponent in 50 * list(enumerate(exponents)):
+        slices, slice_weights = np.moveaxis(tokens, axis, 0), np.moveaxis(weights, axis, 0)
+        supplies = np.array([own.sum() for own in slices])
+        level = scale_to(budget * tokens.sum(), supplies**exponent, supplies)
+        for own, own_weights, wish in zip(slices, slice_weights, supplies**exponent):
+            own_weights *= scale_to(level * wish, own * own_weights, own)
+    return np.minimum(weights, 1)
+
+
+@pytest.mark.filterwarnings("error::halfstar.llm.raking.UnmetTargets")
+@pytest.mark.parametrize("cells_per_task", [0, 100])
+def test_a_dominant_source_makes_up_what_the_others_lack(spark, monkeypatch, cells_per_task):
+    monkeypatch.setattr(raking, "_CELLS_PER_TASK", cells_per_task)
+    tokens = np.random.default_rng(1).integers(50, 150, (3, 5)) * np.array([900, 80, 15, 4, 1])
+    rows = [(*cell, int(tokens[cell])) for cell in product(range(3), range(5))]
+    table = corpora.frame(spark, rows, "lang int, source int, size int")
+    targets = {"lang": Tempered(0.7), "source": Tempered(0.5)}
+    cells = calibrate(table, "size", targets).orderBy("cell").toPandas()
+
+    assert np.average(cells.probability, weights=cells.tokens) == pytest.approx(0.5)
+    assert cells.target_error.max() <= 1e-6
+    assert cells.probability.tolist() == pytest.approx(raked(tokens, [0.7, 0.5], 0.5).ravel(), 1e-4)
+
+
 def test_a_source_below_its_target_gives_all_it_has(spark):
     table = corpora.frame(spark, [("a", 990), ("b", 10), ("b", None)], "source string, size int")
     cells = calibrate(table, "size", {"source": Tempered(0)}, 0.2)
     drawn = cells.selectExpr("cell.source", "tokens * probability")
-    assert_same_rows(drawn, [("a", 100.0), ("b", 10.0)])
+    assert_same_rows(drawn, [("a", 190.0), ("b", 10.0)])
+
+    rows = draw(corpora.with_clashes(table.where("size = 10")), cells, F.col("size"))
+    assert_same_rows(rows.select("cell", "probability", "selected"), [("cell", 1.0, True)])
+
+
+def test_contradictory_targets_are_reported_and_the_budget_is_delivered(spark):
+    rows = [("a", "x", 900), ("b", "y", 100)]
+    table = corpora.frame(spark, rows, "source string, lang string, size int")
+    with pytest.warns(UnmetTargets, match="contradict each other; a goal is missed by 50.00%"):
+        cells = calibrate(table, "size", {"lang": Tempered(0), "source": {"a": 3, "b": 1}}, 0.1)
+    drawn = cells.selectExpr("cell.source", "tokens * probability", "target_error")
+    assert_same_rows(drawn, [("a", 75.0, 0.5), ("b", 25.0, 0.5)])
+
+
+def test_slow_but_feasible_targets_are_not_called_contradictory(spark):
+    rows = [("a", "x", 1000), ("a", "y", 12), ("b", "y", 1000)]
+    table = corpora.frame(spark, rows, "source string, lang string, size int")
+    targets = {"lang": {"x": 9, "y": 11}, "source": Tempered(0)}
+    with pytest.warns(UnmetTargets, match="need over 10 sweeps"):
+        calibrate(table, "size", targets, 0.1, max_sweeps=10)
+
+
+def test_a_budget_beyond_the_wanted_sources_is_reported(spark):
+    table = corpora.frame(spark, [("a", 800), ("b", 200)], "source string, size int")
+    with pytest.warns(UnmetTargets, match="lack 60.0% of the budget"):
+        cells = calibrate(table, "size", {"source": {"b": 1}})
+    found = cells.select("cell.source", "probability", "target_error")
+    assert_same_rows(found, [("a", 0.0, 0.6), ("b", 1.0, 0.6)])
 
 
 def test_odd_rows_are_drawn_as_planned_and_unchanged(shuffling_spark):

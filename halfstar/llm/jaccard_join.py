@@ -4,13 +4,7 @@
    A set with too many shingles of its own can't be similar to any other, and is done.
 2. Sets of one size that differ only in shingles of their own compare alike with all others, and
    become one node. So copies, and pages that vary in a date or a name, cost no more than one.
-3. Two similar sets must share one of their first few shingles, so each such shingle opens a *cell*
-   for the sets that begin with it. Shingles whose smallest node is the same share a cell, which
-   sends a set to a few cells rather than to one for each shingle.
-4. A large cell is cut into tiles of bounded size. A tile is joined with a prefix tree, and
-   reports a row for each set, not for each pair. A pair counts in the cell of its first common
-   shingle, so exactly once.
-5. What the tiles have connected is merged into components.
+3. The nodes are joined through prefix trees, and merged into components (see `link_search`).
 """
 
 from fractions import Fraction
@@ -31,17 +25,12 @@ from halfstar.llm.batches import (
     with_columns,
 )
 from halfstar.llm.blocks import Block, Blocks
-from halfstar.llm.components import connected_components
 from halfstar.llm.corpus import identity, tie_break, whole_row
-from halfstar.llm.prefix_tree import RankedSets, similar_sets
-from halfstar.llm.staging import Staged, stage
+from halfstar.llm.link_search import TILE_SHINGLES, connect, count_links
+from halfstar.llm.staging import stage
 from halfstar.llm.words import Words, extend, scramble
 from halfstar.operators.ranking import top_per_group
 
-# Each of a tile's two sides holds about this many shingles, where a set counts for some more.
-TILE_SHINGLES = 1 << 18
-_SHINGLES_PER_SET = 256
-
 # The leading bits of a shingle's hash are replaced by how common it is, in half powers of two.
 _RARITY_BITS = 8
 _PROFILE = "n_shingles bigint, fingerprint binary, shared array<bigint>, n_leading int"
@@ -52,20 +41,22 @@ def similarity_groups(
     shingle_words: int = 5,
     threshold: float = 0.8,
     tile_shingles: int = TILE_SHINGLES,
+    with_links: bool = False,
 ) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of at least `threshold`.
 
-    Returns for each row `doc_id`, `n_shingles`, `component_id` (the smallest id that links lead
-    to, its own included) and `n_links` (the other rows that it is linked with directly).
+    Returns for each row `doc_id`, `n_shingles` and `component_id`: the smallest id that links lead
+    to, its own included. `with_links` adds `n_links`, the other rows that it is linked with
+    directly, which takes time that grows with the square of a family of near copies.
 
     Shingles are runs of lower-cased words from the whole text, told apart by hash. A text with
     fewer words has one shingle; a null or blank text has none and is linked with nothing. Rows
     with null or repeated ids are documents like any other, and a component without any id has a
     null `component_id`. Other columns are ignored. An empty table gives an empty result.
     """
-    return _group(documents, shingle_words, threshold, tile_shingles).selectExpr(
-        "identity.doc_id", "n_shingles", "leader.doc_id AS component_id", "n_links"
-    )
+    groups = _group(documents, shingle_words, threshold, tile_shingles, with_links)
+    columns = ["identity.doc_id", "n_shingles", "leader.doc_id AS component_id"]
+    return groups.selectExpr(*columns, *(["n_links"] if with_links else []))
 
 
 def drop_near_duplicates(
@@ -76,7 +67,7 @@ def drop_near_duplicates(
     A null id comes last, and a hash of the row decides between equal ids. Texts without words all
     stay, except that rows which repeat both id and text always count as one.
     """
-    groups = _group(documents, shingle_words, threshold, TILE_SHINGLES)
+    groups = _group(documents, shingle_words, threshold, TILE_SHINGLES, with_links=False)
     followers = stage(groups.where("identity <> leader").select("identity")).rows
     rows = documents.select(whole_row(), identity())
     once = top_per_group(rows, "identity", [tie_break(F.col("row"))], 1)
@@ -84,9 +75,9 @@ def drop_near_duplicates(
 
 
 def _group(
-    documents: DataFrame, shingle_words: int, threshold: float, tile_shingles: int
+    documents: DataFrame, shingle_words: int, threshold: float, tile_shingles: int, with_links: bool
 ) -> DataFrame:
-    """Each row's `identity`, `n_shingles`, `n_links`, and the identity of its group's `leader`."""
+    """Each row's `identity`, `n_shingles`, its group's `leader`, and `n_links` if counted."""
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
@@ -106,68 +97,34 @@ def _group(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = _find_links(sets.rows, ratio, tile_shingles)
-    verdicts = _merge_links(sets.rows, links.rows, ratio)
+    if with_links:
+        linked = count_links(sets.rows, ratio, tile_shingles)
+    else:
+        linked = connect(sets.rows, ratio, tile_shingles).withColumn("n_links", F.lit(0))
+    verdicts = _find_leaders(sets.rows, linked, ratio)
     sets.discard()
-    links.discard()
 
     alone = profiles.where("n_leading <= 0").withColumn("n_links", F.lit(0))
     everyone = candidates.join(verdicts, "fingerprint").unionByName(alone, allowMissingColumns=True)
-    leader = "IF(n_links > 0, leader, identity) AS leader"
+    leader = "coalesce(leader, identity) AS leader"
     return everyone.selectExpr("identity", "n_shingles", leader, "n_links")
 
 
-def _find_links(sets: DataFrame, threshold: Fraction, tile_shingles: int) -> Staged:
-    """For each tile in which a set has links: its `node`, the tile's `root` for it, `n_links`."""
-    leading = sets.selectExpr(
-        "node",
-        f"n_shingles + {_SHINGLES_PER_SET} AS weight",
-        "explode(slice(shared, 1, n_leading)) AS shingle",
-    )
-    by_shingle = leading.groupBy("shingle").agg(F.expr("min(node) cell"), F.expr("count(1) n"))
-    cells = stage(by_shingle.where("n > 1").drop("n"))
-    members = stage(
-        leading.join(cells.rows, "shingle")
-        .groupBy("cell", "node", "weight")
-        .agg(F.collect_list("shingle").alias("opening"))
-    )
-    n_parts = F.ceil(F.sum("weight") / tile_shingles)
-    sizes = stage(members.rows.groupBy("cell").agg(F.least(n_parts, F.count("*")).alias("n_parts")))
-    tiled = (
-        members.rows.join(sizes.rows, "cell")
-        .join(sets.select("node", "n_shingles", "copies", "shared"), "node")
-        .selectExpr("*", "pmod(xxhash64(node), n_parts) AS part")
-        .selectExpr("*", "explode(sequence(0, n_parts - 1)) AS other")
-        .selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
-        .drop("weight", "n_parts", "other")
-    )
-    links = stage(
-        tiled.groupBy("cell", "low", "high").applyInArrow(
-            lambda tile: _join_tile(tile, threshold), "node bigint, root bigint, n_links bigint"
-        )
-    )
-    for step in (cells, members, sizes):
-        step.discard()
-    return links
-
-
-def _merge_links(sets: DataFrame, links: DataFrame, threshold: Fraction) -> DataFrame:
+def _find_leaders(sets: DataFrame, linked: DataFrame, threshold: Fraction) -> DataFrame:
     """Each node's `fingerprint`, with its documents' `n_links`, and `leader` if they have any."""
     overlap, union = "bigint(size(shared))", "(2 * n_shingles - size(shared))"
     link_each_other = f"{overlap} * {threshold.denominator} >= {union} * {threshold.numerator}"
-    roots = connected_components(links.select("node", "root"))
-    counted = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     placed = stage(
-        sets.join(roots, "node", "left")
-        .join(counted, "node", "left")
-        .selectExpr(
+        sets.join(linked, "node", "left").selectExpr(
             "fingerprint",
             "first",
             "coalesce(root, node) AS root",
             f"coalesce(n_links, 0) + IF({link_each_other}, copies - 1, 0) AS n_links",
         )
     ).rows
-    leaders = stage(placed.groupBy("root").agg(F.min("first").identity.alias("leader"))).rows
+    has_links = F.expr("count(1) > 1 OR max(n_links) > 0")
+    leader = F.when(has_links, F.min("first").identity).alias("leader")
+    leaders = stage(placed.groupBy("root").agg(leader)).rows
     return placed.join(leaders, "root").select("fingerprint", "leader", "n_links")
 
 
@@ -220,38 +177,3 @@ def _profile(shingle_words: int, threshold: Fraction, block: Block) -> pa.Record
         shared=to_lists(keys[np.lexsort((keys, text))], n_shared * (n_leading > 0)),
         n_leading=n_leading.astype(np.int32),
     )
-
-
-def _join_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Probe a tree of the tile's higher part with its lower part, which may be the same one."""
-    (tile,) = tile.sort_by("part").combine_chunks().to_batches()
-    nodes, part, copies = (tile[name].to_numpy() for name in ("node", "part", "copies"))
-    stored, probes = (np.flatnonzero(part == tile[side][0].as_py()) for side in ("high", "low"))
-    roots, n_links = nodes.copy(), np.zeros(len(tile), np.int64)
-    if len(stored) and len(probes):
-        sets, shingles = _rank_shingles(tile)
-        may_lead = np.isin(shingles, tile["opening"].flatten().to_numpy())
-        for number, partners in similar_sets(sets, stored, probes, threshold, may_lead):
-            n_links[number] += copies[partners].sum()
-            n_links[partners] += copies[number]
-            if (roots[partners] != roots[number]).any():
-                joined = np.append(roots[partners], roots[number])
-                roots[np.isin(roots, joined)] = joined.min()
-    return pa.table({"node": nodes, "root": roots, "n_links": n_links}).filter(n_links > 0)
-
-
-def _rank_shingles(tile: pa.RecordBatch) -> tuple[RankedSets, np.ndarray]:
-    """The tile's sets over the shingles that two or more of them have, and those shingles."""
-    shingles, number, count = np.unique(
-        tile["shared"].flatten().to_numpy(), return_inverse=True, return_counts=True
-    )
-    repeated = count > 1
-    kept = repeated[number]
-    owner = run_numbers(tile["shared"].value_lengths().to_numpy())
-    sets = RankedSets(
-        ranks=offsets_of(repeated)[number[kept]],
-        lengths=np.bincount(owner[kept], minlength=len(tile)),
-        sizes=tile["n_shingles"].to_numpy(),
-        n_ranks=int(repeated.sum()),
-    )
-    return sets, shingles[repeated]

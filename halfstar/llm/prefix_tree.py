@@ -5,25 +5,31 @@ so the overlap of a probe with that path is counted once for all of them.
 """
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
 from fractions import Fraction
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 from halfstar.llm.batches import offsets_of, run_numbers
 
 
-@dataclass
-class _Node:
-    """A run of `ranks` that every set below has. The rest bounds what lies below."""
+class _Branch(NamedTuple):
+    """The sets from `low` up to `high` in dictionary order, which agree up to `depth`."""
+
+    low: int
+    high: int
+    depth: int
+
+
+class _Node(NamedTuple):
+    """A run of `ranks` that every set of a branch has. The rest bounds what lies below."""
 
     ranks: np.ndarray
     ending_here: np.ndarray
     longest_rest: int
     smallest_size: int
-    highest_number: int
-    children: list["_Node"] = field(default_factory=list)
+    children: list[_Branch]
 
 
 class RankedSets:
@@ -68,20 +74,30 @@ def similar_sets(
     probes: np.ndarray,
     threshold: Fraction,
     may_lead: np.ndarray,
+    roots: np.ndarray | None = None,
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each `stored` set with those `probes` of a lower number that reach the Jaccard `threshold`.
 
     A pair counts only if `may_lead` is true for its lowest common rank, so that callers who see
     the same pair can agree on who reports it. All probes go down the tree together. One drops out
     once the rest of it, or of the longest set below, can't make up the overlap that it lacks.
+
+    `roots` names each set's component, and the caller may merge components between two results. A
+    probe then skips every subtree whose sets are all in its own component already.
     """
     above, below = threshold.numerator, threshold.numerator + threshold.denominator
-    pending = [(_build_tree(sets, stored), probes, np.zeros(len(probes), np.int64))]
+    tree = _Tree(sets, stored)
+    pending = [(_Branch(0, len(stored), 0), probes, np.zeros(len(probes), np.int64))]
     while pending:
-        node, probes, overlap = pending.pop()
-        alive = probes < node.highest_number
-        probes, overlap = probes[alive], overlap[alive]
-        if len(probes) and len(node.ranks):
+        branch, probes, overlap = pending.pop()
+        members = tree.ordered[branch.low : branch.high]
+        alive = probes < members.max()
+        if roots is not None and (roots[members] == roots[members[0]]).all():
+            alive &= roots[probes] != roots[members[0]]
+        if not alive.any():
+            continue
+        node, probes, overlap = tree.open(branch), probes[alive], overlap[alive]
+        if len(node.ranks):
             gained = sets.overlap(probes, node.ranks)
             overlap = overlap + gained
             rest = np.minimum(sets.count_after(probes, node.ranks[-1]), node.longest_rest)
@@ -99,28 +115,30 @@ def similar_sets(
         pending += [(child, probes, overlap) for child in node.children]
 
 
-def _build_tree(sets: RankedSets, stored: Sequence[int]) -> _Node:
+class _Tree:
     """In dictionary order the sets below a node are neighbours, and part where they differ."""
-    ordered = np.array(sorted(stored, key=lambda number: sets[number].astype(">u4").tobytes()))
-    alike = np.array([_common_start(sets[a], sets[b]) for a, b in pairwise(ordered)], np.int64)
-    top: list[_Node] = []
-    pending = [(top, 0, len(ordered), 0)]
-    while pending:
-        siblings, low, high, parent_depth = pending.pop()
-        below, lengths = ordered[low:high], sets.lengths[ordered[low:high]]
-        depth = alike[low : high - 1].min(initial=lengths[0])
-        node = _Node(
-            ranks=sets[below[0]][parent_depth:depth],
-            ending_here=below[lengths == depth],
+
+    def __init__(self, sets: RankedSets, stored: Sequence[int]):
+        in_order = sorted(stored, key=lambda number: sets[number].astype(">u4").tobytes())
+        self.sets, self.ordered = sets, np.array(in_order)
+        self._alike = np.array([_common_start(sets[a], sets[b]) for a, b in pairwise(in_order)], int)
+
+    def open(self, branch: _Branch) -> _Node:
+        """The top node of `branch`. Nodes that no probe reaches are never made."""
+        low, high, parent_depth = branch
+        members = self.ordered[low:high]
+        lengths = self.sets.lengths[members]
+        depth = self._alike[low : high - 1].min(initial=lengths[0])
+        ending_here = members[lengths == depth]
+        low += len(ending_here)
+        cuts = [low, *(low + 1 + np.flatnonzero(self._alike[low : high - 1] == depth)), high]
+        return _Node(
+            ranks=self.sets[members[0]][parent_depth:depth],
+            ending_here=ending_here,
             longest_rest=lengths.max() - depth,
-            smallest_size=sets.sizes[below].min(),
-            highest_number=below.max(),
+            smallest_size=self.sets.sizes[members].min(),
+            children=[_Branch(a, b, depth) for a, b in pairwise(cuts) if a < b],
         )
-        siblings.append(node)
-        if (low := low + len(node.ending_here)) < high:
-            cuts = [low, *(low + 1 + np.flatnonzero(alike[low : high - 1] == depth)), high]
-            pending += [(node.children, start, stop, depth) for start, stop in pairwise(cuts)]
-    return top[0]
 
 
 def _common_start(a: np.ndarray, b: np.ndarray) -> int:

@@ -2,6 +2,7 @@
 
 import random
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from halfstar.llm import link_search
 from halfstar.llm.components import connected_components
 from halfstar.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from halfstar.llm.prefix_tree import RankedSets, similar_sets
@@ -61,13 +63,55 @@ def near_copies():
 def test_groups_equal_those_of_all_pairs(shuffling_spark, width, percent, tile):
     rows = corpora.odd_rows() + near_copies()
     documents = corpora.with_clashes(corpora.frame(shuffling_spark, rows))
-    groups = similarity_groups(documents, width, percent / 100, tile)
-    assert_same_rows(groups, expected_groups(rows, width, percent))
+    expected = list(expected_groups(rows, width, percent))
+    search = partial(similarity_groups, documents, width, percent / 100, tile)
+    assert_same_rows(search(with_links=True), expected)
+    assert_same_rows(search(), [row[:3] for row in expected])
+
+
+def test_links_that_the_hubs_miss_are_found_and_near_misses_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(link_search, "_SETS_PER_FIRST_PART", 8)
+    rng = random.Random(4)
+    common = [f"common{i}" for i in range(60)]
+    # Chains in which each text is similar only to its neighbours, beside two close families.
+    chains = [[f"{c}{i + j}" for j in range(8)] for c in "ab" for i in range(0, 120, 3)]
+    families = [[f"{c}{j}" for j in rng.sample(range(9), 6)] for c in "xy" for _ in range(60)]
+    texts = [" ".join(common + own) for own in chains + families]
+    rng.shuffle(texts)
+    expected = [row[:3] for row in expected_groups(list(enumerate(texts)), 1, 85)]
+    assert 3 <= len({row[2] for row in expected}) <= 4
+    assert_same_rows(similarity_groups(corpora.from_texts(spark, texts), 1, 0.85, 4000), expected)
+
+
+def test_doubling_a_family_of_near_copies_about_doubles_its_tile_rows(spark, monkeypatch):
+    rng, join_tile = random.Random(5), link_search._join_tile
+    page, n_rows = corpora.prose(rng, 400), spark.sparkContext.accumulator(0)
+
+    def count_and_join(tile, *arguments):
+        n_rows.add(len(tile))
+        return join_tile(tile, *arguments)
+
+    monkeypatch.setattr(link_search, "_join_tile", count_and_join)
+    for size in (1500, 3000):
+        n_rows.value = 0
+        family = corpora.from_texts(spark, [corpora.edited(rng, page, 3) for _ in range(size)])
+        groups = similarity_groups(family, 3, 0.9, tile_shingles=1 << 15)
+        assert groups.select("component_id").distinct().collect() == [(0,)]
+        assert size < n_rows.value < 7 * size
+
+
+def test_the_tree_skips_subtrees_that_are_connected_to_the_probe():
+    ranks = np.concatenate([[*range(20), 20 + i] for i in range(100)])
+    sets, everyone = RankedSets(ranks, np.full(100, 21), np.full(100, 21), 120), np.arange(100)
+    roots = np.where(everyone == 40, 40, 0)
+    found = similar_sets(sets, everyone, everyone, Fraction(4, 5), np.ones(120, bool), roots)
+    pairs = sorted((a, b) for b, partners in found for a in partners)
+    assert pairs == [pair for pair in combinations(everyone, 2) if 40 in pair]
 
 
 def test_a_pair_right_at_the_threshold_is_linked(spark):
     texts = ["a b c d e f g h i j", "a b c d e f g h i", "k l m n o p q r s", "k l m n o p q r"]
-    groups = similarity_groups(corpora.from_texts(spark, texts), 1, 0.9)
+    groups = similarity_groups(corpora.from_texts(spark, texts), 1, 0.9, with_links=True)
     assert_same_rows(groups, [(0, 10, 0, 1), (1, 9, 0, 1), (2, 9, 2, 0), (3, 8, 3, 0)])
 
 
@@ -77,8 +121,10 @@ def test_pages_that_vary_in_one_word_link_with_each_other_or_through_another(spa
 
     templates = [page("long", 18), page("short", 9), page("lonely", 9)]
     texts = [f"{templates[i % 3]} stamp{i}" for i in range(30)] + [templates[1]]
-    groups = similarity_groups(corpora.from_texts(spark, texts), 1, 0.9)
+    documents = corpora.from_texts(spark, texts)
+    groups = similarity_groups(documents, 1, 0.9, with_links=True)
     assert_same_rows(groups, expected_groups(list(enumerate(texts)), 1, 90))
+    assert_same_rows(similarity_groups(documents, 1, 0.9), groups.drop("n_links"))
     one_of_each = groups.where("doc_id IN (3, 4, 5)")
     assert_same_rows(one_of_each, [(3, 19, 0, 9), (4, 10, 1, 1), (5, 10, 5, 0)])
 
@@ -94,7 +140,7 @@ def test_one_unchanged_row_of_each_group_stays(spark):
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_tables_without_words(spark, texts):
     groups = similarity_groups(corpora.from_texts(spark, texts))
-    assert_same_rows(groups, [(i, 0, i, 0) for i in range(len(texts))])
+    assert_same_rows(groups, [(i, 0, i) for i in range(len(texts))])
 
 
 @settings(deadline=None, max_examples=300)

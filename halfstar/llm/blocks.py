@@ -2,19 +2,16 @@
 
 A corpus has nearly as many distinct n-grams as words, so their counts can't be broadcast, and a
 row for each would shuffle many times the text. Instead the documents are cut into blocks of
-bounded size. A block counts its own keys and sends each shard of the key space one row with
-arrays of them. The shard adds up what all blocks sent and answers in the same order, without
-the keys. However common a key is, it reaches its shard only once from each block.
+bounded size. A block counts its own keys, and sends arrays of them through an `exchange` that adds
+up what all blocks sent. However common a key is, it leaves each block only once.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -22,7 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from halfstar.concurrency import shuffle_partitions
-from halfstar.llm.batches import from_binary, offsets_of, rebatch, to_binary, to_lists
+from halfstar.llm.batches import rebatch, to_lists
+from halfstar.llm.exchange import (
+    FAN_OUT,
+    REQUESTS,
+    Census,
+    decode_counts,
+    exchange,
+    plan_splits,
+    sending_order,
+    write_requests,
+)
 from halfstar.llm.staging import Staged, stage
 from halfstar.llm.words import Words, split_words
 
@@ -30,18 +37,6 @@ BLOCK_BYTES = 6 << 20
 
 _WORDS_PER_SHARD = 1_500_000
 _WORD_TYPES = Words(lengths=np.int64, numbers=np.int32, hashes=np.uint64)
-# Nearly all counts fit into a byte. This value says that the count is in the list of large ones.
-_LARGE = 255
-_COUNTS = "block bigint, shard int, small binary, large array<bigint>"
-
-
-class Census(NamedTuple):
-    """One count over all keys: its sum, and for how many it is above 0, is 1, and is 2."""
-
-    total: int
-    n_keys: int
-    n_once: int
-    n_twice: int
 
 
 @dataclass(frozen=True)
@@ -49,7 +44,7 @@ class Block:
     """One block, as a task sees it."""
 
     _row: pa.RecordBatch
-    _n_shards: int
+    _n_ways: int
 
     def documents(self) -> pa.RecordBatch:
         """The documents' columns other than the text."""
@@ -66,9 +61,9 @@ class Block:
         Also which keys this block speaks for: each key is marked in exactly one block.
         """
         answers = self._row[name].flatten()
-        counts = _decode_counts(answers.field("small"), answers.field("large"))
+        counts = decode_counts(answers.field("small"), answers.field("large"))
         arrival = np.empty(len(keys), np.int64)
-        arrival[np.argsort(_shard_of(keys, self._n_shards), kind="stable")] = np.arange(len(keys))
+        arrival[sending_order(keys, self._n_ways)[0]] = np.arange(len(keys))
         counts = counts.reshape(len(keys), -1)[arrival].T
         return counts[:-1], counts[-1] > 0
 
@@ -82,20 +77,27 @@ class Blocks:
     """A corpus as a table with one row for each block."""
 
     _rows: DataFrame
-    _n_shards: int
+    _splits: tuple[int, ...]
+    _n_tasks: int
     _steps: tuple[Staged, ...]
 
     @classmethod
-    def of(cls, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
-        """Split every `text` into words, once. The other columns ride along."""
+    def of(
+        cls, documents: DataFrame, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT
+    ) -> "Blocks":
+        """Split every `text` into words, once. The other columns ride along.
+
+        The number of words sets the number of shards, and of tasks in all later steps.
+        """
         schema = StructType().add("documents", ArrayType(documents.drop("text").schema))
         for name in Words._fields:
             schema.add(name, "binary")
         made = documents.mapInArrow(partial(_make, block_bytes), schema.add("n_words", "long"))
         step = stage(made.withColumn("block", F.monotonically_increasing_id()))
         n_words = step.rows.agg(F.sum("n_words")).first()[0] or 1
-        tasks = shuffle_partitions(documents.sparkSession)
-        return cls(step.rows, tasks * math.ceil(n_words / tasks / _WORDS_PER_SHARD), (step,))
+        wave = shuffle_partitions(documents.sparkSession)
+        n_shards = wave * math.ceil(n_words / wave / _WORDS_PER_SHARD)
+        return cls(step.rows, plan_splits(n_shards, fan_out), n_shards, (step,))
 
     def with_totals(self, name: str, count: Counting, needs: tuple[str, ...] = ()) -> "Blocks":
         """Sum what `count` gives over all blocks, for each to read under `name`.
@@ -103,16 +105,11 @@ class Blocks:
         `needs` names the earlier totals that `count` reads.
         """
         blocks = self._rows.select("block", "documents", *Words._fields, *needs)
-        requests = blocks.mapInArrow(
-            partial(_ask, count, self._n_shards), f"{_COUNTS}, keys binary"
-        )
-        answers = stage(
-            requests.repartitionById(shuffle_partitions(blocks.sparkSession), "shard")
-            .groupBy("shard")
-            .applyInArrow(_answer, f"{_COUNTS}, census array<bigint>")
-        )
+        requests = blocks.mapInArrow(partial(_ask, count, self._splits[0]), REQUESTS)
+        answers = exchange(requests, self._splits, self._n_tasks)
         in_shard_order = F.sort_array(F.collect_list(F.struct("shard", "small", "large")))
-        by_block = answers.rows.repartition("block").groupBy("block")
+        by_block = answers.rows.withColumnRenamed("sender", "block")
+        by_block = by_block.repartition(self._n_tasks, "block").groupBy("block")
         rows = self._rows.join(by_block.agg(in_shard_order.alias(name)), "block", "left")
         return replace(self, _rows=rows, _steps=(*self._steps, answers))
 
@@ -131,7 +128,7 @@ class Blocks:
         """Each block's documents with the columns `added` by `describe`. Ends the blocks' life."""
         own = self._rows.schema["documents"].dataType.elementType
         schema = StructType([*own, *StructType.fromDDL(added)])
-        described = self._rows.mapInArrow(partial(_map, describe, self._n_shards), schema)
+        described = self._rows.mapInArrow(partial(_map, describe, self._splits[0]), schema)
         return self._conclude(described)
 
     def _conclude(self, frame: DataFrame) -> Staged:
@@ -150,75 +147,20 @@ def _make(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         yield pa.record_batch({"documents": documents, **packed, "n_words": [n_words]})
 
 
-def _map(function: Callable, n_shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
+def _map(function: Callable, n_ways: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
     for batch in batches:
         for i in range(len(batch)):
-            yield function(Block(batch.slice(i, 1), n_shards))
+            yield function(Block(batch.slice(i, 1), n_ways))
 
 
-def _ask(
-    count: Counting, n_shards: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _ask(count: Counting, n_ways: int, batches: Iterator[pa.RecordBatch]) -> Iterator:
     def request(block: Block) -> pa.RecordBatch:
         keys, counts = count(block)
-        shard = _shard_of(keys, n_shards)
-        order = np.argsort(shard, kind="stable")
-        sizes = np.bincount(shard)
-        shards = np.flatnonzero(sizes)
-        return pa.record_batch(
-            {
-                "block": pa.repeat(block._row["block"][0], len(shards)),
-                "shard": shards.astype(np.int32),
-                **_encode_counts(np.stack(counts, axis=1)[order], sizes[shards]),
-                "keys": to_binary(keys[order], sizes[shards]),
-            }
-        )
-
-    return _map(request, n_shards, batches)
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    (requests,) = requests.combine_chunks().to_batches()
-    keys, sizes = from_binary(requests["keys"], np.uint64)
-    counts = _decode_counts(requests["small"], requests["large"]).reshape(len(keys), -1)
-    # Keys are numbered as they first appear, so a new key has a higher number than all before it.
-    number, _ = pd.factorize(keys)
-    answers = np.empty((len(keys), counts.shape[1] + 1), np.int64)
-    answers[:, -1] = np.diff(np.maximum.accumulate(number), prepend=-1)
-    census = []
-    for i, count in enumerate(counts.T):
-        total = np.bincount(number, count).astype(np.int64)
-        answers[:, i] = total[number]
-        census += Census(total.sum(), (total > 0).sum(), (total == 1).sum(), (total == 2).sum())
-    return pa.table(
-        {
-            "block": requests["block"],
-            "shard": requests["shard"],
-            **_encode_counts(answers, sizes),
-            "census": to_lists(np.array(census), [len(census)] + [0] * (len(sizes) - 1)),
-        }
-    )
-
-
-def _shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
-    return (keys % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
-
-
-def _encode_counts(counts: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array]:
-    """`counts` has a row for each key; `sizes` says how many keys go into each message."""
-    flat, lengths = counts.ravel(), sizes * counts.shape[1]
-    large = np.flatnonzero(flat >= _LARGE)
-    n_large = np.diff(np.searchsorted(large, offsets_of(lengths)))
-    return {
-        "small": to_binary(np.minimum(flat, _LARGE).astype(np.uint8), lengths),
-        "large": to_lists(flat[large].astype(np.int64), n_large),
-    }
-
-
-def _decode_counts(small: pa.Array, large: pa.Array) -> np.ndarray:
-    counts = from_binary(small, np.uint8)[0].astype(np.int64)
-    counts[counts == _LARGE] = large.flatten().to_numpy()
-    return counts
+        order, sizes = sending_order(keys, n_ways)
+        sender, counts = block._row["block"][0].as_py(), np.stack(counts, axis=1)[order]
+        return write_requests(sender, np.arange(n_ways), sizes, keys[order], counts)
+
+    return _map(request, n_ways, batches)
 
 
 def _pack(values: np.ndarray) -> bytes:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.automaton import ROOT, BackoffAutomaton
 from halfstar.llm.batches import offsets_of, run_numbers, with_columns
-from halfstar.llm.blocks import BLOCK_BYTES, Block, Blocks, Census
+from halfstar.llm.blocks import BLOCK_BYTES, Block, Blocks
+from halfstar.llm.exchange import FAN_OUT, Census
 from halfstar.llm.words import START, Words, extend
 
 _SCORES = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
@@ -41,6 +42,7 @@ def score_documents(
     held_out: Column | None = None,
     order: int = 3,
     block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Learn from the documents that are not `held_out`, and score all of them.
 
@@ -51,15 +53,16 @@ def score_documents(
 
     A null text is empty, which is one token. A null `held_out` is false. Ids are only passed on,
     so they may be null; repeated rows each count and each get a row. Other columns are ignored.
-    Without training text every token is the one unknown word, and both scores are 0. An empty
-    table gives an empty result.
+    Without training text every token is the one unknown word, and both scores are 0. A long text
+    is read whole, and must fit into a worker's memory. An empty table gives an empty result.
     """
     if order < 2:
         raise ValueError("The order must be at least 2")
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     texts = documents.select("doc_id", is_held_out.alias("held_out"), "text")
 
-    blocks = Blocks.of(texts, block_bytes).with_totals(_name(order), partial(_count_longest, order))
+    blocks = Blocks.of(texts, block_bytes, fan_out)
+    blocks = blocks.with_totals(_name(order), partial(_count_longest, order))
     censuses = [blocks.census()]
     for n in range(order - 1, 0, -1):
         # Only the requests for single words are small enough to share the disk with a join.

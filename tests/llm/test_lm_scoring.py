@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.llm.automaton import ROOT, BackoffAutomaton
+from halfstar.llm.exchange import FAN_OUT, plan_splits
 from halfstar.llm.lm_scoring import score_documents
 from tests.llm import corpora
 from tests.support import assert_same_rows
@@ -52,15 +53,22 @@ def expected_scores(rows, is_held_out, order):
         yield doc_id, is_held_out(doc_id), len(grams), known, len(training), base, score
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
-def test_scores_equal_the_direct_model_on_odd_rows(shuffling_spark, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(2, 2), (3, 3), (4, FAN_OUT)])
+def test_scores_equal_the_direct_model_with_two_one_or_no_relays(shuffling_spark, order, fan_out):
     rows = corpora.odd_rows()
     documents = corpora.with_clashes(corpora.frame(shuffling_spark, rows))
-    scores = score_documents(documents, F.col("doc_id") % 4 == 0, order, block_bytes=2000)
+    scores = score_documents(documents, F.col("doc_id") % 4 == 0, order, 2000, fan_out)
     expected = expected_scores(rows, lambda i: i is not None and i % 4 == 0, order)
     assert_same_rows(scores, expected)
 
 
+@pytest.mark.parametrize(("n_shards", "n_levels"), [(1, 1), (512, 1), (513, 2), (11_000_000, 3)])
+def test_messages_for_each_shard_stay_bounded(n_shards, n_levels):
+    splits = plan_splits(n_shards)
+    assert len(splits) == n_levels and max(splits) <= FAN_OUT
+    assert n_shards <= math.prod(splits) <= 1.1 * n_shards
+
+
 def test_held_out_text_scores_higher_in_its_own_word_order(spark):
     rng = random.Random(1)
     phrases = [corpora.prose(rng, 4) for _ in range(30)]

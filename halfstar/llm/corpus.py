@@ -11,6 +11,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder has the optional table `<name>.parquet`."""
+    return files.exists(spark, files.join(data_dir, f"{name}.parquet"))
+
+
 def text_or_empty() -> Column:
     """The column `text`, in which null counts as the empty text."""
     return F.coalesce("text", F.lit("")).alias("text")

@@ -5,21 +5,28 @@ from pyspark.sql import functions as F
 
 from halfstar.concurrency import spread
 from halfstar.llm.conversations import repair_conversations
-from halfstar.llm.corpus import read_table, text_or_empty
+from halfstar.llm.corpus import has_table, read_table, text_or_empty
 from halfstar.llm.exact_dedup import exact_groups
 from halfstar.llm.hard_negatives import mine_hard_negatives
 from halfstar.llm.jaccard_join import similarity_groups
 from halfstar.llm.lm_scoring import score_documents
-from halfstar.llm.mixing import Tempered, plan_mixture
+from halfstar.llm.mixing import plan_mixture, topic_of
 from halfstar.llm.neighbours import build_code_index, nearest_neighbours
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.quality import judge_quality, trusted_ids
+from halfstar.llm.raking import Tempered
 from halfstar.llm.secret_scan import ENTROPY, FORMATS, describe_spans, find_secrets
 from halfstar.llm.sharding import write_shards
 from halfstar.llm.staging import write_step
 from halfstar.llm.token_files import read_token_files, write_token_files
 from halfstar.llm.tokens import Vocabulary
-from halfstar.llm.url_filter import Rule, judge_urls
+from halfstar.llm.url_filter import (
+    Rule,
+    accuracy_on_unseen_hosts,
+    fit_url_model,
+    judge_urls,
+    labels_from_rules,
+)
 from halfstar.sources.scratch import new_scratch_path
 
 PACKING_END_ID = 1
@@ -82,12 +89,22 @@ def token_file_contents(
 
 def mixture_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents make up a half-size corpus with more even sources, languages and topics."""
-    return plan_mixture(read_table(spark, data_dir, "documents"), MIXTURE)
+    documents = read_table(spark, data_dir, "documents")
+    return plan_mixture(documents, MIXTURE, topic=topic_of(documents))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page, by the URL rules or by trees that have learned from them."""
-    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+    """Allow or block every page, by the URL rules or else by trees.
+
+    The trees learn from the table `url_labels`. Without it they learn from the rules' verdicts.
+    """
+    model = fit_url_model(_url_labels(spark, data_dir))
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES, model)
+
+
+def url_filter_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the trees of `url_verdicts` predict the labels of hosts that they haven't seen."""
+    return accuracy_on_unseen_hosts(_url_labels(spark, data_dir))
 
 
 def shard_contents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -141,3 +158,9 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"))
+
+
+def _url_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    if has_table(spark, data_dir, "url_labels"):
+        return read_table(spark, data_dir, "url_labels").selectExpr("url", "boolean(blocked)")
+    return labels_from_rules(read_table(spark, data_dir, "pages"), URL_RULES)

@@ -41,8 +41,8 @@ def write_token_files(
     Returns the manifest. `folder` must be new, and on a file system that PyArrow can open.
 
     A null text is empty, so it is `end_id` alone. Null ids come first. Rows with the same id are
-    all written, in the order of a hash of their text. Other columns are ignored. An empty table
-    gives an empty manifest.
+    all written, in the order of a hash of their text. A long text is one frame, and must fit into
+    a worker's memory. Other columns are ignored. An empty table gives an empty manifest.
     """
     spark = documents.sparkSession
     if files.list_names(spark, folder):

@@ -106,6 +106,35 @@ def fit_url_model(
     return UrlModel(trees, shares, overall)
 
 
+def labels_from_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """A stand-in for real labels: each `url`, and whether it is `blocked` if a rule says so.
+
+    Trees that learn from these can only extend the rules to URLs that look alike.
+    """
+    return split_urls(pages).select("url", (_longest_fit(rules).verdict == "block").alias("blocked"))
+
+
+def accuracy_on_unseen_hosts(
+    labelled: DataFrame, max_urls: int = MAX_TRAINING_URLS, settings: Boosting = Boosting()
+) -> DataFrame:
+    """One row on how well a model of four fifths of the hosts judges all URLs of the others.
+
+    `baseline` is the accuracy of always giving the more common verdict. A share of nothing is null.
+    """
+    urls = split_urls(labelled.where("blocked IS NOT NULL"), "blocked")
+    is_held_out = F.pmod(F.hash("host"), F.lit(5)) == 0
+    model = fit_url_model(urls.where(~is_held_out), max_urls, settings)
+    judged = model.score(urls.where(is_held_out)).selectExpr("*", "block_probability > 0.5 blocks")
+    return judged.selectExpr(
+        "count(DISTINCT host) AS n_hosts",
+        "count(1) AS n_urls",
+        "avg(int(blocks = blocked)) AS accuracy",
+        "avg(IF(blocks, int(blocked), NULL)) AS precision",
+        "avg(IF(blocked, int(blocks), NULL)) AS recall",
+        "greatest(avg(int(blocked)), avg(int(NOT blocked))) AS baseline",
+    )
+
+
 def judge_urls(
     pages: DataFrame, rules: Sequence[Rule] = (), model: UrlModel | None = None
 ) -> DataFrame:
@@ -120,7 +149,7 @@ def judge_urls(
     ignored. An empty table gives an empty result.
     """
     ruled = split_urls(pages, "page_id").withColumn("fitting", _longest_fit(rules))
-    model = model or fit_url_model(ruled.selectExpr("url", "fitting.verdict = 'block' AS blocked"))
+    model = model or fit_url_model(labels_from_rules(pages, rules))
     return model.score(ruled).selectExpr(
         "page_id",
         "host",

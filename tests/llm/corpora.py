@@ -76,6 +76,14 @@ def words(text: str | None, lower_case: bool = True) -> list[bytes]:
     return re.findall(rb"[^\x20\x09-\x0D]+", encoded.lower() if lower_case else encoded)
 
 
+def split_mix(value: int) -> int:
+    """The finaliser of SplitMix64, in plain integers."""
+    value %= 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value ^ value >> 31
+
+
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """The path of a vocabulary."""
     return str(Path(os.environ["TOKENIZER_DIR"], name))

@@ -63,5 +63,35 @@ def test_neighbours_on_the_curve_share_their_subject(spark, vocabulary):
     assert alike[True] > 9 * alike[False]
 
 
+def plane_key(x: int, y: int, side: int) -> int:
+    """The place of a cell on the Hilbert curve through a square, quadrant by quadrant."""
+    if side == 1:
+        return 0
+    half = side // 2
+    quadrant = [[0, 1], [3, 2]][x >= half][y >= half]
+    x, y = x % half, y % half
+    turned = {0: (y, x), 3: (half - 1 - y, half - 1 - x)}.get(quadrant, (x, y))
+    return quadrant * half * half + plane_key(*turned, half)
+
+
+def test_documents_follow_the_curve_through_their_principal_plane(spark, vocabulary):
+    rng = random.Random(7)
+    texts = [corpora.prose(rng, 60, rng.choice(["en", "de", "fr"])) for _ in range(150)]
+    features = [[corpora.split_mix(i) % 256 for i in [*corpora.token_ids(t), 1]] for t in texts]
+    shares = np.float32([np.bincount(own, minlength=256) / len(own) for own in features])
+    vectors = np.rint(255 * np.sqrt(shares)).astype(float)
+    scores, strengths, _ = np.linalg.svd(vectors - vectors.mean(axis=0))
+    points = np.tanh(scores[:, :2] * strengths[:2] / strengths[0] * np.sqrt(150) / 2)
+
+    # A principal direction has no sign of its own.
+    orders = []
+    for signs in product([1, -1], repeat=2):
+        cells = np.rint((points * signs + 1) / 2 * 65_535).astype(int).tolist()
+        orders.append(sorted(range(150), key=lambda i: plane_key(*cells[i], 65_536)))
+    pieces = pack_documents(corpora.from_texts(spark, texts), vocabulary, 1, dimensions=2)
+    firsts = pieces.where("start = 0").orderBy("sequence_id", "offset").collect()
+    assert [piece.doc_id for piece in firsts] in orders
+
+
 def test_empty_table(spark, vocabulary):
     assert pack_documents(corpora.frame(spark, []), vocabulary, 1).collect() == []

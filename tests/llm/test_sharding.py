@@ -36,6 +36,22 @@ def test_odd_rows_are_dealt_evenly_whatever_their_partitioning(spark):
     assert_same_rows(assign_shards(regrouped, 4), placed)
 
 
+def plain_position(number: int, size: int, seed: int) -> int:
+    side = next(2**bits for bits in range(32) if 4**bits >= size)
+    left, right = divmod(number, side)
+    for round_no in range(1, 9):
+        key = corpora.split_mix(corpora.split_mix(seed) + round_no)
+        left, right = right, left ^ corpora.split_mix(right + key) % side
+    landed = left * side + right
+    return landed if landed < size else plain_position(landed, size, seed)
+
+
+def test_slots_equal_those_of_a_plain_feistel_network(spark):
+    placed = assign_shards(corpora.from_texts(spark, ["text"] * 300), 7, seed=5)
+    expected = [(i, *divmod(plain_position(i, 300, 5), 7)) for i in range(300)]
+    assert_same_rows(placed.select("doc_id", "slot", "shard"), expected)
+
+
 def test_files_hold_the_computed_rows_in_slot_order(spark, tmp_path):
     write_shards(corpora.from_texts(spark, ["text"] * 500), str(tmp_path / "out"), 3, seed=5)
     for shard in range(3):

@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `docs` is all that the stage before it kept and
 `sf_dir` the data folder. All but the last return some of their rows, unchanged and with every
-column. Null, empty, long and repeated documents and empty tables fare as each operator describes.
+column, whatever its name; none clashes with an operator's own. A null text counts as empty, a long
+one is read whole and must fit into a worker's memory, and an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from halfstar.llm.corpus import read_table
 from halfstar.llm.exact_dedup import drop_exact_duplicates
 from halfstar.llm.jaccard_join import drop_near_duplicates
 from halfstar.llm.jobs import MIXTURE, PACKING_END_ID, with_checksums
-from halfstar.llm.mixing import sample_mixture
+from halfstar.llm.mixing import sample_mixture, topic_of
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.quality import drop_low_quality, trusted_ids
 from halfstar.llm.staging import write_step
@@ -24,7 +25,8 @@ from halfstar.sources.scratch import new_scratch_path, scratch_scope
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are far more perplexing than is usual for their language.
 
-    The model learns from documents that `labels` calls good. Without any, all documents stay.
+    The model learns from documents that `labels` calls good. Without any, only texts that are
+    stuffed with one word go. Repeated rows share their fate, and a null language is one of its own.
     """
     return drop_low_quality(spread(docs), trusted_ids(read_table(spark, sf_dir, "labels")))
 
@@ -43,8 +45,11 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw half of the tokens, evening out sources, languages and topics; null is one of each."""
-    return sample_mixture(docs, MIXTURE)
+    """Draw half of the tokens, evening out sources, languages and topics; null is one of each.
+
+    A column `topic` is used where there is one. Repeated rows share their fate.
+    """
+    return sample_mixture(docs, MIXTURE, topic=topic_of(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

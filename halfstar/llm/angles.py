@@ -1,9 +1,9 @@
 """Bounds on the inner products of integer vectors, from their angles to reference directions.
 
 Angles obey the triangle inequality. If two vectors lie at `a` and `b` from one direction, the angle
-between them is at least `|a - b|`, and at most both `a + b` and `2 pi - a - b`. The cosines of those
-limits, times both norms, enclose the inner product. Every step is widened by more than its rounding
-error, so a bound never excludes a true score.
+between them is at least `|a - b|`, and at most both `a + b` and `2 pi - a - b`. The cosines of
+those limits, times both norms, enclose the inner product. Every step is widened by more than its
+rounding error, so a bound never excludes a true score.
 """
 
 import math

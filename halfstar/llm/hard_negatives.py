@@ -166,7 +166,7 @@ def _index(
 def _route(
     mining: Mining, references: Broadcast, limits: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Add the `cells` whose limits of angle and norm allow a score in one of an anchor's windows."""
+    """Add the `cells` whose limits of angle and norm allow a score in an anchor's windows."""
     for batch in in_chunks(batches):
         angles, norms = measure(quantise(batch["embedding"], mining.scale), references.value)
         products = (norms[:, None] * limit for limit in limits[2:])

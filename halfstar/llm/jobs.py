@@ -122,7 +122,7 @@ def shard_contents(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def hard_negative_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five hard negatives for each of five positives of the embeddings with ids divisible by 100."""
+    """Five positives, each with five hard negatives, for embeddings with ids divisible by 100."""
     return mine_hard_negatives(read_table(spark, data_dir, "embeddings"), F.expr(IS_QUERY))
 
 

@@ -1,7 +1,7 @@
 """Mixing a corpus to target shares of tokens by source, language and topic, all at once.
 
-Documents that agree in all of these form a cell. Raking calibrates a probability for each cell, with
-which its documents are then drawn. Everything here is DataFrame operations.
+Documents that agree in all of these form a cell. Raking calibrates a probability for each cell,
+with which its documents are then drawn. Everything here is DataFrame operations.
 """
 
 from collections.abc import Mapping

@@ -131,7 +131,8 @@ def nearest_neighbours(
     """
     spark, layout, partition = queries.sparkSession, index.layout, index.partition
     search = partial(_Search, partition, k, None if exact else standard_errors)
-    placed = index.rows.select("*", layout.one_block(F.col("cell"), F.hash("vec_id", "vector_hash")))
+    own_block = layout.one_block(F.col("cell"), F.hash("vec_id", "vector_hash"))
+    placed = index.rows.select("*", own_block)
     folder = new_scratch_path(spark, "neighbours")
     with scratch_scope(spark):
         asking = _usable(queries)

@@ -121,7 +121,7 @@ class _Tree:
     def __init__(self, sets: RankedSets, stored: Sequence[int]):
         in_order = sorted(stored, key=lambda number: sets[number].astype(">u4").tobytes())
         self.sets, self.ordered = sets, np.array(in_order)
-        self._alike = np.array([_common_start(sets[a], sets[b]) for a, b in pairwise(in_order)], int)
+        self._alike = np.int64([_common_start(sets[a], sets[b]) for a, b in pairwise(in_order)])
 
     def open(self, branch: _Branch) -> _Node:
         """The top node of `branch`. Nodes that no probe reaches are never made."""

@@ -111,7 +111,8 @@ def labels_from_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     Trees that learn from these can only extend the rules to URLs that look alike.
     """
-    return split_urls(pages).select("url", (_longest_fit(rules).verdict == "block").alias("blocked"))
+    is_blocked = _longest_fit(rules).verdict == "block"
+    return split_urls(pages).select("url", is_blocked.alias("blocked"))
 
 
 def accuracy_on_unseen_hosts(

@@ -6,6 +6,7 @@ between tasks. The weights are seeded by a hash of the row, so a rerun gives the
 whatever the order of the rows.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 from functools import partial
@@ -68,9 +69,31 @@ def rmse_intervals(
     return scores.selectExpr("step", "method", "n", "rmse", *bounds)
 
 
-def poisson_weights(row_hash: int, copies: int, resamples: int) -> np.ndarray:
-    """How often each resample draws from a group of identical rows."""
-    return np.random.default_rng(row_hash % 2**64).poisson(copies, resamples)
+def poisson_weights(row_hashes: np.ndarray, copies: np.ndarray, resamples: int) -> np.ndarray:
+    """How often each resample draws from each group of identical rows, with a row for each group.
+
+    Every pair of group and resample is hashed to a uniform number, at which the Poisson
+    distribution of the group's size is inverted. The constants are those of SplitMix64.
+    """
+    steps = np.arange(1, resamples + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    bits = row_hashes.view(np.uint64)[:, None] + steps
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        bits ^= bits >> np.uint64(shift)
+        bits *= np.uint64(factor)
+    uniforms, weights = bits / 2.0**64, np.empty(bits.shape, np.int64)
+    for size in np.unique(copies):
+        lowest, at_most = _poisson_distribution(size)
+        weights[copies == size] = lowest + np.searchsorted(at_most, uniforms[copies == size])
+    return weights
+
+
+def _poisson_distribution(mean: int) -> tuple[int, np.ndarray]:
+    """The cumulative probabilities from some lowest count on. What lies outside is below 1e-20."""
+    reach = 10 * math.isqrt(mean) + 30
+    lowest = max(mean - reach, 0)
+    ratios = np.log(mean / np.arange(lowest + 1, mean + reach))
+    at_most = np.cumsum(np.exp(np.cumsum(np.append(0, ratios))))
+    return lowest, at_most / at_most[-1]
 
 
 def _weighted_sums(
@@ -78,7 +101,7 @@ def _weighted_sums(
 ) -> Iterator[pa.RecordBatch]:
     sums = np.zeros((resamples, width))
     for batch in filter(len, batches):
-        groups = zip(batch["row_hash"].to_pylist(), batch["copies"].to_pylist())
-        weights = np.array([poisson_weights(*group, resamples) for group in groups], float)
+        groups = batch["row_hash"].to_numpy(), batch["copies"].to_numpy()
+        weights = poisson_weights(*groups, resamples).astype(float)
         sums += weights.T @ to_matrix(batch["terms"], width)
     yield pa.record_batch({"resample": np.arange(resamples), "sums": to_lists(sums)})

@@ -114,7 +114,9 @@ def test_bootstrap_intervals(spark, sample_dir):
 
 @pytest.mark.parametrize("copies", [1, 33, 1_000_000])
 def test_groups_of_any_size_get_whole_poisson_weights(copies):
-    weights = np.concatenate([poisson_weights(seed, copies, 200) for seed in range(-100, 100)])
+    sizes = np.tile([copies, 7], 200)
+    weights = poisson_weights(np.arange(-200, 200), sizes, 200)[::2]
+    assert abs(np.corrcoef(weights[1:].ravel(), weights[:-1].ravel())[0, 1]) < 0.02
     assert weights.dtype.kind == "i"
     assert weights.mean() == pytest.approx(copies, abs=0.02 * copies**0.5)
     assert weights.var() == pytest.approx(copies, rel=0.03)

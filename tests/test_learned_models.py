@@ -12,14 +12,14 @@ from halfstar.models.components import principal_components, residual_cells
 from halfstar.models.factor_search import recommend_by_factors
 from halfstar.models.factors import FactorModel, fit_factors
 from halfstar.models.fitting import fit
-from halfstar.models.neighbors import closest, similarities
+from halfstar.models.neighbors import closest, fit_neighbors, similarities
 from halfstar.models.spec import EFFECTS, ModelSpec
 from halfstar.operators.lookup import keyed
 from halfstar.operators.skew import Salts
 from halfstar.plans import diagnosis, modelling, prediction
 from halfstar.plans.inputs import Inputs
 from halfstar.plans.inputs_sql import FACTS, ITEM_USER_MODEL, USABLE, holdout, item_user_model
-from halfstar.plans.prediction_sql import SIMILAR_MOVIES
+from halfstar.plans.prediction_sql import NEIGHBOR_PREDICTIONS, SIMILAR_MOVIES
 from halfstar.sources.scratch import store
 from tests.support import assert_matches_sql, assert_same_rows, database
 
@@ -221,6 +221,12 @@ def test_similar_movies_do_not_depend_on_blocks_and_tiles(spark, odd_dir):
     assert_matches_sql(lists, database(odd_dir), expected)
 
 
+def test_neighbor_predictions_do_not_depend_on_the_tiles(spark, sample_dir):
+    learn, held_out = Inputs(spark, sample_dir).holdout()
+    predicted = fit_neighbors(learn, block_movies=40).predict(held_out, tile_candidates=500)
+    assert_matches_sql(predicted, database(sample_dir), NEIGHBOR_PREDICTIONS)
+
+
 def test_factor_recommendations_are_new_listed_and_personal(spark, sample_dir):
     inputs = Inputs(spark, sample_dir)
     lists = prediction.factor_recommendations(spark, sample_dir)

@@ -13,6 +13,7 @@ from halfstar.plans import (
     ingestion,
     modelling,
     prediction,
+    preparation,
     retraining,
     splitting,
     streams,
@@ -27,6 +28,7 @@ _JOB_MODULES = (
     analysis,
     ingestion,
     warehouse,
+    preparation,
     splitting,
     exploration,
     modelling,

@@ -7,7 +7,8 @@ import pytest
 from pyspark import cloudpickle
 
 from halfstar.functions import vectors
-from halfstar.models import bootstrap, factor_search
+from halfstar.models import bootstrap, factor_search, neighbor_tiles
+from halfstar.operators import dense_core
 from halfstar.plans import exploration
 from halfstar.sources import archives, export
 from tests.support import plan_of
@@ -26,8 +27,10 @@ def test_filters_and_columns_reach_the_scans(spark, sample_dir):
         archives._unpack_batches,
         export._write_archives,
         bootstrap._weighted_sums,
+        dense_core._cascade,
         factor_search._open_buckets,
         factor_search._score_tile,
+        neighbor_tiles.choose_neighbors,
         vectors.to_lists,
     ],
 )

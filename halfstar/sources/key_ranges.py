@@ -1,8 +1,8 @@
 """Files that each hold one range of keys, so that finding a key takes one file.
 
 Ranges never overlap, except that a key with very many rows may end one file, fill others and begin
-the next. Keys are recorded as JSON and only ever compared by Spark, so they may be of any type
-that it can order. Null is the lowest.
+the next. A key is made of whole numbers, texts and dates, of which null is the lowest. It is
+recorded as JSON, and only ever compared by Spark.
 """
 
 import json
@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DateType, IntegralType, StringType, StructType
 
 from halfstar.sources import files
 from halfstar.sources.commits import DataFile
@@ -21,6 +21,8 @@ FILE_ROWS = 1_000_000
 _MAX_FILES = 1 << 16
 _SAMPLES_PER_FILE = 32
 _TIE = "_tie"
+# The types whose values come back from JSON exactly.
+_KEY_TYPES = (IntegralType, StringType, DateType)
 
 
 class Clustered(NamedTuple):
@@ -36,6 +38,8 @@ def cluster(rows: DataFrame, keys: Sequence[str], beside: Sequence[DataFile] = (
     Without such files, the session's shuffle settings decide the number of ranges. Otherwise the
     rows between two of them are cut anew, which splits a grown file and merges shrunken ones.
     """
+    if not all(isinstance(rows.schema[key].dataType, _KEY_TYPES) for key in keys):
+        raise TypeError(f"Only whole numbers, texts and dates can be clustered by, not {keys}")
     # The hash spreads a busy key, and its partition spreads identical rows. A retry repeats both.
     tied = rows.withColumn(_TIE, F.xxhash64(F.spark_partition_id(), *rows.columns))
     if beside:

@@ -7,6 +7,7 @@ time; of two, the later one fails.
 
 There are two kinds. A `VersionedTable` leaves each file where it was written, so a reader keeps
 its version for as long as it likes. A `Table` also shows its current files in a plain folder.
+Models are always versioned, and other tables if the session sets `spark.halfstar.keepVersions`.
 """
 
 import posixpath
@@ -25,6 +26,8 @@ from halfstar.sources.commits import Commit, CommitLog, DataFile, WriteConflict
 from halfstar.sources.key_ranges import Clustered, cluster, measure
 from halfstar.sources.scratch import new_scratch_path
 
+KEEP_VERSIONS = "spark.halfstar.keepVersions"
+
 # Once this many appends have left small files, the next one merges them.
 MAX_SMALL_WRITES = 16
 _SMALL_BYTES = 8 << 20
@@ -48,6 +51,8 @@ class BaseTable(ABC):
     spark: SparkSession
     path: str
     format: str = "parquet"
+    _own_writes: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
+    _own_commits: list[int] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def read(self, schema: Schema = None) -> DataFrame:
         """The current version. Given a schema, a table that was never written reads as empty."""
@@ -126,10 +131,14 @@ class BaseTable(ABC):
     def _locate(self, commit: Commit, wanted: Sequence[DataFile]) -> list[str]:
         """Where some files of a version are now."""
 
+    @abstractmethod
     def _publish(self, commit: Commit, last: Commit, write: str) -> Commit:
         """Make `commit`, whose new files are in the folder `write`, the successor of `last`."""
+
+    def _record(self, commit: Commit, write: str) -> None:
         self._log.add(commit)
-        return commit
+        self._own_writes.add(write)
+        self._own_commits.append(commit.number)
 
     @property
     def _log(self) -> CommitLog:
@@ -187,12 +196,21 @@ class BaseTable(ABC):
 
 @dataclass(frozen=True)
 class VersionedTable(BaseTable):
-    """A table in the folder `path` whose files never move or go. Right for models in use.
+    """A table in the folder `path` whose files never move. Right for whatever is read while in use.
 
     A DataFrame that was read from it stays valid whatever is published later. Nothing but the
     record is renamed, which also suits object stores. Other readers find no rows in the folder.
+
+    With `keep`, a run removes the versions that it has written itself once so many newer ones
+    exist, which keeps a long stream small. Without it nothing is ever removed.
     """
 
+    keep: int | None = None
+
+    def __post_init__(self):
+        if self.keep is not None and self.keep < 1:
+            raise ValueError("At least the current version must be kept")
+
     def versions(self) -> list[int]:
         """The numbers of all versions, from the first to the current one."""
         return self._log.numbers()
@@ -214,6 +232,25 @@ class VersionedTable(BaseTable):
     def _locate(self, commit: Commit, wanted: Sequence[DataFile]) -> list[str]:
         return [files.join(self.path, file.write, file.name) for file in wanted]
 
+    def _publish(self, commit: Commit, last: Commit, write: str) -> Commit:
+        self._record(commit, write)
+        if self.keep and len(self._own_commits) >= 2 * self.keep:
+            self._expire(self._own_commits[: self.keep])
+            del self._own_commits[: self.keep]
+        return commit
+
+    def _expire(self, numbers: Sequence[int]) -> None:
+        """Remove these records, and then this run's files that no other version has."""
+        later = (n for n in self._log.numbers() if n > numbers[0] and n not in numbers)
+        needed = {(f.write, f.name) for n in later for f in self._log.read(n).files}
+        spent = {(f.write, f.name) for n in numbers for f in self._log.read(n).files} - needed
+        for number in numbers:
+            files.remove(self.spark, self._log.path(number))
+        in_use = {write for write, _ in needed}
+        own = ((write, name) for write, name in spent if write in self._own_writes)
+        for path in {f"{write}/{name}" if write in in_use else write for write, name in own}:
+            files.remove(self.spark, files.join(self.path, path))
+
 
 @dataclass(frozen=True)
 class Table(BaseTable):
@@ -227,8 +264,7 @@ class Table(BaseTable):
     are removed. Those of earlier runs never are, and stay there under `_superseded`.
     """
 
-    _own_writes: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
-    _own_commits: list[int] = field(default_factory=list, init=False, repr=False, compare=False)
+    _own_folders: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     def resume(self) -> Commit:
         commit = self.last_commit()
@@ -261,13 +297,13 @@ class Table(BaseTable):
         retired = [file for file in last.files if file.name not in staying]
         if len(retired) == len(last.files):
             moves = self._swap_folder(last, write)
+            made = {self._name, _shelf(last)} if self._name in self._own_folders else {self._name}
         else:
-            moves = self._exchange_files(commit, last, write, retired)
+            moves, made = self._exchange_files(commit, last, write, retired), {_shelf(last)}
         commit = commit._replace(moves=moves)
-        self._log.add(commit)
+        self._record(commit, write)
         self._show(commit)
-        self._own_writes.add(write)
-        self._own_commits.append(commit.number)
+        self._own_folders.update(made)
         self._tidy(last, write, retired)
         return commit
 
@@ -305,8 +341,9 @@ class Table(BaseTable):
         spent = [files.join(shelf, file.name) for file in retired if file.write in self._own_writes]
         for path in [files.join(self._home, write), *spent]:
             files.remove(self.spark, path)
-        if spent and not files.list_names(self.spark, shelf):
+        if _shelf(last) in self._own_folders and not files.list_names(self.spark, shelf):
             files.remove(self.spark, shelf)
+        self._own_folders.discard(_shelf(last))
         # The record before the current one stays, as a reader may just have listed it.
         if len(self._own_commits) > 2:
             number = self._own_commits.pop(0)
@@ -330,28 +367,33 @@ class Outputs:
         self.spark = spark
         self.folder = folder or new_scratch_path(spark, "output")
         self.tag = tag
-        self._tables: dict[tuple[str, str], Table] = {}
-
-    def table(self, name: str, format: str = "parquet") -> Table:
-        """The plain table of this name, whether or not it has been written."""
-        table = Table(self.spark, files.join(self.folder, name), format)
-        return self._tables.setdefault((name, format), table)
+        self._tables: dict[tuple[str, str], BaseTable] = {}
+
+    def table(self, name: str, format: str = "parquet") -> BaseTable:
+        """The table of this name: of the kind that it was written as, or else of the session's."""
+        if (name, format) not in self._tables:
+            path, keep = files.join(self.folder, name), self.spark.conf.get(KEEP_VERSIONS, None)
+            plain = Table(self.spark, path, format)
+            versioned = VersionedTable(self.spark, path, format, int(keep) if keep else None)
+            wanted, other = (versioned, plain) if keep else (plain, versioned)
+            self._tables.setdefault((name, format), other if other.exists() else wanted)
+        return self._tables[name, format]
 
     def versioned(self, name: str) -> VersionedTable:
-        """The versioned table of this name, whether or not it has been written."""
+        """The table of this name that keeps every version, whether or not it has been written."""
         return VersionedTable(self.spark, files.join(self.folder, name))
 
     def write(self, name: str, frame: DataFrame, format: str = "parquet") -> DataFrame:
-        """Replace a plain table, and return it as read back."""
+        """Replace a table, and return it as read back."""
         return self.table(name, format).replace(frame, self.tag)
 
     def write_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Replace several plain tables at the same time, and return them as read back."""
+        """Replace several tables at the same time, and return them as read back."""
         writes = [partial(self.write, name, frame) for name, frame in frames.items()]
         return dict(zip(frames, run_together(self.spark, *writes)))
 
     def finished(self, *names: str) -> bool:
-        """Whether a run with this tag was the last to write each of the named plain tables."""
+        """Whether a run with this tag was the last to write each of the named tables."""
         return self.tag is not None and all(
             self.table(name).resume().tag == self.tag for name in names
         )

@@ -26,7 +26,7 @@ from halfstar.sources.delimited import (
     rejected_ratings,
 )
 from halfstar.sources.scratch import scratch_scope
-from halfstar.sources.tables import Outputs
+from halfstar.sources.tables import Outputs, Table
 from halfstar.streaming.sinks import Batch, Summary, append_once, start_stream
 
 _ARRIVALS = "path string, n_bytes bigint, modified timestamp_ltz, format string"
@@ -60,7 +60,7 @@ class RatingLoader:
 
     def __init__(self, outputs: Outputs, movies: DataFrame):
         self.outputs, self.movies = outputs, movies
-        self._arrivals = outputs.table("arrivals")
+        self._arrivals = Table(outputs.spark, files.join(outputs.folder, "arrivals"))
         self._pending = outputs.table("pending_lines")
         self._loaded = outputs.table("loaded_lines")
         self._delivered = outputs.table("delivered_files")

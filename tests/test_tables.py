@@ -174,6 +174,32 @@ def test_a_reader_keeps_its_version_of_a_versioned_table(spark, tmp_path):
         spark.read.parquet(table.path)
 
 
+def test_a_run_expires_only_its_own_old_versions(spark, tmp_path):
+    earlier = VersionedTable(spark, str(tmp_path)).replace(spark.range(0, 1, 1, 1))
+    table = VersionedTable(spark, str(tmp_path), keep=2)
+    table.replace(spark.range(10, 12, 1, 2))
+    lasting = max(table.data_files())
+    for i in range(20, 25):
+        table.rewrite(table.data_files().keys() - {lasting}, spark.range(i, i + 1, 1, 1))
+
+    assert table.versions() == [1, 6, 7] and earlier.count() == 1
+    assert_same_rows(table.read(version=6), [(11,), (23,)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/_data/*"), [(0,), (11,), (23,), (24,)])
+
+
+def test_a_session_can_have_all_tables_versioned(spark, tmp_path):
+    session, output_dir = spark.newSession(), str(tmp_path / "out")
+    session.conf.set(tables.KEEP_VERSIONS, "10")
+    deliveries = {"movie_lines": TRAM_LINES[:1], "rating_lines": [("a.dat", 1, "2::1::3::9")]}
+    data_dir = small_tables.write(tmp_path, **TRAM, **deliveries)
+    built = warehouse.build_fact_table(session, data_dir, output_dir)
+    loaded = streams.stream_ingest_rating_files(session, data_dir, output_dir)
+    # A session without the setting goes on with the kind of table that it finds.
+    refreshed = warehouse.refresh_fact_table(spark, data_dir, output_dir)
+    assert [facts.count() for facts in (built, loaded, refreshed)] == [1, 2, 4]
+    assert Outputs(spark, output_dir).table("facts").versions() == [1, 2, 3]
+
+
 def test_small_appends_are_compacted(spark, table, monkeypatch):
     monkeypatch.setattr(tables, "MAX_SMALL_WRITES", 3)
     for i in range(8):

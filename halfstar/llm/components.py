@@ -1,24 +1,52 @@
 """Connected components of a graph that is a table of edges."""
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.staging import Staged, stage
 
+# A task contracts about this many edges at a time.
+TASK_EDGES = 1 << 20
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """Each `node` that can reach a smaller one, with the smallest that it can reach as `root`.
 
-    `edges` has two columns of ids. The graph is rewired by turns with the large-star and
-    small-star steps of Kiveris et al. (2014) until every component is a star around its root,
+    `edges` is a stored table with two columns of ids. Each task first contracts a bounded share of
+    them into stars. If there were several shares, the graph is then rewired by turns with the
+    large-star and small-star steps of Kiveris et al. (2014) until every component is one star,
     which takes few rounds even for long chains. No step gathers the neighbours of a node.
     """
-    graph = _stage_edges(edges.toDF("a", "b"))
+    n_tasks = math.ceil(edges.count() / task_edges) or 1
+    shares = edges.toDF("a", "b").repartition(n_tasks)
+    stars = shares.mapInArrow(_contract, shares.schema)
+    if n_tasks == 1:
+        return stage(stars.toDF("node", "root")).rows
+    graph = _stage_edges(stars)
     while not _is_stars(graph.rows):
         graph = _small_star(_large_star(graph))
     return graph.rows
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """An edge from each node to the smallest that it can reach over the task's own edges."""
+    if not (batches := list(batches)):
+        return
+    nodes, ends = np.unique(np.stack(pa.concat_batches(batches).columns), return_inverse=True)
+    root = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+        ends = root[ends]
+    yield pa.record_batch({"a": nodes, "b": nodes[root]}).filter(nodes != nodes[root])
+
+
 def _stage_edges(pairs: DataFrame) -> Staged:
     """Each edge once, from its larger end `node` to its smaller end `root`."""
     ordered = pairs.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")

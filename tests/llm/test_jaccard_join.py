@@ -164,9 +164,10 @@ def test_the_tree_prunes_no_similar_pair(sets, threshold, barred):
     ]
 
 
-def test_components_of_a_chain_and_a_hub(spark):
+@pytest.mark.parametrize("task_edges", [10, 1000])
+def test_components_of_a_chain_and_a_hub(spark, task_edges):
     nodes = random.Random(3).sample(range(90), 90)
     edges = [*zip(nodes[:40], nodes[1:41]), *((nodes[50], other) for other in nodes[50:80])]
-    roots = connected_components(corpora.frame(spark, edges, "a bigint, b bigint"))
+    roots = connected_components(corpora.frame(spark, edges, "a bigint, b bigint"), task_edges)
     groups = components_of(90, edges)
     assert_same_rows(roots, [(n, min(group)) for n, group in enumerate(groups) if n != min(group)])

@@ -32,6 +32,7 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 
 def merge_ratings(table: BaseTable, events: DataFrame) -> DataFrame:
     """Bring a table of `latest_ratings` up to date, and return it with each row's `outcome`."""
+    table.resume()
     new, precedence = keyed(latest_ratings(events), *PAIR), F.struct(*_PRECEDENCE)
     stored = find_rows(table, new)
     old = stored.select(*PAIR, precedence.alias("old"))
@@ -75,6 +76,7 @@ def refresh_facts(table: BaseTable, movies: DataFrame) -> KeyedTable:
     Returns the movies that were rebuilt. Both what is stale and the ratings to rebuild it from are
     read from the table itself, so it doesn't matter who loaded it or where a job has stopped.
     """
+    table.resume()
     catalog = numbered_catalog(movies)
     facts, labels = _rows_near(table, catalog), catalog.frame.columns
     found = freeze(facts.groupBy(*labels).count().join(movies, "item_id", "left_semi"))

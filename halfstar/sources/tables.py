@@ -54,9 +54,12 @@ class BaseTable(ABC):
     _own_writes: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
     _own_commits: list[int] = field(default_factory=list, init=False, repr=False, compare=False)
 
-    def read(self, schema: Schema = None) -> DataFrame:
-        """The current version. Given a schema, a table that was never written reads as empty."""
-        commit = self.last_commit()
+    def read(self, schema: Schema = None, version: int | None = None) -> DataFrame:
+        """The current version, or an earlier one whose files are all still in place.
+
+        Given a schema, a table that was never written reads as empty.
+        """
+        commit = self._log.read(version)
         return self._scan(commit, commit.files, schema)
 
     def read_files(self, names: Collection[str], schema: Schema = None) -> DataFrame:
@@ -91,11 +94,11 @@ class BaseTable(ABC):
         commit = self._write(*content, self.data_files(), tag, batches)
         return self._scan(commit, commit.files, None)
 
-    def append(self, frame: DataFrame, batches: Batches = None, compact: bool = True) -> None:
-        """Add the rows of `frame`. A table that is read as a stream of files can't be compacted."""
-        small = [f for f in self.last_commit().files if f.low is None and f.n_bytes < _SMALL_BYTES]
+    def append(self, frame: DataFrame, batches: Batches = None) -> None:
+        """Add the rows of `frame`, and now and then merge the small files of earlier appends."""
+        small = [f for f in self.resume().files if f.low is None and f.n_bytes < _SMALL_BYTES]
         names = []
-        if compact and len({file.write for file in small}) >= MAX_SMALL_WRITES:
+        if len({file.write for file in small}) >= MAX_SMALL_WRITES:
             names = [file.name for file in small]
             frame = frame.unionByName(self.read_files(names, frame.schema)).hint("rebalance")
         self.rewrite(names, frame, batches=batches)
@@ -215,11 +218,6 @@ class VersionedTable(BaseTable):
         """The numbers of all versions, from the first to the current one."""
         return self._log.numbers()
 
-    def read(self, schema: Schema = None, version: int | None = None) -> DataFrame:
-        """A `version` of the table, by default the current one."""
-        commit = self._log.read(version)
-        return self._scan(commit, commit.files, schema)
-
     def restore(self, version: int) -> None:
         """Publish an earlier `version` again, under a new number and without copying a file."""
         last, earlier = self.last_commit(), self._log.read(version)

@@ -1,6 +1,6 @@
 """Loading files of rating lines into the fact table as they arrive, each line exactly once.
 
-Two ledgers keep the work in proportion to what is new. `arrivals` lists every file by its path,
+Two ledgers keep the work in proportion to what is new. `seen_files` lists every file by its path,
 size and time of change, so a file is opened only when it is new or has changed. `loaded_lines` has
 a bit for each line that was taken, so a file that has grown, or is delivered again, gives only the
 lines that it didn't have before. A line is known by its `file_name` and `line_no`.
@@ -30,6 +30,7 @@ from halfstar.sources.tables import Outputs, Table
 from halfstar.streaming.sinks import Batch, Summary, append_once, start_stream
 
 _ARRIVALS = "path string, n_bytes bigint, modified timestamp_ltz, format string"
+_CLEARED = "cleared"
 # The 64 lines from `64 * word` on are the `bits` of one row.
 _LOADED_LINES = Summary(
     "file_name string, word bigint, bits bigint",
@@ -61,6 +62,7 @@ class RatingLoader:
     def __init__(self, outputs: Outputs, movies: DataFrame):
         self.outputs, self.movies = outputs, movies
         self._arrivals = Table(outputs.spark, files.join(outputs.folder, "arrivals"))
+        self._seen = outputs.table("seen_files")
         self._pending = outputs.table("pending_lines")
         self._loaded = outputs.table("loaded_lines")
         self._delivered = outputs.table("delivered_files")
@@ -68,31 +70,30 @@ class RatingLoader:
     def announce(
         self, location: str, format: str = "text", files_per_batch: int = files.FILES_PER_BATCH
     ) -> int:
-        """Enter the new and changed files at `location` into `arrivals`, and return their number.
+        """Queue the new and changed files at `location` in `arrivals`, and return their number.
 
         They are '::'-delimited 'text', or 'parquet' files of `file_name`, `line_no` and `line`.
         They must stay in place until `catch_up` has loaded them.
         """
         if format not in _READERS:
             raise ValueError(f"Rating files are {' or '.join(_READERS)}, not {format!r}")
-        self._arrivals.resume()
         listed = files.listing(self.outputs.spark, location).withColumn("format", F.lit(format))
-        unknown = listed.join(self._arrivals.read(_ARRIVALS), listed.columns, "left_anti")
-        new = keyed(unknown, "path")
+        is_idle = _is_cleared(self._arrivals)
+        known = self._seen.read(_ARRIVALS).union(self._arrivals.read(_ARRIVALS))
+        new = keyed(listed.join(known, listed.columns, "left_anti"), "path")
         if new.n_rows:
             batches = new.frame.repartitionByRange(math.ceil(new.n_rows / files_per_batch), "path")
-            self._arrivals.append(batches, compact=False)
+            self._arrivals.rewrite(self._arrivals.data_files() if is_idle else [], batches)
         return new.n_rows
 
     def catch_up(self) -> None:
         """Load all that was announced. Each file of `arrivals` is one batch of a stream."""
-        if not self._arrivals.resume().number:
-            return
-        reader = files.watch(self.outputs.spark, _ARRIVALS, files_per_batch=1)
-        arrived = reader.parquet(files.literal(self._arrivals.path))
-        start_stream(arrived, self._load, self.outputs.folder, "rating_files").awaitTermination()
-        if self._pending.resume().tag != "empty":
-            self._pending.replace(self._pending.read_files([], SCHEMAS["rating_lines"]), "empty")
+        if not _is_cleared(self._arrivals):
+            reader = files.watch(self.outputs.spark, _ARRIVALS, files_per_batch=1)
+            queue = reader.parquet(files.literal(self._arrivals.path))
+            start_stream(queue, self._load, self.outputs.folder, "rating_files").awaitTermination()
+            for table in (self._pending, self._arrivals):
+                table.replace(table.read_files([]), _CLEARED)
 
     def facts(self) -> DataFrame:
         """The fact rows of all batches so far."""
@@ -122,6 +123,7 @@ class RatingLoader:
             self.outputs.spark,
             partial(append_once, self.outputs.table("facts"), facts, batch),
             partial(append_once, rejected, rejected_ratings(lines), batch),
+            partial(append_once, self._seen, arrived, batch),
             partial(_LOADED_LINES.add, self._loaded, bits, batch),
             partial(_DELIVERED_FILES.add, self._delivered, counts, batch),
         )
@@ -140,3 +142,8 @@ class RatingLoader:
         known = find_rows(self._loaded, keyed(placed.select(*keys).distinct(), *keys))
         marked = attach(placed, keyed(known, *keys))
         return marked.where("coalesce(bits, 0) & bit = 0").select(*lines.columns)
+
+
+def _is_cleared(queue: Table) -> bool:
+    commit = queue.resume()
+    return commit.number == 0 or commit.tag == _CLEARED

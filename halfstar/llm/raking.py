@@ -18,12 +18,11 @@ from halfstar.llm.staging import stage, write_step
 from halfstar.operators.lookup import attach, keyed
 from halfstar.sources.scratch import new_scratch_path, scratch_scope
 
-_SWEEPS_PER_STEP = 5
 # A table of up to this many cells is raked in one task, which needs no shuffles.
 _CELLS_PER_TASK = 100_000
 _BANDS_PER_DOUBLING = 1024
-# Contradictory targets are raked on for as long as a step lowers the error to this share.
-_WORTHWHILE = 0.95
+# Contradictory targets are raked on for as long as a sweep lowers the error to this share.
+_WORTHWHILE = 0.99
 _PROBABILITY = "least(weight, 1)"
 
 
@@ -180,13 +179,13 @@ def _with_goals(cells: DataFrame, n_targets: int, n_tokens: float) -> DataFrame:
 def _rake(
     cells: DataFrame, columns: list[str], margins: _Margins, tolerance: float, max_sweeps: int
 ) -> DataFrame:
-    spark, numbers = cells.sparkSession, range(len(columns))
-    cells = cells.selectExpr("*", "1D AS weight", *(f"0D AS drift_{i}" for i in numbers))
-    error, is_infeasible = math.inf, False
-    for _ in range(0, max_sweeps, _SWEEPS_PER_STEP):
+    spark, cells = cells.sparkSession, cells.withColumn("weight", F.lit(1.0))
+    carried, error, is_infeasible = cells.columns, math.inf, False
+    # Every sweep is the same short plan, so Spark compiles its code only once.
+    for _ in range(max_sweeps):
         folder = new_scratch_path(spark, "cells")
         with scratch_scope(spark):
-            cells = write_step(_sweep(cells.drop("target_error"), columns, margins), folder)
+            cells = write_step(_sweep(cells.select(*carried), columns, margins), folder)
         worst, proof = cells.agg(F.max("target_error"), _contradiction(len(columns))).first()
         before, error, is_infeasible = error, worst or 0.0, is_infeasible or proof
         if error <= tolerance or is_infeasible and error > _WORTHWHILE * before:
@@ -198,12 +197,10 @@ def _rake(
 
 
 def _sweep(cells: DataFrame, columns: list[str], margins: _Margins) -> DataFrame:
-    """Rake a few times. Each target's last scale stays as its drift, beside `target_error`."""
-    for i, column in _SWEEPS_PER_STEP * list(enumerate(columns)):
+    """Scale to each target in turn. Its scale stays as its drift, beside `target_error`."""
+    for i, column in enumerate(columns):
         cells = margins.add_scale(cells, column, f"supply_{i} - goal_{i}").selectExpr(
-            f"* EXCEPT (weight, scale, drift_{i})",
-            "weight * scale AS weight",
-            f"ln(scale) AS drift_{i}",
+            "* EXCEPT (weight, scale)", "weight * scale AS weight", f"ln(scale) AS drift_{i}"
         )
     cells = cells.withColumn("target_error", F.lit(0.0))
     for i, column in enumerate(columns):

@@ -146,9 +146,10 @@ def _join_tiles(
     """
     n_tasks = shuffle_partitions(sets.sparkSession)
     contents = sets.select("node", "n_shingles", "copies", "shared")
+    # Near copies compress so well that Spark would take their sets for small, and broadcast them.
     tiled = (
-        placed.join(contents, "node")
-        .repartition(n_tasks, "cell", "node")
+        placed.repartition(n_tasks, "node")
+        .join(contents.repartition(n_tasks, "node").hint("merge"), "node")
         .select("*", F.explode(others).alias("other"))
         .selectExpr("*", "least(part, other) AS low", "greatest(part, other) AS high")
         .select(*_TILE, "part", "root", "opening", *contents.columns)

@@ -1,8 +1,9 @@
 """Paths and folders on whatever file system the session is configured for."""
 
+import os
 import re
 from collections.abc import Iterable
-from contextlib import closing
+from contextlib import closing, suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,6 +119,26 @@ def move(spark: SparkSession, source: str, target: str) -> bool:
     return True
 
 
+def claim(spark: SparkSession, source: str, target: str) -> bool:
+    """Give a file the name `target` in its folder unless that is taken, and say whether it got it.
+
+    Of several who try at once, one succeeds. HDFS refuses to rename over a file. A local rename
+    would replace it, so there the name is taken by a hard link, wherever the disk has those.
+    `source` may or may not remain.
+    """
+    file_system, new_path = locate(spark, target)
+    paths = [file_system.makeQualified(path) for path in (locate(spark, source)[1], new_path)]
+    if file_system.getUri().getScheme() == "file":
+        with suppress(OSError):
+            os.link(*(path.toUri().getPath() for path in paths))
+            return True
+    if not file_system.exists(new_path) and file_system.rename(*paths):
+        return True
+    if not file_system.exists(new_path):
+        raise OSError(f"Can't move {source} to {target}")
+    return False
+
+
 def move_within(spark: SparkSession, folder: str, moves: Iterable[Iterable[str]]) -> None:
     """Rename entries below `folder`, in order. Moves that have been made already are skipped."""
     for source, target in moves:

@@ -170,7 +170,12 @@ class BaseTable(ABC):
             added += [file for file in self._save(frame, write) if file.name not in measured]
         batches = {**last.batches, **(batches or {})}
         commit = Commit(last.number + 1, tag, batches, kept + added, schema.jsonValue(), keys)
-        return self._publish(commit, last, write)
+        try:
+            self._log.require_last(last)
+            return self._publish(commit, last, write)
+        except WriteConflict:
+            files.remove(self.spark, files.join(self._home, write))
+            raise
 
     def _save(self, frame: DataFrame, write: str) -> list[DataFile]:
         """Add `frame` to the folder of a write, and list all data files that are then in it."""

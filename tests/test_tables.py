@@ -2,7 +2,9 @@
 
 import itertools
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -15,7 +17,7 @@ from halfstar.concurrency import run_together
 from halfstar.plans import modelling, prediction, prediction_sql, streams, warehouse, warehouse_sql
 from halfstar.plans.ingestion_sql import ACCEPTED_RATINGS
 from halfstar.sources import files, tables
-from halfstar.sources.commits import WriteConflict
+from halfstar.sources.commits import Commit, CommitLog, WriteConflict
 from halfstar.sources.scratch import scratch_root, scratch_scope, store
 from halfstar.sources.tables import Outputs, Table, VersionedTable
 from tests import small_tables
@@ -82,14 +84,15 @@ def replace_one_file(table: Table) -> None:
 def test_no_reader_sees_part_of_a_stopped_write(spark, table, monkeypatch, write, n_moves):
     table.replace(spark.range(0, 2, 1, 2))
     old, new, folder = [(0,), (1,)], [(1,), (2,), (3,)], Path(table.path).parent
-    move, moved = files.move, itertools.count()
+    moved = itertools.count()
 
-    def move_until_stopped(spark, source, target):
+    def until_stopped(move, spark, source, target):
         if str(folder) in source and next(moved) == n_moves:
             raise Stop
         return move(spark, source, target)
 
-    monkeypatch.setattr(files, "move", move_until_stopped)
+    monkeypatch.setattr(files, "claim", partial(until_stopped, files.claim))
+    monkeypatch.setattr(files, "move", partial(until_stopped, files.move))
     with pytest.raises(Stop):
         write(table)
 
@@ -153,6 +156,52 @@ def test_of_two_writers_the_later_one_fails(spark, tmp_path, monkeypatch, kind):
     assert_same_rows(slow.read(), [(5,)])
 
 
+def test_of_writers_that_publish_at_the_same_moment_just_one_wins(spark, tmp_path):
+    log, together = CommitLog(spark, str(tmp_path / "odd [name] %20")), Barrier(6)
+
+    def wins(commit: Commit) -> bool:
+        together.wait(timeout=60)
+        try:
+            log.add(commit)
+        except WriteConflict:
+            return False
+        return True
+
+    with ThreadPoolExecutor(together.parties) as pool:
+        for number in range(1, 21):
+            rivals = [Commit(number, str(i), {}) for i in range(together.parties)]
+            winners = itertools.compress(rivals, list(pool.map(wins, rivals)))
+            assert [commit.tag for commit in winners] == [log.read().tag]
+    assert not list(Path(log.folder).glob("*draft*"))
+
+
+def test_records_are_published_on_a_disk_without_hard_links(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files.os, "link", Mock(side_effect=PermissionError))
+    log = CommitLog(spark, str(tmp_path))
+    log.add(Commit(1, "first", {}))
+    with pytest.raises(WriteConflict):
+        log.add(Commit(1, "second", {}))
+    assert log.read().tag == "first"
+
+
+@pytest.mark.parametrize("kind", [Table, partial(VersionedTable, keep=1)])
+def test_a_writer_cannot_take_a_number_whose_record_has_expired(spark, tmp_path, monkeypatch, kind):
+    slow, fast = (kind(spark, str(tmp_path / "numbers")) for _ in range(2))
+    save = type(slow)._save
+
+    def be_overtaken(table, *arguments):
+        if table is slow:
+            for i in range(3):
+                fast.replace(spark.range(i, i + 1, 1, 1))
+        return save(table, *arguments)
+
+    monkeypatch.setattr(type(slow), "_save", be_overtaken)
+    with pytest.raises(WriteConflict):
+        slow.replace(spark.range(50, 51))
+    assert_same_rows(slow.read(), [(2,)])
+    assert [file.name for file in tmp_path.rglob("part-*")] == list(fast.data_files())
+
+
 def test_a_reader_keeps_its_version_of_a_versioned_table(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     first = table.replace(spark.range(2), tag="first")

@@ -74,8 +74,9 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _follow(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    settle = (options.every or 0) if options.settle is None else options.settle
     return streams.follow_rating_folder(
-        spark, options.inbox_dir, options.data_dir, options.output_dir, options.every
+        spark, options.inbox_dir, options.data_dir, options.output_dir, options.every, settle
     )
 
 
@@ -106,6 +107,9 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("data_dir", help="folder that holds movies.parquet")
     follow.add_argument("output_dir", help="folder for the tables; reuse it to go on")
     follow.add_argument("--every", type=float, help="seconds between looks; by default look once")
+    follow.add_argument(
+        "--settle", type=float, help="quiet seconds that make a file complete; by default --every"
+    )
 
     run = commands.add_parser("run", parents=[session], help="run one job over a data folder")
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from `list`")

@@ -44,17 +44,19 @@ def follow_rating_folder(
     data_dir: str,
     output_dir: str | None = None,
     seconds: float | None = None,
+    settle_seconds: float = 0,
     stop: Event | None = None,
 ) -> DataFrame:
     """Load the text files in `inbox_dir` into `facts`, and return what each file has given.
 
     With `seconds`, look for more files that often, until `stop` is set. `data_dir` has `movies`.
+    Where files are written in place, `settle_seconds` should exceed their writer's longest pause.
     """
     outputs, stop = Outputs(spark, output_dir), stop or Event()
     while True:
         loader = RatingLoader(outputs, Inputs(spark, data_dir).movies)
         with scratch_scope(spark):
-            loader.announce(inbox_dir, "text")
+            loader.announce(inbox_dir, "text", settle_seconds=settle_seconds)
             loader.catch_up()
         if seconds is None or stop.wait(seconds):
             return loader.delivered_files()

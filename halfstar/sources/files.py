@@ -42,9 +42,9 @@ def listed_files(scan: DataFrame) -> DataFrame:
     return DataFrame(listed, spark).select(file_name("value"))
 
 
-def listing(spark: SparkSession, location: str) -> DataFrame:
+def listing(spark: SparkSession, *locations: str) -> DataFrame:
     """The `path`, `n_bytes` and time `modified` of each visible, non-empty file. None is opened."""
-    scan = spark.read.format("binaryFile").load(literal(location))
+    scan = spark.read.format("binaryFile").load([literal(path) for path in locations])
     return scan.selectExpr("path", "length AS n_bytes", "modificationTime AS modified")
 
 

@@ -4,9 +4,13 @@ Two ledgers keep the work in proportion to what is new. `seen_files` lists every
 size and time of change, so a file is opened only when it is new or has changed. `loaded_lines` has
 a bit for each line that was taken, so a file that has grown, or is delivered again, gives only the
 lines that it didn't have before. A line is known by its `file_name` and `line_no`.
+
+A line that is cut short can still look valid. So the last line of a text file that may be growing
+is left for a later run, which the file's next change, or its settling down, brings about.
 """
 
 import math
+import time
 from collections.abc import Sequence
 from functools import cached_property, partial, reduce
 
@@ -15,7 +19,7 @@ from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
 from halfstar.operators.facts import FACT_SCHEMA, build_numbered_facts, numbered_catalog
-from halfstar.operators.lookup import KeyedTable, attach, keyed
+from halfstar.operators.lookup import KeyedTable, attach, keyed, lacking
 from halfstar.operators.merge import find_rows
 from halfstar.sources import files
 from halfstar.sources.dataset import SCHEMAS
@@ -29,7 +33,9 @@ from halfstar.sources.scratch import scratch_scope
 from halfstar.sources.tables import Outputs, Table
 from halfstar.streaming.sinks import Batch, Summary, append_once, start_stream
 
-_ARRIVALS = "path string, n_bytes bigint, modified timestamp_ltz, format string"
+_ARRIVALS = "path string, n_bytes bigint, modified timestamp_ltz, format string, is_open boolean"
+# The endings of the files that Spark decompresses.
+_COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
 _CLEARED = "cleared"
 # The 64 lines from `64 * word` on are the `bits` of one row.
 _LOADED_LINES = Summary(
@@ -56,7 +62,7 @@ class RatingLoader:
     """Appends delivered lines to `facts`, or with their place to `rejected_rating_lines`.
 
     `delivered_files` counts for each file how many lines went which way. Text files are told apart
-    by name, and may grow by whole lines. A line that changes after it was taken isn't read again.
+    by name, and may grow at their end. A line that changes after it was taken isn't read again.
     """
 
     def __init__(self, outputs: Outputs, movies: DataFrame):
@@ -68,16 +74,23 @@ class RatingLoader:
         self._delivered = outputs.table("delivered_files")
 
     def announce(
-        self, location: str, format: str = "text", files_per_batch: int = files.FILES_PER_BATCH
+        self,
+        location: str,
+        format: str = "text",
+        files_per_batch: int = files.FILES_PER_BATCH,
+        settle_seconds: float = 0,
     ) -> int:
         """Queue the new and changed files at `location` in `arrivals`, and return their number.
 
         They are '::'-delimited 'text', or 'parquet' files of `file_name`, `line_no` and `line`.
         They must stay in place until `catch_up` has loaded them.
+
+        A file that has changed within `settle_seconds` is taken to be open for writing. Plain text
+        then gives all but its last line, and other files wait, as no part of them can be read.
         """
         if format not in _READERS:
             raise ValueError(f"Rating files are {' or '.join(_READERS)}, not {format!r}")
-        listed = files.listing(self.outputs.spark, location).withColumn("format", F.lit(format))
+        listed = _readable(files.listing(self.outputs.spark, location), format, settle_seconds)
         is_idle = _is_cleared(self._arrivals)
         known = self._seen.read(_ARRIVALS).union(self._arrivals.read(_ARRIVALS))
         new = keyed(listed.join(known, listed.columns, "left_anti"), "path")
@@ -132,7 +145,10 @@ class RatingLoader:
         """The lines of one batch of files, whose number `announce` has bounded."""
         spark = self.outputs.spark
         by_format = arrived.groupBy("format").agg(F.collect_set("path")).collect()
-        parts = [_READERS[format](spark, paths) for format, paths in by_format]
+        parts = []
+        for format, paths in by_format:
+            lines = _READERS[format](spark, paths)
+            parts.append(_finished(lines, paths, arrived) if format == "text" else lines)
         return reduce(DataFrame.unionByName, parts or [_read_stored_lines(spark, [])])
 
     def _not_loaded(self, lines: DataFrame) -> DataFrame:
@@ -144,6 +160,27 @@ class RatingLoader:
         return marked.where("coalesce(bits, 0) & bit = 0").select(*lines.columns)
 
 
+def _readable(listed: DataFrame, format: str, settle_seconds: float) -> DataFrame:
+    """The listed files that can be read now, with their `format` and whether each `is_open`."""
+    is_recent = F.col("modified").cast("double") > time.time() - settle_seconds
+    is_open = F.lit(settle_seconds > 0) & is_recent
+    is_plain_text = F.lit(format == "text") & ~F.col("path").rlike(_COMPRESSED)
+    described = listed.withColumns({"format": F.lit(format), "is_open": is_open})
+    return described.where(is_plain_text | ~F.col("is_open"))
+
+
+def _finished(lines: DataFrame, paths: Sequence[str], arrived: DataFrame) -> DataFrame:
+    """The stored `lines`, less the last of each file that is open or has changed since it came."""
+    now = files.listing(lines.sparkSession, *paths)
+    growing = now.join(arrived.where("is_open IS NOT TRUE"), now.columns, "left_anti")
+    names = [name for (name,) in growing.select(F.substring_index("path", "/", -1)).collect()]
+    if not names:
+        return lines
+    by_file = lines.where(F.col("file_name").isin(names)).groupBy("file_name")
+    last = by_file.agg(F.max("line_no").alias("line_no"))
+    return lacking(lines, keyed(last, "file_name", "line_no"))
+
+
 def _is_cleared(queue: Table) -> bool:
     commit = queue.resume()
     return commit.number == 0 or commit.tag == _CLEARED

@@ -84,6 +84,38 @@ def test_a_rerun_opens_no_earlier_delivery(spark, tmp_path, inbox):
     assert deliver_and_load(20) == [0, 0, 1, 6, 10, 11, 20, 21]
 
 
+def test_a_line_that_is_being_written_while_it_is_read_is_taken_later(spark, empty_dir, inbox):
+    loader = RatingLoader(Outputs(spark), Inputs(spark, empty_dir).movies)
+    (inbox / "a.dat").write_text("1::1::4::100\n")
+    loader.announce(str(inbox))
+    (inbox / "a.dat").write_text("1::1::4::100\n2::1::4::2")
+    loader.catch_up()
+    (inbox / "a.dat").write_text("1::1::4::100\n2::1::4::200\n")
+    loader.announce(str(inbox))
+    loader.catch_up()
+    assert_same_rows(loader.facts().select("user_id", "ts"), [(1, 100), (2, 200)])
+
+
+def test_files_in_mid_write_give_their_rest_once_they_have_settled(
+    spark, empty_dir, tmp_path, inbox
+):
+    def look(settle_seconds: float):
+        folders = str(inbox), empty_dir, str(tmp_path / "out")
+        return streams.follow_rating_folder(spark, *folders, settle_seconds=settle_seconds)
+
+    packed = gzip.compress(b"5::1::4::500\n")
+    (inbox / "cut +%.dat").write_text("1::1::4::100\n2::1::4::2")
+    (inbox / "whole.dat").write_text("3::1::4::300\n4::1::4::400")
+    (inbox / "packed.dat.gz").write_bytes(packed[:15])
+    assert_same_rows(look(3600), [("cut +%.dat", 1, 1, 0), ("whole.dat", 1, 1, 0)])
+
+    (inbox / "cut +%.dat").write_text("1::1::4::100\n2::1::4::200")
+    (inbox / "packed.dat.gz").write_bytes(packed)
+    look(0)
+    facts = spark.read.parquet(f"{tmp_path}/out/facts")
+    assert_same_rows(facts.select("user_id", "ts"), [(i, 100 * i) for i in range(1, 6)])
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, inbox):
     files = {"long.dat": [f"line {i}" * (i % 3) for i in range(900)], "short.dat": ["", "x"]}
     arrive(inbox, files)

@@ -4,7 +4,8 @@ Each row is stored with its norm and its angles to the nearest few of some refer
 Those bound its score with any anchor, and only rows whose bounds overlap the wanted window of
 scores are scored. The result is exact. The index is visited twice, whatever the number of anchors:
 by label for the positives, and by nearest direction for the negatives, where the same bounds
-decide which cells an anchor is sent to at all.
+decide which cells an anchor is sent to at all. Copies of a row beyond those that a tie could let
+win are never visited, so a large group of them costs no more to search than a small one.
 """
 
 import math
@@ -82,10 +83,12 @@ def mine_hard_negatives(
         n_references = max(sizing.n_cells(n_rows), _MIN_REFERENCES)
         references = spark.sparkContext.broadcast(fit_references(sample, n_references))
         schema = schema_with(rows.rows, "norm double, near array<int>, angles array<double>")
-        index = stage(rows.rows.mapInArrow(partial(_index, mining, references), schema)).rows
-        rows.discard()
+        contenders = _contenders(rows.rows, mining)
+        index = stage(contenders.mapInArrow(partial(_index, mining, references), schema)).rows
 
-        anchors = stage(_with_positives(index, references, mining, sizing)).rows
+        anchors = rows.rows.where("is_anchor").select("vec_id", "label", "embedding")
+        anchors = stage(_with_positives(index, anchors, references, mining, sizing)).rows
+        rows.discard()
         found = _find_negatives(index, anchors, references, mining, sizing)
         paired = found.withColumn("pair", F.struct("anchor_id", "positive_id"))
         order = [F.desc("negative_score"), "negative_id"]
@@ -109,13 +112,23 @@ def _usable(vectors: DataFrame, is_anchor: Column) -> DataFrame:
     )
 
 
+def _contenders(rows: DataFrame, mining: Mining) -> DataFrame:
+    """The rows that can be returned. Copies of a label and vector tie, so only the first ids can.
+
+    One more is kept than there are positives, as the anchor may be among them.
+    """
+    enough = max(mining.n_positives + 1, mining.n_negatives)
+    copies = rows.withColumn("copy", F.struct("label", "embedding")).drop("label", "embedding")
+    first = top_per_group(copies, "copy", ["vec_id"], enough)
+    return first.select("vec_id", "copy.*", "is_anchor")
+
+
 def _with_positives(
-    index: DataFrame, references: Broadcast, mining: Mining, sizing: Sizing
+    index: DataFrame, anchors: DataFrame, references: Broadcast, mining: Mining, sizing: Sizing
 ) -> DataFrame:
     """The anchors that have `positives`. Each visits only the blocks that hold its label."""
     cell = F.pmod(F.hash("label"), F.lit(len(references.value)))
     layout = sizing.blocks(*cell_statistics(index, cell, len(references.value)))
-    anchors = index.where("is_anchor").select("vec_id", "label", "embedding")
     found = layout.visit(
         index.select("*", layout.one_block(cell, F.xxhash64("vec_id"))),
         anchors.select("*", layout.every_block(cell)),

@@ -73,6 +73,14 @@ def test_odd_rows_ties_and_the_ends_of_the_window(spark, mining):
     assert_same_rows(mine(spark, rows, 2, mining), expected_triplets(rows, 2, mining))
 
 
+def test_of_many_copies_only_those_that_can_win_are_searched(spark):
+    rows = [(i, [1.0, 0.5], i % 2) for i in range(600)] + [(600, [1.0, 0.25], 1)]
+    usable = corpora.frame(spark, rows, SCHEMA).withColumn("is_anchor", F.lit(True))
+    searched = hard_negatives._contenders(usable, Mining()).select("vec_id")
+    assert_same_rows(searched, [(i,) for i in (*range(12), 600)])
+    assert_same_rows(mine(spark, rows, 25), expected_triplets(rows, 25))
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [], 1)]], ids=["empty", "lonely"])
 def test_nothing_to_mine(spark, rows):
     assert mine(spark, rows, 1).collect() == []

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import from_binary, offsets_of, rebatch, run_positions, with_columns
+from halfstar.llm.batches import from_binary, offsets_of, rebatch, with_columns
 from halfstar.llm.corpus import text_or_empty
 from halfstar.llm.entropy import window_entropies
 from halfstar.llm.staging import schema_with, stage
@@ -26,6 +26,8 @@ from halfstar.llm.staging import schema_with, stage
 ENTROPY = "entropy"
 
 _BATCH_BYTES = 2 << 20
+# Windows take some fifty bytes a character to weigh, so a long candidate is weighed in pieces.
+_PIECE_BYTES = 1 << 18
 _SPANS = "spans array<struct<kind: string, start: bigint, end: bigint>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
@@ -116,23 +118,31 @@ class Scanner:
         starts, ends = _runs(_is_among(data, "".join(c.characters for c in self.classes)))
         is_long = ends - starts >= min((c.window for c in self.classes), default=0)
         starts, ends = starts[is_long], ends[is_long]
-        # Each candidate brings along the byte that ends it, which no window can cross.
-        positions = np.repeat(starts, ends - starts + 1) + run_positions(ends - starts + 1)
-        is_suspect = np.zeros(len(positions), bool)
-        for character_class in self.classes:
-            is_suspect |= _in_suspect_window(data[positions], character_class)
-
-        firsts, lasts = _runs(is_suspect)
-        candidates = (np.searchsorted(starts, positions[firsts], side="right") - 1).tolist()
+        firsts, lasts = _runs(self._suspect_bytes(data, starts, ends))
+        candidates = (np.searchsorted(starts, firsts, side="right") - 1).tolist()
         patterns = [re.compile(pattern.encode()) for pattern in self.allowed]
         is_spared = {
             i: any(pattern.fullmatch(text, starts[i], ends[i]) for pattern in patterns)
             for i in set(candidates)
         }
-        for candidate, first, last in zip(candidates, positions[firsts], positions[lasts]):
+        for candidate, first, last in zip(candidates, firsts, lasts):
             if not is_spared[candidate]:
                 yield first, len(self.formats), last
 
+    def _suspect_bytes(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Which bytes of the candidates lie in a suspect window. Pieces overlap by a window."""
+        # Each candidate brings along the byte that ends it, which no window can cross.
+        steps = np.zeros(len(data) + 1, np.int8)
+        steps[starts] += 1
+        steps[ends + 1] -= 1
+        is_weighed, is_suspect = np.cumsum(steps, dtype=np.int8), np.zeros(len(data), bool)
+        length = _PIECE_BYTES + max((c.window for c in self.classes), default=0)
+        for begin in range(0, len(data), _PIECE_BYTES):
+            positions = begin + np.flatnonzero(is_weighed[begin : begin + length])
+            for character_class in self.classes:
+                is_suspect[positions[_in_suspect_window(data[positions], character_class)]] = True
+        return is_suspect
+
 
 def find_secrets(documents: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
     """For each row its `doc_id` and `spans`: a `kind`, `start` and exclusive `end` in code points.

@@ -5,6 +5,7 @@ import math
 import random
 import re
 import string
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -13,7 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.llm import entropy
+from halfstar.llm import entropy, jobs, secret_scan
 from halfstar.llm.secret_scan import ALLOWED, CLASSES, Scanner, find_secrets, redact_secrets
 from tests.llm import corpora
 from tests.support import assert_same_rows
@@ -78,6 +79,26 @@ def test_spans_equal_those_of_a_plain_scan(texts):
     assert Scanner().scan(pa.array(texts, pa.string())) == list(map(all_spans, texts))
 
 
+@settings(deadline=None, max_examples=50)
+@given(st.lists(PIECES, max_size=12).map("".join), st.integers(5, 40))
+def test_spans_do_not_depend_on_where_a_text_is_cut_into_pieces(text, piece_bytes):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(secret_scan, "_PIECE_BYTES", piece_bytes)
+        assert Scanner().scan(pa.array([text])) == [all_spans(text)]
+
+
+def test_one_huge_candidate_takes_only_a_few_times_its_size():
+    blob = base64.b64encode(random.Random(0).randbytes(6 << 20)).decode()
+    tracemalloc.start()
+    try:
+        (spans,) = Scanner().scan(pa.array([blob]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(end - start for _, start, end in spans) > 0.99 * len(blob)
+    assert peak < 12 * len(blob)
+
+
 def test_random_keys_in_no_known_format_are_found():
     rng = random.Random(0)
     encoders = [base64.b16encode, base64.b32encode, base64.urlsafe_b64encode]
@@ -116,5 +137,14 @@ def test_redaction_replaces_each_covered_stretch_and_nothing_else(spark):
     assert_same_rows(redacted, expected)
 
 
+def test_the_job_writes_the_redacted_corpus_beside_its_findings(spark, tmp_path):
+    documents = corpora.from_texts(spark, ["Nothing here.", f"token={KEY}"])
+    documents.write.parquet(str(tmp_path / "documents.parquet"))
+    findings = jobs.secret_findings(spark, str(tmp_path), str(tmp_path / "out"))
+    assert_same_rows(findings.select("doc_id", "n_assign"), [(0, 0), (1, 1)])
+    written = spark.read.parquet(str(tmp_path / "out")).select("doc_id", "text")
+    assert_same_rows(written, [(0, "Nothing here."), (1, "token=[SECRET]")])
+
+
 def test_empty_table(spark):
     assert find_secrets(corpora.frame(spark, [])).collect() == []

@@ -63,8 +63,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     spark = build_session(options.master)
     with scratch_scope(spark):
-        command = {"analyse": _analyse, "follow": _follow, "run": _run}[options.command]
-        command(spark, options).show(options.rows, truncate=60)
+        commands = {"analyse": _analyse, "follow": _follow, "run": _run, "versions": _versions}
+        commands[options.command](spark, options).show(options.rows, truncate=60)
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -87,6 +87,15 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return Outputs(spark, options.output_dir).write(options.job, job(spark, options.data_dir))
 
 
+def _versions(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    table = Outputs(spark, options.output_dir).versioned(options.table)
+    if not table.exists():
+        raise FileNotFoundError(f"There is no versioned table in {table.path}")
+    if options.restore is not None:
+        table.restore(options.restore)
+    return table.history().orderBy("version", ascending=False)
+
+
 def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master URL; by default the launcher's")
@@ -115,4 +124,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=jobs(), metavar="job", help="a name from `list`")
     run.add_argument("data_dir", help="folder of Parquet input tables")
     run.add_argument("output_dir", help="folder for the job's tables, or else for its result")
+
+    versions = commands.add_parser("versions", parents=[session], help="list a table's versions")
+    versions.add_argument("output_dir", help="folder that holds the table")
+    versions.add_argument("table", help="name of a versioned table, such as serving_model")
+    versions.add_argument("--restore", type=int, metavar="N", help="first publish version N again")
     return parser

@@ -32,6 +32,12 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 
 def merge_ratings(table: BaseTable, events: DataFrame) -> DataFrame:
     """Bring a table of `latest_ratings` up to date, and return it with each row's `outcome`."""
+    changes = apply_events(table, events)
+    return attach(table.read(), changes.select("outcome")).fillna({"outcome": "kept"})
+
+
+def apply_events(table: BaseTable, events: DataFrame) -> KeyedTable:
+    """Write the `events` that win into a table of `latest_ratings`; return them with `outcome`."""
     table.resume()
     new, precedence = keyed(latest_ratings(events), *PAIR), F.struct(*_PRECEDENCE)
     stored = find_rows(table, new)
@@ -40,7 +46,7 @@ def merge_ratings(table: BaseTable, events: DataFrame) -> DataFrame:
     outcome = F.when(F.isnull("old"), "inserted").otherwise("updated").alias("outcome")
     changes = keyed(winners.select(*stored.columns, outcome), *PAIR)
     replace_rows(table, changes, changes.frame.drop("outcome"))
-    return attach(table.read(), changes.select("outcome")).fillna({"outcome": "kept"})
+    return changes
 
 
 def latest_movies(lines: DataFrame, delivery_order: Sequence[str]) -> DataFrame:

@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.functions.catalog import decade
+from halfstar.functions.ratings import mean_rating, std_rating
 from halfstar.operators import merge, quality
+from halfstar.operators.changes import follow_sums, key_changes
 from halfstar.operators.facts import FACT_COLUMNS, movie_genres, unusable
 from halfstar.operators.lookup import attach, keyed
 from halfstar.plans.inputs import Inputs
 from halfstar.sources.delimited import rejected_movies
-from halfstar.sources.tables import Outputs
+from halfstar.sources.tables import Outputs, VersionedTable
+
+_RATING_SUMS = {"total": "rating", "total_sq": "rating * rating"}
 
 
 def build_fact_table(
@@ -59,6 +63,39 @@ def upsert_ratings(spark: SparkSession, data_dir: str, output_dir: str | None =
     return merge.merge_ratings(table, inputs.events).drop("event_id")
 
 
+def rating_revisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: int = 1
+) -> DataFrame:
+    """Publish the feed as a version of `published_ratings`, and list what it adds or replaces.
+
+    Version 1 has each user's latest rating of each movie in the history. Every pair that differs
+    from version `since` is returned with its `change`, and its rating and time then and now.
+    """
+    inputs = Inputs(spark, data_dir)
+    table = _published_ratings(inputs, Outputs(spark, output_dir))
+    merge.apply_events(table, inputs.events)
+    before = "old.rating AS old_rating", "old.ts AS old_ts"
+    changes = key_changes(table, merge.PAIR, since)
+    return changes.selectExpr(*merge.PAIR, "change", *before, "new.rating", "new.ts")
+
+
+def maintain_movie_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each movie's count, mean and spread, where a user's new rating replaces their earlier one.
+
+    The feed is merged into `published_ratings`, and the sums in `movie_totals` are then corrected
+    by the difference between its versions. Readers of either table keep the version they opened.
+    """
+    inputs, outputs = Inputs(spark, data_dir), Outputs(spark, output_dir)
+    ratings, totals = _published_ratings(inputs, outputs), outputs.versioned("movie_totals")
+    # Every version of the ratings gets its totals, also the first and one left by a stopped run.
+    follow_sums(ratings, totals, ["item_id"], _RATING_SUMS)
+    merge.apply_events(ratings, inputs.events)
+    current = follow_sums(ratings, totals, ["item_id"], _RATING_SUMS)
+    return current.select("item_id", "n", mean_rating(), std_rating())
+
+
 def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the delivered catalogue files into `catalog`, which starts as the stored movies.
 
@@ -90,3 +127,9 @@ def refresh_fact_table(
     changed = catalog.where("outcome != 'kept'").selectExpr("item_id", "true AS refreshed")
     marked = attach(table.read(), keyed(changed, "item_id"))
     return marked.select(*FACT_COLUMNS, "refreshed").fillna(False)
+
+
+def _published_ratings(inputs: Inputs, outputs: Outputs) -> VersionedTable:
+    table = outputs.versioned("published_ratings")
+    table.read_or_create(lambda: merge.latest_ratings(inputs.ratings), cluster_by=merge.PAIR)
+    return table

@@ -77,6 +77,21 @@ MERGED_RATINGS = f"""
     QUALIFY row_number() OVER (
         pair ORDER BY ts DESC NULLS LAST, from_feed DESC, event_id DESC, rating DESC) = 1"""
 
+RATING_REVISIONS = f"""
+    WITH {USABLE},
+    stored AS (
+        SELECT * FROM usable
+        QUALIFY row_number() OVER (
+            PARTITION BY user_id, item_id ORDER BY ts DESC NULLS LAST, rating DESC) = 1)
+    SELECT user_id, item_id, outcome AS change, stored.rating AS old_rating, stored.ts AS old_ts,
+        merged.rating, merged.ts
+    FROM ({MERGED_RATINGS}) merged LEFT JOIN stored USING (user_id, item_id)
+    WHERE outcome != 'kept'"""
+
+CURRENT_MOVIE_SCORES = f"""
+    SELECT item_id, count(*) AS n, avg(rating) AS mean_rating, stddev_samp(rating) AS std_rating
+    FROM ({MERGED_RATINGS}) GROUP BY item_id"""
+
 MERGED_CATALOG = f"""
     SELECT item_id, coalesce(delivered.title, movies.title) AS title,
         coalesce(delivered.genres, movies.genres) AS genres,

@@ -39,6 +39,7 @@ _WRITE_OPTIONS = {
 # An empty CSV field is null in any case; naming another null value keeps quoted "" apart from it.
 _READ_OPTIONS = {"csv": {**_CSV, "multiLine": True, "nullValue": "\0"}}
 _WITHOUT_MARKER_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+_HISTORY = "version bigint, tag string, n_files int, n_bytes bigint, n_added int, n_retired int"
 
 Schema = StructType | str | None
 Batches = Mapping[str, int] | None
@@ -223,6 +224,27 @@ class VersionedTable(BaseTable):
         """The numbers of all versions, from the first to the current one."""
         return self._log.numbers()
 
+    def history(self) -> DataFrame:
+        """Each `version` with its tag and size, and how many files it has added and retired."""
+        entries, before = [], set()
+        for commit in map(self._log.read, self.versions()):
+            now = {file.name for file in commit.files}
+            size = len(now), sum(file.n_bytes for file in commit.files)
+            entries.append((commit.number, commit.tag, *size, len(now - before), len(before - now)))
+            before = now
+        return self.spark.createDataFrame(entries, _HISTORY)
+
+    def read_difference(self, since: int, until: int | None = None) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files that only version `since` has, and of those that only `until` has.
+
+        Version 0 is the empty table, and `until` is by default the current one. Both results have
+        the columns of `until`.
+        """
+        old, new = self._log.read(since).files if since else (), self._log.read(until)
+        shared = {file.name for file in old} & {file.name for file in new.files}
+        gone, come = ([f for f in side if f.name not in shared] for side in (old, new.files))
+        return self._scan(new, gone, None), self._scan(new, come, None)
+
     def restore(self, version: int) -> None:
         """Publish an earlier `version` again, under a new number and without copying a file."""
         last, earlier = self.last_commit(), self._log.read(version)

@@ -81,11 +81,14 @@ class Scanner:
     """What to look for. A candidate that one of the `allowed` patterns matches whole is spared.
 
     Those patterns may look behind the candidate. They never suppress a match of a known format.
+    The span of such a match is its secret alone, or with `whole_matches` all that the format's
+    pattern matched, such as the name that the secret is assigned to.
     """
 
     formats: tuple[Format, ...] = FORMATS
     classes: tuple[CharacterClass, ...] = CLASSES
     allowed: tuple[str, ...] = tuple(ALLOWED.values())
+    whole_matches: bool = False
 
     def scan(self, texts: pa.Array) -> list[list[tuple[str, int, int]]]:
         """Each text's spans as kind, start and end in code points. Null has none."""
@@ -109,10 +112,11 @@ class Scanner:
         bounds = list(zip(begins[:-1].tolist(), (begins[1:] - 1).tolist()))
         for rank, known in enumerate(self.formats):
             pattern = re.compile(known.pattern.encode())
+            reported = 0 if self.whole_matches else known.group
             for begin, end in bounds:
                 for match in pattern.finditer(text, begin, end):
                     if len(match[known.group] or b"") >= known.min_length:
-                        yield match.start(known.group), rank, match.end(known.group)
+                        yield match.start(reported), rank, match.end(reported)
 
     def _match_entropy(self, text: bytes, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
         starts, ends = _runs(_is_among(data, "".join(c.characters for c in self.classes)))

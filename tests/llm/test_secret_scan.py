@@ -1,6 +1,7 @@
 """The scan finds what recounting every window finds. All credentials are made up for the tests."""
 
 import base64
+import hashlib
 import math
 import random
 import re
@@ -146,5 +147,19 @@ def test_the_job_writes_the_redacted_corpus_beside_its_findings(spark, tmp_path)
     assert_same_rows(written, [(0, "Nothing here."), (1, "token=[SECRET]")])
 
 
+def test_the_job_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    texts = {
+        "é Token = 'hunter22' secret=short": (1, 0, 0, "assign:2:19"),
+        f"passwd:AKIA{'A' * 16}": (1, 1, 0, "assign:0:27,access:7:27"),
+        f"{'a' * 24}pi_key={'0' * 24}": (1, 0, 2, "hex:0:24,assign:23:55,hex:31:55"),
+    }
+    corpora.from_texts(spark, list(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (i, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
+        for i, (*counts, spans) in enumerate(texts.values())
+    ]
+    assert_same_rows(jobs.secret_findings(spark, str(tmp_path)), expected)
+
+
 def test_empty_table(spark):
     assert find_secrets(corpora.frame(spark, [])).collect() == []

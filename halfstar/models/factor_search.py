@@ -5,6 +5,9 @@ to beat. The other movies lie in buckets by bias and by the length and direction
 and a user goes on to those buckets only whose bounds leave room for a better score. The idea is
 that of Teflioudi, Gemulla and Mykytiuk, "LEMP: fast retrieval of large entries in a matrix
 product" (2015). Factors meet in tiles of bounded size, and the ratings are read once.
+
+Buckets fill large blocks in the order of their promise, so a user travels to few blocks however
+many buckets are open. Inside a tile, bounds on small groups of like movies spare most scores.
 """
 
 import sys
@@ -17,6 +20,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.concurrency import shuffle_partitions
+from halfstar.functions import wide
 from halfstar.functions.ratings import clip_to_scale
 from halfstar.functions.vectors import to_matrix
 from halfstar.models.factors import FactorModel
@@ -28,16 +33,21 @@ from halfstar.sources.scratch import store
 # Executors run this module's helpers without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-BLOCK_MOVIES = 2048
+BLOCK_MOVIES = 65_536
 
-_USERS_PER_TILE = 4096
-_USERS_PER_STEP = 256
+_USERS_PER_TILE = 65_536
+_USERS_PER_STEP = 4096
+_MOVIES_PER_GROUP = 128
+# A tile's likeliest movies are scored first, for a score that the others have to reach.
+_LIKELY_MOVIES = 1024
+_MAX_CANDIDATES = 1 << 17
+_ROUNDING = 1e-9
 # Biases and lengths are cut most finely at the top, where they matter. Together with the signs of
 # the first factors, that makes at most 8 * 8 * 16 buckets.
 _LEVEL_EDGES = [0.5, 0.75, 0.9, 0.97, 0.99, 0.997, 0.999]
 _SIGNED_FACTORS = 4
 _FIRST_BUCKET = -1
-_BLOCK = ["bucket", "part"]
+_FIRST_BLOCK = -1
 _FOUND = "user_id bigint, item_id bigint, score double"
 _FOUND_TYPES = pa.schema({"user_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64()})
 
@@ -54,23 +64,25 @@ def recommend_by_factors(
     `place` follows the prediction before it is clipped to the scale and becomes `pred`.
     """
     listed = model.items.frame.join(movies, "item_id", "left_semi")
-    blocks = keyed(_into_blocks(listed, model, block_movies), "item_id", materialise=store)
+    placed, bounds, sizes = _into_blocks(listed, model, block_movies)
+    blocks = keyed(placed, "item_id", materialise=store)
     rated = store(
-        attach(ratings.select("user_id", "item_id"), blocks.select(*_BLOCK))
-        .where("bucket IS NOT NULL")
-        .groupBy("user_id", *_BLOCK)
+        attach(ratings.select("user_id", "item_id"), blocks.select("block"))
+        .where("block IS NOT NULL")
+        .groupBy("user_id", "block")
         .agg(F.collect_set("item_id").alias("rated"))
     )
     search = partial(_search, blocks=blocks.frame, rated=rated, rank=model.rank, k=k)
 
     users, nothing_yet = model.users.frame, F.lit(-np.inf)
-    start = {"bucket": F.lit(_FIRST_BUCKET), "part": F.lit(0), "to_beat": nothing_yet}
+    start = {"block": F.lit(_FIRST_BLOCK), "to_beat": nothing_yet}
     first = store(search(users.withColumns(start)))
     full_lists = first.groupBy("user_id").agg(F.min("score").alias("last"), F.expr("count(1) AS n"))
     standing = users.join(full_lists.where(F.col("n") == k), "user_id", "left").select(
         *users.columns, F.coalesce("last", nothing_yet).alias("to_beat")
     )
-    rest = search(store(_further_visits(standing, blocks.frame, model.rank)))
+    further = partial(_open_buckets, bounds, sizes, block_movies)
+    rest = search(store(standing.mapInArrow(further, standing.selectExpr("*", "0 block").schema)))
 
     best = top_per_group(first.unionByName(rest), "user_id", [F.desc("score"), "item_id"], k)
     pred = clip_to_scale(model.mu + F.col("score")).alias("pred")
@@ -82,8 +94,13 @@ def _length(vector: str, rank: int) -> Column:
     return F.expr(f"sqrt({' + '.join(f'pow({vector}[{i}], 2)' for i in range(1, rank + 1))})")
 
 
-def _into_blocks(items: DataFrame, model: FactorModel, block_movies: int) -> DataFrame:
-    """Add each movie's `bucket`, and the `part` of it, which has about `block_movies` at most."""
+def _into_blocks(
+    items: DataFrame, model: FactorModel, block_movies: int
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Add each movie's `block` of about `block_movies`; also the buckets' bounds and sizes.
+
+    The buckets fill the blocks after the first in that order. Only their bounds are collected.
+    """
     bias, length = F.col("item_vector")[0], _length("item_vector", model.rank)
     usual_taste = model.users.frame.agg(F.avg(_length("user_vector", model.rank))).first()[0]
     promise = bias + (usual_taste or 0) * length
@@ -100,51 +117,68 @@ def _into_blocks(items: DataFrame, model: FactorModel, block_movies: int) -> Dat
 
     placed = items.join(F.broadcast(leading), "item_id", "left")
     placed = store(placed.withColumn("bucket", F.coalesce("bucket", bucket)))
-    sizes = placed.groupBy("bucket").agg(F.expr(f"ceil(count(1) / {block_movies}) AS n_parts"))
-    return placed.join(F.broadcast(sizes), "bucket").selectExpr(
-        *items.columns, "bucket", "int(pmod(xxhash64(item_id), n_parts)) AS part"
-    )
+    factors = [F.col("item_vector")[i] for i in range(1, model.rank + 1)]
+    limits = F.array(*map(F.max, (bias, length, *factors)), *map(F.min, factors)).alias("bounds")
+    buckets = placed.where(F.col("bucket") != _FIRST_BUCKET).groupBy("bucket")
+    buckets = buckets.agg(F.max(promise), F.expr("count(1) AS n"), limits).collect()
+    buckets.sort(key=lambda row: (-row[1], row.bucket))
+
+    bounds = np.array([row.bounds for row in buckets]).reshape(-1, 2 + 2 * model.rank)
+    sizes = np.array([row.n for row in buckets], np.int64)
 
+    def of_bucket(values: np.ndarray) -> str:
+        known = {row.bucket: value for row, value in zip(buckets, values)}
+        listed = (f"{known.get(i, 1)}L" for i in range(max(known, default=0) + 1))
+        return f"get({wide.array(listed)}, bucket)"
 
-def _further_visits(users: DataFrame, blocks: DataFrame, rank: int) -> DataFrame:
-    """Each user once for every block that could do better. Only buckets' bounds are collected."""
-    factors = [F.col("item_vector")[i] for i in range(1, rank + 1)]
-    highest = F.col("part") + 1, F.col("item_vector")[0], _length("item_vector", rank), *factors
-    buckets = blocks.where(F.col("bucket") != _FIRST_BUCKET).groupBy("bucket")
-    bounds = np.array(buckets.agg(*map(F.max, highest), *map(F.min, factors)).collect())
-    schema = users.selectExpr("*", "0 AS bucket", "0 AS n_parts").schema
-    visits = users.mapInArrow(partial(_open_buckets, bounds.reshape(-1, 4 + 2 * rank)), schema)
-    return visits.withColumn("part", F.expr("explode(sequence(0, n_parts - 1))")).drop("n_parts")
+    place = f"{of_bucket(sizes.cumsum() - sizes)} + pmod(xxhash64(item_id), {of_bucket(sizes)})"
+    block = f"coalesce(int(({place}) div {block_movies}), {_FIRST_BLOCK}) AS block"
+    return placed.selectExpr(*items.columns, block), bounds, sizes
 
 
 def _search(visits: DataFrame, blocks: DataFrame, rated: DataFrame, rank: int, k: int) -> DataFrame:
     """For each visit of a user to a block, its `k` best unrated movies that reach `to_beat`."""
-    n_tiles = F.expr(f"ceil(count(1) / {_USERS_PER_TILE}) AS n_tiles")
-    demand = keyed(visits.groupBy(*_BLOCK).agg(n_tiles), *_BLOCK)
-    users = attach(visits, demand).join(rated, ["user_id", *_BLOCK], "left")
+    spark = visits.sparkSession
+    for_cores = f"least(count(1) / {_USERS_PER_STEP}, {2 * spark.sparkContext.defaultParallelism})"
+    n_tiles = F.expr(f"ceil(greatest(count(1) / {_USERS_PER_TILE}, {for_cores})) AS n_tiles")
+    demand = keyed(visits.groupBy("block").agg(n_tiles), "block")
+    users = attach(visits, demand).join(rated, ["user_id", "block"], "left")
     users = users.withColumn("tile", F.expr("pmod(xxhash64(user_id), n_tiles)"))
-    movies = blocks.join(demand.frame, _BLOCK)
+    movies = blocks.join(demand.frame, "block")
     movies = movies.withColumn("tile", F.expr("explode(sequence(0, n_tiles - 1))"))
-    tiles = users.groupBy(*_BLOCK, "tile").cogroup(movies.groupBy(*_BLOCK, "tile"))
-    return tiles.applyInArrow(lambda left, right: _score_tile(left, right, rank, k), _FOUND)
+    users, movies = (
+        side.repartition(shuffle_partitions(spark), "block", "tile").groupBy("block", "tile")
+        for side in (users, movies)
+    )
+    return users.cogroup(movies).applyInArrow(lambda a, b: _score_tile(a, b, rank, k), _FOUND)
+
+
+def _ceilings(bounds: np.ndarray, tastes: np.ndarray) -> np.ndarray:
+    """For each set of movies and each user, the most that a movie can add to the user's bias.
+
+    A set's bounds are its highest bias, length and factors, then its lowest factors. A product is
+    at most that of the lengths, and at most that with a corner of the box.
+    """
+    bias, length, corners = np.hsplit(bounds, [1, 2])
+    by_corner = corners @ np.hstack([tastes.clip(min=0), tastes.clip(max=0)]).T
+    return bias + np.minimum(length * np.linalg.norm(tastes, axis=1), by_corner)
 
 
 def _open_buckets(
-    bounds: np.ndarray, batches: Iterator[pa.RecordBatch]
+    bounds: np.ndarray, sizes: np.ndarray, block_movies: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A product is at most that of the lengths, and at most that with a corner of the box."""
-    bucket, n_parts, bias, length = bounds.T[:4]
-    high, low = np.split(bounds.T[4:], 2)
+    """Each user once for every `block` that has a part of a bucket that could do better."""
+    ends, starts = sizes.cumsum(), np.arange(0, sizes.sum(), block_movies)
+    spans = ends.searchsorted(starts, "right"), ends.searchsorted(starts + block_movies) + 1
     for batch in batches:
         for start in range(0, len(batch), _USERS_PER_STEP):
             users = batch.slice(start, _USERS_PER_STEP)
-            own_bias, tastes = np.hsplit(to_matrix(users["user_vector"], len(high) + 1), [1])
-            by_length = np.linalg.norm(tastes, axis=1, keepdims=True) * length
-            by_corner = tastes.clip(min=0) @ high + tastes.clip(max=0) @ low
-            ceiling = own_bias + bias + np.minimum(by_length, by_corner)
-            user, chosen = np.nonzero(ceiling + 1e-9 >= users["to_beat"].to_numpy()[:, None])
-            visits = users.take(user).append_column("bucket", bucket[chosen].astype(np.int32))
-            yield visits.append_column("n_parts", n_parts[chosen].astype(np.int32))
+            vectors = to_matrix(users["user_vector"], bounds.shape[1] // 2)
+            bar = users["to_beat"].to_numpy() - vectors[:, 0] - _ROUNDING
+            is_open = _ceilings(bounds, vectors[:, 1:]) >= bar
+            is_visited = [is_open[first:end].any(axis=0) for first, end in zip(*spans)]
+            block, user = np.nonzero(np.reshape(is_visited, (len(starts), len(users))))
+            yield users.take(user).append_column("block", block.astype(np.int32))
 
 
 def _score_tile(users: pa.Table, movies: pa.Table, rank: int, k: int) -> pa.Table:
@@ -153,18 +187,62 @@ def _score_tile(users: pa.Table, movies: pa.Table, rank: int, k: int) -> pa.Tabl
     movies = movies.sort_by("item_id")
     item_ids = movies["item_id"].to_numpy()
     vectors = to_matrix(movies["item_vector"].combine_chunks(), rank + 1)
-    kth, found = max(len(item_ids) - k, 0), []
+    groups, found = _alike(vectors, np.arange(len(vectors))), []
+    traits = np.insert(vectors, 1, np.linalg.norm(vectors[:, 1:], axis=1), axis=1)
+    bounds = np.array([[*traits[g].max(axis=0), *vectors[g, 1:].min(axis=0)] for g in groups])
     for some in users.combine_chunks().to_batches(_USERS_PER_STEP):
         own_bias, tastes = np.hsplit(to_matrix(some["user_vector"], rank + 1), [1])
-        scores = own_bias + vectors[:, 0] + tastes @ vectors[:, 1:].T
+        own_bias, weights = own_bias[:, 0], np.insert(tastes, 0, 1, axis=1)
         raters = np.arange(len(some)).repeat(some["rated"].value_lengths().fill_null(0))
-        scores[raters, item_ids.searchsorted(some["rated"].flatten())] = -np.inf
-
-        least = np.maximum(np.partition(scores, kth, axis=1)[:, kth], some["to_beat"])
-        user, movie = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
-        movie = movie[np.lexsort((-scores[user, movie], user))]
-        among_first = np.arange(len(user)) - user.searchsorted(user) < k
-        user, movie = user[among_first], movie[among_first]
-        columns = [some["user_id"].take(user), item_ids[movie], scores[user, movie]]
+        rated = item_ids.searchsorted(some["rated"].flatten())
+
+        promise = traits[:, 0] + np.linalg.norm(tastes, axis=1).mean() * traits[:, 1]
+        likely = np.sort(np.argsort(-promise)[:_LIKELY_MOVIES])
+        scores, is_likely = weights @ vectors[likely].T, np.isin(rated, likely)
+        scores[raters[is_likely], likely.searchsorted(rated[is_likely])] = -np.inf
+        reached = np.partition(scores, -k, axis=1)[:, -k] if k <= len(likely) else -np.inf
+        bar = np.maximum(reached, some["to_beat"].to_numpy() - own_bias) - _ROUNDING
+
+        ceilings, seen = _ceilings(bounds, tastes), raters * len(vectors) + rated
+        user, movie, score = _best_in_groups(weights, vectors, groups, ceilings, bar, seen, k)
+        columns = [some["user_id"].take(user), item_ids[movie], own_bias[user] + score]
         found.append(pa.record_batch(columns, _FOUND_TYPES))
-    return pa.Table.from_batches(found)
+    return pa.Table.from_batches(found, _FOUND_TYPES)
+
+
+def _alike(vectors: np.ndarray, members: np.ndarray) -> list[np.ndarray]:
+    """The `members` in small groups, from halving them where they differ most."""
+    if len(members) <= _MOVIES_PER_GROUP:
+        return [members]
+    order = np.argsort(vectors[members, vectors[members].var(axis=0).argmax()])
+    return [group for half in np.array_split(members[order], 2) for group in _alike(vectors, half)]
+
+
+def _best_in_groups(
+    weights: np.ndarray,
+    vectors: np.ndarray,
+    groups: list[np.ndarray],
+    ceilings: np.ndarray,
+    bar: np.ndarray,
+    seen: np.ndarray,
+    k: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """User, movie and product of each user's `k` best pairs that reach `bar` and aren't `seen`."""
+    candidates, n_new = [], 0
+    for group, ceiling in zip(groups, ceilings):
+        hopeful = np.flatnonzero(ceiling >= bar)
+        reaches = weights[hopeful] @ vectors[group].T >= bar[hopeful, None]
+        row, column = np.divmod(np.flatnonzero(reaches), len(group))
+        candidates.append(hopeful[row] * len(vectors) + group[column])
+        n_new += len(row)
+        if n_new < _MAX_CANDIDATES and group is not groups[-1]:
+            continue
+        pairs = np.setdiff1d(np.sort(np.concatenate(candidates)), seen, assume_unique=True)
+        user, movie = np.divmod(pairs, len(vectors))
+        # Taken pair by pair, the products of equal vectors are equal to the last bit.
+        score = (weights[user] * vectors[movie]).sum(axis=1)
+        order, place = np.lexsort((-score, user)), np.arange(len(user)) - user.searchsorted(user)
+        best, last = order[place < k], order[place == k - 1]
+        bar[user[last]] = score[last] - _ROUNDING
+        candidates, n_new = [pairs[best]], 0
+    return user[best], movie[best], score[best]

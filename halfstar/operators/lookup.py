@@ -1,12 +1,13 @@
 """Looking up per-key values for many rows, whatever the table's size and the rows' skew.
 
 Catalogue and effect tables grow with the data, so none is assumed to be small. Each is measured
-while it is computed. One that fits is broadcast; any other is joined by shuffle, with the busiest
-keys of the rows salted over several tasks.
+while it is computed. One that fits is broadcast. Of any other, the part for the most frequent keys
+is broadcast, so that most rows stay where they are. The other rows are joined by shuffle, with the
+busiest keys salted over several tasks.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 
@@ -23,7 +24,7 @@ from pyspark.sql.types import (
 )
 
 from halfstar.concurrency import shuffle_partitions
-from halfstar.operators.skew import SALT, Salts, left_join
+from halfstar.operators.skew import SALT, KeySample, Salts, left_join
 from halfstar.sources.scratch import freeze
 
 # Spark holds its broadcast threshold against compressed files; sizes here are those in memory.
@@ -33,6 +34,10 @@ _MAX_HASHED_BYTES = 64 << 20
 _BYTES_PER_ROW = 24
 _BYTES_PER_VALUE = 8
 
+# Frequent keys are sought in this share of the rows, and must hold this share of them to pay off.
+_FREQUENCY_SAMPLE = 0.1
+_MIN_FREQUENT_SHARE = 0.3
+
 # Up to this many rows, partial sums are small enough to shuffle even if every row makes one.
 _MAX_UNGATHERED_ROWS = 50_000_000
 
@@ -49,11 +54,15 @@ class KeyedTable:
     variable_bytes: int
     has_null_key: bool
 
+    @property
+    def row_bytes(self) -> int:
+        """The size in memory of one row and its fields."""
+        return _BYTES_PER_ROW + _BYTES_PER_VALUE * len(self.frame.columns)
+
     @property
     def n_bytes(self) -> int:
         """The size in memory: the rows and their fields, plus all text and array elements."""
-        row_bytes = _BYTES_PER_ROW + _BYTES_PER_VALUE * len(self.frame.columns)
-        return self.n_rows * row_bytes + self.variable_bytes
+        return self.n_rows * self.row_bytes + self.variable_bytes
 
     @property
     def fits_broadcast(self) -> bool:
@@ -89,18 +98,29 @@ def attach(
     """Left-join `tables` to `rows`, each on its own keys, which must all be columns of `rows`.
 
     For a table too large to broadcast, the key columns of `rows` are read once more for a
-    sample. Pass all tables in one call, so that no sample has to run an earlier join. Calls whose
-    rows have the same keys can share their samples through `known_salts`.
+    sample, and `rows` may be computed twice: for its frequent keys, and for the others. Pass all
+    tables in one call, so that no sample has to run an earlier join. Calls whose rows have the
+    same keys can share their samples through `known_salts`, and then shuffle all their rows.
     """
-    joined, salts = rows, {} if known_salts is None else known_salts
+    large = [table for table in tables if not table.fits_broadcast]
+    if not large or known_salts is not None or broadcast_limit(rows.sparkSession) <= 0:
+        return _join_all(rows, tables, {} if known_salts is None else known_salts)
+
+    all_keys = dict.fromkeys(table.keys for table in large)
+    samples = {keys: KeySample.draw(rows, keys, _FREQUENCY_SAMPLE) for keys in all_keys}
+    salts, frequent = {keys: Salts.of(sample) for keys, sample in samples.items()}, {}
+    for keys, sample in samples.items():
+        frequent[keys] = _frequent_keys(sample, [table for table in large if table.keys == keys])
+        if frequent[keys] is None:
+            return _join_all(rows, tables, salts)
+
+    staying, moving = _divide(rows, frequent.values())
     for table in tables:
-        if table.fits_broadcast:
-            joined = left_join(joined, F.broadcast(table.frame), table.keys, table.has_null_key)
-        else:
-            if table.keys not in salts:
-                salts[table.keys] = Salts.sample(rows, table.keys)
-            joined = _salted_join(salts[table.keys].assign(joined), table, salts[table.keys])
-    return joined
+        part = table.frame
+        if not table.fits_broadcast:
+            part = _divide(part, [frequent[table.keys]])[0]
+        staying = left_join(staying, F.broadcast(part), table.keys, table.has_null_key)
+    return _join_all(moving, tables, salts).unionByName(staying)
 
 
 def having(rows: DataFrame, table: KeyedTable) -> DataFrame:
@@ -194,6 +214,55 @@ def _mark_listed(rows: DataFrame, table: KeyedTable) -> DataFrame:
     return attach(rows, table.select(F.lit(True).alias("_listed")))
 
 
+def _frequent_keys(sample: KeySample, tables: Sequence[KeyedTable]) -> DataFrame | None:
+    """The sample's commonest keys, as far as their rows of `tables` fill half a broadcast.
+
+    None if that would spare too few rows their shuffle. One row is collected for each frequency.
+    """
+    if sample.most < 2 or sample.size < _FREQUENCY_SAMPLE * min(table.n_rows for table in tables):
+        return None
+    keys = sample.keys
+    entries = sample.repeated.withColumn("_bytes", F.lit(_BYTES_PER_VALUE * len(keys)))
+    for table in tables:
+        lengths = (_variable_bytes_sql(field.name, field.dataType) for field in table.frame.schema)
+        size = f"{table.row_bytes} + {' + '.join(lengths)} AS _bytes"
+        entries = entries.unionByName(table.frame.selectExpr(*keys, "0L AS count", size))
+    n_bytes = F.expr("sum(_bytes) AS _bytes")
+    sizes = entries.dropna().groupBy(*keys).agg(F.expr("sum(count) AS count"), n_bytes)
+    levels = sizes.where("count > 0").groupBy("count").agg(F.sum("count"), n_bytes).collect()
+
+    room, covered, least = broadcast_limit(entries.sparkSession) // 2, 0, None
+    for count, n_rows, taken in sorted(levels, reverse=True):
+        if taken > room:
+            break
+        room, covered, least = room - taken, covered + n_rows, count
+    if covered < _MIN_FREQUENT_SHARE * sample.size:
+        return None
+    return sample.repeated.where(F.col("count") >= least).select(*keys)
+
+
+def _divide(rows: DataFrame, key_lists: Iterable[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys are in each of the small `key_lists`, and the others. Null is in none."""
+    marked, is_listed = rows, F.lit(True)
+    for i, keys in enumerate(key_lists):
+        mark = F.broadcast(keys.withColumn(f"_listed_{i}", F.lit(True)))
+        marked = marked.join(mark, keys.columns, "left")
+        is_listed &= F.col(f"_listed_{i}").isNotNull()
+    return tuple(marked.where(side).select(*rows.columns) for side in (is_listed, ~is_listed))
+
+
+def _join_all(rows: DataFrame, tables: Sequence[KeyedTable], salts: KnownSalts) -> DataFrame:
+    joined = rows
+    for table in tables:
+        if table.fits_broadcast:
+            joined = left_join(joined, F.broadcast(table.frame), table.keys, table.has_null_key)
+        else:
+            if table.keys not in salts:
+                salts[table.keys] = Salts.sample(rows, table.keys)
+            joined = _salted_join(salts[table.keys].assign(joined), table, salts[table.keys])
+    return joined
+
+
 def _salted_join(salted: DataFrame, table: KeyedTable, salts: Salts) -> DataFrame:
     # Hashing a task's share of the table saves sorting the rows, but has to fit in memory.
     share = table.n_bytes / shuffle_partitions(salted.sparkSession)

@@ -16,6 +16,25 @@ _SAMPLE_FRACTION = 0.01
 _SLICES_PER_PARTITION = 4
 
 
+@dataclass(frozen=True)
+class KeySample:
+    """The values of `keys` that are `repeated` among `size` sampled rows, with their `count`."""
+
+    keys: Sequence[str]
+    repeated: DataFrame
+    size: int
+    most: int
+
+    @classmethod
+    def draw(cls, rows: DataFrame, keys: Sequence[str], fraction: float) -> "KeySample":
+        """Count the keys in a `fraction` of the rows."""
+        seen = Observation()
+        counts = rows.select(*keys).sample(fraction, seed=0).groupBy(*keys).count()
+        observed = counts.observe(seen, F.expr("sum(count) AS size"), F.expr("max(count) AS most"))
+        repeated = freeze(observed.where("count > 1"))
+        return cls(keys, repeated, seen.get["size"] or 0, seen.get["most"] or 0)
+
+
 @dataclass(frozen=True)
 class Salts:
     """The `busy` values of `keys`, if there are any, with the number of salts for each."""
@@ -25,22 +44,22 @@ class Salts:
 
     @classmethod
     def sample(cls, rows: DataFrame, keys: Sequence[str]) -> "Salts":
+        """The salts that a small sample of `rows` calls for."""
+        return cls.of(KeySample.draw(rows, keys, _SAMPLE_FRACTION))
+
+    @classmethod
+    def of(cls, sample: KeySample) -> "Salts":
         """Give a key one salt for each slice of the rows that it holds in a sample.
 
         Fewer keys than there are slices, a small multiple of the shuffle partitions, can need
         more than one, so those can be broadcast. The sample only steers where rows are sent.
         """
-        seen = Observation()
-        counts = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=0).groupBy(*keys).count()
-        observed = counts.observe(seen, F.expr("sum(count) AS size"), F.expr("max(count) AS most"))
-        repeated = freeze(observed.where("count > 1"))
-
-        slices = shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
-        slice_size = max((seen.get["size"] or 0) / slices, 1.0)
-        if (seen.get["most"] or 0) <= slice_size:
-            return cls(keys, None)
+        slices = shuffle_partitions(sample.repeated.sparkSession) * _SLICES_PER_PARTITION
+        slice_size = max(sample.size / slices, 1.0)
+        if sample.most <= slice_size:
+            return cls(sample.keys, None)
         n_salts = F.ceil(F.col("count") / slice_size).cast("int").alias("_n_salts")
-        return cls(keys, repeated.select(*keys, n_salts).where("_n_salts > 1"))
+        return cls(sample.keys, sample.repeated.select(*sample.keys, n_salts).where("_n_salts > 1"))
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts, chosen by its whole numbers and its partition.

@@ -6,6 +6,7 @@ all values of lambda are fitted and scored in two passes over the ratings.
 
 import operator
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from halfstar.functions.epoch import utc_date
 from halfstar.functions.metrics import root_mean
 from halfstar.functions.ratings import merged_totals, rating_totals, squared_deviations
 from halfstar.models.spec import DEFAULT_LAMBDA, LAMBDAS, Shrinkage
-from halfstar.operators.lookup import KeyedTable, attach_for_sums, keyed
+from halfstar.operators.lookup import KeyedTable, attach_and_sum, keyed
 from halfstar.operators.ranking import mark_best
 from halfstar.sources.scratch import freeze
 
@@ -81,10 +82,11 @@ def _errors_by_part(ratings: DataFrame, trains: Callable, lambdas: Sequence[floa
     shrinkages = [Shrinkage(lam) for lam in lambdas]
     n_rows = sum(trial.n_train for trial in trials)
     effects = movies.select("test_part", "mu", "n_item", "item_sum")
-    rows = _with_roles(attach_for_sums(ratings, n_rows, "user_id", effects), trains)
+    sums = partial(_user_sums, trains=trains, shrinkages=shrinkages)
+    users = attach_and_sum(ratings, n_rows, "user_id", [effects], sums)
     return (
         _errors_after_movies(movies.frame, shrinkages)
-        .join(_gains_from_users(rows, shrinkages), "test_part")
+        .join(_gains_from_users(users, shrinkages), "test_part")
         .selectExpr("*", f"posexplode({wide.doubles(lambdas)}) AS (i, lam)")
         .withColumn("squared_error", F.expr("after_movies[i] - coalesce(gains[i], 0)"))
     )
@@ -147,16 +149,20 @@ def _errors_after_movies(movies: DataFrame, shrinkages: Sequence[Shrinkage]) ->
     )
 
 
-def _gains_from_users(rows: DataFrame, shrinkages: Sequence[Shrinkage]) -> DataFrame:
-    """Per trial: its cold rows, and for each shrinkage what user effects take off the error."""
+def _user_sums(rows: DataFrame, trains: Callable, shrinkages: Sequence[Shrinkage]) -> DataFrame:
+    """Per user and trial: the sums of what each shrinkage's movie effects leave of the ratings."""
     left = [f"rating - mu - {b_i}" for b_i in _item_effects_sql(shrinkages)]
-    users = rows.groupBy("user_id", "test_part").agg(
+    return _with_roles(rows, trains).groupBy("user_id", "test_part").agg(
         F.expr("nullif(count_if(is_train), 0) AS n_user"),
         F.expr("count_if(is_test) AS n_test"),
         F.expr("count_if(is_test AND n_item IS NULL) AS n_cold_item"),
         F.expr(f"{wide.sums(left, where='is_train')} AS train_sums"),
         F.expr(f"{wide.sums(left, where='is_test')} AS test_sums"),
     )
+
+
+def _gains_from_users(users: DataFrame, shrinkages: Sequence[Shrinkage]) -> DataFrame:
+    """Per trial: its cold rows, and for each shrinkage what user effects take off the error."""
     b_u = [s.estimate_sql(f"train_sums[{i}]", "n_user") for i, s in enumerate(shrinkages)]
     gains = wide.sums(f"{b} * (2 * test_sums[{i}] - n_test * {b})" for i, b in enumerate(b_u))
     return (

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from halfstar.functions import wide
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.spec import GENRE, ITEM, USER, YEAR, Effect, ModelSpec, shrunk_sql
-from halfstar.operators.lookup import KeyedTable, attach, attach_for_sums, keyed
+from halfstar.operators.lookup import Aggregation, KeyedTable, attach, attach_and_sum, keyed
 from halfstar.sources.scratch import freeze
 
 # This many sums take no more room than a row does.
@@ -146,14 +146,13 @@ def _item_table(family: ModelFamily, movies: KeyedTable, one_row_each: bool) ->
     return movies.select(F.col("n").alias(ITEM.support), residual_sum)
 
 
-def _effect_table(
-    family: ModelFamily, effect: Effect, rows: DataFrame, residual: Callable[[ModelSpec], str]
-) -> KeyedTable:
-    """Fit `effect` to `rows` of weight `n`, given the `residual` that a smaller model leaves."""
+def _effect_sums(
+    family: ModelFamily, effect: Effect, residual: Callable[[ModelSpec], str]
+) -> Aggregation:
+    """What fits `effect` to rows of weight `n`, given the `residual` of a smaller model."""
     variants = family.variants(effect)
     earlier = list(dict.fromkeys(spec.before(effect) for spec in variants))
     sums = F.expr(wide.sums(map(residual, earlier))).alias("sums")
-    totals = rows.groupBy(effect.key).agg(F.sum("n").alias(effect.support), sums)
     # A loop over the rules, as dozens of divisions in a row make a method too long to be compiled.
     rules = wide.array(
         f"struct({earlier.index(spec.before(effect))} AS slot,"
@@ -163,19 +162,25 @@ def _effect_table(
     )
     estimate = shrunk_sql("sums[rule.slot]", effect.support, "rule.lam", "rule.damped")
     estimates = f"transform({rules}, rule -> {estimate}) AS all_{effect.column}"
-    return keyed(totals.selectExpr(effect.key, effect.support, estimates), effect.key)
+
+    def aggregate(rows: DataFrame) -> DataFrame:
+        totals = rows.groupBy(effect.key).agg(F.sum("n").alias(effect.support), sums)
+        return totals.selectExpr(effect.key, effect.support, estimates)
+
+    return aggregate
 
 
 def _user_table(family: ModelFamily, train: DataFrame) -> KeyedTable:
-    if len(family.variants(USER)) > _NARROW_SUMS:
-        rows = attach_for_sums(train, family.n, USER.key, *_fitted(family, ITEM))
-    else:
-        rows = attach(train, *_fitted(family, ITEM))
+    sums = _effect_sums(family, USER, lambda spec: f"rating - {family.prediction_sql(spec)}")
 
-    def residual(spec: ModelSpec) -> str:
-        return f"rating - {family.prediction_sql(spec)}"
+    def aggregate(rows: DataFrame) -> DataFrame:
+        return sums(rows.withColumn("n", F.lit(1)))
 
-    return _effect_table(family, USER, rows.withColumn("n", F.lit(1)), residual)
+    if len(family.variants(USER)) > _NARROW_SUMS:
+        users = attach_and_sum(train, family.n, USER.key, _fitted(family, ITEM), aggregate)
+    else:
+        users = aggregate(attach(train, *_fitted(family, ITEM)))
+    return keyed(users, USER.key)
 
 
 def _add_genre_and_year(
@@ -202,4 +207,4 @@ def _add_genre_and_year(
     for effect in (GENRE, YEAR):
         if family.variants(effect):
             rows = attach(cells, *_fitted(family, GENRE))
-            family.tables[effect] = _effect_table(family, effect, rows, residual)
+            family.tables[effect] = keyed(_effect_sums(family, effect, residual)(rows), effect.key)

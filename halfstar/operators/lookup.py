@@ -23,7 +23,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from halfstar.concurrency import shuffle_partitions
+from halfstar.concurrency import shuffle_partitions, task_count
 from halfstar.operators.skew import SALT, KeySample, Salts, left_join
 from halfstar.sources.scratch import freeze
 
@@ -40,8 +40,10 @@ _MIN_FREQUENT_SHARE = 0.3
 
 # Up to this many rows, partial sums are small enough to shuffle even if every row makes one.
 _MAX_UNGATHERED_ROWS = 50_000_000
+_GATHERED_ROWS_PER_TASK = 1_000_000
 
 KnownSalts = dict[tuple[str, ...], Salts]
+Aggregation = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -164,17 +166,31 @@ class RepeatedLookups(AbstractContextManager):
             laid_out.unpersist()
 
 
-def attach_for_sums(rows: DataFrame, n_rows: int, key: str, *tables: KeyedTable) -> DataFrame:
-    """Like `attach`, ahead of an aggregation by `key` whose sums are much wider than the rows.
+def attach_and_sum(
+    rows: DataFrame, n_rows: int, key: str, tables: Sequence[KeyedTable], aggregate: Aggregation
+) -> DataFrame:
+    """`attach`, then an aggregation within each `key` whose sums are much wider than the rows.
 
     When a key's rows are scattered over the tasks, nearly every row is shuffled as a full set of
     partial sums. So unless they are few and lie as they were stored, the narrow rows are brought
-    together first, salted, which leaves one set of sums per key.
+    together first, and the sums need no shuffle at all.
     """
     joined = attach(rows, *tables)
     if n_rows <= _MAX_UNGATHERED_ROWS and all(table.fits_broadcast for table in tables):
-        return joined
-    return Salts.sample(rows, [key]).assign(joined).repartition(key, SALT).drop(SALT)
+        return aggregate(joined)
+    return gather_and_sum(joined, n_rows, Salts.sample(rows, [key]), aggregate)
+
+
+def gather_and_sum(rows: DataFrame, n_rows: int, salts: Salts, aggregate: Aggregation) -> DataFrame:
+    """An aggregation within each of the keys of `salts`, in tasks of a bounded number of rows.
+
+    The few busy keys are not gathered, but summed where their rows lie.
+    """
+    n_tasks = task_count(rows.sparkSession, n_rows, _GATHERED_ROWS_PER_TASK)
+    if salts.busy is None:
+        return aggregate(rows.repartition(n_tasks, *salts.keys))
+    busy, others = salts.set_apart(rows)
+    return aggregate(others.repartition(n_tasks, *salts.keys)).unionByName(aggregate(busy))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

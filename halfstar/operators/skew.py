@@ -75,6 +75,12 @@ class Salts:
         """Repeat each row once for each of its key's salts."""
         return self._with_salt(table, "explode(sequence(0, coalesce(_n_salts, 1) - 1))")
 
+    def set_apart(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the busy keys, of which there must be some, and all others."""
+        counted = left_join(rows, F.broadcast(self.busy), self.keys, match_nulls=True)
+        is_busy = F.col("_n_salts").isNotNull()
+        return tuple(counted.where(side).select(*rows.columns) for side in (is_busy, ~is_busy))
+
     def _with_salt(self, frame: DataFrame, salt: str) -> DataFrame:
         if self.busy is None:
             return frame.withColumn(SALT, F.lit(0))

@@ -1,23 +1,29 @@
 """What was known just before each rating, and how densely ratings follow each other.
 
-Ratings are first merged by key and second. A sliding window is then two running totals: of the
-ratings that have entered it, and of those that have left it again. No rating meets another.
+A sliding window is two running totals: of the ratings that have entered it, and of those that have
+left it again. No rating meets another.
+
+For their history, ratings carry their features along and are shuffled once for each kind of past.
+The rows of a busy key are cut into periods, and a small table carries its totals across them.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.concurrency import run_together
+from halfstar.concurrency import run_together, shuffle_partitions
+from halfstar.functions import wide
 from halfstar.operators.lookup import KeyedTable, attach, keyed
 from halfstar.operators.running import totals_before
-from halfstar.sources.scratch import store
+from halfstar.operators.skew import Salts
 
 RECENT_SECONDS = 30 * 86_400
 
-_SUMS = {"n": "sum", "total": "sum"}
-_MEAN = "try_divide(total_before, n_before)"
+_PERIODS_PER_PARTITION = 4
+# What a row adds to each running total. One that `_leaves` marks the end of a rating's recency.
+_TERMS = {"_n": "int(NOT _leaves)", "_total": "coalesce(rating, 0)", "_n_left": "int(_leaves)"}
+_MEAN = "try_divide(_total, _n)"
 
 
 def with_history(ratings: DataFrame, recent_seconds: int = RECENT_SECONDS) -> DataFrame:
@@ -27,27 +33,25 @@ def with_history(ratings: DataFrame, recent_seconds: int = RECENT_SECONDS) -> Da
     last one. Ratings of the same second don't see each other. One without a time has no past, and
     is in none.
     """
-
-    def overall() -> KeyedTable:
-        running = totals_before(_by_second(ratings, []), [], "ts", _SUMS)
-        return _features(running, [], "n_before AS n_past", f"{_MEAN} AS past_mean")
-
-    def of_items() -> KeyedTable:
-        cells = _by_second(ratings, ["item_id"], leave_after=recent_seconds + 1)
-        running = totals_before(cells, ["item_id"], "ts", {**_SUMS, "n_left": "sum"}).where("n > 0")
-        recent = "n_before - n_left_before - n_left AS n_item_recent"
-        return _features(running, ["item_id"], "n_before n_item_past", f"{_MEAN} item_mean", recent)
-
-    def of_users() -> KeyedTable:
-        cells = _by_second(ratings, ["user_id"])
-        running = totals_before(cells, ["user_id"], "ts", {**_SUMS, "ts": "max"})
-        last = "ts_before AS user_last_ts"
-        return _features(running, ["user_id"], "n_before n_user_past", f"{_MEAN} user_mean", last)
-
-    tables = run_together(ratings.sparkSession, overall, of_items, of_users)
-    added = [name for table in tables for name in table.frame.drop(*table.keys).columns]
-    counts = [name for name in added if name.startswith("n_")]
-    return attach(ratings, *tables).select(*ratings.columns, *added).fillna(0, counts)
+    edges, rows = _period_edges(ratings), ratings.withColumn("_leaves", F.lit(False))
+    leaving = ratings.selectExpr("item_id", f"try_add(ts, {recent_seconds}L) ts", "true _leaves")
+
+    def with_leaving(entering: DataFrame) -> DataFrame:
+        return entering.unionByName(leaving.where("ts IS NOT NULL"), allowMissingColumns=True)
+
+    users, items, overall = run_together(
+        ratings.sparkSession,
+        lambda: _carried(rows, ["user_id"], edges),
+        lambda: _carried(with_leaving(rows), ["item_id"], edges),
+        lambda: _carried(rows, [], edges),
+    )
+    of_all = {"n_past": "_n", "past_mean": _MEAN}
+    of_item = {"n_item_past": "_n", "item_mean": _MEAN, "n_item_recent": "_n - _n_left"}
+    of_user = {"n_user_past": "_n", "user_mean": _MEAN, "user_last_ts": "_last"}
+    rows = _with_past(rows, users, edges, of_user)
+    rows = _with_past(with_leaving(rows), items, edges, of_item).where("NOT _leaves")
+    rows = _with_past(rows, overall, edges, of_all)
+    return rows.select(*ratings.columns, *of_all, *of_item, *of_user)
 
 
 def peak_counts(ratings: DataFrame, key: str, seconds: int) -> DataFrame:
@@ -58,17 +62,68 @@ def peak_counts(ratings: DataFrame, key: str, seconds: int) -> DataFrame:
     return running.groupBy(key).agg(F.expr("max(change_before + change) AS peak"))
 
 
-def _by_second(
-    ratings: DataFrame, keys: Sequence[str], leave_after: int | None = None
-) -> DataFrame:
-    """The `n` and `total` of each key and `ts`, and `n_left`, its ratings of `leave_after` ago."""
-    events = ["ts, 1L, rating, 0L"]
-    if leave_after is not None:
-        events.append(f"try_add(ts, {leave_after}L), 0L, 0D, 1L")
-    stacked = f"stack({len(events)}, {', '.join(events)}) AS (ts, n, total, n_left)"
+def _by_second(ratings: DataFrame, keys: Sequence[str], leave_after: int) -> DataFrame:
+    """The `n` ratings of each key and `ts`, and `n_left`, its ratings of `leave_after` ago."""
+    stacked = f"stack(2, ts, 1L, 0L, try_add(ts, {leave_after}L), 0L, 1L) AS (ts, n, n_left)"
     timed = ratings.selectExpr(*keys, stacked).where("ts IS NOT NULL")
-    return timed.groupBy(*keys, "ts").agg(*(F.sum(c).alias(c) for c in ("n", "total", "n_left")))
-
+    return timed.groupBy(*keys, "ts").agg(*(F.sum(c).alias(c) for c in ("n", "n_left")))
+
+
+def _period_edges(ratings: DataFrame) -> list[int]:
+    """Times that cut the ratings into even periods. They only steer where rows are sent."""
+    n = shuffle_partitions(ratings.sparkSession) * _PERIODS_PER_PARTITION
+    shares = wide.doubles(i / n for i in range(1, n))
+    (edges,) = ratings.selectExpr(f"percentile_approx(ts, {shares}, {4 * n})").first()
+    return sorted(set(edges or [0]))
+
+
+def _with_period(rows: DataFrame, edges: Sequence[int]) -> DataFrame:
+    """Add `_period`, by binary search: odd for the second of an edge, and -1 without a time."""
+    found = rows.selectExpr("*", f"{wide.array(f'{e}L' for e in edges)} AS _edges", "0 AS _below")
+    for power in reversed(range(len(edges).bit_length())):
+        step = f"IF(get(_edges, _below + {2**power - 1}) < ts, _below + {2**power}, _below)"
+        found = found.withColumn("_below", F.expr(step))
+    period = "IF(ts IS NULL, -1, 2 * _below + int(get(_edges, _below) <=> ts))"
+    return found.withColumn("_period", F.expr(period)).drop("_edges", "_below")
+
+
+def _carried(rows: DataFrame, keys: Sequence[str], edges: Sequence[int]) -> KeyedTable:
+    """For each busy key and each of its periods, the totals and last time of the earlier ones."""
+    if keys:
+        salts = Salts.sample(rows, keys)
+        rows = rows.where("false") if salts.busy is None else salts.set_apart(rows)[0]
+    sums = (F.expr(f"sum({term}) AS {name}") for name, term in _TERMS.items())
+    periods = _with_period(rows.where("ts IS NOT NULL"), edges).groupBy(*keys, "_period")
+    earlier = Window.partitionBy(*keys).orderBy("_period")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    carried = periods.agg(*sums, F.max("ts").alias("_last")).select(
+        *keys,
+        "_period",
+        *(F.zeroifnull(F.sum(name).over(earlier)).alias(name) for name in _TERMS),
+        F.max("_last").over(earlier).alias("_last"),
+    )
+    return keyed(carried, *keys, "_period")
+
+
+def _with_past(
+    rows: DataFrame, carried: KeyedTable, edges: Sequence[int], features: dict[str, str]
+) -> DataFrame:
+    """Add `features`, which are SQL over the totals and the `_last` time of a key's earlier rows.
 
-def _features(running: DataFrame, keys: Sequence[str], *columns: str) -> KeyedTable:
-    return keyed(running.selectExpr(*keys, "ts", *columns), *keys, "ts", materialise=store)
+    The rows of an odd period don't see each other, so they can be spread over any number of tasks.
+    """
+    luck = "xxhash64(user_id, item_id, spark_partition_id())"
+    lane = f"IF(_period % 2 = 0, 0, pmod({luck}, {shuffle_partitions(rows.sparkSession)}))"
+    placed = (
+        attach(_with_period(rows, edges), carried)
+        .withColumn("_period", F.expr("IF(_n IS NULL AND ts IS NOT NULL, 0, _period)"))
+        .withColumn("_lane", F.expr(lane))
+    )
+    in_time = Window.partitionBy(*carried.keys, "_lane").orderBy("ts")
+    so_far = in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    same_second = in_time.rangeBetween(Window.currentRow, Window.currentRow)
+    sums = {name: F.sum(F.expr(term)) for name, term in _TERMS.items()}
+    past = {n: F.zeroifnull(n) + s.over(so_far) - s.over(same_second) for n, s in sums.items()}
+    past["_last"] = F.greatest("_last", F.max(F.nullif("_previous", "ts")).over(so_far))
+    known = placed.withColumn("_previous", F.lag("ts").over(in_time)).withColumns(past)
+    return known.select(*rows.columns, *(F.expr(sql).alias(name) for name, sql in features.items()))

@@ -15,8 +15,9 @@ from halfstar.functions.metrics import support_band
 from halfstar.functions.ratings import mean_rating, merged_totals, rating_totals, std_rating
 from halfstar.operators.facts import FACT_COLUMNS, movie_attributes
 from halfstar.operators.histogram import log_histogram
-from halfstar.operators.lookup import attach, keyed
+from halfstar.operators.lookup import attach, gather_and_sum, keyed
 from halfstar.operators.ranking import number_rows
+from halfstar.operators.skew import Salts
 from halfstar.operators.split import HOLDOUT_FRACTION, by_stratum, find_strata, stratum_of
 from halfstar.sources.scratch import freeze
 
@@ -143,7 +144,7 @@ def activity_histogram(counts: DataFrame, name: str, bins: int = ACTIVITY_BINS)
 
 def matrix_summary(ratings: DataFrame) -> DataFrame:
     """One row on the user-by-movie matrix: its sides, its filled cells, mean and spread."""
-    pairs = ratings.groupBy("user_id", "item_id").agg(*rating_totals())
+    pairs = _by_pair(ratings, ratings, rating_totals())
     # Every pair counts once for its movie and once for its user; the movies' side has the totals.
     sides = (
         pairs.selectExpr("*", "stack(2, true, item_id, false, user_id) AS (is_item, entity_id)")
@@ -283,6 +284,16 @@ def _decade() -> Column:
     return decade(F.col("release_year")).alias("decade")
 
 
+def _by_pair(ratings: DataFrame, rows: DataFrame, totals: list[Column]) -> DataFrame:
+    """The `totals` for each user and movie, over `rows` that stand for the `ratings` one to one.
+
+    Hardly any pair repeats, so summing before the shuffle would hold a whole file split in memory.
+    """
+    pair = ["user_id", "item_id"]
+    salts = Salts.sample(ratings, pair)
+    return gather_and_sum(rows, ratings.count(), salts, lambda own: own.groupBy(pair).agg(*totals))
+
+
 def _with_genre_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     counts = keyed(movies.select("item_id", genre_count().alias("n_genres")), "item_id")
     return attach(ratings, counts).fillna({"n_genres": 1})

@@ -2,6 +2,7 @@
 
 import re
 
+from halfstar.operators import lookup, profile
 from halfstar.operators.lookup import attach_and_sum, keyed
 from tests.support import assert_same_rows, plan_of
 
@@ -19,3 +20,21 @@ def test_only_the_sums_of_busy_keys_are_shuffled(shuffling_spark):
     assert_same_rows(sums, aggregate(rows.join(table.frame, "other")))
     calm = attach_and_sum(rows.where("key != 7"), 40_000, "key", [table], aggregate)
     assert not re.search(r"hashpartitioning\(key#.*ENSURE_REQUIREMENTS", plan_of(calm))
+
+
+def many_pairs(spark):
+    """Distinct pairs of 100 users and 200 movies, and 10,000 more copies of the first."""
+    pair = "IF(id < 20000, id % 100, 0) AS user_id", "IF(id < 20000, id div 100, 0) AS item_id"
+    return spark.range(30_000, numPartitions=1).selectExpr(*pair, "3D AS rating")
+
+
+def tasks_for_pairs(frame) -> int:
+    shuffle = r"hashpartitioning\(user_id#\w+, item_id#\w+, (\d+)\), REPARTITION_BY_NUM"
+    return int(re.search(shuffle, plan_of(frame))[1])
+
+
+def test_the_matrix_summary_counts_pairs_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "_GATHERED_ROWS_PER_TASK", 2500)
+    summary = profile.matrix_summary(many_pairs(spark))
+    assert tasks_for_pairs(summary) == 12
+    assert_same_rows(summary, [(30_000, 100, 200, 20_000, 1e6, 3.0, 0.0)])

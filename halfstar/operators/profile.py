@@ -115,10 +115,10 @@ def preview(facts: DataFrame, movies: DataFrame, k: int = HEAD_ROWS) -> DataFram
 
 def activity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """For each movie and each user: ratings, fact rows, and distinct partners on the other side."""
-    pairs = (
-        _with_genre_counts(ratings, movies)
-        .groupBy("user_id", "item_id")
-        .agg(F.expr("count(1) AS n_ratings"), F.expr("sum(n_genres) AS n_rows"))
+    pairs = _by_pair(
+        ratings,
+        _with_genre_counts(ratings, movies),
+        [F.expr("count(1) AS n_ratings"), F.expr("sum(n_genres) AS n_rows")],
     )
     return (
         pairs.withColumnsRenamed({"item_id": "item", "user_id": "user"})

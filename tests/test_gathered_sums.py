@@ -38,3 +38,12 @@ def test_the_matrix_summary_counts_pairs_in_bounded_tasks(spark, monkeypatch):
     summary = profile.matrix_summary(many_pairs(spark))
     assert tasks_for_pairs(summary) == 12
     assert_same_rows(summary, [(30_000, 100, 200, 20_000, 1e6, 3.0, 0.0)])
+
+
+def test_activity_counts_pairs_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "_GATHERED_ROWS_PER_TASK", 2500)
+    movies = spark.range(1).selectExpr("id AS item_id", "'a|b' AS genres")
+    counts = profile.activity(many_pairs(spark), movies)
+    assert tasks_for_pairs(counts) == 12
+    expected = [("item", 0, 10_100, 20_200, 100), ("user", 0, 10_200, 20_201, 200)]
+    assert_same_rows(counts.where("entity_id = 0"), expected)

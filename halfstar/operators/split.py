@@ -26,7 +26,7 @@ HOLDOUT_FRACTION = 0.1
 QUARTILES = (0.25, 0.5, 0.75)
 
 # The leading hexadecimal digits of a hash that are kept as a number; the rest only breaks ties.
-_DRAW_DIGITS = 15
+_DRAW_DIGITS = 8
 # A counting pass divides the draws in question into this many cells per stratum.
 _CELLS = 1 << 16
 # The first pass looks this many standard deviations around the expected last draw.

@@ -3,12 +3,15 @@
 The loss is the sum of squared residuals plus lambda times the sum of squared effects. A sweep
 over the effects takes two passes over the rows: one totals them per user, the other per cell of
 movie, genre and year, and the three effects on the movie's side are updated from those totals.
-Rows of one user and cell are merged first, and each pass looks up a single table.
+The rows are packed once for each pass, so that a sweep neither joins nor groups single rows.
 """
 
+from contextlib import AbstractContextManager
 from copy import copy
 from functools import partial, reduce
+from itertools import count
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +20,9 @@ from halfstar.functions import wide
 from halfstar.functions.metrics import root_mean
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.spec import DEFAULT_LAMBDA, EFFECTS, GENRE, ITEM, USER, YEAR, Effect, ModelSpec
-from halfstar.operators.lookup import KeyedTable, KnownSalts, RepeatedLookups, attach, keyed
-from halfstar.sources.scratch import freeze, scratch_scope, store
+from halfstar.operators.lookup import KeyedTable, KnownSalts, attach, keyed
+from halfstar.operators.sparse import SparseRows
+from halfstar.sources.scratch import Slot, freeze, scratch_scope, step_settings, store
 
 _MOVIE_SIDE = (ITEM, GENRE, YEAR)
 _CELL_KEYS = [effect.key for effect in _MOVIE_SIDE]
@@ -35,6 +39,65 @@ class _Tables(dict[Effect, KeyedTable]):
         self.salts: KnownSalts = {}
 
 
+class _PackedRatings(AbstractContextManager):
+    """The training rows as a sparse matrix of users and numbered cells, packed both ways.
+
+    `cells` has for each cell its `n` rows, and the `total` and `squares` of what the mean leaves.
+    """
+
+    def __init__(self, train: DataFrame, mu: float | None):
+        left = f"(rating - {wide.double(mu)})"
+        totals = train.groupBy(*_CELL_KEYS).agg(
+            F.expr("count(1) AS n"),
+            F.expr(f"sum({left}) AS total"),
+            F.expr(f"sum({left} * {left}) AS squares"),
+        )
+        numbered = totals.withColumn("cell", F.monotonically_increasing_id())
+        cells = keyed(numbered, *_CELL_KEYS, materialise=store)
+        self.cells, self._mu, self._user_type = cells.frame, mu, train.schema[USER.key].dataType
+
+        # The matrix takes no null, so a null user borrows an id that nobody has.
+        user = F.col(USER.key)
+        self._spare_id = F.lit(next(i for i in count(-1, -1) if train.where(user == i).isEmpty()))
+        rows = train.select(self._matrix_id(), *_CELL_KEYS, F.col("rating").alias("value"))
+        entries = Slot()
+        entries.store(attach(rows, cells.select("cell")).drop(*_CELL_KEYS))
+        self._by_user, self._by_cell = run_together(
+            train.sparkSession,
+            partial(SparseRows, entries.rows, USER.key, "cell"),
+            partial(SparseRows, entries.rows, "cell", USER.key),
+        )
+        entries.clear()
+
+    def refit_users(self, cells: DataFrame, tables: _Tables, lam: float) -> KeyedTable:
+        """The best user effects while the others stand still, which are summed per cell first."""
+        offsets = _subtract(cells, tables, *_MOVIE_SIDE).selectExpr(
+            "cell", f"array({wide.double(self._mu)} + b_i + b_g + b_y) AS vector"
+        )
+        sums = self._by_user.sum_up(offsets, lambda x, v: np.vander(x - v[:, 0], 2, True))
+        users = sums.select(
+            F.nullif(F.col(USER.key), self._spare_id).cast(self._user_type).alias(USER.key),
+            F.expr(f"bigint(vector[0]) AS {USER.support}"),
+            F.expr(f"vector[1] / (vector[0] + {wide.double(lam)}) AS {USER.column}"),
+        )
+        return keyed(users, USER.key, materialise=store)
+
+    def cells_after(self, users: KeyedTable) -> DataFrame:
+        """`cells` with the `total` and `squares` of what the mean and the users leave."""
+        offset = F.expr(f"array({wide.double(self._mu)} + {USER.column}) AS vector")
+        offsets = users.frame.select(self._matrix_id(), offset)
+        sums = self._by_cell.sum_up(offsets, lambda x, v: np.vander(x - v[:, 0], 3, True))
+        totals = sums.selectExpr("cell", "vector[1] AS total", "vector[2] AS squares")
+        return store(self.cells.drop("total", "squares").join(totals, "cell"))
+
+    def __exit__(self, *error) -> None:
+        self._by_user.__exit__(*error)
+        self._by_cell.__exit__(*error)
+
+    def _matrix_id(self) -> Column:
+        return F.coalesce(USER.key, self._spare_id).cast("bigint").alias(USER.key)
+
+
 def refit_scores(
     train: DataFrame, validation: DataFrame, sweeps: int = 10, lam: float = DEFAULT_LAMBDA
 ) -> DataFrame:
@@ -42,18 +105,19 @@ def refit_scores(
     mu = train.agg(F.avg("rating")).first()[0]
     tables = _Tables()
     history, scorers = [], []
-    with scratch_scope(train.sparkSession), _merged_rows(train, mu) as rows:
-        cells = _cells(rows, tables)
+    spark = train.sparkSession
+    with step_settings(spark), scratch_scope(spark), _PackedRatings(train, mu) as rows:
+        cells = rows.cells
         for sweep_no in range(1, sweeps + 1):
             tables[ITEM] = _refit(ITEM, cells, tables, lam)
-            tables[USER] = _refit_users(rows, cells, tables, lam)
-            cells = _cells(rows, tables)
+            tables[USER] = rows.refit_users(cells, tables, lam)
+            cells = rows.cells_after(tables[USER])
             tables[GENRE] = _refit(GENRE, cells, tables, lam)
             tables[YEAR] = _refit(YEAR, cells, tables, lam)
             history.append(copy(tables))
             scorers.append(partial(_training_score, sweep_no, history[-1], cells, lam))
         errors, *scores = run_together(
-            train.sparkSession, partial(_validation_errors, validation, mu, history), *scorers
+            spark, partial(_validation_errors, validation, mu, history), *scorers
         )
     return reduce(DataFrame.unionByName, scores).selectExpr(
         "round_no", "train_rmse", f"{wide.doubles(errors)}[round_no - 1] AS validation_rmse", "loss"
@@ -74,34 +138,25 @@ def fit_jointly(
     mu, n = train.agg(F.avg("rating"), F.count("rating")).first()
     tables = _Tables()
     steps = []
-    with scratch_scope(train.sparkSession), _merged_rows(train, mu) as rows:
-        cells = _cells(rows, tables)
+    spark = train.sparkSession
+    with step_settings(spark), scratch_scope(spark), _PackedRatings(train, mu) as rows:
+        cells = rows.cells
         for sweep_no in range(1, max_sweeps + 1):
             tables[GENRE] = _move_with_movies(GENRE, cells, tables, lam)
             tables[YEAR] = _move_with_movies(YEAR, cells, tables, lam)
             tables[ITEM] = _refit(ITEM, cells, tables, lam)
-            tables[USER] = _refit_users(rows, cells, tables, lam)
-            earlier_cells, cells = cells, _cells(rows, tables)
+            tables[USER] = rows.refit_users(cells, tables, lam)
+            earlier_cells, cells = cells, rows.cells_after(tables[USER])
 
             steps.append(_largest_step(cells, tables, lam))
             if steps[-1] <= tolerance:
                 final = {effect: keyed(tables[effect].frame, effect.key) for effect in EFFECTS}
-                return AdditiveModel(train.sparkSession, ModelSpec.ridge(lam), mu, n, final)
+                return AdditiveModel(spark, ModelSpec.ridge(lam), mu, n, final)
             if sweep_no % _SWEEPS_PER_LEAP == 0 and steps[-2] / 2 < steps[-1] < min(steps[:-1]):
                 cells = _leap(earlier_cells, cells, min(steps[-1] / steps[-2], _SLOWEST_RATE))
     raise RuntimeError(f"The effects have not settled after {max_sweeps} sweeps")
 
 
-def _merged_rows(train: DataFrame, mu: float | None) -> RepeatedLookups:
-    """Per user and `cell`: `n` rows, their `total` less the mean, and squared `deviations`."""
-    merged = train.groupBy(USER.key, F.struct(*_CELL_KEYS).alias("cell")).agg(
-        F.expr("count(1) AS n"),
-        F.expr(f"sum(rating - {wide.double(mu)}) AS total"),
-        F.expr("var_pop(rating) * count(1) AS deviations"),
-    )
-    return RepeatedLookups(store(merged))
-
-
 def _subtract(totals: DataFrame, tables: _Tables, *effects: Effect) -> DataFrame:
     """Add the values of `effects`, zero where there are none yet, and the `residual` they leave."""
     fitted = (tables[effect] for effect in effects if effect in tables)
@@ -114,31 +169,6 @@ def _subtract(totals: DataFrame, tables: _Tables, *effects: Effect) -> DataFrame
     return found.withColumns(values).withColumn("residual", residual)
 
 
-def _cells(rows: RepeatedLookups, tables: _Tables) -> DataFrame:
-    """Per movie, genre and year, the `total` and `squares` of what the mean and the users leave."""
-    found = rows.attach(tables[USER]) if USER in tables else rows.rows.withColumn("b_u", F.lit(0.0))
-    return freeze(
-        found.withColumn("residual", F.expr("total - n * b_u"))
-        .groupBy(*(f"cell.{key}" for key in _CELL_KEYS))
-        .agg(
-            F.expr("sum(n) AS n"),
-            F.expr("sum(residual) AS total"),
-            F.expr("sum(deviations + residual * residual / n) AS squares"),
-        )
-    )
-
-
-def _refit_users(
-    rows: RepeatedLookups, cells: DataFrame, tables: _Tables, lam: float
-) -> KeyedTable:
-    """The best user effects while the others stand still, which are summed per cell first."""
-    offsets = _subtract(cells, tables, *_MOVIE_SIDE).select(
-        F.struct(*_CELL_KEYS).alias("cell"), F.expr("b_i + b_g + b_y AS offset")
-    )
-    estimate = F.expr("sum(total - n * offset)") / (F.sum("n") + lam)
-    return _table(USER, rows.attach(keyed(offsets, "cell", materialise=store)), estimate)
-
-
 def _table(effect: Effect, residuals: DataFrame, estimate: Column) -> KeyedTable:
     fitted = residuals.groupBy(effect.key).agg(
         F.sum("n").alias(effect.support), estimate.alias(effect.column)
@@ -182,7 +212,8 @@ def _leap(earlier_cells: DataFrame, cells: DataFrame, rate: float) -> DataFrame:
     weighted = cells.withColumn("weight", F.lit(1 / (1 - rate))).unionByName(
         earlier_cells.withColumn("weight", F.lit(-rate / (1 - rate)))
     )
-    return freeze(weighted.groupBy(*_CELL_KEYS, "n").agg(F.expr("sum(weight * total) AS total")))
+    by_cell = weighted.groupBy("cell", *_CELL_KEYS, "n")
+    return freeze(by_cell.agg(F.expr("sum(weight * total) AS total")))
 
 
 def _largest_step(cells: DataFrame, tables: _Tables, lam: float) -> float:

@@ -3,19 +3,19 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import compress, pairwise, product
+from itertools import batched, compress, pairwise, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.concurrency import run_together
 from halfstar.functions import wide
 from halfstar.models.fitting import ModelFamily, fit_family
 from halfstar.models.spec import EFFECTS, LAMBDAS, ModelSpec
 from halfstar.models.sweeps import ModelAt, at_best_lambda
+from halfstar.models.trials import score_splits
 from halfstar.operators.ranking import mark_best
-from halfstar.operators.split import draw_holdouts, find_cold_rows
-from halfstar.sources.scratch import freeze
+from halfstar.operators.split import MAX_SEEDS, mark_splits
+from halfstar.sources.scratch import freeze, store_result
 
 # The error that a model has to get below.
 TARGET_RMSE = 0.8649
@@ -140,13 +140,15 @@ def score_effect_subsets(train: DataFrame, validation: DataFrame) -> DataFrame:
 
 
 def score_across_seeds(facts: DataFrame, seeds: Sequence[int] = (1, 2, 3, 4, 5)) -> DataFrame:
-    """The nested models' errors under a fresh split for each seed; the splits run side by side."""
+    """The nested models' errors under a fresh split for each seed, all from the same passes."""
 
-    def score_seed(seed: int, drawn: DataFrame) -> DataFrame:
-        split = find_cold_rows(drawn)
-        scores = score_nested(fit_nested(split.train), split.validation)
-        return freeze(scores.select(F.lit(seed).alias("seed"), "*"))
+    def marked(group: Sequence[int]) -> DataFrame:
+        return mark_splits(facts, group).select("rating", *(e.key for e in EFFECTS), "validates")
 
-    holdouts = zip(seeds, draw_holdouts(facts, seeds))
-    scores = run_together(facts.sparkSession, *(partial(score_seed, *each) for each in holdouts))
-    return reduce(DataFrame.unionByName, scores)
+    def score_seeds(group: Sequence[int]) -> DataFrame:
+        rows = store_result(facts.sparkSession, partial(marked, group))
+        specs, labels = NESTED_MODELS.values(), {"step": _NESTED_STEPS, "method": NESTED_MODELS}
+        scores = score_splits(rows, len(group), specs, **labels)
+        return scores.select(F.lit(list(group))[F.col("split")].alias("seed"), "*").drop("split")
+
+    return reduce(DataFrame.unionByName, map(score_seeds, batched(seeds, MAX_SEEDS)))

@@ -24,6 +24,8 @@ from halfstar.sources.scratch import store
 
 HOLDOUT_FRACTION = 0.1
 QUARTILES = (0.25, 0.5, 0.75)
+# One 64-bit number holds a row's marks for this many seeds.
+MAX_SEEDS = 63
 
 # The leading hexadecimal digits of a hash that are kept as a number; the rest only breaks ties.
 _DRAW_DIGITS = 8
@@ -91,6 +93,32 @@ def find_cold_rows(drawn: DataFrame) -> Split:
     return Split(drawn.where("NOT held_out").select(*columns), store(held_out))
 
 
+def mark_splits(
+    rows: DataFrame, seeds: Sequence[int], fraction: float = HOLDOUT_FRACTION
+) -> DataFrame:
+    """`split_rows` for all `seeds` in the same passes.
+
+    Adds `validates`, whose bit `i` is set if the row is a validation row under the `i`th seed.
+    """
+    if not 0 < len(seeds) <= MAX_SEEDS:
+        raise ValueError(f"Rows are marked for 1 to {MAX_SEEDS} seeds, not {len(seeds)}")
+    bits = " + ".join(f"IF(_held_out_{i}, {1 << i}L, 0L)" for i in range(len(seeds)))
+    drawn = _draw_together(rows, seeds, fraction).selectExpr(*rows.columns, f"{bits} AS validates")
+
+    def cold_bits(key: str, name: str) -> KeyedTable:
+        always = drawn.groupBy(key).agg(F.bit_and("validates").alias(name))
+        return keyed(always.where(F.col(name) != 0), key)
+
+    cold_keys = run_together(
+        rows.sparkSession,
+        partial(cold_bits, "user_id", "_cold_user"),
+        partial(cold_bits, "item_id", "_cold_item"),
+    )
+    warm = "validates & ~(coalesce(_cold_user, 0) | coalesce(_cold_item, 0)) AS validates"
+    held_out = attach(drawn.where("validates != 0"), *cold_keys).selectExpr(*rows.columns, warm)
+    return drawn.where("validates = 0").unionByName(held_out)
+
+
 def label_subsets(train: DataFrame, validation: DataFrame) -> DataFrame:
     """Both sets as one, behind a first column `subset` that says which a row is from."""
     labelled_train = train.select(F.lit("train").alias("subset"), "*")
@@ -106,32 +134,9 @@ def draw_holdouts(
     rows: DataFrame, seeds: Sequence[int], fraction: float = HOLDOUT_FRACTION
 ) -> list[DataFrame]:
     """`draw_holdout` for each of `seeds`, from one stored copy and the same counting passes."""
-    if not 0 < fraction < 1:
-        raise ValueError(f"The holdout fraction must lie between 0 and 1, not {fraction}")
-    digests = {f"_draw_{i}": _digest(rows, seed) for i, seed in enumerate(seeds)}
-    leading = {name: F.substring(digest, 1, _DRAW_DIGITS) for name, digest in digests.items()}
-    drawn = store(rows.withColumns({n: F.conv(x, 16, 10).cast("long") for n, x in leading.items()}))
-
-    counts = drawn.groupBy("rating").agg(F.expr("count(1) AS n"))
-    strata = find_strata(counts, fraction)
-    drawn = drawn.withColumn("stratum", stratum_of(F.col("rating"), strata.cut_points))
-
-    # While the cuts are sought, each seed has strata of its own, numbered on from the last seed's.
-    width, shifts = len(QUARTILES) + 1, range(len(seeds))
-    pairs = (f"stratum + {i * width}, {name}" for i, name in enumerate(digests))
-    stacked = drawn.selectExpr(f"stack({len(seeds)}, {', '.join(pairs)}) AS (stratum, _draw)")
-    sizes, quotas = (
-        {stratum + i * width: n for i in shifts for stratum, n in numbers.items()}
-        for numbers in (strata.sizes, strata.quotas)
-    )
-    cuts = _find_cuts(stacked, strata._replace(sizes=sizes, quotas=quotas))
-
-    holdouts = []
-    for i, (name, digest) in enumerate(digests.items()):
-        own = drawn.select(*rows.columns, F.col(name).alias("_draw"), "stratum")
-        own_cuts = {stratum: cuts[stratum + i * width] for stratum in strata.sizes}
-        holdouts.append(_apply_cuts(own, own_cuts, digest).drop("_draw"))
-    return holdouts
+    drawn = _draw_together(rows, seeds, fraction)
+    flags = (F.col(f"_held_out_{i}").alias("held_out") for i in range(len(seeds)))
+    return [drawn.select(*rows.columns, "stratum", flag) for flag in flags]
 
 
 def find_strata(counts: DataFrame, fraction: float = HOLDOUT_FRACTION) -> Strata:
@@ -166,6 +171,34 @@ def by_stratum(values: Mapping[int, int]) -> Column:
     return F.expr(f"get({wide.array(listed)}, stratum)")
 
 
+def _draw_together(rows: DataFrame, seeds: Sequence[int], fraction: float) -> DataFrame:
+    """Add `stratum`, and for the `i`th seed whether the row is `_held_out_i`."""
+    if not 0 < fraction < 1:
+        raise ValueError(f"The holdout fraction must lie between 0 and 1, not {fraction}")
+    digests = {f"_draw_{i}": _digest(rows, seed) for i, seed in enumerate(seeds)}
+    leading = {name: F.substring(digest, 1, _DRAW_DIGITS) for name, digest in digests.items()}
+    drawn = store(rows.withColumns({n: F.conv(x, 16, 10).cast("long") for n, x in leading.items()}))
+
+    counts = drawn.groupBy("rating").agg(F.expr("count(1) AS n"))
+    strata = find_strata(counts, fraction)
+    drawn = drawn.withColumn("stratum", stratum_of(F.col("rating"), strata.cut_points))
+
+    # While the cuts are sought, each seed has strata of its own, numbered on from the last seed's.
+    width, shifts = len(QUARTILES) + 1, range(len(seeds))
+    pairs = (f"stratum + {i * width}, {name}" for i, name in enumerate(digests))
+    stacked = drawn.selectExpr(f"stack({len(seeds)}, {', '.join(pairs)}) AS (stratum, _draw)")
+    sizes, quotas = (
+        {stratum + i * width: n for i in shifts for stratum, n in numbers.items()}
+        for numbers in (strata.sizes, strata.quotas)
+    )
+    cuts = _find_cuts(stacked, strata._replace(sizes=sizes, quotas=quotas))
+
+    for i, (name, digest) in enumerate(digests.items()):
+        own_cuts = {stratum: cuts[stratum + i * width] for stratum in strata.sizes}
+        drawn = _apply_cuts(drawn, own_cuts, F.col(name), digest, f"_held_out_{i}").drop(name)
+    return drawn
+
+
 def _digest(rows: DataFrame, seed: int) -> Column:
     """The hash of a rating or fact row. Doubling the rating keeps float formatting out of it."""
     content = ["user_id", "item_id", F.expr("CAST(rating * 2 AS INT)"), "ts"]
@@ -224,10 +257,11 @@ def _cell_filling_quota(cells: Sequence[Row], quota: int) -> tuple[Row, int]:
     return cell, quota
 
 
-def _apply_cuts(drawn: DataFrame, cuts: Mapping[int, _Cut], digest: Column) -> DataFrame:
-    draw = F.col("_draw")
+def _apply_cuts(
+    drawn: DataFrame, cuts: Mapping[int, _Cut], draw: Column, digest: Column, flag: str
+) -> DataFrame:
     last_draw = by_stratum({stratum: cut.draw for stratum, cut in cuts.items()})
-    labelled = drawn.withColumn("held_out", draw <= last_draw)
+    labelled = drawn.withColumn(flag, draw <= last_draw)
     divided = {stratum: cut for stratum, cut in sorted(cuts.items()) if cut.n_taken < cut.n_tied}
     if not divided:
         return labelled
@@ -241,7 +275,7 @@ def _apply_cuts(drawn: DataFrame, cuts: Mapping[int, _Cut], digest: Column) -> D
     for stratum, cut in divided.items():
         last_places[stratum] = n_before + cut.n_taken
         n_before += cut.n_tied
-    taken = (F.col("_place") <= by_stratum(last_places)).alias("held_out")
+    taken = (F.col("_place") <= by_stratum(last_places)).alias(flag)
     return labelled.where(~is_tied).unionByName(numbered.select(*drawn.columns, taken))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark import cloudpickle
 
 from halfstar.functions import vectors
-from halfstar.models import bootstrap, factor_search, neighbor_tiles
+from halfstar.models import bootstrap, factor_search, neighbor_tiles, user_blocks
 from halfstar.operators import dense_core
 from halfstar.plans import exploration
 from halfstar.sources import archives, export
@@ -31,6 +31,7 @@ def test_filters_and_columns_reach_the_scans(spark, sample_dir):
         factor_search._open_buckets,
         factor_search._score_tile,
         neighbor_tiles.choose_neighbors,
+        user_blocks.sum_cells,
         vectors.to_lists,
     ],
 )

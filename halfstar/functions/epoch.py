@@ -16,9 +16,9 @@ def epoch_day(seconds: Column) -> Column:
     return floor_divide(seconds, SECONDS_PER_DAY)
 
 
-def epoch_week(seconds: Column) -> Column:
-    """Whole weeks since 1970."""
-    return floor_divide(seconds, 7 * SECONDS_PER_DAY)
+def week_of_day(day: Column) -> Column:
+    """Whole weeks since 1970, from an `epoch_day`."""
+    return floor_divide(day, 7)
 
 
 def utc_date(seconds: Column) -> Column:

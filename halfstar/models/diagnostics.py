@@ -1,6 +1,7 @@
 """Examining a fitted model: its effects, where it errs, and what it leaves unexplained."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -8,16 +9,18 @@ from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
 from halfstar.functions.catalog import decade, release_year
-from halfstar.functions.epoch import epoch_day, epoch_week
+from halfstar.functions.epoch import epoch_day, week_of_day
 from halfstar.functions.metrics import nearest_half_star, rmse, root_mean, support_band
 from halfstar.functions.ratings import clip_to_scale
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.fitting import fit_family
 from halfstar.models.spec import DEFAULT_LAMBDA, ITEM, USER, Effect, ModelSpec, Shrinkage
 from halfstar.operators.histogram import histogram
-from halfstar.operators.lookup import keyed
+from halfstar.operators.lookup import KeyedTable, gather_and_sum, keyed
 from halfstar.operators.sketches import QUANTILE_ACCURACY
+from halfstar.operators.skew import Salts, left_join
 from halfstar.operators.split import label_subsets
+from halfstar.sources.scratch import freeze
 
 EFFECT_BINS = 15
 RESIDUAL_PERCENTS = (1, 5, 25, 50, 75, 95, 99)
@@ -98,41 +101,50 @@ def fifth_effect_gains(
 ) -> DataFrame:
     """The validation error with and without each of three candidates for one more effect.
 
-    The residuals of both sets are totalled per candidate key in one aggregation. A key's effect
-    and what it takes off the squared error both follow from its totals, so no effect is joined.
+    The rows of both sets are gathered by user, and their residuals totalled per genre and per day
+    where they then lie. Weeks are added up from the days. A key's effect and what it takes off the
+    squared error both follow from its totals, so no effect is joined to single rows.
     """
-    user, genre, ts, unused = F.col("user_id"), F.col("genre"), F.col("ts"), F.lit(None)
-    candidates = {
-        "user_genre": (user, genre, unused),
-        "week": (unused, unused, epoch_week(ts)),
-        "user_day": (user, unused, epoch_day(ts)),
-    }
-    stacked = [column for name, key in candidates.items() for column in (F.lit(name), *key)]
-    key_columns = ["candidate", "user_key", "genre_key", "time_key"]
-    keys = (
-        model.predict(label_subsets(train, validation), unseen_as_zero=True)
-        .select(
-            F.expr("subset = 'train' AS is_train"),
-            F.expr("rating - pred AS residual"),
-            F.stack(F.lit(len(candidates)), *stacked).alias(*key_columns),
-        )
-        .groupBy(*key_columns)
-        .agg(
-            F.expr("nullif(count_if(is_train), 0) AS n_train"),
-            F.expr("sum(residual) FILTER (WHERE is_train) AS train_sum"),
-            F.expr("count_if(NOT is_train) AS n_test"),
-            F.expr("sum(residual) FILTER (WHERE NOT is_train) AS test_sum"),
-            F.expr("sum(residual * residual) FILTER (WHERE NOT is_train) AS test_squares"),
-        )
-        .withColumn("effect", F.expr(Shrinkage(lam).estimate_sql("train_sum", "n_train")))
-        .withColumn("gain", F.expr("coalesce(effect * (2 * test_sum - n_test * effect), 0)"))
+    rows, users = label_subsets(train, validation), model.tables.get(USER)
+    movie_side = replace(model, tables={e: t for e, t in model.tables.items() if e != USER})
+    residuals = movie_side.predict(rows, unseen_as_zero=True).select(
+        "user_id",
+        "genre",
+        epoch_day(F.col("ts")).alias("day"),
+        F.expr("subset = 'train' AS is_train"),
+        F.expr("rating - pred AS residual"),
     )
-    scores = keys.groupBy("candidate").agg(
-        F.count("n_train").alias("n_keys"),
+
+    def total_per_key(own: DataFrame) -> DataFrame:
+        both = "stack(2, 'user_genre', genre, NULL, 'user_day', NULL, day)"
+        totals = (
+            own.selectExpr("user_id", "is_train", "residual", f"{both} AS (candidate, genre, day)")
+            .groupBy("user_id", "candidate", "genre", "day")
+            .agg(
+                F.expr("count_if(is_train) AS n_train"),
+                F.expr("sum(IF(is_train, residual, 0)) AS train_sum"),
+                F.expr("count_if(NOT is_train) AS n_test"),
+                F.expr("sum(IF(is_train, 0, residual)) AS test_sum"),
+                F.expr("sum(IF(is_train, 0, residual * residual)) AS test_squares"),
+            )
+        )
+        return totals if users is None else _less_user_effects(totals, users)
+
+    effect = Shrinkage(lam).estimate_sql("train_sum", "nullif(n_train, 0)")
+    gain = f"coalesce({effect} * (2 * test_sum - n_test * {effect}), 0)"
+    judged = {"n_keys": F.expr("bigint(n_train > 0)"), "gain": F.expr(gain)}
+    sums = "n_train", "train_sum", "n_test", "test_sum", "test_squares", *judged
+    keys = gather_and_sum(residuals, model.n, Salts.sample(rows, ["user_id"]), total_per_key)
+    by_week = keys.withColumns(judged).groupBy("candidate", week_of_day(F.col("day")).alias("week"))
+    by_week = freeze(by_week.agg(*(F.sum(name).alias(name) for name in sums)))
+    weeks = by_week.where("candidate = 'user_day'").withColumn("candidate", F.lit("week"))
+    scores = by_week.unionByName(weeks.withColumns(judged)).groupBy("candidate")
+    scores = scores.agg(
+        F.sum("n_keys").alias("n_keys"),
         root_mean(F.sum("test_squares"), F.sum("n_test")).alias("base_rmse"),
         root_mean(F.expr("sum(test_squares - gain)"), F.sum("n_test")).alias("rmse"),
     )
-    names = model.spark.tvf.explode(F.lit(list(candidates))).toDF("candidate")
+    names = model.spark.tvf.explode(F.lit(["user_genre", "week", "user_day"])).toDF("candidate")
     return names.join(scores, "candidate", "left").fillna({"n_keys": 0})
 
 
@@ -156,3 +168,17 @@ def residual_quantiles(
         .select("decade", "n", F.posexplode("residuals").alias("index", "residual"))
         .select("decade", F.lit(list(percents))[F.col("index")].alias("pct"), "n", "residual")
     )
+
+
+def _less_user_effects(totals: DataFrame, users: KeyedTable) -> DataFrame:
+    """Take each user's effect off the totals of their keys, which stay in their partitions."""
+    effects = F.broadcast(users.frame) if users.fits_broadcast else users.frame.hint("shuffle_hash")
+    b_u, mean = "coalesce(b_u, 0)", "coalesce(try_divide(test_sum, n_test), 0)"
+    squares = f"greatest(test_squares - test_sum * {mean}, 0) + n_test * pow({mean} - {b_u}, 2)"
+    return left_join(totals, effects, users.keys, users.has_null_key).withColumns(
+        {
+            "train_sum": F.expr(f"train_sum - n_train * {b_u}"),
+            "test_sum": F.expr(f"test_sum - n_test * {b_u}"),
+            "test_squares": F.expr(squares),
+        }
+    )

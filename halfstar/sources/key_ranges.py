@@ -19,6 +19,7 @@ from halfstar.sources.commits import DataFile
 # A rewritten file gets about this many rows, or more where the table would exceed `_MAX_FILES`.
 FILE_ROWS = 1_000_000
 _MAX_FILES = 1 << 16
+_MAX_FILES_PER_KEY = 1 << 12
 _SAMPLES_PER_FILE = 32
 _TIE = "_tie"
 # The types whose values come back from JSON exactly.
@@ -48,7 +49,9 @@ def cluster(rows: DataFrame, keys: Sequence[str], beside: Sequence[DataFile] = (
         number = _count_below(places, F.struct(*keys, _TIE), or_equal=True) - 1
         dealt = tied.repartitionById(max(len(starts), 1), number)
     else:
-        dealt = tied.repartitionByRange(*keys, _TIE)
+        # The hash travels with every row and can't be compressed, so only a little of it is kept.
+        short = F.pmod(_TIE, F.lit(_MAX_FILES_PER_KEY)).cast("short")
+        dealt = tied.withColumn(_TIE, short).repartitionByRange(*keys, _TIE)
     return Clustered(dealt.sortWithinPartitions(*keys).drop(_TIE), keys)
 
 

@@ -5,6 +5,7 @@ import random
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.operators import merge
 from halfstar.operators.facts import build_numbered_facts, numbered_catalog
@@ -15,7 +16,7 @@ from halfstar.sources.dataset import SCHEMAS, stream_input
 from halfstar.sources.tables import Outputs, Table
 from halfstar.streaming import feed
 from tests import small_tables
-from tests.support import assert_same_rows, files_opened
+from tests.support import assert_same_rows, files_opened, plan_of, settings
 
 SCHEMA = "key bigint, value bigint"
 
@@ -135,3 +136,12 @@ def test_a_small_batch_of_the_feed_leaves_most_of_its_view_alone(spark, tmp_path
         view.start(stream_input(spark, folder, "rating_feed")).awaitTermination()
     assert len(of_view) == len(of_sums) == 10
     assert_same_rows(view.read().groupBy("rating", "n_events").count(), [(3, 1, 3190), (5, 2, 10)])
+
+
+def test_clustering_spreads_a_busy_key_with_a_short_tie_breaker(spark):
+    rows = spark.range(20_000, numPartitions=2).selectExpr("7L AS key", "id AS value")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        dealt = key_ranges.cluster(rows, ["key"]).rows
+        sizes = dealt.groupBy(F.spark_partition_id().alias("file")).agg(F.count("value")).collect()
+    assert len(sizes) == 8 and max(size for _, size in sizes) < 20_000 / 4
+    assert "as smallint) AS _tie" in plan_of(dealt)

@@ -24,6 +24,7 @@ from pyspark.sql.types import (
 )
 
 from halfstar.concurrency import shuffle_partitions, task_count
+from halfstar.functions import wide
 from halfstar.operators.skew import SALT, KeySample, Salts, left_join
 from halfstar.sources.scratch import freeze
 
@@ -42,6 +43,10 @@ _MIN_FREQUENT_SHARE = 0.3
 _MAX_UNGATHERED_ROWS = 50_000_000
 _GATHERED_ROWS_PER_TASK = 1_000_000
 
+# A row of a key filter has this many 64-bit words. A key gets between so few and so many bits.
+_FILTER_WORDS = 16
+_FILTER_BITS_PER_KEY = (2, 32)
+
 KnownSalts = dict[tuple[str, ...], Salts]
 Aggregation = Callable[[DataFrame], DataFrame]
 
@@ -125,6 +130,34 @@ def attach(
     return _join_all(moving, tables, salts).unionByName(staying)
 
 
+def attach_to_few(rows: DataFrame, table: KeyedTable) -> DataFrame:
+    """`attach`, for a table whose keys only a small share of the rows have.
+
+    If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead. The
+    rows that it rules out stay where they are. `rows` may be computed several times.
+    """
+    keys, spark = table.keys, rows.sparkSession
+    filter_row_bytes = _BYTES_PER_ROW + _BYTES_PER_VALUE * (_FILTER_WORDS + 4)
+    fewest, most = (table.n_rows * n // (64 * _FILTER_WORDS) + 1 for n in _FILTER_BITS_PER_KEY)
+    n_slots = min(broadcast_limit(spark) // 2 // filter_row_bytes, most)
+    hash_alike = all(rows.schema[key].dataType == table.frame.schema[key].dataType for key in keys)
+    if table.fits_broadcast or n_slots < fewest or not hash_alike:
+        return attach(rows, table)
+
+    hashed = f"xxhash64({', '.join(keys)})"
+    slot = f"pmod({hashed} >> 16, {n_slots}) AS _slot"
+    word = f"int(pmod({hashed} >> 12, {_FILTER_WORDS}))"
+    bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(({hashed} >> 6) & 63)))"
+    words = wide.array(f"bit_or(IF(word = {i}, bits, 0L))" for i in range(_FILTER_WORDS))
+    entries = table.frame.selectExpr(slot, f"{word} AS word", f"{bits} AS bits")
+    bloom = freeze(entries.repartition("_slot").groupBy("_slot").agg(F.expr(f"{words} AS _words")))
+
+    marked = rows.selectExpr("*", slot).join(F.broadcast(bloom), "_slot", "left")
+    may_match = F.expr(f"(_words[{word}] & {bits}) <=> {bits}")
+    some, others = (marked.where(side).select(*rows.columns) for side in (may_match, ~may_match))
+    return attach(some, table).unionByName(others, allowMissingColumns=True)
+
+
 def having(rows: DataFrame, table: KeyedTable) -> DataFrame:
     """The `rows` whose keys are in `table`, which must have each key once."""
     return _mark_listed(rows, table).where("_listed").select(*rows.columns)
@@ -227,7 +260,7 @@ def _variable_bytes_sql(value: str, kind: DataType) -> str:
 
 
 def _mark_listed(rows: DataFrame, table: KeyedTable) -> DataFrame:
-    return attach(rows, table.select(F.lit(True).alias("_listed")))
+    return attach_to_few(rows, table.select(F.lit(True).alias("_listed")))
 
 
 def _frequent_keys(sample: KeySample, tables: Sequence[KeyedTable]) -> DataFrame | None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.operators.facts import RATING_COLUMNS, build_numbered_facts, numbered_catalog
-from halfstar.operators.lookup import KeyedTable, attach, having, keyed, lacking
+from halfstar.operators.lookup import KeyedTable, attach_to_few, having, keyed, lacking
 from halfstar.sources.delimited import parse_movies
 from halfstar.sources.key_ranges import cluster, covering
 from halfstar.sources.scratch import freeze
@@ -33,7 +33,7 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
 def merge_ratings(table: BaseTable, events: DataFrame) -> DataFrame:
     """Bring a table of `latest_ratings` up to date, and return it with each row's `outcome`."""
     changes = apply_events(table, events)
-    return attach(table.read(), changes.select("outcome")).fillna({"outcome": "kept"})
+    return attach_to_few(table.read(), changes.select("outcome")).fillna({"outcome": "kept"})
 
 
 def apply_events(table: BaseTable, events: DataFrame) -> KeyedTable:

@@ -33,3 +33,21 @@ def test_rows_of_frequent_keys_are_not_shuffled(spark, monkeypatch, null_is_list
 
     assert Counter(found.collect()) == Counter(expected.collect())
     assert shuffled[0].count() < 20_000 / 5
+
+
+def test_rows_that_a_large_table_lacks_are_not_shuffled(spark, monkeypatch):
+    session, shuffled, join = spark.newSession(), [], lookup._salted_join
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "2kb")
+
+    def join_and_note(salted, *others):
+        if salted.sparkSession is session:
+            shuffled.append(salted)
+        return join(salted, *others)
+
+    monkeypatch.setattr(lookup, "_salted_join", join_and_note)
+    rows = session.range(20_000).selectExpr("nullif(id div 100, 0) AS a", "id % 100 AS b")
+    table = keyed(rows.where("b % 10 = 0"), "a", "b")
+    expected = [(i // 100 or None, i % 100) for i in range(20_000) if i % 10]
+
+    assert Counter(map(tuple, lookup.lacking(rows, table).collect())) == Counter(expected)
+    assert shuffled[0].count() < 20_000 / 5

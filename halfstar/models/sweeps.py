@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from halfstar.functions import wide
 from halfstar.functions.metrics import rmse, root_mean
 from halfstar.models.additive import AdditiveModel
-from halfstar.models.fitting import ModelFamily, fit, fit_family
+from halfstar.models.fitting import fit, fit_family
 from halfstar.models.spec import ITEM, LAMBDAS, USER, ModelSpec, shrunk_sql
+from halfstar.models.trials import Trial, try_models
 from halfstar.operators.ranking import best_score, mark_best
 from halfstar.operators.split import split_rows
 
@@ -23,10 +24,10 @@ def sweep_lambda(
     validation: DataFrame,
     model_at: ModelAt = ModelSpec.regularized,
     lambdas: Sequence[float] = LAMBDAS,
-) -> tuple[ModelFamily, DataFrame]:
+) -> tuple[Trial, DataFrame]:
     """The models at all `lambdas`, and the curve of their errors with the best one marked."""
-    family = fit_family(train, map(model_at, lambdas))
-    return family, mark_best(family.score(validation, lam=map(float, lambdas)), "lam")
+    family = try_models(train, validation, map(model_at, lambdas), lam=map(float, lambdas))
+    return family, mark_best(family.scores, "lam")
 
 
 def best_lambda(curve: DataFrame) -> float | None:
@@ -36,7 +37,7 @@ def best_lambda(curve: DataFrame) -> float | None:
 
 
 def best_model(
-    family: ModelFamily, curve: DataFrame, model_at: ModelAt = ModelSpec.regularized
+    family: Trial, curve: DataFrame, model_at: ModelAt = ModelSpec.regularized
 ) -> AdditiveModel | None:
     """The model at the best value of a curve; None if no model could be scored."""
     lam = best_lambda(curve)

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.models import comparison, fitting, trials
+from halfstar.models import comparison, fitting, sweeps, trials
 from halfstar.models.spec import EFFECTS, ModelSpec
 from halfstar.operators.skew import Salts
 from halfstar.operators.split import mark_splits, split_rows
@@ -41,6 +41,17 @@ def test_scores_equal_those_of_fitted_tables(facts, monkeypatch):
         assert_same_rows(trial.scores, family.score(validation, **labels))
 
 
+def test_a_sweep_makes_no_table_of_users(facts, monkeypatch):
+    def keyed(frame, *keys):
+        assert frame.sparkSession is not facts.sparkSession or keys != ("user_id",)
+        return plain(frame, *keys)
+
+    plain = fitting.keyed
+    monkeypatch.setattr(fitting, "keyed", keyed)
+    _, curve = sweeps.sweep_lambda(facts, facts)
+    assert curve.where("is_best AND n = 6000").count() == 1
+
+
 def test_all_seeds_are_split_and_scored_in_the_same_passes(facts, monkeypatch):
     rows = facts.unionByName(facts.where("ts = 5").crossJoin(facts.select().limit(3000)))
     marked = store(mark_splits(rows := store(rows), [4, 7]))

@@ -58,8 +58,8 @@ def tune_each(
 ) -> DataFrame:
     """Each named kind of model at its own best lambda: `method`, `lam` and its score."""
     names, values = zip(*product(methods, map(float, lambdas)))
-    family = fit_family(train, (methods[name](lam) for name, lam in zip(names, values)))
-    scores = family.score(validation, method=names, lam=values)
+    specs = (methods[name](lam) for name, lam in zip(names, values))
+    scores = try_models(train, validation, specs, method=names, lam=values).scores
     best = at_best_lambda(scores, "method", "n", "n_missing")
     return best.select("method", "lam", "n", "n_missing", "rmse")
 

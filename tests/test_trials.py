@@ -27,6 +27,20 @@ def facts(spark):
     return store(rows)
 
 
+@pytest.fixture
+def user_tables(spark, monkeypatch):
+    """The number of models in each table of user effects that is made."""
+    made, user_table = [], fitting._user_table
+
+    def make_and_note(family, train):
+        if family.spark is spark:
+            made.append(len(family.specs))
+        return user_table(family, train)
+
+    monkeypatch.setattr(fitting, "_user_table", make_and_note)
+    return made
+
+
 def test_scores_equal_those_of_fitted_tables(facts, monkeypatch):
     monkeypatch.setattr(trials, "BLOCK_ROWS", 1500)
     busy = facts.sparkSession.createDataFrame([(0, 3), (None, 3)], "user_id long, _n_salts int")
@@ -41,15 +55,10 @@ def test_scores_equal_those_of_fitted_tables(facts, monkeypatch):
         assert_same_rows(trial.scores, family.score(validation, **labels))
 
 
-def test_a_sweep_makes_no_table_of_users(facts, monkeypatch):
-    def keyed(frame, *keys):
-        assert frame.sparkSession is not facts.sparkSession or keys != ("user_id",)
-        return plain(frame, *keys)
-
-    plain = fitting.keyed
-    monkeypatch.setattr(fitting, "keyed", keyed)
+def test_a_sweep_makes_no_table_of_users(facts, user_tables):
     _, curve = sweeps.sweep_lambda(facts, facts)
     assert curve.where("is_best AND n = 6000").count() == 1
+    assert user_tables == []
 
 
 def test_all_seeds_are_split_and_scored_in_the_same_passes(facts, monkeypatch):
@@ -66,3 +75,10 @@ def test_all_seeds_are_split_and_scored_in_the_same_passes(facts, monkeypatch):
     assert_same_rows(scores, expected)
     sessions = [call.args[0].sparkSession for call in passes.call_args_list]
     assert sessions.count(rows.sparkSession) == 1
+
+
+def test_kinds_of_model_are_tuned_without_a_table_of_users(facts, user_tables):
+    methods = {"ridge": ModelSpec.ridge, "item_user": ModelSpec.item_user}
+    best = sweeps.tune_each(facts, facts, methods, [0, 1000]).drop("rmse")
+    assert_same_rows(best, [(method, 0.0, 6000, 0) for method in methods])
+    assert user_tables == []

@@ -12,10 +12,10 @@ from halfstar.functions import wide
 from halfstar.models.fitting import ModelFamily, fit_family
 from halfstar.models.spec import EFFECTS, LAMBDAS, ModelSpec
 from halfstar.models.sweeps import ModelAt, at_best_lambda
-from halfstar.models.trials import score_splits
+from halfstar.models.trials import Trial, score_splits, try_models
 from halfstar.operators.ranking import mark_best
 from halfstar.operators.split import MAX_SEEDS, mark_splits
-from halfstar.sources.scratch import freeze, store_result
+from halfstar.sources.scratch import store_result
 
 # The error that a model has to get below.
 TARGET_RMSE = 0.8649
@@ -38,7 +38,7 @@ _NESTED_STEPS = range(1, len(NESTED_MODELS) + 1)
 class Comparison:
     """The six-row `leaderboard`, the lambda `curve` behind its last row, and all their models."""
 
-    family: ModelFamily
+    family: Trial
     curve: DataFrame
     leaderboard: DataFrame
 
@@ -107,16 +107,17 @@ def compare_models(
     target: float = TARGET_RMSE,
 ) -> Comparison:
     """Rank the five nested models and the best shrunk one, all from a single fit."""
-    family = fit_family(train, [*NESTED_MODELS.values(), *map(model_at, lambdas)])
     shrunk_step = len(NESTED_MODELS) + 1
-    scores = family.score(
+    family = try_models(
+        train,
         validation,
+        [*NESTED_MODELS.values(), *map(model_at, lambdas)],
         step=[*_NESTED_STEPS, *[shrunk_step] * len(lambdas)],
         method=[*NESTED_MODELS, *["regularized"] * len(lambdas)],
         lam=[*[None] * len(NESTED_MODELS), *map(float, lambdas)],
     )
     # One row per model; in a single partition they are ranked without further shuffles.
-    scores = freeze(scores).coalesce(1)
+    scores = family.scores.coalesce(1)
     curve = mark_best(scores.where(F.col("step") == shrunk_step).drop("step", "method"), "lam")
     leaderboard = mark_best(at_best_lambda(scores, "step", "method", "n"), "step").select(
         "step",

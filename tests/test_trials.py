@@ -82,3 +82,9 @@ def test_kinds_of_model_are_tuned_without_a_table_of_users(facts, user_tables):
     best = sweeps.tune_each(facts, facts, methods, [0, 1000]).drop("rmse")
     assert_same_rows(best, [(method, 0.0, 6000, 0) for method in methods])
     assert user_tables == []
+
+
+def test_models_are_ranked_without_a_table_of_users(facts, user_tables):
+    compared = comparison.compare_models(facts, facts, lambdas=[1, 2])
+    assert [row.n_train for row in compared.leaderboard.collect()] == [6000] * 6
+    assert user_tables == []

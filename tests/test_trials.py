@@ -88,3 +88,9 @@ def test_models_are_ranked_without_a_table_of_users(facts, user_tables):
     compared = comparison.compare_models(facts, facts, lambdas=[1, 2])
     assert [row.n_train for row in compared.leaderboard.collect()] == [6000] * 6
     assert user_tables == []
+
+
+def test_tuning_on_an_inner_split_keeps_only_the_chosen_model(facts, user_tables):
+    tuned = sweeps.tune_on_inner_split(facts, facts, lambdas=[1, 2]).first()
+    assert tuned.n_inner_train + tuned.n_inner_validation == tuned.n_validation == 6000
+    assert user_tables == [1]

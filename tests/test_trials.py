@@ -94,3 +94,11 @@ def test_tuning_on_an_inner_split_keeps_only_the_chosen_model(facts, user_tables
     tuned = sweeps.tune_on_inner_split(facts, facts, lambdas=[1, 2]).first()
     assert tuned.n_inner_train + tuned.n_inner_validation == tuned.n_validation == 6000
     assert user_tables == [1]
+
+
+def test_the_best_model_is_fitted_alone_and_has_the_best_error(facts, user_tables):
+    trial, curve = sweeps.sweep_lambda(facts, facts, lambdas=[1, 2])
+    predicted = sweeps.best_model(trial, curve).predict(facts)
+    error = predicted.selectExpr("sqrt(avg(pow(pred - rating, 2)))")
+    assert_same_rows(error, curve.where("is_best").select("rmse"))
+    assert user_tables == [1]

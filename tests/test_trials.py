@@ -102,3 +102,10 @@ def test_the_best_model_is_fitted_alone_and_has_the_best_error(facts, user_table
     error = predicted.selectExpr("sqrt(avg(pow(pred - rating, 2)))")
     assert_same_rows(error, curve.where("is_best").select("rmse"))
     assert user_tables == [1]
+
+
+def test_a_ridge_sweep_starts_at_the_plain_model(facts, user_tables):
+    _, curve = sweeps.sweep_lambda(facts, facts, ModelSpec.ridge, [0, 1])
+    assert user_tables == []
+    plain = fitting.fit_family(facts, [ModelSpec.plain()]).score(facts)
+    assert_same_rows(curve.where("lam = 0").select(plain.columns), plain)

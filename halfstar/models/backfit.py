@@ -7,8 +7,7 @@ The rows are packed once for each pass, so that a sweep neither joins nor groups
 """
 
 from contextlib import AbstractContextManager
-from copy import copy
-from functools import partial, reduce
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -17,13 +16,15 @@ from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
 from halfstar.functions import wide
-from halfstar.functions.metrics import root_mean
 from halfstar.models.additive import AdditiveModel
+from halfstar.models.refits import refit_scores
 from halfstar.models.spec import DEFAULT_LAMBDA, EFFECTS, GENRE, ITEM, USER, YEAR, Effect, ModelSpec
 from halfstar.operators.lookup import KeyedTable, KnownSalts, attach, keyed
 from halfstar.operators.sparse import SparseRows
 from halfstar.sources.scratch import Slot, freeze, scratch_scope, step_settings, store
 
+__all__ = ["fit_jointly", "refit_scores"]
+
 _MOVIE_SIDE = (ITEM, GENRE, YEAR)
 _CELL_KEYS = [effect.key for effect in _MOVIE_SIDE]
 
@@ -42,15 +43,13 @@ class _Tables(dict[Effect, KeyedTable]):
 class _PackedRatings(AbstractContextManager):
     """The training rows as a sparse matrix of users and numbered cells, packed both ways.
 
-    `cells` has for each cell its `n` rows, and the `total` and `squares` of what the mean leaves.
+    `cells` has for each cell its `n` rows, and the `total` of what the mean leaves.
     """
 
     def __init__(self, train: DataFrame, mu: float | None):
         left = f"(rating - {wide.double(mu)})"
         totals = train.groupBy(*_CELL_KEYS).agg(
-            F.expr("count(1) AS n"),
-            F.expr(f"sum({left}) AS total"),
-            F.expr(f"sum({left} * {left}) AS squares"),
+            F.expr("count(1) AS n"), F.expr(f"sum({left}) AS total")
         )
         numbered = totals.withColumn("cell", F.monotonically_increasing_id())
         cells = keyed(numbered, *_CELL_KEYS, materialise=store)
@@ -83,12 +82,12 @@ class _PackedRatings(AbstractContextManager):
         return keyed(users, USER.key, materialise=store)
 
     def cells_after(self, users: KeyedTable) -> DataFrame:
-        """`cells` with the `total` and `squares` of what the mean and the users leave."""
+        """`cells` with the `total` of what the mean and the users leave."""
         offset = F.expr(f"array({wide.double(self._mu)} + {USER.column}) AS vector")
         offsets = users.frame.select(self._matrix_id(), offset)
-        sums = self._by_cell.sum_up(offsets, lambda x, v: np.vander(x - v[:, 0], 3, True))
-        totals = sums.selectExpr("cell", "vector[1] AS total", "vector[2] AS squares")
-        return store(self.cells.drop("total", "squares").join(totals, "cell"))
+        sums = self._by_cell.sum_up(offsets, lambda x, v: x[:, None] - v)
+        totals = sums.selectExpr("cell", "vector[0] AS total")
+        return store(self.cells.drop("total").join(totals, "cell"))
 
     def __exit__(self, *error) -> None:
         self._by_user.__exit__(*error)
@@ -98,32 +97,6 @@ class _PackedRatings(AbstractContextManager):
         return F.coalesce(USER.key, self._spare_id).cast("bigint").alias(USER.key)
 
 
-def refit_scores(
-    train: DataFrame, validation: DataFrame, sweeps: int = 10, lam: float = DEFAULT_LAMBDA
-) -> DataFrame:
-    """Errors and loss after each of `sweeps` refits of every effect against the other three."""
-    mu = train.agg(F.avg("rating")).first()[0]
-    tables = _Tables()
-    history, scorers = [], []
-    spark = train.sparkSession
-    with step_settings(spark), scratch_scope(spark), _PackedRatings(train, mu) as rows:
-        cells = rows.cells
-        for sweep_no in range(1, sweeps + 1):
-            tables[ITEM] = _refit(ITEM, cells, tables, lam)
-            tables[USER] = rows.refit_users(cells, tables, lam)
-            cells = rows.cells_after(tables[USER])
-            tables[GENRE] = _refit(GENRE, cells, tables, lam)
-            tables[YEAR] = _refit(YEAR, cells, tables, lam)
-            history.append(copy(tables))
-            scorers.append(partial(_training_score, sweep_no, history[-1], cells, lam))
-        errors, *scores = run_together(
-            spark, partial(_validation_errors, validation, mu, history), *scorers
-        )
-    return reduce(DataFrame.unionByName, scores).selectExpr(
-        "round_no", "train_rmse", f"{wide.doubles(errors)}[round_no - 1] AS validation_rmse", "loss"
-    )
-
-
 def fit_jointly(
     train: DataFrame, lam: float = DEFAULT_LAMBDA, tolerance: float = 0.004, max_sweeps: int = 200
 ) -> AdditiveModel:
@@ -231,39 +204,3 @@ def _largest_step(cells: DataFrame, tables: _Tables, lam: float) -> float:
     )
     step = F.abs(F.col("residual") - lam * F.col("value")) / (F.col("n") + lam)
     return slopes.agg(F.max(step)).first()[0] or 0.0
-
-
-def _training_score(sweep_no: int, tables: _Tables, cells: DataFrame, lam: float) -> DataFrame:
-    parts = [
-        _subtract(cells, tables, *_MOVIE_SIDE).selectExpr(
-            "n", "greatest(squares - total * total / n, 0) + residual * residual / n AS errors"
-        ),
-        *(tables[e].frame.selectExpr(f"pow({e.column}, 2) AS penalty") for e in EFFECTS),
-    ]
-    squares = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return freeze(
-        squares.agg(
-            F.lit(sweep_no).alias("round_no"),
-            root_mean(F.sum("errors"), F.sum("n")).alias("train_rmse"),
-            F.coalesce(F.sum("errors") + lam * F.sum("penalty"), F.lit(0.0)).alias("loss"),
-        )
-    )
-
-
-def _validation_errors(
-    validation: DataFrame, mu: float | None, history: list[_Tables]
-) -> list[float | None]:
-    """The error after each sweep from one pass, in which a key has its values side by side."""
-
-    def side_by_side(effect: Effect) -> KeyedTable:
-        values = (step[effect].frame.withColumn("i", F.lit(i)) for i, step in enumerate(history))
-        by_sweep = wide.sums(f"IF(i = {i}, {effect.column}, 0)" for i in range(len(history)))
-        stacked = reduce(DataFrame.unionByName, values).groupBy(effect.key)
-        return keyed(stacked.agg(F.expr(f"{by_sweep} AS {effect.column}")), effect.key)
-
-    def error(i: int) -> str:
-        terms = [wide.double(mu), *(f"coalesce({effect.column}[{i}], 0)" for effect in EFFECTS)]
-        return f"sqrt(avg(pow(rating - ({' + '.join(terms)}), 2)))"
-
-    found = attach(validation, *map(side_by_side, EFFECTS))
-    return list(found.selectExpr(*map(error, range(len(history)))).first())

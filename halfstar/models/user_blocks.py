@@ -44,7 +44,7 @@ def sum_users(
 ) -> Iterator[pa.RecordBatch]:
     """Each user's training rows in a batch, and the total of what the movie effects leave."""
     for batch in filter(len, batches):
-        ids, users = _numbered(batch["user_id"])
+        ids, users = numbered(batch["user_id"])
         for split, mu in enumerate(means):
             train, _ = _divided(batch, users, users, split, mu)
             n = np.bincount(train.users, minlength=len(ids))
@@ -68,9 +68,9 @@ def sum_cells(
         return
     block = pa.concat_batches(batches)
     batches.clear()
-    ids, users = _numbered(block["user_id"])
-    (genres, genre), (years, year) = _numbered(block["genre"]), _numbered(block["release_year"])
-    codes, cells = _numbered(pa.array(genre * len(years) + year))
+    ids, users = numbered(block["user_id"])
+    (genres, genre), (years, year) = numbered(block["genre"]), numbered(block["release_year"])
+    codes, cells = numbered(pa.array(genre * len(years) + year))
     genre, year = np.divmod(codes.to_numpy(), len(years))
     keys, n_cells = {"genre": genres.take(genre), "release_year": years.take(year)}, len(codes)
     busy_ids = list({user for totals in busy.values() for user in totals})
@@ -104,6 +104,12 @@ def sum_cells(
             )
 
 
+def numbered(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct values, of which null is one, and each row's place among them."""
+    encoded = column.dictionary_encode(null_encoding="encode")
+    return encoded.dictionary, encoded.indices.to_numpy().astype(np.intp)
+
+
 def _divided(
     block: pa.RecordBatch, users: np.ndarray, cells: np.ndarray, split: int, mu: float
 ) -> tuple[_Rows, _Rows]:
@@ -123,12 +129,6 @@ def _shrunk(sums: np.ndarray, n: np.ndarray, rule: Rule) -> np.ndarray:
     return sums / (n * (n + lam) if damped else n + lam)
 
 
-def _numbered(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct values, of which null is one, and each row's place among them."""
-    encoded = column.dictionary_encode(null_encoding="encode")
-    return encoded.dictionary, encoded.indices.to_numpy().astype(np.intp)
-
-
 def _sums(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
     return np.bincount(groups, values, n_groups).astype(float, copy=False)
 

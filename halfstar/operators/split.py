@@ -33,6 +33,8 @@ _DRAW_DIGITS = 8
 _CELLS = 1 << 16
 # The first pass looks this many standard deviations around the expected last draw.
 _FIRST_LOOK = 4
+# Draws don't compress, so only those this near to the holdout fraction are stored as they are.
+_NEAR_CUT = 0.01
 
 
 @dataclass(frozen=True)
@@ -171,18 +173,36 @@ def by_stratum(values: Mapping[int, int]) -> Column:
     return F.expr(f"get({wide.array(listed)}, stratum)")
 
 
-def _draw_together(rows: DataFrame, seeds: Sequence[int], fraction: float) -> DataFrame:
-    """Add `stratum`, and for the `i`th seed whether the row is `_held_out_i`."""
+def _draw_together(
+    rows: DataFrame, seeds: Sequence[int], fraction: float, near: float = _NEAR_CUT
+) -> DataFrame:
+    """Add `stratum`, and for the `i`th seed whether the row is `_held_out_i`.
+
+    A draw that is not `near` the fraction is stored as the nearest one that is. That leaves it on
+    its side of the cut, unless a stratum is small or masses of identical rows move the cut away.
+    """
     if not 0 < fraction < 1:
         raise ValueError(f"The holdout fraction must lie between 0 and 1, not {fraction}")
     digests = {f"_draw_{i}": _digest(rows, seed) for i, seed in enumerate(seeds)}
     leading = {name: F.substring(digest, 1, _DRAW_DIGITS) for name, digest in digests.items()}
-    drawn = store(rows.withColumns({n: F.conv(x, 16, 10).cast("long") for n, x in leading.items()}))
+    draws = {name: F.conv(digits, 16, 10).cast("long") for name, digits in leading.items()}
+    low, high = (int((fraction + side * near) * 16**_DRAW_DIGITS) for side in (-1, 1))
+    limited = {name: F.greatest(F.least(x, F.lit(high)), F.lit(low)) for name, x in draws.items()}
+    stored = drawn = store(rows.withColumns(limited))
 
     counts = drawn.groupBy("rating").agg(F.expr("count(1) AS n"))
     strata = find_strata(counts, fraction)
     drawn = drawn.withColumn("stratum", stratum_of(F.col("rating"), strata.cut_points))
 
+    # The cut of a small stratum may lie anywhere, so its rows are hashed again when they are read.
+    likely = {s: _likely_range(strata.quotas[s], n) for s, n in strata.sizes.items()}
+    small = [s for s, (first, last) in likely.items() if first <= low or last >= high]
+    if small:
+        is_small = F.col("stratum").isin(*small)
+        drawn = drawn.withColumns(
+            {name: F.when(is_small, draw).otherwise(F.col(name)) for name, draw in draws.items()}
+        )
+
     # While the cuts are sought, each seed has strata of its own, numbered on from the last seed's.
     width, shifts = len(QUARTILES) + 1, range(len(seeds))
     pairs = (f"stratum + {i * width}, {name}" for i, name in enumerate(digests))
@@ -192,6 +212,8 @@ def _draw_together(rows: DataFrame, seeds: Sequence[int], fraction: float) -> Da
         for numbers in (strata.sizes, strata.quotas)
     )
     cuts = _find_cuts(stacked, strata._replace(sizes=sizes, quotas=quotas))
+    if any(cut.draw in (low, high) for s, cut in cuts.items() if s % width not in small):
+        return _draw_together(stored.select(*rows.columns), seeds, fraction, near=2)
 
     for i, (name, digest) in enumerate(digests.items()):
         own_cuts = {stratum: cuts[stratum + i * width] for stratum in strata.sizes}

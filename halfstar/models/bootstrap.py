@@ -17,11 +17,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.concurrency import shuffle_partitions
 from halfstar.functions import wide
 from halfstar.functions.vectors import to_lists, to_matrix
-from halfstar.models.comparison import score_nested
+from halfstar.models.comparison import NESTED_MODELS
 from halfstar.models.fitting import ModelFamily
+from halfstar.sources.scratch import store
 
 # Executors run this module's helpers without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -36,37 +36,46 @@ def rmse_intervals(
     confidence: float = 0.95,
     seed: int = 1,
 ) -> DataFrame:
-    """The error of each nested model with its standard error and confidence interval."""
-    squares = [f"pow(rating - {nested.prediction_sql(spec)}, 2)" for spec in nested.specs]
-    # A missing prediction leaves its model without an error, so its square doesn't matter.
-    per_copy = wide.array(["1D", *(f"coalesce(max({square}), 0)" for square in squares)])
-    distinct_rows = (
-        nested.look_up(validation)
-        .groupBy(F.xxhash64(F.lit(seed), *validation.columns).alias("row_hash"))
-        .agg(F.expr("count(1) AS copies"), F.expr(f"{per_copy} AS terms"))
+    """The error of each nested model with its standard error and confidence interval.
+
+    Identical rows are counted while they are narrow, and then look up their effects once. The
+    validation set itself is scored in the same pass, as one more resample.
+    """
+    counted = store(validation.groupBy(*validation.columns).agg(F.expr("count(1) AS _copies")))
+    # A missing prediction leaves its model without an error, as NaN spreads through its sums.
+    squares = [
+        f"coalesce(pow(rating - {nested.prediction_sql(spec)}, 2), double('NaN'))"
+        for spec in nested.specs
+    ]
+    distinct_rows = nested.look_up(counted).select(
+        F.xxhash64(F.lit(seed), *validation.columns).alias("row_hash"),
+        F.col("_copies").alias("copies"),
+        F.expr(f"{wide.array(['1D', *squares])} AS terms"),
     )
-    # Few bytes become much work here, so the rows must not be packed into few tasks.
-    dealt = distinct_rows.repartition(shuffle_partitions(nested.spark), "row_hash", "copies")
     resample = partial(_weighted_sums, resamples, len(squares) + 1)
-    weighted = dealt.mapInArrow(resample, "resample bigint, sums array<double>")
+    weighted = distinct_rows.mapInArrow(resample, "resample bigint, sums array<double>")
     errors = wide.array(
-        f"sqrt(try_divide(sum(sums[{i + 1}]), sum(sums[0])))" for i in range(len(squares))
+        f"nanvl(sqrt(try_divide(sum(sums[{i + 1}]), sum(sums[0]))), NULL)"
+        for i in range(len(squares))
     )
-    tail = (1 - confidence) / 2
+    tail, is_drawn = (1 - confidence) / 2, F.col("resample") < resamples
+    drawn_error = F.when(is_drawn, F.col("error"))
     intervals = (
         weighted.groupBy("resample")
-        .agg(F.expr(f"{errors} AS errors"))
-        .selectExpr("posexplode(errors) AS (model_no, error)")
+        .agg(F.expr("bigint(sum(sums[0])) AS n"), F.expr(f"{errors} AS errors"))
+        .selectExpr("resample", "n", "posexplode(errors) AS (model_no, error)")
         .groupBy(F.expr("model_no + 1 AS step"))
         .agg(
-            F.stddev_samp("error").alias("std_error"),
-            F.percentile("error", tail).alias("ci_low"),
-            F.percentile("error", 1 - tail).alias("ci_high"),
+            F.max(F.when(~is_drawn, F.col("n"))).alias("n"),
+            F.max(F.when(~is_drawn, F.col("error"))).alias("rmse"),
+            F.stddev_samp(drawn_error).alias("std_error"),
+            F.percentile(drawn_error, tail).alias("ci_low"),
+            F.percentile(drawn_error, 1 - tail).alias("ci_high"),
         )
     )
-    bounds = [f"IF(rmse IS NULL, NULL, {name}) AS {name}" for name in intervals.columns[1:]]
-    scores = score_nested(nested, validation).join(intervals, "step", "left")
-    return scores.selectExpr("step", "method", "n", "rmse", *bounds)
+    methods = nested.spark.tvf.posexplode(F.lit(list(NESTED_MODELS)))
+    steps = methods.selectExpr("pos + 1 AS step", "col AS method")
+    return steps.join(intervals, "step", "left").fillna(0, ["n"])
 
 
 def poisson_weights(row_hashes: np.ndarray, copies: np.ndarray, resamples: int) -> np.ndarray:
@@ -99,9 +108,11 @@ def _poisson_distribution(mean: int) -> tuple[int, np.ndarray]:
 def _weighted_sums(
     resamples: int, width: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    sums = np.zeros((resamples, width))
+    """The sums of each resample, and last those of the rows as they are."""
+    sums = np.zeros((resamples + 1, width))
     for batch in filter(len, batches):
-        groups = batch["row_hash"].to_numpy(), batch["copies"].to_numpy()
-        weights = poisson_weights(*groups, resamples).astype(float)
-        sums += weights.T @ to_matrix(batch["terms"], width)
-    yield pa.record_batch({"resample": np.arange(resamples), "sums": to_lists(sums)})
+        copies, terms = batch["copies"].to_numpy(), to_matrix(batch["terms"], width)
+        weights = poisson_weights(batch["row_hash"].to_numpy(), copies, resamples).astype(float)
+        sums[:-1] += weights.T @ terms
+        sums[-1] += copies @ terms
+    yield pa.record_batch({"resample": np.arange(len(sums)), "sums": to_lists(sums)})

@@ -3,8 +3,8 @@
 A table with every user's effect in every model is larger than the ratings, so none is made.
 
 1. Rows are totalled per movie, for all splits side by side.
-2. Rows look up their movie and are gathered in blocks of users, validation rows included. A block
-   fits its users, and totals per genre and year what movies and users leave of both sets.
+2. Rows look up their movie and travel in bundles to blocks of users, validation rows included. A
+   block fits its users, and totals per genre and year what movies and users leave of both sets.
 3. Genre and year effects are fitted to those totals, from which the errors follow too.
 
 A very busy user is summed beforehand, and then spread over several blocks.
@@ -24,6 +24,7 @@ from halfstar.models import user_blocks
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.fitting import fit
 from halfstar.models.spec import EFFECTS, GENRE, ITEM, USER, YEAR, Effect, ModelSpec, shrunk_sql
+from halfstar.operators.bundles import bundled
 from halfstar.operators.lookup import KeyedTable, attach, keyed
 from halfstar.operators.skew import SALT, Salts
 from halfstar.sources.scratch import freeze
@@ -90,8 +91,10 @@ def _score(
     busy = _busy_users(rows, salts, movies, partial(user_blocks.sum_users, means, bases))
 
     n_blocks = task_count(spark, overall["n_rows"], BLOCK_ROWS)
-    blocks = salts.assign(attach(rows, movies)).drop(ITEM.key).repartition(n_blocks, USER.key, SALT)
-    shares = blocks.drop(SALT).mapInArrow(
+    found = salts.assign(attach(rows, movies))
+    block = F.pmod(F.xxhash64(USER.key, SALT), F.lit(n_blocks))
+    bundles = bundled(found, block, *found.drop(ITEM.key, SALT).columns)
+    shares = bundles.repartitionById(n_blocks, "block").mapInArrow(
         partial(user_blocks.sum_cells, means, bases, busy),
         _after_keys(rows, _CELL_KEYS, user_blocks.CELL_SUMS),
     )

@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from halfstar.operators.bundles import unpack
+
 # Executors run this module's helpers without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -62,12 +64,12 @@ def sum_cells(
 ) -> Iterator[pa.RecordBatch]:
     """Totals per genre and year of what movie and user effects leave, in each split and base.
 
-    The batches hold all rows of their users, except of the `busy` ones.
+    The bundles in the batches hold all rows of their users, except of the `busy` ones.
     """
-    if not (batches := list(filter(len, batches))):
+    if not (bundles := [bundle for batch in batches for bundle in batch["bundle"]]):
         return
-    block = pa.concat_batches(batches)
-    batches.clear()
+    block = pa.concat_batches(unpack(*bundles).to_batches())
+    bundles.clear()
     ids, users = numbered(block["user_id"])
     (genres, genre), (years, year) = numbered(block["genre"]), numbered(block["release_year"])
     codes, cells = numbered(pa.array(genre * len(years) + year))

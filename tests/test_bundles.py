@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from halfstar.models import sweeps, trials
+from halfstar.models.spec import ModelSpec
 from halfstar.operators import bundles
 
 
@@ -56,3 +57,10 @@ def test_the_best_model_is_found_without_shuffling_single_rows(facts, sent):
     assert error == pytest.approx(curve.where("is_best").first().rmse)
     assert bundles.unpack(*sent[0]).num_rows == 40_000
     assert len(sent[0]) <= 16
+
+
+def test_a_ridge_sweep_sends_a_few_bytes_a_row_for_all_its_models(facts, sent):
+    _, curve = sweeps.sweep_lambda(facts, facts, ModelSpec.ridge)
+
+    assert curve.where("n = 20000 AND rmse IS NOT NULL").count() == 41
+    assert sum(len(bundle.as_buffer()) for bundle in sent[0]) < 12 * 40_000

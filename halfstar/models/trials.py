@@ -2,20 +2,21 @@
 
 A table with every user's effect in every model is larger than the ratings, so none is made.
 
-1. Rows are totalled per movie, for all splits side by side.
-2. Rows look up their movie and travel in bundles to blocks of users, validation rows included. A
-   block fits its users, and totals per genre and year what movies and users leave of both sets.
-3. Genre and year effects are fitted to those totals, from which the errors follow too.
+1. Rows travel in bundles to blocks of users, validation rows included. They are shuffled only once.
+2. A block totals its rows per movie, for all splits side by side. These shares are added up by
+   movie and the totals sent back, so a movie travels once per block however often it was rated.
+3. A block fits its users, and totals per genre and year what movies and users leave of both sets.
+4. Genre and year effects are fitted to those totals, from which the errors follow too.
 
-A very busy user is summed beforehand, and then spread over several blocks.
+A very busy user is spread over several blocks, and fitted in the last step, before the genres.
 """
 
-from collections import defaultdict
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together, task_count
@@ -24,13 +25,14 @@ from halfstar.models import user_blocks
 from halfstar.models.additive import AdditiveModel
 from halfstar.models.fitting import fit
 from halfstar.models.spec import EFFECTS, GENRE, ITEM, USER, YEAR, Effect, ModelSpec, shrunk_sql
-from halfstar.operators.bundles import bundled
-from halfstar.operators.lookup import KeyedTable, attach, keyed
+from halfstar.operators.bundles import BUNDLES, bundled, gathered
 from halfstar.operators.skew import SALT, Salts
 from halfstar.sources.scratch import freeze
 
 BLOCK_ROWS = 1_500_000
 
+# A block has far fewer movies than rows, so one task adds up the shares of several blocks.
+_BLOCKS_PER_MOVIE_TASK = 4
 _CELL_KEYS = [GENRE.key, YEAR.key]
 
 
@@ -83,31 +85,34 @@ def _score(
 ) -> tuple[list[int], DataFrame]:
     """The number of training rows in each split, and the scores."""
     spark, splits = rows.sparkSession, range(n_splits)
-    (movies, overall), salts = run_together(
-        spark, partial(_movie_totals, rows, splits), partial(Salts.sample, rows, [USER.key])
+    overall, salts = run_together(
+        spark, partial(_overall, rows, splits), partial(Salts.sample, rows, [USER.key])
     )
     means = [overall[f"mu_{split}"] or 0.0 for split in splits]
     bases = list(dict.fromkeys(map(_base, specs)))
-    busy = _busy_users(rows, salts, movies, partial(user_blocks.sum_users, means, bases))
 
     n_blocks = task_count(spark, overall["n_rows"], BLOCK_ROWS)
-    found = salts.assign(attach(rows, movies))
+    # A salted user has totals of their own, so only a few users for each block are salted.
+    salts = salts.for_tasks(n_blocks)
+    busy = [] if salts.busy is None else [row[USER.key] for row in salts.busy.collect()]
     block = F.pmod(F.xxhash64(USER.key, SALT), F.lit(n_blocks))
-    bundles = bundled(found, block, *found.drop(ITEM.key, SALT).columns)
-    shares = bundles.repartitionById(n_blocks, "block").mapInArrow(
+    blocks = gathered(bundled(salts.assign(rows), block, *rows.columns), n_blocks, "rows")
+    movies = _movie_totals(rows, blocks, n_blocks, splits)
+    # An inner join would add a filter to `blocks`, and its two readers would not share a shuffle.
+    shares = blocks.join(movies.hint("merge"), "block", "left").mapInArrow(
         partial(user_blocks.sum_cells, means, bases, busy),
         _after_keys(rows, _CELL_KEYS, user_blocks.CELL_SUMS),
     )
-    cell = ["split", "base", *_CELL_KEYS]
+    cell = ["split", "base", "busy_no", *_CELL_KEYS]
     cells = shares.groupBy(*cell).agg(*(F.sum(x).alias(x) for x in shares.drop(*cell).columns))
 
     settings = wide.array(
         f"struct({i} AS model_no, {bases.index(_base(spec))} AS base,"
-        f" {_rule_sql(spec, GENRE)}, {_rule_sql(spec, YEAR)})"
+        f" {_rule_sql(spec, USER)}, {_rule_sql(spec, GENRE)}, {_rule_sql(spec, YEAR)})"
         for i, spec in enumerate(specs)
     )
     models = spark.range(0, n_splits, 1, 1).selectExpr("int(id) AS split", f"inline({settings})")
-    errors = _errors(cells.join(F.broadcast(models), ["split", "base"]))
+    errors = _errors(cells.join(F.broadcast(models), ["split", "base"]), bool(busy))
     scores = models.join(errors, ["split", "model_no"], "left").fillna(0, ["n", "n_missing"])
     named = (F.lit(list(values))[F.col("model_no")].alias(name) for name, values in labels.items())
     scores = scores.orderBy("split", "model_no").limit(n_splits * len(specs))
@@ -115,51 +120,48 @@ def _score(
     return [overall[f"n_{split}"] for split in splits], freeze(scores)
 
 
-def _movie_totals(rows: DataFrame, splits: range) -> tuple[KeyedTable, dict]:
-    """Each movie's training rows and their total in every split, and the same over all movies."""
-    totals, measures = ["count(1) AS n_rows"], ["coalesce(sum(n_rows), 0) AS n_rows"]
+def _overall(rows: DataFrame, splits: range) -> Row:
+    """The number of rows, and that of the training rows and their mean in every split."""
+    measures = ["count(1) AS n_rows"]
     for i in splits:
         trains = f"getbit(validates, {i}) = 0"
-        totals += [f"count_if({trains}) AS n_{i}", f"sum(IF({trains}, rating, 0D)) AS total_{i}"]
-        measures += [
-            f"coalesce(sum(n_{i}), 0) AS n_{i}",
-            f"try_divide(sum(total_{i}), sum(n_{i})) AS mu_{i}",
-        ]
-    overall = Observation()
-    movies = rows.groupBy(ITEM.key).agg(*map(F.expr, totals))
-    movies = keyed(movies.observe(overall, *map(F.expr, measures)).drop("n_rows"), ITEM.key)
-    return movies, overall.get
-
-
-def _busy_users(
-    rows: DataFrame, salts: Salts, movies: KeyedTable, sum_users: partial
-) -> user_blocks.BusyUsers:
-    """The sums of the salted users, whose number is bounded by that of the shuffle partitions."""
-    if salts.busy is None:
-        return {}
-    found = attach(salts.set_apart(rows.drop(*_CELL_KEYS))[0], movies, known_salts={})
-    shares = found.mapInArrow(sum_users, _after_keys(rows, [USER.key], user_blocks.USER_SUMS))
-    totals, busy = shares.groupBy("split", "base", USER.key).sum("n", "total"), defaultdict(dict)
-    for split, base, user, n, total in totals.collect():
-        busy[split, base][user] = n, total
-    return dict(busy)
-
-
-def _errors(cells: DataFrame) -> DataFrame:
-    """Fit genres and years to the cells of each split and model, and total the errors."""
+        measures += [f"count_if({trains}) AS n_{i}", f"avg(IF({trains}, rating, NULL)) AS mu_{i}"]
+    return rows.selectExpr(*measures).first()
+
+
+def _movie_totals(rows: DataFrame, blocks: DataFrame, n_blocks: int, splits: range) -> DataFrame:
+    """For each block, bundles with its `movies` and their training rows and total in all blocks."""
+    sums = ", ".join(f"n_{i} bigint, total_{i} double" for i in splits)
+    shares = blocks.mapInArrow(
+        partial(user_blocks.sum_movies, len(splits)),
+        _after_keys(rows, [ITEM.key], f"sender int, {sums}"),
+    )
+    n_tasks = math.ceil(n_blocks / _BLOCKS_PER_MOVIE_TASK)
+    task = F.pmod(F.xxhash64(ITEM.key), F.lit(n_tasks))
+    by_movie = gathered(bundled(shares, task, *shares.columns), n_tasks, "shares")
+    return gathered(by_movie.mapInArrow(user_blocks.add_up_movies, BUNDLES), n_blocks, "movies")
+
+
+def _errors(cells: DataFrame, has_busy_users: bool) -> DataFrame:
+    """Fit busy users, genres and years to each split's and model's cells, and total the errors."""
+    groups = {GENRE: GENRE.key, YEAR: YEAR.key}
+    if has_busy_users:
+        # The other users are fitted already. Their cells only need to stay spread over the tasks.
+        cells = cells.withColumn("user_lam", F.expr("IF(busy_no = 0, NULL, user_lam)"))
+        groups = {USER: f"busy_no, IF(busy_no = 0, {GENRE.key}, NULL)", **groups}
     left = "train_sum"
-    for effect in (GENRE, YEAR):
-        over, lam = f"OVER (PARTITION BY split, model_no, {effect.key})", f"{effect.name}_lam"
+    for effect, group in groups.items():
+        over, lam = f"OVER (PARTITION BY split, model_no, {group})", f"{effect.name}_lam"
         support = f"nullif(sum(n_train) {over}, 0)"
         estimate = shrunk_sql(f"sum({left}) {over}", support, lam, f"{effect.name}_damped")
         cells = cells.withColumn(effect.column, F.expr(f"IF({lam} IS NULL, 0D, {estimate})"))
         left += f" - n_train * {effect.column}"
-    mean = "try_divide(test_sum, n_test)"
-    squares = f"greatest(test_squares - test_sum * {mean}, 0) + n_test * pow({mean} - b_g - b_y, 2)"
+    mean, fitted = "try_divide(test_sum, n_test)", f"({' + '.join(e.column for e in groups)})"
+    squares = f"greatest(test_squares - test_sum * {mean}, 0) + n_test * pow({mean} - {fitted}, 2)"
     totals = cells.groupBy("split", "model_no").agg(
         F.expr("sum(n_train) AS n_train"),
         F.expr("sum(n_test) AS n"),
-        F.expr("sum(IF(b_g + b_y IS NULL, n_test, n_unseen)) AS n_missing"),
+        F.expr(f"sum(IF({fitted} IS NULL, n_test, n_unseen)) AS n_missing"),
         F.expr(f"sum({squares}) AS squares"),
     )
     is_scored = "n_train > 0 AND n > 0 AND n_missing = 0"

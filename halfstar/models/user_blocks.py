@@ -1,7 +1,7 @@
 """The work inside one block of users: their effects in many models, and what those leave."""
 
 import sys
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -9,14 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
-from halfstar.operators.bundles import unpack
+from halfstar.operators.bundles import by_block, unpack
 
 # Executors run this module's helpers without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-USER_SUMS = "split int, base int, n bigint, total double"
 CELL_SUMS = (
-    "split int, base int, n_train bigint, train_sum double, "
+    "busy_no int, split int, base int, n_train bigint, train_sum double, "
     "n_test bigint, n_unseen bigint, test_sum double, test_squares double"
 )
 
@@ -24,8 +23,6 @@ CELL_SUMS = (
 Rule = tuple[float, bool] | None
 # The rules for movies and users, which is all of a model that precedes genres and years.
 Base = tuple[Rule, Rule]
-# For a split and a base: the training rows and residual sum of each user who spans several blocks.
-BusyUsers = Mapping[tuple[int, int], Mapping[object, tuple[int, float]]]
 
 
 class _Rows(NamedTuple):
@@ -41,69 +38,68 @@ class _Rows(NamedTuple):
         return self.left - _shrunk(self.item_sum, self.n_item, rule)
 
 
-def sum_users(
-    means: Sequence[float], bases: Sequence[Base], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Each user's training rows in a batch, and the total of what the movie effects leave."""
-    for batch in filter(len, batches):
-        ids, users = numbered(batch["user_id"])
-        for split, mu in enumerate(means):
-            train, _ = _divided(batch, users, users, split, mu)
-            n = np.bincount(train.users, minlength=len(ids))
-            for base, (item_rule, _) in enumerate(bases):
-                total = _sums(train.users, train.after_movies(item_rule), len(ids))
-                place = _place(split, base, len(ids))
-                yield pa.record_batch({"user_id": ids, **place, "n": n, "total": total})
+def sum_movies(n_splits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's share of its movies: their training rows and rating total in every split."""
+    for block_no, block in _unpacked(batches, "rows"):
+        ids, movies = numbered(block["item_id"])
+        rating = block["rating"].to_numpy().astype(float, copy=False)
+        shares = {"item_id": ids, "sender": np.full(len(ids), block_no, np.int32)}
+        for split in range(n_splits):
+            trains = ~_validates(block, split)
+            shares[f"n_{split}"] = np.bincount(movies[trains], minlength=len(ids))
+            shares[f"total_{split}"] = _sums(movies[trains], rating[trains], len(ids))
+        # Ascending ids compress better.
+        yield pa.record_batch(shares).sort_by("item_id")
+
+
+def add_up_movies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bundles that answer each share of a movie with the totals of all its shares."""
+    for _, shares in _unpacked(batches, "shares"):
+        ids, movies = numbered(shares["item_id"])
+        answers = {"block": shares["sender"], "item_id": shares["item_id"]}
+        for name in shares.drop_columns(["item_id", "sender"]).column_names:
+            values = shares[name].to_numpy()
+            answers[name] = _sums(movies, values, len(ids)).astype(values.dtype)[movies]
+        yield by_block(pa.record_batch(answers))
 
 
 def sum_cells(
-    means: Sequence[float],
-    bases: Sequence[Base],
-    busy: BusyUsers,
-    batches: Iterator[pa.RecordBatch],
+    means: Sequence[float], bases: Sequence[Base], busy: Sequence, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Totals per genre and year of what movie and user effects leave, in each split and base.
 
-    The bundles in the batches hold all rows of their users, except of the `busy` ones.
+    A block holds all rows of its users, except of the `busy` ones. Their effects are therefore not
+    taken off, and each has totals of their own, under a `busy_no` from 1. That of the others is 0.
     """
-    if not (bundles := [bundle for batch in batches for bundle in batch["bundle"]]):
-        return
-    block = pa.concat_batches(unpack(*bundles).to_batches())
-    bundles.clear()
-    ids, users = numbered(block["user_id"])
-    (genres, genre), (years, year) = numbered(block["genre"]), numbered(block["release_year"])
-    codes, cells = numbered(pa.array(genre * len(years) + year))
-    genre, year = np.divmod(codes.to_numpy(), len(years))
-    keys, n_cells = {"genre": genres.take(genre), "release_year": years.take(year)}, len(codes)
-    busy_ids = list({user for totals in busy.values() for user in totals})
-    places = pc.index_in(pa.array(busy_ids, ids.type), ids).to_pylist()
-    present = {user: place for user, place in zip(busy_ids, places) if place is not None}
-
-    for split, mu in enumerate(means):
-        train, test = _divided(block, users, cells, split, mu)
-        n_user = np.bincount(train.users, minlength=len(ids))
-        n_train, n_test = (np.bincount(rows.cells, minlength=n_cells) for rows in (train, test))
-        for base, (item_rule, user_rule) in enumerate(bases):
-            left = train.after_movies(item_rule)
-            user_sums = _sums(train.users, left, len(ids))
-            for user, place in present.items():
-                n_user[place], user_sums[place] = busy[split, base][user]
-            b_u = _shrunk(user_sums, n_user, user_rule)
-            errors = test.after_movies(item_rule) - b_u[test.users]
-            is_unseen = (test.n_item == 0) & bool(item_rule)
-            is_unseen |= (n_user[test.users] == 0) & bool(user_rule)
-            yield pa.record_batch(
-                {
-                    **keys,
-                    **_place(split, base, n_cells),
-                    "n_train": n_train,
-                    "train_sum": _sums(train.cells, left - b_u[train.users], n_cells),
-                    "n_test": n_test,
-                    "n_unseen": np.bincount(test.cells[is_unseen], minlength=n_cells),
-                    "test_sum": _sums(test.cells, errors, n_cells),
-                    "test_squares": _sums(test.cells, errors * errors, n_cells),
-                }
-            )
+    for _, block, movies in _unpacked(batches, "rows", "movies"):
+        totals = movies.take(pc.index_in(block["item_id"], movies["item_id"]))
+        ids, users = numbered(block["user_id"])
+        busy_no = pc.index_in(ids, pa.array(busy, ids.type)).fill_null(-1).to_numpy() + 1
+        keys, cells = _cells(block, busy_no[users])
+        n_cells, is_whole = len(keys["busy_no"]), busy_no == 0
+
+        for split, mu in enumerate(means):
+            train, test = _divided(block, totals, users, cells, split, mu)
+            n_user = np.bincount(train.users, minlength=len(ids))
+            is_new_user = ((n_user == 0) & is_whole)[test.users]
+            n_train, n_test = (np.bincount(rows.cells, minlength=n_cells) for rows in (train, test))
+            for base, (item_rule, user_rule) in enumerate(bases):
+                left = train.after_movies(item_rule)
+                b_u = _shrunk(_sums(train.users, left, len(ids)), n_user, user_rule) * is_whole
+                errors = test.after_movies(item_rule) - b_u[test.users]
+                is_unseen = (test.n_item == 0) & bool(item_rule) | is_new_user & bool(user_rule)
+                yield pa.record_batch(
+                    {
+                        **keys,
+                        **_place(split, base, n_cells),
+                        "n_train": n_train,
+                        "train_sum": _sums(train.cells, left - b_u[train.users], n_cells),
+                        "n_test": n_test,
+                        "n_unseen": np.bincount(test.cells[is_unseen], minlength=n_cells),
+                        "test_sum": _sums(test.cells, errors, n_cells),
+                        "test_squares": _sums(test.cells, errors * errors, n_cells),
+                    }
+                )
 
 
 def numbered(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -112,17 +108,43 @@ def numbered(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary, encoded.indices.to_numpy().astype(np.intp)
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple]:
+    """Each gathered block's number, and the rows of its bundles in each of the named columns."""
+    for batch in batches:
+        for i, block_no in enumerate(batch["block"].to_pylist()):
+            parts = (pa.concat_batches(unpack(*batch[name][i]).to_batches()) for name in names)
+            yield block_no, *parts
+
+
+def _cells(block: pa.RecordBatch, busy_no: np.ndarray) -> tuple[dict, np.ndarray]:
+    """The combinations of genre, year and `busy_no`, and each row's place among them."""
+    (genres, genre), (years, year) = numbered(block["genre"]), numbered(block["release_year"])
+    shape = len(genres), len(years), busy_no.max() + 1
+    codes, cells = numbered(pa.array(np.ravel_multi_index((genre, year, busy_no), shape)))
+    genre, year, busy_no = np.unravel_index(codes.to_numpy(), shape)
+    keys = {"genre": genres.take(genre), "release_year": years.take(year)}
+    return {**keys, "busy_no": busy_no.astype(np.int32)}, cells
+
+
 def _divided(
-    block: pa.RecordBatch, users: np.ndarray, cells: np.ndarray, split: int, mu: float
+    block: pa.RecordBatch,
+    totals: pa.RecordBatch,
+    users: np.ndarray,
+    cells: np.ndarray,
+    split: int,
+    mu: float,
 ) -> tuple[_Rows, _Rows]:
-    """The training rows of one split, and its validation rows."""
-    names = "rating", f"n_{split}", f"total_{split}"
-    rating, n, total = (block[name].to_numpy().astype(float, copy=False) for name in names)
-    columns = users, cells, rating - mu, n, total - n * mu
-    validates = (block["validates"].to_numpy() >> split & 1).astype(bool)
+    """The training rows of one split, and its validation rows, given their movies' `totals`."""
+    numbers = block["rating"], totals[f"n_{split}"], totals[f"total_{split}"]
+    rating, n, total = (column.to_numpy().astype(float, copy=False) for column in numbers)
+    columns, validates = (users, cells, rating - mu, n, total - n * mu), _validates(block, split)
     return tuple(_Rows(*(column[side] for column in columns)) for side in (~validates, validates))
 
 
+def _validates(block: pa.RecordBatch, split: int) -> np.ndarray:
+    return (block["validates"].to_numpy() >> split & 1).astype(bool)
+
+
 def _shrunk(sums: np.ndarray, n: np.ndarray, rule: Rule) -> np.ndarray:
     """The effects of keys with these sums; zero for a key without rows."""
     if rule is None:

@@ -11,21 +11,33 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # Executors run this module's helpers without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BUNDLES = "block int, bundle binary"
+
 _BUFFERED_ROWS = 500_000
 
 
 def bundled(rows: DataFrame, block: Column, *columns: str) -> DataFrame:
     """Rows of `block` and `bundle`, which between them hold the `columns` of all `rows`."""
     addressed = rows.select(block.cast("int").alias("block"), *columns)
-    return addressed.mapInArrow(_bundle, "block int, bundle binary")
+    return addressed.mapInArrow(_bundle, BUNDLES)
+
+
+def gathered(bundles: DataFrame, n_blocks: int, name: str) -> DataFrame:
+    """One row for each `block`, in a task of its own, with all its bundles as the array `name`."""
+    placed = bundles.repartitionById(n_blocks, "block")
+    return placed.groupBy("block").agg(F.collect_list("bundle").alias(name))
 
 
 def pack(table: pa.Table) -> bytes:
-    """The table as one bundle."""
+    """The table as one bundle. Each text is stored once, as text offsets compress badly."""
+    for i, field in enumerate(table.schema):
+        if field.type in (pa.string(), pa.large_string()):
+            table = table.set_column(i, field.name, table[i].dictionary_encode())
     sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
     with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
         writer.write_table(table)
@@ -34,7 +46,11 @@ def pack(table: pa.Table) -> bytes:
 
 def unpack(*bundles: pa.BinaryScalar) -> pa.Table:
     """The rows of one or more bundles, in their order."""
-    return pa.concat_tables(pa.ipc.open_stream(one.as_buffer()).read_all() for one in bundles)
+    table = pa.concat_tables(pa.ipc.open_stream(one.as_buffer()).read_all() for one in bundles)
+    for i, field in enumerate(table.schema):
+        if pa.types.is_dictionary(field.type):
+            table = table.set_column(i, field.name, table[i].cast(field.type.value_type))
+    return table
 
 
 def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,14 +59,14 @@ def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         buffered.append(batch)
         n_rows += len(batch)
         if n_rows >= _BUFFERED_ROWS:
-            yield _by_block(pa.concat_batches(buffered))
+            yield by_block(pa.concat_batches(buffered))
             buffered, n_rows = [], 0
     if buffered:
-        yield _by_block(pa.concat_batches(buffered))
+        yield by_block(pa.concat_batches(buffered))
 
 
-def _by_block(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Rows keep their order within a bundle, as neighbours tend to be alike."""
+def by_block(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """A bundle for each `block`. Rows keep their order, as neighbours tend to be alike."""
     wanted, rows = batch["block"].to_numpy(), pa.table(batch.drop_columns("block"))
     order = np.argsort(wanted, kind="stable")
     blocks, starts = np.unique(wanted[order], return_index=True)

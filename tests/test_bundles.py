@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from halfstar.models import sweeps, trials
@@ -49,6 +51,16 @@ def test_bundles_hold_each_row_once_and_in_its_block(facts, monkeypatch):
     assert found == Counter((row.item_id % 3, *row) for row in rows.collect())
 
 
+def test_repeating_texts_take_less_than_two_bytes_a_row():
+    labels = pa.array([None, "", *(f"Genre {'x' * i}" for i in range(18))])
+    table = pa.table({"genre": labels.take(np.random.default_rng(0).integers(0, 20, 20_000))})
+    parts = [table, pa.table({"genre": pa.nulls(3, pa.string())})]
+    packed = pa.array(map(bundles.pack, parts))
+
+    assert bundles.unpack(*packed).equals(pa.concat_tables(parts))
+    assert len(packed[0].as_buffer()) < 2 * 20_000
+
+
 def test_the_best_model_is_found_without_shuffling_single_rows(facts, sent):
     trial, curve = sweeps.sweep_lambda(facts, facts, lambdas=[1, 2])
     predicted = sweeps.best_model(trial, curve).predict(facts)

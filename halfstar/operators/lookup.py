@@ -131,32 +131,24 @@ def attach(
     return _join_all(moving, tables, salts).unionByName(staying)
 
 
-def attach_to_few(rows: DataFrame, table: KeyedTable) -> DataFrame:
-    """`attach`, for a table whose keys only a small share of the rows have.
+def attach_to_few(rows: DataFrame, *tables: KeyedTable) -> DataFrame:
+    """`attach`, for tables whose keys only a small share of the rows have.
 
-    If the table is too large to broadcast, a Bloom filter of its keys is broadcast instead. The
-    rows that it rules out stay where they are. `rows` may be computed several times.
+    If a table is too large to broadcast, a Bloom filter of its keys is broadcast instead. The
+    rows that all filters rule out stay where they are. `rows` may be computed several times.
     """
-    keys, spark = table.keys, rows.sparkSession
-    filter_row_bytes = _BYTES_PER_ROW + _BYTES_PER_VALUE * (_FILTER_WORDS + 4)
-    fewest, most = (table.n_rows * n // (64 * _FILTER_WORDS) + 1 for n in _FILTER_BITS_PER_KEY)
-    n_slots = min(broadcast_limit(spark) // 2 // filter_row_bytes, most)
-    hash_alike = all(rows.schema[key].dataType == table.frame.schema[key].dataType for key in keys)
-    if table.fits_broadcast or n_slots < fewest or not hash_alike:
-        return attach(rows, table)
-
-    hashed = f"xxhash64({', '.join(keys)})"
-    slot = f"pmod({hashed} >> 16, {n_slots}) AS _slot"
-    word = f"int(pmod({hashed} >> 12, {_FILTER_WORDS}))"
-    bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(({hashed} >> 6) & 63)))"
-    words = wide.array(f"bit_or(IF(word = {i}, bits, 0L))" for i in range(_FILTER_WORDS))
-    entries = table.frame.selectExpr(slot, f"{word} AS word", f"{bits} AS bits")
-    bloom = freeze(entries.repartition("_slot").groupBy("_slot").agg(F.expr(f"{words} AS _words")))
-
-    marked = rows.selectExpr("*", slot).join(F.broadcast(bloom), "_slot", "left")
-    may_match = F.expr(f"(_words[{word}] & {bits}) <=> {bits}")
+    large = [table for table in tables if not table.fits_broadcast]
+    sizes = [_filter_slots(rows, table) for table in large]
+    if not large or None in sizes:
+        return attach(rows, *tables)
+
+    marked, may_match = rows, F.lit(False)
+    for i, (table, n_slots) in enumerate(zip(large, sizes)):
+        marked, passes = _join_filter(marked, table, n_slots, f"_words_{i}")
+        may_match |= passes
     some, others = (marked.where(side).select(*rows.columns) for side in (may_match, ~may_match))
-    return attach(some, table).unionByName(others, allowMissingColumns=True)
+    others = _join_all(others, [table for table in tables if table.fits_broadcast], {})
+    return attach(some, *tables).unionByName(others, allowMissingColumns=True)
 
 
 def having(rows: DataFrame, table: KeyedTable) -> DataFrame:
@@ -260,6 +252,32 @@ def _variable_bytes_sql(value: str, kind: DataType) -> str:
     return "0L"
 
 
+def _filter_slots(rows: DataFrame, table: KeyedTable) -> int | None:
+    """How many rows a filter of the table's keys gets; None if none can be broadcast and used."""
+    filter_row_bytes = _BYTES_PER_ROW + _BYTES_PER_VALUE * (_FILTER_WORDS + 4)
+    fewest, most = (table.n_rows * n // (64 * _FILTER_WORDS) + 1 for n in _FILTER_BITS_PER_KEY)
+    n_slots = min(broadcast_limit(rows.sparkSession) // 2 // filter_row_bytes, most)
+    keys = table.keys
+    hash_alike = all(rows.schema[key].dataType == table.frame.schema[key].dataType for key in keys)
+    return n_slots if n_slots >= fewest and hash_alike else None
+
+
+def _join_filter(
+    rows: DataFrame, table: KeyedTable, n_slots: int, name: str
+) -> tuple[DataFrame, Column]:
+    """The rows with their part of the table's filter as `name`, and whether they pass it."""
+    hashed = f"xxhash64({', '.join(table.keys)})"
+    slot = f"pmod({hashed} >> 16, {n_slots}) AS _slot"
+    word = f"int(pmod({hashed} >> 12, {_FILTER_WORDS}))"
+    bits = f"(shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(({hashed} >> 6) & 63)))"
+    words = wide.array(f"bit_or(IF(word = {i}, bits, 0L))" for i in range(_FILTER_WORDS))
+    entries = table.frame.selectExpr(slot, f"{word} AS word", f"{bits} AS bits")
+    bloom = freeze(entries.repartition("_slot").groupBy("_slot").agg(F.expr(f"{words} AS {name}")))
+
+    marked = rows.selectExpr("*", slot).join(F.broadcast(bloom), "_slot", "left").drop("_slot")
+    return marked, F.expr(f"({name}[{word}] & {bits}) <=> {bits}")
+
+
 def _mark_listed(rows: DataFrame, table: KeyedTable) -> DataFrame:
     return attach_to_few(rows, table.select(F.lit(True).alias("_listed")))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from halfstar.concurrency import run_together
 from halfstar.functions import wide
-from halfstar.operators.lookup import KeyedTable, attach, keyed
+from halfstar.operators.lookup import KeyedTable, attach_to_few, keyed
 from halfstar.operators.ranking import number_rows
 from halfstar.sources.scratch import store
 
@@ -89,7 +89,7 @@ def find_cold_rows(drawn: DataFrame) -> Split:
         partial(_only_held_out, drawn, "user_id", "cold_user"),
         partial(_only_held_out, drawn, "item_id", "cold_item"),
     )
-    held_out = attach(drawn.where("held_out"), *cold_keys).selectExpr(
+    held_out = attach_to_few(drawn.where("held_out"), *cold_keys).selectExpr(
         *columns, "cold_user IS NOT NULL AS cold_user", "cold_item IS NOT NULL AS cold_item"
     )
     return Split(drawn.where("NOT held_out").select(*columns), store(held_out))
@@ -117,8 +117,8 @@ def mark_splits(
         partial(cold_bits, "item_id", "_cold_item"),
     )
     warm = "validates & ~(coalesce(_cold_user, 0) | coalesce(_cold_item, 0)) AS validates"
-    held_out = attach(drawn.where("validates != 0"), *cold_keys).selectExpr(*rows.columns, warm)
-    return drawn.where("validates = 0").unionByName(held_out)
+    held_out = attach_to_few(drawn.where("validates != 0"), *cold_keys)
+    return drawn.where("validates = 0").unionByName(held_out.selectExpr(*rows.columns, warm))
 
 
 def label_subsets(train: DataFrame, validation: DataFrame) -> DataFrame:

@@ -27,9 +27,13 @@ def _shuffled_rows(spark, group: str) -> int:
     context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session soon forgets skipped stages. No task that ran may be forgotten with them.
+    ran = [info for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+    n_tasks = sum(store.job(job).numCompletedTasks() for job in jobs)
+    assert sum(info.numCompletedTasks for info in ran) == n_tasks
+    return sum(store.lastStageAttempt(info.stageId).shuffleWriteRecords() for info in ran)
 
 
 def test_rows_are_not_shuffled_to_movies_that_outgrow_a_broadcast(spark, monkeypatch):
